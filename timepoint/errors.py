@@ -1,17 +1,21 @@
 """Failures that a caller can act on."""
 
 
-class MissingInputError(FileNotFoundError):
+class TimepointError(Exception):
+    """A job cannot go on because of its inputs or outputs."""
+
+
+class MissingInputError(TimepointError, FileNotFoundError):
     """A table, export or delivery folder that a job needs does not exist."""
 
 
-class MissingColumnError(ValueError):
+class MissingColumnError(TimepointError, ValueError):
     """An export lacks a column that its reader declares."""
 
 
-class EmptyInputError(ValueError):
+class EmptyInputError(TimepointError, ValueError):
     """A job that needs at least one row was given none."""
 
 
-class OutputConflictError(FileExistsError):
+class OutputConflictError(TimepointError, FileExistsError):
     """Writing would destroy or hide something that the job did not write."""

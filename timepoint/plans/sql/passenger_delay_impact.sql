@@ -1,0 +1,84 @@
+WITH legs AS (
+    SELECT
+        service_date,
+        trip_id,
+        calls.stop_id,
+        planned_sec,
+        trips.route_id,
+        direction_id,
+        coalesce(parent.stop_id, calls.stop_id) AS station_id,
+        trips.route_id IN (SELECT route_id FROM {parts/ranked_routes} WHERE rank_no <= 10) AS is_improved,
+        delay_min,
+        last(delay_min) OVER run AS end_delay_min,
+        planned_sec > min(planned_sec) OVER run AS can_alight,
+        planned_sec < max(planned_sec) OVER run AS can_board
+    FROM {parts/calls} calls
+    JOIN trips USING (trip_id)
+    LEFT JOIN stops ON stops.stop_id = calls.stop_id
+    LEFT JOIN stops parent ON parent.stop_id = stops.parent_station
+    WHERE trips.route_id IS NOT NULL
+    WINDOW run AS (
+        PARTITION BY service_date, trip_id ORDER BY planned_sec, calls.stop_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    )
+),
+worlds AS (
+    SELECT * REPLACE (
+        delay_min * if(in_scenario AND is_improved AND delay_min > 0, 0.5, 1)::DOUBLE AS delay_min,
+        end_delay_min * if(in_scenario AND is_improved AND end_delay_min > 0, 0.5, 1)::DOUBLE AS end_delay_min
+    )
+    FROM (SELECT *, unnest([false, true]) AS in_scenario FROM legs)
+),
+journeys AS (
+    SELECT
+        feeder.route_id,
+        feeder.is_improved,
+        feeder.in_scenario,
+        if(onward.trip_id IS NULL, 0, 0.25)::DOUBLE AS changing,
+        onward.planned_sec + 60 * onward.delay_min < feeder.planned_sec + 60 * feeder.delay_min + 120 AS missed,
+        (greatest(onward.delay_min, 0) + greatest(onward.end_delay_min, 0)) / 2 AS if_made,
+        (1 - changing) * greatest(feeder.delay_min, 0)
+            + changing * if(missed, greatest(least(median_headway_min, 60), if_made), if_made) AS lost
+    FROM worlds feeder
+    LEFT JOIN worlds onward
+        ON onward.in_scenario = feeder.in_scenario
+        AND onward.service_date = feeder.service_date
+        AND onward.station_id = feeder.station_id
+        AND onward.route_id <> feeder.route_id
+        AND onward.can_board
+        AND onward.planned_sec - feeder.planned_sec BETWEEN 120 AND 900
+    LEFT JOIN {daily_headways} headways
+        ON headways.route_id = onward.route_id
+        AND headways.service_date = onward.service_date
+        AND headways.direction_id IS NOT DISTINCT FROM onward.direction_id
+    WHERE feeder.can_alight
+    QUALIFY row_number() OVER (
+        PARTITION BY feeder.in_scenario, feeder.service_date, feeder.trip_id, feeder.stop_id, feeder.planned_sec
+        ORDER BY onward.planned_sec, onward.trip_id, onward.stop_id
+    ) = 1
+),
+weighted AS (
+    SELECT
+        *,
+        CASE
+            WHEN route_type IN (2, 100, 106, 109) THEN 20
+            WHEN route_type IN (1, 400) THEN 15
+            WHEN route_type IN (0, 900) THEN 6
+            WHEN route_type IN (4, 1000) THEN 5
+            ELSE 3
+        END::DOUBLE AS passengers
+    FROM journeys
+    LEFT JOIN routes USING (route_id)
+)
+SELECT
+    route_id,
+    coalesce(nullif(route_short_name, ''), route_id) AS route_label,
+    is_improved,
+    sum(passengers) FILTER (NOT in_scenario) AS n_journeys,
+    sum(passengers * changing) FILTER (NOT in_scenario) AS n_changing,
+    sum(passengers * if(missed, changing, 0)) FILTER (NOT in_scenario) AS n_missing_change,
+    sum(passengers * lost) FILTER (NOT in_scenario) AS lost_passenger_min,
+    sum(passengers * lost) FILTER (in_scenario) AS scenario_lost_passenger_min,
+    lost_passenger_min - scenario_lost_passenger_min AS saved_passenger_min
+FROM weighted
+GROUP BY route_id, route_label, is_improved
