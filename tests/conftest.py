@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests import networks
+from tests import deliveries, networks
 from timepoint.session import build_session
 
 
@@ -47,7 +47,16 @@ def small(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory):
-    return networks.write_network(tmp_path_factory.mktemp("messy"), **networks.messy_tables())
+    delivered = {"feed_archives": deliveries.odd_archives(), "delay_files": deliveries.odd_delay_files()}
+    return networks.write_network(tmp_path_factory.mktemp("messy"), **networks.messy_tables(), **delivered)
+
+
+@pytest.fixture(params=["sample", "messy"])
+def data_dir(request):
+    """Ordinary data, and then messy data spread over many tasks."""
+    if request.param == "messy":
+        request.getfixturevalue("many_tasks")
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from timepoint.analysis import audit, calendar, reports, schedule, synthetic
 from timepoint.analysis import headways as gaps
 from timepoint.analysis.kpis import NetworkKpis
 from timepoint.jobs.event_files import generate_events
-from timepoint.jobs.reporting import EXPORTED_STOPS
+from timepoint.jobs.reporting import EXPORTED_STOPS, export_kpi_tables
 from timepoint.operators.reshape import metric_rows
 from timepoint.sources.exports import read_export, write_export
 from timepoint.sources.network import Network
@@ -47,6 +47,11 @@ def stop_activity_kpis(spark: SparkSession, data_dir: str, n: int = EXPORTED_STO
     return schedule.busiest_stops(NetworkKpis.of(spark, data_dir).stop_activity, n).drop("rank_no")
 
 
+def kpi_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the reporting tables for route schedules, stop activity and route delays, and measure the files."""
+    return export_kpi_tables(spark, data_dir, new_folder(spark, "exports"))
+
+
 def kpi_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the activity of all served stops as CSV, and return what a later job reads back."""
     output_dir = new_folder(spark, "exports")
