@@ -56,7 +56,7 @@ def odd_archives():
         ("north", 9, zipped()[:200]),
         ("south", 0, zipped(zipfile.ZIP_BZIP2)),
         ("south", 1, zipped(stop_times=FEED["stop_times.txt"] + '\r\n\r\n"1",08:00:00,,"007",9,surplus\r\nghost,,,\n')),
-        ("south", 2, zipped(trips='﻿"trip_id",route_id\r\n1,r2\r\n"two\r\nlines",\r\n', routes="route_id\n")),
+        ("south", 2, zipped(trips='\N{BOM}"trip_id",route_id\r\n1,r2\r\n"two\r\nlines",\r\n', routes="route_id\n")),
         ("bare", 0, zipped(**{name[:-4]: ",".join(sorted(columns)) for name, columns in REQUIRED.items()})),
         ("broken", 0, None),
         ("broken", 1, b"<html>not found</html>"),
@@ -85,7 +85,7 @@ def odd_delay_files():
         delay_csv(1, 2).replace("delay_min", "minutes"),
         delay_csv(1, 2)[:-20],
         delay_csv(4) + '\n2025-11-01,1,007,r1,,,9,"never closed\nand, so on',
-        "﻿\r\nreason,note,delay_min,actual_arrival,planned_arrival,stop_id,trip_id,service_date\r\n"
+        "\N{BOM}\r\nreason,note,delay_min,actual_arrival,planned_arrival,stop_id,trip_id,service_date\r\n"
         '"said ""late"",\r\ntwice",x,12,n/a,25:00:00,NA,001,2025-11-02\r\n\r\n5" of snow,,6,"",,007, 1 ,\r\n \r\n""\r\n',
     ]
     feeds = ["north"] * (len(texts) - 1) + ["south"]
@@ -95,7 +95,7 @@ def odd_delay_files():
 
 def records(text):
     """The header and data records of CSV text, with null for an empty field."""
-    reader = csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline=""))
+    reader = csv.reader(io.StringIO((text or "").removeprefix("\N{BOM}"), newline=""))
     header, *data = [[field or None for field in record] for record in reader if record] or [[]]
     return header, data
 

@@ -21,7 +21,7 @@ def scrambled_texts():
     # Random runs of the characters that matter to CSV, so most of these are malformed on purpose.
     rng = random.Random(3)
     tokens = ["x", "é", "𝔘", " ", ",", ",", '"', ',"y",', "\n", "\n", "\r\n", "\\"]
-    texts = ("b,a,c\n" + "".join(rng.choices(tokens, k=rng.randrange(60))) for _ in range(600))
+    texts = ("b,a,c\n" + "".join(rng.choices(tokens, k=rng.randrange(200))) for _ in range(1500))
     return [text for text in texts if '""' not in text] + ['b,a,c\n"say ""hi""","""",""\n']
 
 

@@ -23,7 +23,7 @@ def records_in(folder):
 
 
 def test_every_value_survives(spark, tmp_path):
-    names = [*networks.ODD_NAMES, '"', '""', "#", "\r", "\n", " ", "﻿", "null", "\\N", "\x00", "x" * 100_000]
+    names = [*networks.ODD_NAMES, '"', '""', "#", "\r", "\n", " ", "\N{BOM}", "null", "\\N", "\x00", "x" * 100_000]
     rows = [(name, name, (-1.1) ** (n * 9), 1 / 7**n, n) for n, name in enumerate(names)]
     table = spark.createDataFrame(rows, schemas.EXPORTS["stop_activity_kpis"])
     for _ in range(2):

@@ -17,6 +17,7 @@ from timepoint.functions.service_time import (
 )
 from timepoint.operators.reshape import drop_missing, mark_members, stack
 from timepoint.sources.schemas import EVENT_COLUMNS
+from timepoint.sources.scratch import materialize
 
 # Each timetable check, and the table whose rows it counts.
 _TIMETABLE_CHECKS = {
@@ -97,7 +98,7 @@ def _arrivals_running_backwards(stop_times: DataFrame) -> DataFrame:
         .withColumn("later_time_from", F.min("first_position").over(later))
         .where(F.col("last_position") > F.col("later_time_from"))
     )
-    return timed.join(suspect_moments, moment).where(F.col("stop_sequence") > F.col("later_time_from"))
+    return timed.join(materialize(suspect_moments), moment).where(F.col("stop_sequence") > F.col("later_time_from"))
 
 
 def event_faults(delays: DataFrame, trips: DataFrame, routes: DataFrame, stop_times: DataFrame) -> DataFrame:

@@ -40,12 +40,18 @@ def trips_running(trips: DataFrame, days: DataFrame, service_date: date) -> Data
     return trips.join(days.where(F.col("service_date") == service_date), "service_id", "semi")
 
 
+def reported_days(days: DataFrame, delays: DataFrame) -> DataFrame:
+    """The rows of :func:`service_days` on whose date there is any event."""
+    return days.join(delays.select("service_date").distinct(), "service_date")
+
+
 def daily_coverage(trips: DataFrame, days: DataFrame, delays: DataFrame) -> DataFrame:
     """Per route and reported date, how many scheduled trips sent any event. Silence is not punctuality."""
     routed = trips.where(F.col("route_id").isNotNull()).select("trip_id", "route_id", "service_id")
-    reported_days = days.join(delays.select("service_date").distinct(), "service_date")
     scheduled = (
-        routed.groupBy("route_id", "service_id").agg(F.count("*").alias("n_scheduled")).join(reported_days, "service_id")
+        routed.groupBy("route_id", "service_id")
+        .agg(F.count("*").alias("n_scheduled"))
+        .join(reported_days(days, delays), "service_id")
     )
     key = ["route_id", "service_id", "service_date"]
     observed = (

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.analysis.propagation import calls
-from timepoint.functions.service_time import MINUTE
+from timepoint.functions.service_time import HOUR, MINUTE
 from timepoint.operators.reshape import drop_missing
-
-_PERIOD = 30 * MINUTE
+from timepoint.operators.sequences import overlapping_periods
 
 
 @dataclass(frozen=True)
@@ -40,29 +39,25 @@ def with_connections(
     Joining the calls of a place to each other would be quadratic. Instead they are swept once, from late to early.
     Each call takes part as an offer at its planned time, and as a request at the first second it could change. The
     last offer that the sweep passed is the earliest that a request can reach; if that is of its own route, it gets
-    the offer at which the route last changed. A busy place is swept half an hour at a time, with offers repeated
-    in the earlier periods that can still reach them.
+    the offer at which the route last changed. A place is swept an hour at a time, so a hub does not fill one task.
     """
     planned, least, most = F.col("planned_sec"), change.least_min * MINUTE, change.most_min * MINUTE
-    own_period = F.floor(planned / _PERIOD)
-    sweep_key = ["service_date", place, "_period"]
-    roles = F.when(F.col("_period") == own_period, F.lit([True, False])).otherwise(F.lit([True]))
-    is_offer = F.col("_is_offer")
-    entries = (
-        routed_calls.withColumn("_period", F.explode(F.sequence(F.floor((planned - most) / _PERIOD), own_period)))
-        .repartition(*sweep_key)
-        .withColumn("_is_offer", F.explode(roles))
-        .where(~is_offer | can_board)
-        .withColumn("_second", F.when(is_offer, planned).otherwise(planned + least))
-    )
-    late_to_early = Window.partitionBy(*sweep_key).orderBy(*map(F.desc, ("_second", "_is_offer", "trip_id", "stop_id")))
-    passed = late_to_early.rowsBetween(Window.unboundedPreceding, -1)
-    offer = F.when(is_offer, F.struct("route_id", "planned_sec", "delay_min", *carry))
-    next_if_other_route = F.when(F.col("_next.route_id") != F.col("route_id"), F.col("_next"))
-    at_last_route_change = F.last(F.when(is_offer, next_if_other_route), ignorenulls=True).over(passed)
+    hourly, same_hour = overlapping_periods(routed_calls, ["service_date", place], "planned_sec", HOUR, most)
+    late_to_early = same_hour.orderBy(*map(F.desc, ("second", "is_offer", "trip_id", "stop_id")))
+
+    def last_passed(column: str) -> Column:
+        return F.expr(f"lag({column}) IGNORE NULLS").over(late_to_early)
+
+    is_offer = F.col("is_offer")
+    next_if_other_route = F.when(F.col("next_offer.route_id") != F.col("route_id"), F.col("next_offer"))
     return (
-        entries.withColumn("_next", F.last(offer, ignorenulls=True).over(passed))
-        .withColumn("onward", F.coalesce(next_if_other_route, at_last_route_change))
+        hourly.withColumn("is_offer", F.explode(F.lit([True, False])))
+        .where(F.when(is_offer, can_board).otherwise(~F.col("is_repeat")))
+        .withColumn("second", F.when(is_offer, planned).otherwise(planned + least))
+        .withColumn("offer", F.when(is_offer, F.struct("route_id", "planned_sec", "delay_min", *carry)))
+        .withColumn("next_offer", last_passed("offer"))
+        .withColumn("route_change", F.when(is_offer, next_if_other_route))
+        .withColumn("onward", F.coalesce(next_if_other_route, last_passed("route_change")))
         .where(~is_offer)
         .withColumn("onward", F.when(F.col("onward.planned_sec") <= planned + most, F.col("onward")))
         .select(*routed_calls.columns, "onward")

@@ -21,7 +21,7 @@ from timepoint.functions.service_time import (
 from timepoint.operators.ranking import top_rows
 from timepoint.sources.schemas import EVENT_COLUMNS
 
-EVENT_KEY = ("service_date", "trip_id", "stop_id", "planned_arrival")
+EVENT_KEY = (*RUN, "stop_id", "planned_arrival")
 
 _UPSERT, _DELETE = "upsert", "delete"
 _MICROS = 1_000_000
@@ -54,7 +54,7 @@ def run_status(winners: DataFrame) -> DataFrame:
         with_valid_seconds(_upserts(winners), "planned_arrival", "planned_sec")
         .groupBy(*RUN)
         .agg(F.count("*").alias("n_live"), furthest.alias("furthest"))
-        .select(*RUN, "n_live", "furthest.*")
+        .select("service_date", "trip_id", "n_live", "furthest.*")
         .drop("planned_sec")
     )
 

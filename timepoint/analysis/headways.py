@@ -13,24 +13,19 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.service_time import HOUR, MINUTE, with_valid_seconds
 from timepoint.operators.quantiles import mean, observed_quantile, quantile, value_counts
-from timepoint.operators.reshape import drop_missing, repeat_rows
+from timepoint.operators.reshape import drop_missing, repeat_rows, spread
 from timepoint.sources.scratch import materialize
 
 
 def headways(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The gap before every arrival but a route's first at a stop, pooling all services and both directions."""
-    line = ["route_id", "stop_id"]
-    per_second = _count_per_second(_timed_arrivals(stop_times, trips), line)
-    first_in_second = drop_missing(per_second.withColumn("headway_min", _gap_before(line) / MINUTE), "headway_min")
-    same_second = repeat_rows(per_second.withColumn("n_arrivals", F.col("n_arrivals") - 1), "n_arrivals")
-    return first_in_second.drop("n_arrivals").unionByName(
-        same_second.select(*line, "arrival_sec", F.lit(0.0).alias("headway_min"))
-    )
+    gaps = repeat_rows(pooled_gaps(stop_times, trips), "n_gaps")
+    return gaps.select("route_id", "stop_id", "arrival_sec", (F.col("gap_sec") / MINUTE).alias("headway_min"))
 
 
 def pooled_gaps(stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The gaps of :func:`headways` in compact form: ``gap_sec`` and the number ``n_gaps`` of such gaps."""
-    line = [*scope, "route_id", "stop_id"]
+    line = ["stop_id", "route_id", *scope]
     return _gaps(_count_per_second(_timed_arrivals(stop_times, trips, scope), line), line)
 
 
@@ -67,20 +62,21 @@ def daily_headways(stop_times: DataFrame, trips: DataFrame, days: DataFrame) ->
 
     Dates on which a route runs the same services have the same headways. They are worked out for one such date and
     copied to the others, so a timetable is multiplied by its few kinds of day and not by the length of the calendar.
+    The lists of services and dates that describe a kind of day are no longer than the calendar tables make them.
     """
-    running = drop_missing(trips, "route_id").select("route_id", "service_id").distinct().join(days, "service_id")
+    service, day = ["route_id", "service_id"], ["route_id", "service_date"]
+    route_services = drop_missing(trips, "route_id").select(*service).distinct()
     kinds_of_day = materialize(
-        running.groupBy("route_id", "service_date")
-        .agg(_fingerprint("service_id").alias("services"))
+        spread(route_services, "route_id")
+        .join(materialize(days), "service_id")
+        .groupBy(*day)
+        .agg(F.sort_array(F.collect_list("service_id")).alias("services"))
         .groupBy("route_id", "services")
         .agg(F.min("service_date").alias("service_date"), F.collect_list("service_date").alias("dates_alike"))
-        .drop("services")
-    )
-    day = ["route_id", "service_date"]
-    line = [*day, "direction_id", "stop_id"]
-    arrivals = _timed_arrivals(stop_times, trips, once=True).join(
-        running.join(kinds_of_day, day, "semi"), ["route_id", "service_id"]
     )
+    trip_days = kinds_of_day.select(*day, F.explode("services").alias("service_id")).join(trips, service)
+    arrivals = _timed_arrivals(stop_times, materialize(trip_days.select("trip_id", *day, "direction_id")), once=True)
+    line = ["stop_id", *day, "direction_id"]
     figures = _summarize(_gaps(_count_per_second(arrivals, line), line), [*day, "direction_id"])
     return figures.join(kinds_of_day, day).select(
         "route_id",
@@ -130,8 +126,3 @@ def _summarize(gaps: DataFrame, key: Sequence[str]) -> DataFrame:
             (F.max("value") / MINUTE).alias("max_headway_min"),
         )
     )
-
-
-def _fingerprint(member: str) -> Column:
-    """128 bits that identify a set of distinct values, without collecting the set."""
-    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low")))

@@ -15,7 +15,7 @@ from timepoint.analysis.schedule import arrivals_per_stop
 from timepoint.analysis.stop_graph import trip_stops
 from timepoint.functions.service_time import service_seconds
 from timepoint.operators.reshape import drop_missing
-from timepoint.sources.scratch import save_and_measure, save_table
+from timepoint.sources.scratch import materialize
 
 
 def hub(stop_times: DataFrame) -> DataFrame:
@@ -34,14 +34,14 @@ def fewest_rides(stop_times: DataFrame, origins: DataFrame) -> DataFrame:
             .groupBy("trip_id")
             .agg(F.min("stop_sequence").alias("boarded_at"), (F.min("cost") + 1).alias("cost"))
         )
-        return served.join(boarded, "trip_id").where(F.col("stop_sequence") > F.col("boarded_at"))
+        return served.join(materialize(boarded), "trip_id").where(F.col("stop_sequence") > F.col("boarded_at"))
 
     return _spread(origins.withColumn("cost", F.lit(0)), ride).toDF("stop_id", "n_rides")
 
 
 def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origins: DataFrame, departure_sec: int) -> DataFrame:
     """The earliest ``arrival_sec`` at every stop that ``trips`` lead to from ``origins``. Changing takes no time."""
-    served = save_table(
+    served = materialize(
         trip_stops(stop_times)
         .join(trips, "trip_id", "semi")
         .select(
@@ -67,7 +67,7 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origins: DataFram
             .where("is_best")
         )
         return (
-            served.join(boarded, "trip_id")
+            served.join(materialize(boarded), "trip_id")
             .where((F.col("stop_sequence") > F.col("boarded_at")) & (F.col("arrives") >= F.col("left_at")))
             .withColumnRenamed("arrives", "cost")
         )
@@ -78,15 +78,14 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origins: DataFram
 
 def _spread(start: DataFrame, ride: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The least ``cost`` per ``stop_id``, where ``ride`` gives the stops and costs that one more ride offers."""
-    n_improved = F.count_if("improved")
-    best, pending = save_and_measure(start.withColumn("improved", F.lit(True)), n_improved)
-    while pending:
-        offers = ride(best.where("improved").select("stop_id", "cost")).select("stop_id", "cost")
+    best = materialize(start.withColumn("improved", F.lit(True)))
+    while not (frontier := best.where("improved")).isEmpty():
+        offers = ride(frontier).select("stop_id", "cost")
         known = best.select("stop_id", "cost", F.col("cost").alias("known_cost"))
         merged = (
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("stop_id")
             .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known_cost"))).alias("improved"))
         )
-        best, pending = save_and_measure(merged, n_improved)
+        best = materialize(merged)
     return best.select("stop_id", "cost")

@@ -25,8 +25,8 @@ from timepoint.analysis.propagation import RUN, calls, run_ends
 from timepoint.analysis.punctuality import stations_of
 from timepoint.functions.numbers import clip
 from timepoint.functions.text import route_label
-from timepoint.operators.reshape import mark_members
-from timepoint.sources.scratch import save_table
+from timepoint.operators.reshape import drop_missing, mark_members
+from timepoint.sources.scratch import materialize
 
 # Assumed passengers getting off per call, by route type: rail, then metro, tram and ferry.
 _ALIGHTING_BY_MODE = {2: 20.0, 100: 20.0, 106: 20.0, 109: 20.0, 1: 15.0, 400: 15.0, 0: 6.0, 900: 6.0, 4: 5.0, 1000: 5.0}
@@ -50,18 +50,19 @@ def journey_legs(
     delays: DataFrame, trips: DataFrame, stops: DataFrame, daily_headways: DataFrame, improved_routes: DataFrame
 ) -> DataFrame:
     """The calls of known trips, with their station, their run's ends, the route's headway and ``is_improved``."""
-    reported = save_table(calls(delays))
-    line = ["route_id", "direction", "service_date"]
     # Wrapping the direction lets an unknown one match itself in the join.
     direction = F.struct("direction_id").alias("direction")
+    headways = daily_headways.select("route_id", direction, "service_date", "median_headway_min")
     runs = (
-        run_ends(reported)
-        .join(trips.where(F.col("route_id").isNotNull()).select("trip_id", "route_id", direction), "trip_id")
-        .join(daily_headways.select("route_id", direction, "service_date", "median_headway_min"), line, "left")
+        run_ends(delays)
+        .join(drop_missing(trips, "route_id").select("trip_id", "route_id", direction), "trip_id")
+        .join(headways, ["route_id", "direction", "service_date"], "left")
+        .drop("direction", "start_delay_min", "end_stop_id")
     )
     return (
-        reported.join(save_table(mark_members(runs, improved_routes.select("route_id"), "is_improved")), list(RUN))
-        .join(stations_of(stops).select("stop_id", "station_id"), "stop_id", "left")
+        calls(delays)
+        .join(materialize(mark_members(runs, improved_routes.select("route_id"), "is_improved")), list(RUN))
+        .join(materialize(stations_of(stops).select("stop_id", "station_id")), "stop_id", "left")
         .withColumn("station_id", F.coalesce("station_id", "stop_id"))
     )
 

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.measures import is_severe
 from timepoint.functions.numbers import clip
-from timepoint.functions.service_time import MINUTE, period_start, with_valid_seconds
+from timepoint.functions.service_time import HOUR, MINUTE, period_start, with_valid_seconds
 from timepoint.operators.quantiles import mean, quantile, value_counts
 from timepoint.operators.reshape import drop_missing
-from timepoint.operators.sequences import pair_with_previous
+from timepoint.operators.sequences import overlapping_periods, pair_with_previous
 
-RUN = ("service_date", "trip_id")
-CALL = (*RUN, "stop_id", "planned_sec")
+RUN = ("trip_id", "service_date")
+CALL = ("service_date", "trip_id", "stop_id", "planned_sec")
 
-# Calls are ordered half an hour at a time, so that a catch-all trip, stop or block id cannot fill one task.
-_PERIOD = 30 * MINUTE
+# Calls are ordered an hour at a time, so that a catch-all trip, stop or block id cannot fill one task.
+_PERIOD = HOUR
 
 
 def calls(delays: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ def calls(delays: DataFrame) -> DataFrame:
     return _reports(delays).groupBy(*CALL).agg(F.max("delay_min").alias("delay_min"))
 
 
-def run_ends(reports: DataFrame) -> DataFrame:
-    """The first and last call of every run. Calls need not be made first: the order picks the greatest report."""
+def run_ends(delays: DataFrame) -> DataFrame:
+    """The first and last call of every run. The order picks a call's greatest report, so calls need not be made."""
     first = F.min(F.struct("planned_sec", "stop_id", -F.col("delay_min").cast("double"), "delay_min"))
     last = F.max(F.struct("planned_sec", "stop_id", "delay_min"))
-    return reports.groupBy(*RUN).agg(
+    return _reports(delays).groupBy(*RUN).agg(
         first["planned_sec"].alias("start_sec"),
         first["delay_min"].alias("start_delay_min"),
         last["planned_sec"].alias("end_sec"),
@@ -69,17 +69,19 @@ def headway_regularity(delays: DataFrame, trips: DataFrame, max_planned_gap_min:
     Only frequent service is judged: beyond ``max_planned_gap_min``, passengers go by the timetable instead.
     """
     lines = drop_missing(trips, "route_id").select("trip_id", "route_id", "direction_id")
-    pairs = pair_with_previous(
-        calls(delays).join(lines, "trip_id"),
-        within=["service_date", "route_id", "direction_id", "stop_id"],
-        order=["planned_sec", "trip_id"],
-        period=period_start("planned_sec", _PERIOD),
-        carry=["planned_sec", "delay_min"],
+    line_day, longest_gap = ["service_date", "route_id", "direction_id", "stop_id"], max_planned_gap_min * MINUTE
+    routed, same_period = overlapping_periods(
+        calls(delays).join(lines, "trip_id"), line_day, "planned_sec", _PERIOD, longest_gap
     )
-    planned_gap = F.col("planned_sec") - F.col("previous.planned_sec")
-    error_min = F.col("delay_min").cast("double") - F.col("previous.delay_min")
+    in_time = same_period.orderBy("planned_sec", "trip_id")
+    to_next_call = {
+        "planned_gap": F.lead("planned_sec").over(in_time) - F.col("planned_sec"),
+        "error_min": F.lead("delay_min").over(in_time) - F.col("delay_min").cast("double"),
+    }
+    planned_gap, error_min = map(F.col, to_next_call)
     return (
-        pairs.where(planned_gap.between(1, max_planned_gap_min * MINUTE))
+        routed.withColumns(to_next_call)
+        .where(~F.col("is_repeat") & planned_gap.between(1, longest_gap))
         .groupBy("route_id")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -94,7 +96,7 @@ def knock_on_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route, how often a vehicle that ends a run severely late starts its next run, on that route, so too."""
     blocks = drop_missing(trips, "route_id", "block_id").select("trip_id", "route_id", "block_id")
     turns = pair_with_previous(
-        run_ends(_reports(delays)).join(blocks, "trip_id"),
+        run_ends(delays).join(blocks, "trip_id"),
         within=["service_date", "block_id"],
         order=["start_sec", "trip_id"],
         period=period_start("start_sec", _PERIOD),

@@ -17,7 +17,7 @@ from timepoint.functions.text import blank_as_null
 from timepoint.operators.reshape import drop_missing, mark_members
 from timepoint.sources import schemas
 from timepoint.sources.frames import literal_rows
-from timepoint.sources.scratch import save_and_measure
+from timepoint.sources.scratch import materialize
 
 BASELINE, SCENARIO = "baseline_total_delay_min", "scenario_total_delay_min"
 SUMMARY_METRICS = (BASELINE, SCENARIO, "reduction_delay_min", "reduction_pct")
@@ -122,7 +122,8 @@ def fix_first_plan(delays: DataFrame, steps: int = 10) -> DataFrame:
     each step then reads that small table and brings back a single row.
     """
     late = delays.where(F.col("delay_min") > 0).groupBy("route_id", "stop_id").agg(F.sum("delay_min").alias("minutes"))
-    uncovered, all_minutes = save_and_measure(late, F.sum("minutes"))
+    uncovered = materialize(late)
+    [all_minutes] = uncovered.agg(F.sum("minutes")).first()
     plan, covered_minutes = [], 0
     for step_no, kind in enumerate(islice(cycle(("route", "stop")), steps), start=1):
         key = f"{kind}_id"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from timepoint.analysis.punctuality import tally
 from timepoint.analysis.scoring import PRIORITY_PARTS, PriorityWeights, top_routes, weighted_sum
 from timepoint.operators.ranking import SCORE_DECIMALS
-from timepoint.operators.reshape import drop_missing
+from timepoint.operators.reshape import drop_missing, spread
 from timepoint.sources.scratch import materialize
 from timepoint.sources.store import distinct_days
 from timepoint.workers import ship_with_tasks
@@ -33,7 +33,8 @@ def weight_sensitivity(priority: DataFrame, n: int = 10, steps: int = 10) -> Dat
     weightings = [PriorityWeights(*(part / steps for part in triple)) for triple in triples]
     on_grid, default = F.col("weighting") < len(weightings), F.col("weighting") == len(weightings)
     weights = [F.get(F.lit(np.array(values)), "weighting") for values in zip(*weightings, PriorityWeights())]
-    scores = priority.withColumn("weighting", F.explode(F.sequence(F.lit(0), F.lit(len(weightings))))).select(
+    routes = spread(priority.select("route_id", *PRIORITY_PARTS), "route_id")
+    scores = routes.withColumn("weighting", F.explode(F.sequence(F.lit(0), F.lit(len(weightings))))).select(
         "weighting", "route_id", weighted_sum(weights, PRIORITY_PARTS).alias("priority_score")
     )
     return (

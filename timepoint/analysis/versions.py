@@ -12,7 +12,7 @@ from timepoint.operators.reshape import stack
 from timepoint.operators.sequences import pair_with_previous
 from timepoint.sources.archives import UnpackedArchives
 from timepoint.sources.csv_text import parse_blocks
-from timepoint.sources.scratch import save_table
+from timepoint.sources.scratch import materialize
 
 
 class _Compared(NamedTuple):
@@ -38,7 +38,7 @@ def version_changes(archives: UnpackedArchives) -> DataFrame:
     Every record is a fact about an entity, and an entity has changed if some fact stands in only one of the two
     archives. So a trip's stop times are compared exactly, as a set, without ever being gathered.
     """
-    comparisons = save_table(
+    comparisons = materialize(
         pair_with_previous(
             archives.validate().where(F.col("status") == "ok").select("feed_name", "fetched_at", "archive_id"),
             within=["feed_name"],

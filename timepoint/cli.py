@@ -19,6 +19,7 @@ from timepoint.jobs import event_files, loading, maintenance, refresh, reporting
 from timepoint.session import build_session
 from timepoint.sources.exports import write_export
 from timepoint.sources.network import Network
+from timepoint.sources.scratch import scratch_scope
 from timepoint.streaming import deliveries, events, messages
 
 
@@ -71,14 +72,15 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and show the start of its result."""
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments["job"]
+    job, spark = arguments["job"], spark or build_session()
     try:
-        result = job(spark or build_session(), **_values(job, arguments))
+        with scratch_scope(spark):
+            result = job(spark, **_values(job, arguments))
+            if result is not None:
+                result.show(arguments["show"], truncate=False)
     except TimepointError as error:
         print(f"timepoint: {error}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(arguments["show"], truncate=False)
     return 0
 
 

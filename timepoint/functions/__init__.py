@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that is computed where it is selected, and only there.
+
+    Spark copies a column's expression into every filter on it, which for a parser can cost more than the rest of
+    the query. It does not do that through a generator.
+    """
+    return F.explode(F.array(value))

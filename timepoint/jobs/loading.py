@@ -20,7 +20,7 @@ from timepoint.sources.deliveries import read_archives, read_delay_files
 from timepoint.sources.files import Location
 from timepoint.sources.frames import empty_table
 from timepoint.sources.network import NETWORK_TABLES, table_path
-from timepoint.sources.scratch import save_table
+from timepoint.sources.scratch import materialize
 from timepoint.sources.store import TableStore, Update
 from timepoint.workers import side_by_side
 
@@ -131,7 +131,7 @@ def write_timetables(archives: DataFrame, store: TableStore, update: Update) ->
 
 def write_events(files: DataFrame, update: Update) -> DataFrame:
     """Parse delay files once, and write both their events and their rejected records."""
-    records = save_table(delay_files.checked_records(files))
+    records = materialize(delay_files.checked_records(files))
     update.replace("delay_rejects", delay_files.rejected(records))
     return update.replace("delays", delay_files.accepted(records))
 

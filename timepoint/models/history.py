@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions.draws import row_hash
 from timepoint.functions.numbers import sum_or_zero
 from timepoint.sources.scratch import materialize
+from timepoint.workers import side_by_side
 
 HELD_OUT_DAYS = 7
 
@@ -43,13 +46,15 @@ def with_past_rates(
         return sum(F.coalesce(F.when(~fold.eqNullSafe(k), F.col(sums[part, k])), F.lit(0)) for k in range(_FOLDS))
 
     rate = (other_folds("outcome") + overall_rate * prior_exposure) / (other_folds("exposure") + prior_exposure)
-    for name, key in groupings.items():
-        # A struct key lets unknown routes and directions form groups of their own.
-        group = F.struct(*key)
-        past = learned.groupBy(group.alias("_group")).agg(
-            *(sum_or_zero(F.when(fold == k, F.col(part))).alias(alias) for (part, k), alias in sums.items())
-        )
-        rows = rows.withColumn("_group", group).join(materialize(past), "_group", "left").select(*rows.columns, rate.alias(name))
+    fold_sums = [sum_or_zero(F.when(fold == k, F.col(part))).alias(alias) for (part, k), alias in sums.items()]
+    # Hashed keys join quickly, and let unknown routes and directions form groups of their own.
+    groups = {name: row_hash(*key).alias("_group") for name, key in groupings.items()}
+    pasts = side_by_side(
+        rows.sparkSession,
+        {name: partial(materialize, learned.groupBy(group).agg(*fold_sums)) for name, group in groups.items()},
+    )
+    for name, past in pasts.items():
+        rows = rows.select("*", groups[name]).join(past, "_group", "left").select(*rows.columns, rate.alias(name))
     return rows
 
 

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions.draws import row_hash
 from timepoint.functions.measures import REASON_CODES, SEVERE_DELAY_MIN
 from timepoint.functions.numbers import clip
 from timepoint.models.history import first_held_out_day
+from timepoint.operators.reshape import drop_missing
 from timepoint.sources.schemas import EVENT_COLUMNS
 from timepoint.sources.scratch import materialize
 
 # What describes an event, from the most specific to the least.
-_SITUATIONS = (("delay_band", "route_type", "at_station"), ("delay_band", "route_type"), ("delay_band",))
+_SITUATIONS = (
+    ("is_late", "delay_band", "route_type", "at_station"),
+    ("is_late", "delay_band", "route_type"),
+    ("is_late", "delay_band"),
+    ("is_late",),
+)
 _LEAST_EXAMPLES = 20
 
 
@@ -20,11 +27,11 @@ def predict_reasons(delays: DataFrame, routes: DataFrame, stops: DataFrame) -> D
     """Give every held-out event the code that was commonest in its situation: size of delay, mode and kind of stop.
 
     There are few situations, so counting them is the best possible classifier on these features and takes one
-    pass. A situation with few examples defers to a broader one, and at last to the commonest code of all.
+    pass. A situation with few examples defers to a broader one.
     """
     held_out = F.col("service_date") >= first_held_out_day(delays)
-    usable = delays.where(F.col("delay_min").isNotNull()).withColumn(
-        "delay_band", clip("delay_min", -SEVERE_DELAY_MIN, SEVERE_DELAY_MIN + 1)
+    usable = drop_missing(delays, "delay_min").withColumns(
+        {"is_late": F.col("delay_min") > 0, "delay_band": clip("delay_min", -SEVERE_DELAY_MIN, SEVERE_DELAY_MIN + 1)}
     )
 
     def situated(events: DataFrame) -> DataFrame:
@@ -32,24 +39,21 @@ def predict_reasons(delays: DataFrame, routes: DataFrame, stops: DataFrame) -> D
         return events.join(routes.select("route_id", "route_type"), "route_id", "left").join(kinds_of_stop, "stop_id", "left")
 
     labelled = usable.where(~held_out & F.col("reason").isin(*REASON_CODES))
-    examples = materialize(
-        situated(labelled.groupBy("route_id", "stop_id", "delay_band", "reason").count())
-        .groupBy(*_SITUATIONS[0], "reason")
+    examples = situated(labelled.groupBy("route_id", "stop_id", "is_late", "delay_band", "reason").count())
+    situations = [row_hash(F.lit(level), *columns) for level, columns in enumerate(_SITUATIONS)]
+    commonest = materialize(
+        examples.groupBy(*_SITUATIONS[0], "reason")
         .agg(F.sum("count").alias("n"))
+        .select(F.posexplode(F.array(*situations)).alias("level", "situation"), "reason", "n")
+        .groupBy("level", "situation", "reason")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("level", "situation")
+        .agg(F.max(F.struct("n", "reason"))["reason"].alias("suggestion"), F.sum("n").alias("n"))
+        .where((F.col("n") >= _LEAST_EXAMPLES) | (F.col("level") == len(_SITUATIONS) - 1))
+        .select("situation", "suggestion")
     )
-    events, suggestions = situated(usable.where(held_out)), []
-    for level, situation in enumerate(_SITUATIONS):
-        key = F.struct(*situation).alias("situation")
-        least = 1 if situation == _SITUATIONS[-1] else _LEAST_EXAMPLES
-        known = _commonest(examples.select(key, "reason", "n"), ["situation"]).where(F.col("n") >= least)
-        suggestions.append(f"suggestion_{level}")
-        suggested = known.select("situation", F.col("reason").alias(suggestions[-1]))
-        events = events.withColumn("situation", key).join(suggested, "situation", "left")
-    commonest_of_all = _commonest(examples, []).select("reason").scalar()
-    prediction = F.coalesce(*suggestions, commonest_of_all, F.lit(REASON_CODES[0]))
-    return events.select(*EVENT_COLUMNS, prediction.alias("predicted_reason"))
-
-
-def _commonest(examples: DataFrame, key: list[str]) -> DataFrame:
-    per_code = examples.groupBy(*key, "reason").agg(F.sum("n").alias("n"))
-    return per_code.groupBy(*key).agg(F.max(F.struct("n", "reason"))["reason"].alias("reason"), F.sum("n").alias("n"))
+    events = situated(usable.where(held_out))
+    suggestions = [f"suggestion_{level}" for level in range(len(_SITUATIONS))]
+    for situation, name in zip(situations, suggestions):
+        events = events.withColumn("situation", situation).join(commonest.toDF("situation", name), "situation", "left")
+    return events.select(*EVENT_COLUMNS, F.coalesce(*suggestions, F.lit(REASON_CODES[0])).alias("predicted_reason"))

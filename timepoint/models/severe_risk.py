@@ -12,7 +12,7 @@ from timepoint.functions.measures import is_severe
 from timepoint.functions.numbers import clip
 from timepoint.functions.service_time import HOUR, MINUTE, service_seconds
 from timepoint.models.history import first_held_out_day, is_weekend, linear_score, with_past_rates
-from timepoint.sources.scratch import materialize, save_and_measure
+from timepoint.sources.scratch import materialize
 
 _GROUPINGS = {"on_route": ["route_id"], "at_stop": ["stop_id"], "at_hour": ["is_weekend", "hour"]}
 _FEATURES = [*_GROUPINGS, "progress"]
@@ -33,7 +33,7 @@ def predict_severe_risk(delays: DataFrame, trips: DataFrame, stop_times: DataFra
     starts = stop_times.groupBy("trip_id").agg(F.min(service_seconds("arrival_time")).alias("start_sec"))
     planned_trips = trips.select("trip_id", "route_id").join(starts, "trip_id", "left")
     minutes_into_trip = clip((F.col("planned_sec") - F.col("start_sec")) / MINUTE, 0.0)
-    planned, base_rate = save_and_measure(
+    planned = materialize(
         calls(delays)
         .join(materialize(planned_trips), "trip_id", "left")
         .select(
@@ -45,9 +45,9 @@ def predict_severe_risk(delays: DataFrame, trips: DataFrame, stop_times: DataFra
             F.log1p(F.coalesce(minutes_into_trip, F.lit(_ASSUMED_MINUTES_INTO_TRIP))).alias("progress"),
             F.lit(1).alias("exposure"),
             F.when(~held_out, is_severe().cast("int")).alias("outcome"),
-        ),
-        F.avg("outcome"),
+        )
     )
+    [base_rate] = planned.agg(F.avg("outcome")).first()
     if base_rate in (None, 0.0, 1.0):
         # With nothing to learn from, or only one outcome, no call is riskier than another.
         risk = F.lit(0.5 if base_rate is None else base_rate)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from timepoint.analysis.propagation import CALL, RUN, calls, run_ends
 from timepoint.functions.numbers import clip
 from timepoint.functions.service_time import HOUR, MINUTE
 from timepoint.models.history import first_held_out_day, is_weekend, linear_score, with_past_rates
-from timepoint.sources.scratch import save_and_measure, save_table
+from timepoint.sources.scratch import materialize
 
 _GROUPINGS = {
     "on_route": ["route_id"],
@@ -20,6 +19,7 @@ _GROUPINGS = {
 }
 _FEATURES = [*_GROUPINGS, "exposure", "minutes_early"]
 _PRIOR_EXPOSURE = 100.0
+_RIDGE = 1e-3
 
 # A breakdown cannot be foreseen. Gains are learned from only up to this size, so that one does not tilt the fit.
 _LEARNED_GAIN_MIN = 60.0
@@ -32,12 +32,12 @@ def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     time left, at a rate learned from the route, from the stop onwards and from the time of week.
     """
     held_out = F.col("service_date") >= first_held_out_day(delays)
-    reported = save_table(calls(delays))
-    runs = run_ends(reported).join(trips.select("trip_id", "route_id", "direction_id"), "trip_id", "left")
+    runs = run_ends(delays).join(trips.select("trip_id", "route_id", "direction_id"), "trip_id", "left")
     is_last = (F.col("planned_sec") == F.col("end_sec")) & (F.col("stop_id") == F.col("end_stop_id"))
     gain = clip(F.col("end_delay_min").cast("double") - F.col("delay_min"), -_LEARNED_GAIN_MIN, _LEARNED_GAIN_MIN)
-    under_way, overall_rate = save_and_measure(
-        reported.join(runs, list(RUN))
+    under_way = materialize(
+        calls(delays)
+        .join(materialize(runs), list(RUN))
         .where(~is_last)
         .select(
             *CALL,
@@ -49,9 +49,9 @@ def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
             F.floor(F.col("planned_sec") / HOUR).alias("hour"),
             F.sqrt((F.col("end_sec") - F.col("planned_sec")) / MINUTE).alias("exposure"),
             F.when(~held_out, gain).alias("outcome"),
-        ),
-        F.try_divide(F.sum("outcome"), F.sum(F.when(~held_out, F.col("exposure")))),
+        )
     )
+    [overall_rate] = under_way.where(~held_out).agg(F.try_divide(F.sum("outcome"), F.sum("exposure"))).first()
     features = with_past_rates(under_way, _GROUPINGS, overall_rate or 0.0, _PRIOR_EXPOSURE).withColumns(
         {name: F.col(name) * F.col("exposure") for name in _GROUPINGS}
         | {"minutes_early": -clip("delay_min", -_LEARNED_GAIN_MIN, 0.0)}
@@ -63,8 +63,9 @@ def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        save_table(training.select(*_FEATURES, "outcome"))
-    )
-    model = LinearRegression(labelCol="outcome", solver="normal", regParam=1e-3).fit(examples)
-    return linear_score(model.intercept, model.coefficients, _FEATURES)
+    """Ridge regression by the normal equations, whose few mean products take a single aggregation."""
+    terms = [F.lit(1.0), *map(F.col, _FEATURES)]
+    products = training.agg(*(F.avg(a * b) for a in terms for b in [*terms, F.col("outcome")])).first()
+    moments = np.reshape(products, (len(terms), -1))
+    intercept, *coefficients = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(terms)), moments[:, -1])
+    return linear_score(intercept, coefficients, _FEATURES)

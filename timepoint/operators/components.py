@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.sources.scratch import save_and_measure, save_table
+from timepoint.sources.scratch import materialize
 from timepoint.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,11 +28,11 @@ def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> Da
     """
     leaders_by_pass = []
     for pass_no in count():
-        stars = save_table(_local_stars(links, pass_no, links_at_once))
+        stars = materialize(_local_stars(links, pass_no, links_at_once))
         leaders = stars.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("component"))
         leaders_by_pass.append(leaders)
-        links, n_links = save_and_measure(_links_between_leaders(stars, leaders), F.count("*"))
-        if not n_links:
+        links = materialize(_links_between_leaders(stars, leaders))
+        if links.isEmpty():
             break
         links = links.repartitionByRange("a", "b")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.totals import with_totals
-from timepoint.sources.scratch import save_and_measure, save_table
+from timepoint.sources.scratch import materialize
 
 _STEPS_BETWEEN_SAVES = 8
 
@@ -23,14 +23,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     A node without outgoing weight spreads its rank evenly. Doing so only scales the solution, so it is left to the
     final division by the total.
     """
-    weighted = with_totals(save_table(links), {"outgoing": (F.sum, "weight")}, ["source"])
-    shares = save_table(weighted.select("source", "target", F.try_divide("weight", "outgoing").alias("share")).fillna(0.0))
+    weighted = with_totals(materialize(links), {"outgoing": (F.sum, "weight")}, ["source"])
+    shares = materialize(weighted.select("source", "target", F.try_divide("weight", "outgoing").alias("share")).fillna(0.0))
     ranks = shares.where(F.col("source") == F.col("target")).select(F.col("source").alias("node"), F.lit(1.0).alias("rank"))
     while True:
         for _ in range(_STEPS_BETWEEN_SAVES):
             ranks = _step(ranks, shares, damping)
-        ranks, residual = save_and_measure(ranks, F.max(F.abs("residual") / F.col("rank")))
-        if (residual or 0.0) <= tolerance * (1 - damping):
+        ranks = materialize(ranks)
+        if ranks.where(F.abs("residual") > F.col("rank") * tolerance * (1 - damping)).isEmpty():
             break
     return with_totals(ranks, {"total": (F.sum, "rank")}).select("node", (F.col("rank") / F.col("total")).alias("rank"))
 

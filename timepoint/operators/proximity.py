@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.geo import cartesian, chord_length
 from timepoint.operators.reshape import stack
-from timepoint.sources.scratch import materialize, save_and_measure
+from timepoint.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
 
@@ -42,13 +42,14 @@ def proximity_links(
     is_sparse = F.col("left.n").cast("double") * F.col("right.n") <= direct_comparisons
     pairs = _nearby_cells(cells)
     for halvings in count(1):
-        pairs, n_crowded = save_and_measure(pairs.where(_gap_squared() <= reach**2), F.count_if(~is_proven & ~is_sparse))
+        pairs = materialize(pairs.where(_gap_squared() <= reach**2))
         compared = _compare_points(pairs.where(~is_proven & is_sparse), points, reach)
         joined = pairs.where(is_proven).select("a", "b").unionByName(compared)
         links.append(joined)
-        if not n_crowded:
+        crowded = pairs.where(~is_proven & ~is_sparse)
+        if crowded.isEmpty():
             break
-        crowded = pairs.where(~is_proven & ~is_sparse).join(joined, ["a", "b"], "anti")
+        crowded = crowded.join(joined, ["a", "b"], "anti")
         in_question = crowded.select(F.explode(F.array("left.box", "right.box")).alias("box")).distinct()
         points = materialize(_boxed(points.join(in_question, "box", "semi"), cell_side / 2**halvings))
         pairs = _split(crowded, _boxes(points))

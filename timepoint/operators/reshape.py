@@ -35,6 +35,11 @@ def metric_rows(figures: DataFrame, key: Sequence[str] = (), value_type: str = "
     return same_type.unpivot(list(key), metrics, "metric", "value")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share out rows that are about to multiply. Spark would size the tasks by the few bytes that they take now."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def repeat_rows(rows: DataFrame, times: str, copies_per_task: int = _COPIES_PER_TASK) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 1 in ``copy_no``.
 
@@ -42,10 +47,7 @@ def repeat_rows(rows: DataFrame, times: str, copies_per_task: int = _COPIES_PER_
     """
     count, first = F.col(times), F.col("_first_copy")
     few = rows.where(count.between(1, copies_per_task)).withColumn("_first_copy", F.lit(1).cast("long"))
-    many = (
-        rows.where(count > copies_per_task)
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(copies_per_task))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, first)
-    )
+    starts = F.explode(F.sequence(F.lit(1), count, F.lit(copies_per_task)))
+    many = spread(rows.where(count > copies_per_task).withColumn("_first_copy", starts), *few.columns)
     copies = F.sequence(first, F.least(first + (copies_per_task - 1), count))
     return few.unionByName(many).withColumn("copy_no", F.explode(copies)).drop("_first_copy", times)

@@ -1,10 +1,10 @@
-"""Neighbours in time."""
+"""Windows over rows in time order, for groups that may be too large for one task. Groups are cut into periods."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -13,13 +13,13 @@ def pair_with_previous(
 ) -> DataFrame:
     """Every row but the first of its group, with the ``carry`` columns of the row before it as ``previous``.
 
-    This is ``lag``, for groups that may be too large for one task. ``period`` must rise with ``order``, like a time
-    rounded down. Rows are paired inside their period; only each period's first and last row go on to a window over
-    the whole group, which links the periods.
+    This is ``lag``. ``period`` must rise with ``order``, like a time rounded down. Rows are paired inside their
+    period; only each period's first and last row go on to a window over the whole group, which links the periods.
     """
     carried = F.struct(*carry)
-    in_period = Window.partitionBy(*within, "_period").orderBy(*order)
-    marked = rows.withColumn("_period", period).withColumns(
+    cut, period_key = _cut(rows, within, period)
+    in_period = Window.partitionBy(*period_key).orderBy(*order)
+    marked = cut.withColumns(
         {"previous": F.lag(carried).over(in_period), "_has_next": F.lead(F.lit(True), 1, False).over(in_period)}
     )
     opens_period = F.col("previous").isNull()
@@ -32,3 +32,24 @@ def pair_with_previous(
         .drop("_opens_period")
     )
     return inside.unionByName(across)
+
+
+def overlapping_periods(
+    rows: DataFrame, within: Sequence[str], time: str, length: int, look_ahead: int
+) -> tuple[DataFrame, WindowSpec]:
+    """Rows and a window in which each row finds all rows of its group that are at most ``look_ahead`` later.
+
+    The window covers one period of the given ``length``. A row is repeated in the earlier periods from which it can
+    be reached; ``is_repeat`` marks those copies, which the caller drops once it has looked ahead.
+    """
+    own_period = F.floor(F.col(time) / length)
+    periods = F.sequence(F.floor((F.col(time) - look_ahead) / length), own_period)
+    cut, period_key = _cut(rows, within, F.explode(periods))
+    marked = cut.repartition(*period_key).withColumn("is_repeat", F.col("_period") != own_period)
+    return marked, Window.partitionBy(*period_key)
+
+
+def _cut(rows: DataFrame, within: Sequence[str], period: Column) -> tuple[DataFrame, list[str]]:
+    # A sort first compares a prefix of its leading column. A hash in that place settles most comparisons at once.
+    cut = rows.withColumn("_period", period).withColumn("_period_hash", F.xxhash64(*within, "_period"))
+    return cut, ["_period_hash", *within, "_period"]

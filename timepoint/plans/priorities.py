@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.analysis import passengers, rankings, reports, scenario, scoring, stability
+from timepoint.analysis.calendar import reported_days
+from timepoint.analysis.headways import daily_headways
 from timepoint.analysis.kpis import NetworkKpis
 from timepoint.analysis.scenario import Improvement
 from timepoint.jobs import reporting
@@ -84,7 +86,8 @@ def passenger_delay_impact(spark: SparkSession, data_dir: str, improvement: Impr
     """Estimated passenger minutes lost over whole journeys, and how many the route improvements would save."""
     network = Network(spark, data_dir)
     improved = scoring.top_routes(NetworkKpis(network).priority, improvement.top_n)
-    headways = timetable.daily_headways(spark, data_dir)
+    days = reported_days(timetable.service_days(spark, data_dir), network.delays)
+    headways = daily_headways(network.stop_times, network.trips, days)
     legs = passengers.journey_legs(network.delays, network.trips, network.stops, headways, improved)
     return passengers.passenger_impact(legs, network.routes, improvement.factor)
 

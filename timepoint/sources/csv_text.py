@@ -16,28 +16,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions import computed_once
 from timepoint.functions.text import blank_as_null
 
-# The quantifiers are possessive, so matching is linear and needs no stack however long a field is. A quote opens a
+# The groups repeat possessively, so matching is linear and needs no stack however long a field is. A quote opens a
 # quoted field only at the start of a field, and one that is never closed runs to the end of the text.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-RECORD_PATTERN = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?=[^\n]))++'
-_FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+RECORD_PATTERN = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?=[^\n]))++'
+_FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*)'
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_TYPICAL_RECORD_BYTES = 50
 
 
 def cut_into_blocks(files: DataFrame, text: str, records_per_block: int = 5000) -> DataFrame:
     """Replace the column ``text`` by blocks. Null and empty files have none."""
-    content = F.col("_content")
+    content = F.col(text)
     block = rf"(?:{RECORD_PATTERN}(?:\r?\n)*+){{1,{records_per_block}}}+"
-    kept = [name for name in files.columns if name != text]
-    unmarked = F.when(F.col(text).startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(F.col(text))
+    is_short = F.octet_length(content) <= records_per_block * _TYPICAL_RECORD_BYTES
+    blocks = F.when(is_short, F.array(content)).otherwise(F.regexp_extract_all(content, F.lit(block), 0))
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return (
-        files.withColumn("_content", unmarked)
-        # Exploding the header, rather than selecting it, has Spark find it once per file and not once per block.
-        .withColumn("header", F.explode(F.array(F.regexp_extract(content, RECORD_PATTERN, 0))))
-        .select(*kept, "header", F.posexplode(F.regexp_extract_all(content, F.lit(block), 0)).alias("block_no", "text"))
+        files.withColumn(text, computed_once(unmarked))
+        .withColumn("header", computed_once(F.regexp_extract(content, RECORD_PATTERN, 0)))
+        .select(*files.drop(text).columns, "header", F.posexplode(blocks).alias("block_no", "text"))
         .withColumn("first_record_no", F.col("block_no").cast("long") * records_per_block)
         .drop("block_no")
     )
@@ -71,8 +73,7 @@ def parse_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("*", F.posexplode(records).alias("_offset", "raw_record"))
         .withColumn("record_no", F.col("first_record_no") + F.col("_offset"))
         .where(F.col("record_no") > 0)
-        # Filters are not pushed through a generator, so a record is split once however many conditions follow.
-        .withColumn("_fields", F.explode(F.array(_split_fields(F.col("raw_record")))))
+        .withColumn("_fields", computed_once(_split_fields(F.col("raw_record"))))
         .select(
             *kept,
             "record_no",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions import computed_once
 from timepoint.functions.text import parse_iso_date, parse_minutes
 from timepoint.sources.csv_text import cut_into_blocks, header_names, parse_blocks
 from timepoint.sources.schemas import EVENT_COLUMNS
@@ -31,7 +32,7 @@ def checked_records(files: DataFrame) -> DataFrame:
         .when(F.col("delay_min").isNotNull() & F.col("minutes").isNull(), "bad_delay")
     )
     return (
-        records.withColumn("fault", fault)
+        records.withColumn("fault", computed_once(fault))
         .withColumns(
             {
                 "service_date": F.col("date"),

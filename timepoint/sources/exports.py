@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from timepoint.errors import MissingColumnError, MissingInputError, OutputConflictError
 from timepoint.sources import schemas
 from timepoint.sources.files import Location
-from timepoint.sources.scratch import save_table
+from timepoint.sources.scratch import materialize
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITTEN_BY_EXPORT = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
@@ -59,11 +59,12 @@ def read_numbered_export(spark: SparkSession, output_dir: str, name: str) -> Dat
     read could share the files out differently. Only one row per file is then needed to turn them into places.
     """
     records = read_export(spark, output_dir, name)
-    saved = save_table(records.withColumns({"file": F.input_file_name(), "id": F.monotonically_increasing_id()}))
+    saved = materialize(records.withColumns({"file": F.input_file_name(), "id": F.monotonically_increasing_id()}))
     in_writing_order = Window.orderBy(F.length("file"), "file")
     shifts = (
         saved.groupBy("file")
         .agg(F.count("*").alias("n_records"), F.max("id").alias("last_id"))
         .select("file", (F.sum("n_records").over(in_writing_order) - F.col("last_id")).alias("shift"))
     )
-    return saved.join(shifts, "file").select((F.col("id") + F.col("shift")).alias("row_no"), *records.columns)
+    row_no = (F.col("id") + F.col("shift")).alias("row_no")
+    return saved.join(materialize(shifts), "file").select(row_no, *records.columns)

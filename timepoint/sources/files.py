@@ -15,7 +15,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._name = str(path)
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(self._name)
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._name)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -59,5 +59,6 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise OutputConflictError(f"{self} was written by another job in the meantime")
 
-    def _java_class(self, name: str):
-        return getattr(self._spark.sparkContext._jvm, name)
+    def remove(self) -> None:
+        """Remove this folder. It is meant only for intermediate folders that the running job made itself."""
+        self._fs.delete(self._path, True)

@@ -4,43 +4,59 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from timepoint.sources.files import Location
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="timepoint-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="timepoint-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/timepoint-{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows that several branches of a plan read, so that the tables behind them are scanned once."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate folders that were made inside it, and nothing else.
+
+    Results computed in the block may be read from those folders, so use or write them before it ends.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            Location(spark, folder).remove()
 
 
-def save_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: readers can skip columns, and Spark knows the true size."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows now, and continue from a written table.
+
+    That cuts the lineage, and branches that share the rows no longer scan the tables behind them again. It also
+    tells Spark their true size, so that it broadcasts them if, and only if, they are small.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def save_and_measure(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
-    """Save one step of an iteration, and take the aggregate that decides about the next in the same pass."""
-    observation = Observation()
-    saved = save_table(rows.observe(observation, figure.alias("figure")))
-    return saved, observation.get["figure"]

@@ -12,7 +12,7 @@ from timepoint.functions.measures import measures
 from timepoint.operators.ranking import top_rows
 from timepoint.sources import delay_files
 from timepoint.sources.deliveries import stream_delay_files
-from timepoint.sources.scratch import save_table
+from timepoint.sources.scratch import materialize
 from timepoint.sources.store import TableStore, Update, distinct_days
 from timepoint.streaming.runner import Pace, run_stream
 from timepoint.workers import side_by_side
@@ -36,7 +36,7 @@ def _ingest(files: DataFrame, store: TableStore, update: Update) -> None:
     if store.has("deliveries"):
         unseen = unseen.join(store.read("deliveries"), _DELIVERY, "anti").select(*hashed.columns)
     first_deliveries = files.join(update.append("deliveries", unseen), "file_id", "semi")
-    records = save_table(delay_files.checked_records(first_deliveries))
+    records = materialize(delay_files.checked_records(first_deliveries))
     events = delay_files.accepted(records)
 
     def add_to_totals() -> DataFrame:

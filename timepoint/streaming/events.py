@@ -12,7 +12,7 @@ from timepoint.functions.service_time import utc_date
 from timepoint.operators.reshape import drop_missing
 from timepoint.sources import schemas
 from timepoint.sources.network import Network, table_path
-from timepoint.sources.scratch import materialize, save_and_measure
+from timepoint.sources.scratch import materialize
 from timepoint.sources.store import TableStore, Update, distinct_days
 from timepoint.sources.streams import stream_table
 from timepoint.streaming.runner import Pace, run_stream
@@ -59,8 +59,8 @@ def _add_to_windows(events: DataFrame, store: TableStore, update: Update) -> Non
 
 def _add_to_episodes(events: DataFrame, store: TableStore, update: Update) -> None:
     """Episodes are stored under the day they end, so a batch reopens the days that its earliest event can reach."""
-    reach = F.min(utc_date(F.col("first_sec") - disruptions.EPISODE_GAP_SEC))
-    fresh, first_day = save_and_measure(disruptions.severe_sightings(events), reach)
+    fresh = materialize(disruptions.severe_sightings(events))
+    [first_day] = fresh.agg(utc_date(F.min("first_sec") - disruptions.EPISODE_GAP_SEC)).first()
     days = [day for day in store.days("sightings") if first_day and day >= first_day]
     assigned = disruptions.assign_episodes(store.read_with("sightings", days, fresh))
     sightings = update.replace_days("sightings", assigned, utc_date("ended_sec"), days)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from timepoint.sources.frames import empty_table
+from timepoint.sources.scratch import scratch_scope
 from timepoint.sources.store import TableStore, Update
 
 ApplyBatch = Callable[[DataFrame, TableStore, Update], object]
@@ -37,7 +38,7 @@ def run_stream(
             # A stateful stream still has to compute the batch in order to move its own state on.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update(batch_no=batch_no) as update:
+        with scratch_scope(spark), store.update(batch_no=batch_no) as update:
             apply_batch(batch, store, update)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -21,5 +22,8 @@ def ship_with_tasks(module_name: str) -> None:
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that small ones fill the cores that a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in running.items()}
