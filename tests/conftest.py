@@ -12,7 +12,11 @@ from timepoint.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     # The time zone is 5:45 from UTC, so that any dependence on it shows.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

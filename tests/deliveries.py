@@ -9,7 +9,9 @@ from datetime import UTC, date, datetime, timedelta
 import pyarrow.parquet as pq
 
 FEED = {
-    "stops.txt": 'stop_id,stop_name,stop_lat,stop_lon,platform\n007,"Mill, ""East""",52.5,13.4,2a\nNA,Pier,north,NaN,\n',
+    "stops.txt": (
+        'stop_id,stop_name,stop_lat,stop_lon,platform\n007,"Mill, ""East""",52.5,13.4,2a\nNA,Pier,north,NaN,\n'
+    ),
     "routes.txt": "route_type,route_id,route_short_name\n3,r1,010\nbus,r2,\n",
     "trips.txt": "route_id,service_id,trip_id\nr1,daily,1\nr1,daily,001\nr2,daily,2\n",
     "stop_times.txt": (
@@ -52,7 +54,11 @@ def odd_archives():
     contents = [
         ("north", 0, zipped()),
         ("north", 5, zipped(calendar=None, stops="stop_lat,stop_id\n52.50,007\n,new\n")),
-        ("north", 5, zipped(calendar=None, calendar_dates="", stop_times=FEED["stop_times.txt"].replace("08:05", "08:06"))),
+        (
+            "north",
+            5,
+            zipped(calendar=None, calendar_dates="", stop_times=FEED["stop_times.txt"].replace("08:05", "08:06")),
+        ),
         ("north", 9, zipped()[:200]),
         ("south", 0, zipped(zipfile.ZIP_BZIP2)),
         ("south", 1, zipped(stop_times=FEED["stop_times.txt"] + '\r\n\r\n"1",08:00:00,,"007",9,surplus\r\nghost,,,\n')),
@@ -86,7 +92,8 @@ def odd_delay_files():
         delay_csv(1, 2)[:-20],
         delay_csv(4) + '\n2025-11-01,1,007,r1,,,9,"never closed\nand, so on',
         "\N{BOM}\r\nreason,note,delay_min,actual_arrival,planned_arrival,stop_id,trip_id,service_date\r\n"
-        '"said ""late"",\r\ntwice",x,12,n/a,25:00:00,NA,001,2025-11-02\r\n\r\n5" of snow,,6,"",,007, 1 ,\r\n \r\n""\r\n',
+        '"said ""late"",\r\ntwice",x,12,n/a,25:00:00,NA,001,2025-11-02\r\n\r\n'
+        '5" of snow,,6,"",,007, 1 ,\r\n \r\n""\r\n',
     ]
     feeds = ["north"] * (len(texts) - 1) + ["south"]
     files = [(number, feed, moment(number), text) for number, (feed, text) in enumerate(zip(feeds, texts))]

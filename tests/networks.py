@@ -61,8 +61,8 @@ SMALL = {
     ],
 }
 
-ODD_NAMES = [None, "", "NA", " padded ", "007", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\", "Süd", "駅", "𝔘"]
-ODD_TIMES = [None, "", "07:45", "n/a", "21::00", "8:0:0\n", "1000:00:00", "+8:00:00", "٠٨:00:00", "999:999:999", " 8:5:0 "]
+ODD_NAMES = [None, "", "NA", " padded ", "007", 'a "b", c', "two\nlines", "cr\r\nlf", "back\\", "Süd", "駅", "𝔘"]
+ODD_TIMES = [None, "", "07:45", "n/a", "21::00", "8:0:0\n", "1000:0:0", "+8:00:00", "٠٨:0:0", "999:999:999", " 8:5:0 "]
 
 
 def write_table(path, name, rows):
@@ -122,7 +122,8 @@ def messy_tables(seed=7):
         for service in services[:4] * 2
     ]
     calendar_dates = [
-        (spoiled(rng.choice(services)), spoiled(day(rng.randrange(3, 16))), rng.choice([1, 1, 2, 3, None])) for _ in range(40)
+        (spoiled(rng.choice(services)), spoiled(day(rng.randrange(3, 16))), rng.choice([1, 1, 2, 3, None]))
+        for _ in range(40)
     ]
 
     trips, stop_times, delays = [], [], []
@@ -163,14 +164,22 @@ def messy_tables(seed=7):
                         )
                     )
     delays += [(day(2), "lost", "silent", "silent", "08:00:00", None, None, None)]
-    delays += [(day(2), "001", "S", "extreme", clock(n), clock(n), d, "on_time") for n, d in enumerate([2**31 - 1, -(2**31)])]
+    delays += [
+        (day(2), "001", "S", "extreme", clock(n), clock(n), d, "on_time") for n, d in enumerate([2**31 - 1, -(2**31)])
+    ]
 
     messages = []
-    for update_id, event in enumerate(rng.choices(delays[:300] + [(day(30), "new", "S", "R", "09:00:00", None)], k=500)):
-        issued = datetime(2025, 11, 1, tzinfo=UTC) + timedelta(hours=rng.randrange(6) * 37, microseconds=rng.choice([0, 1]))
+    for update_id, event in enumerate(
+        rng.choices(delays[:300] + [(day(30), "new", "S", "R", "09:00:00", None)], k=500)
+    ):
+        issued = datetime(2025, 11, 1, tzinfo=UTC) + timedelta(
+            hours=rng.randrange(6) * 37, microseconds=rng.choice([0, 1])
+        )
         change = spoiled(rng.choice(["upsert", "upsert", "delete"]), "UPSERT", "ping")
         route_id = rng.choice([event[3], "moved"])
-        messages.append((update_id, issued, change, *event[:3], route_id, *event[4:6], spoiled(rng.randrange(-2, 12)), None))
+        messages.append(
+            (update_id, issued, change, *event[:3], route_id, *event[4:6], spoiled(rng.randrange(-2, 12)), None)
+        )
 
     return {
         "routes": routes,

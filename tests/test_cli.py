@@ -20,12 +20,13 @@ def test_from_an_archive_to_a_summary(run, tmp_path):
     archive.write_bytes(deliveries.zipped())
     run("load-timetables", archive, warehouse)
     run("extract-network", warehouse, "city", tmp_path / "timetable")
-    run("generate-events", tmp_path / "timetable", tmp_path / "delays" / "city", "--size", 3, "--service-date", "2026-01-05")
+    run("generate-events", tmp_path / "timetable", tmp_path / "delays/city", "--size=3", "--service-date=2026-01-05")
     assert run("load-delay-files", tmp_path / "delays", warehouse).count("2026-01-05") == 3
     run("extract-network", warehouse, "city", tmp_path / "city")
     for job in ("export-kpi-tables", "export-punctuality", "find-stop-hotspots"):
         run(job, tmp_path / "city", exports)
-    run("prioritize-routes-from-exports", exports, "--weights-trips", 0.75, "--weights-impact", 0, "--weights-severe-share", 0)
+    by_trips_alone = ["--weights-trips=0.75", "--weights-impact=0", "--weights-severe-share=0"]
+    run("prioritize-routes-from-exports", exports, *by_trips_alone)
     run("run-scenario-from-exports", exports, "--improvement-factor", 0.25)
     assert "|route|r1|1|010|0.75|" in run("summarize-exports", exports).replace(" ", "")
 

@@ -47,8 +47,10 @@ def test_text_is_parsed_alike_wherever_it_is_cut(spark, records_per_block):
 @pytest.mark.parametrize("block_chars", [1, 7, 2**18])
 def test_members_are_parsed_alike_wherever_they_are_cut(spark, block_chars):
     texts = scrambled_texts()
-    archives = spark.createDataFrame(enumerate(deliveries.zipped(notes=text) for text in texts), "number int, zip_bytes binary")
-    blocks = unpack(archives, ["notes.txt"], block_chars).where(F.col("member").isNotNull())
+    archives = spark.createDataFrame(
+        enumerate(deliveries.zipped(notes=text) for text in texts), "number int, zip_bytes binary"
+    )
+    blocks = unpack(archives, ["notes.txt"], block_chars=block_chars).where(F.col("member").isNotNull())
     assert_same_rows(parsed_fields(blocks), expected_fields(texts))
 
 
@@ -80,13 +82,17 @@ def test_zip_scan(spark, data_dir):
 
 def test_any_member_can_be_scanned(spark, tmp_path):
     (tmp_path / "city.zip").write_bytes(deliveries.zipped(fares="price,fare_id\n2.50,single\nfree,child\n"))
-    fares = scan_member(read_archives(spark, str(tmp_path)), "fares.txt", schemas.schema(fare_id=schemas.TEXT, price=schemas.DOUBLE))
+    fares = scan_member(
+        read_archives(spark, str(tmp_path)), "fares.txt", schemas.schema(fare_id=schemas.TEXT, price=schemas.DOUBLE)
+    )
     assert_same_rows(fares.drop("archive_id"), [(1, "single", 2.5), (2, "child", None)])
 
 
 def test_archive_validation(spark, data_dir):
     rows = feeds.feed_archive_validation(spark, data_dir).collect()
-    expected = [(a["archive_id"], a["feed_name"], a["status"], a["is_current"]) for a in deliveries.read_archives(data_dir)]
+    expected = [
+        (a["archive_id"], a["feed_name"], a["status"], a["is_current"]) for a in deliveries.read_archives(data_dir)
+    ]
     assert_same_rows([row[:4] for row in rows], expected)
     assert {row.status for row in rows} == {"ok", "unreadable", "missing_member", "missing_column", "bad_id"}
     assert all(bool(row.detail) == (row.status != "ok") for row in rows)
@@ -139,4 +145,6 @@ def test_folders_name_their_feeds(spark, tmp_path):
     assert Counter(row.feed_name for row in archives) == {"city.v2": 1, "süd west": 2}
     assert len({row.archive_id for row in archives}) == 3
     assert read_archives(spark, str(inbox / "city.v2.zip")).first().feed_name == "city.v2"
-    assert_same_rows(read_delay_files(spark, f"{inbox}/").select("feed_name", "csv_text"), [("süd west", deliveries.delay_csv(1))])
+    assert_same_rows(
+        read_delay_files(spark, f"{inbox}/").select("feed_name", "csv_text"), [("süd west", deliveries.delay_csv(1))]
+    )

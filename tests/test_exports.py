@@ -1,6 +1,7 @@
 """CSV exports, and the reporting jobs that hand over through them."""
 
 import csv
+from collections import Counter
 
 import pytest
 
@@ -24,12 +25,14 @@ def records_in(folder):
 
 def test_every_value_survives(spark, tmp_path):
     names = [*networks.ODD_NAMES, '"', '""', "#", "\r", "\n", " ", "\N{BOM}", "null", "\\N", "\x00", "x" * 100_000]
-    rows = [(name, name, (-1.1) ** (n * 9), 1 / 7**n, n) for n, name in enumerate(names)]
+    rows = [(name, name, (-1.1) ** (n * 9), 1 / 7**n, n) for n, name in enumerate(names)] + [(None,) * 5]
     table = spark.createDataFrame(rows, schemas.EXPORTS["stop_activity_kpis"])
     for _ in range(2):
         write_export(table, str(tmp_path), "stop_activity_kpis")
-    assert set(read_export(spark, str(tmp_path), "stop_activity_kpis").collect()) == set(table.replace("", None).collect())
-    assert [record["stop_name"] for record in records_in(tmp_path / "stop_activity_kpis")] == [name or "" for name in names]
+    read_back = read_export(spark, str(tmp_path), "stop_activity_kpis")
+    assert Counter(read_back.collect()) == Counter(table.replace("", None).collect())
+    records = records_in(tmp_path / "stop_activity_kpis")
+    assert [record["stop_name"] for record in records] == [row[1] or "" for row in rows]
 
 
 def test_columns_are_read_by_name_from_a_single_file(spark, tmp_path):
@@ -57,15 +60,21 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
 def test_the_event_export_is_whole_and_sorted(spark, data_dir):
     rows = sorted(punctuality.delay_events_export(spark, data_dir).collect())
     assert [row.row_no for row in rows] == list(range(1, len(rows) + 1))
-    keys = [[(row[name] is None, row[name]) for name in ("service_date", "route_id", "trip_id", "stop_id")] for row in rows]
+    keys = [
+        [(row[name] is None, row[name]) for name in ("service_date", "route_id", "trip_id", "stop_id")] for row in rows
+    ]
     assert keys == sorted(keys)
     events = [[None if value == "" else value for value in row] for row in select(data_dir, "FROM delays")]
     assert_same_rows([row[1:] for row in rows], events)
 
 
 def test_row_numbers_follow_the_files_in_name_order(spark, tmp_path):
-    write_export(spark.range(0, 500, 1, 40).selectExpr("'a\nb' AS metric", "id + 1 AS value"), str(tmp_path), "scenario_summary")
-    assert_same_rows(read_numbered_export(spark, str(tmp_path), "scenario_summary"), [(n, "a\nb", n) for n in range(1, 501)])
+    write_export(
+        spark.range(0, 500, 1, 40).selectExpr("'a\nb' AS metric", "id + 1 AS value"), str(tmp_path), "scenario_summary"
+    )
+    assert_same_rows(
+        read_numbered_export(spark, str(tmp_path), "scenario_summary"), [(n, "a\nb", n) for n in range(1, 501)]
+    )
 
 
 def test_the_chain_of_exports_gives_the_direct_results(spark, sample, tmp_path, many_tasks):
@@ -82,7 +91,11 @@ def test_the_chain_of_exports_gives_the_direct_results(spark, sample, tmp_path,
     assert_matches_sql(read_export(spark, output_dir, "hour_delay_kpis"), "hour_delay_kpis", sample)
     for export in tmp_path.iterdir():
         assert list(records_in(export)[0]) == schemas.EXPORTS[export.name].names
-    ordered = {"prioritized_routes": "priority_score", "stop_hotspot_kpis": "hotspot_score", "stop_activity_kpis": "n_arrivals"}
+    ordered = {
+        "prioritized_routes": "priority_score",
+        "stop_hotspot_kpis": "hotspot_score",
+        "stop_activity_kpis": "n_arrivals",
+    }
     for name, column in ordered.items():
         values = [round(float(record[column]), 9) for record in records_in(tmp_path / name)]
         assert values == sorted(values, reverse=True)
@@ -101,6 +114,8 @@ def test_route_delays_are_left_out_when_there_are_none_and_never_go_stale(spark,
 
     assert_same_rows(reporting.export_kpi_tables(spark, quiet, str(output), top_stops=2), schedule_exports)
     assert not (output / "delay_kpis_route").exists()
-    assert_same_rows(reporting.export_kpi_tables(spark, small, str(output), 2), [*schedule_exports, ("delay_kpis_route", 3, 7)])
+    assert_same_rows(
+        reporting.export_kpi_tables(spark, small, str(output), 2), [*schedule_exports, ("delay_kpis_route", 3, 7)]
+    )
     assert_same_rows(reporting.export_kpi_tables(spark, quiet, str(output), top_stops=2), schedule_exports)
     assert records_in(output / "delay_kpis_route") == []

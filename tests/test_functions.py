@@ -21,7 +21,8 @@ def evaluate(spark):
 
 
 def test_service_seconds_accepts_exactly_the_valid_times(evaluate):
-    parts = ["", "0", "7", "08", "59", "99", "125", "1000", "+1", "-1", " 1", "1 ", "\t1", "1\n", "1.", ".5", "1e", "٣", "é"]
+    parts = ["", "0", "7", "08", "59", "99", "125", "1000"]
+    parts += ["+1", "-1", " 1", "1 ", "\t1", "1\n", "1.", ".5", "1e", "٣", "é"]
     texts = [":".join(chosen) for n in (1, 2, 3) for chosen in itertools.product(parts, repeat=n)]
     texts += ["  25:10:00  ", "1:2:3:4", "12:34:5:", ":12:34:5", "123456::", "12345678"]
     matches = [re.fullmatch(r" *(\d{1,3}):(\d{1,3}):(\d{1,3}) *", value, re.ASCII) for value in texts]
@@ -43,7 +44,14 @@ def test_shifted_times_stop_at_midnight_and_never_wrap(evaluate):
     def shifted(minutes):
         return service_time.format_service_time(service_time.shift_seconds(F.lit(65), minutes))
 
-    expected = {-3: "00:00:00", 0: "00:01:05", 1449: "24:10:05", 6000: "100:01:05", 2**31 - 1: "35791394:08:05", None: None}
+    expected = {
+        -3: "00:00:00",
+        0: "00:01:05",
+        1449: "24:10:05",
+        6000: "100:01:05",
+        2**31 - 1: "35791394:08:05",
+        None: None,
+    }
     assert evaluate(shifted, expected, "int") == list(expected.values())
 
 

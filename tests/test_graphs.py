@@ -32,7 +32,8 @@ def groups(links):
 def close_pairs(places, metres=500):
     """All pairs within reach by the haversine formula, each place with itself too."""
     lat, lon = np.radians([place[1:3] for place in places]).T
-    half = np.sin((lat[:, None] - lat) / 2) ** 2 + np.outer(np.cos(lat), np.cos(lat)) * np.sin((lon[:, None] - lon) / 2) ** 2
+    north, east = (np.sin((angle[:, None] - angle) / 2) ** 2 for angle in (lat, lon))
+    half = north + np.outer(np.cos(lat), np.cos(lat)) * east
     close = 2 * 6_371_000 * np.arcsin(np.sqrt(half.clip(0, 1))) <= metres
     return [(places[a][0], places[b][0]) for a, b in np.argwhere(close)]
 
@@ -43,7 +44,9 @@ def exact_pagerank(nodes, weights):
     for (source, target), weight in weights.items():
         moves[index[target], index[source]] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    ranks = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    ranks = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, ranks))
 
 
@@ -104,7 +107,9 @@ def test_hotspot_zones(spark, data_dir):
     )
     severe = {stop[0]: stop[3] for stop in troubled}
     expected = [
-        (stop_id, min(zone), len(zone), sum(map(severe.get, zone))) for zone in groups(close_pairs(troubled)) for stop_id in zone
+        (stop_id, min(zone), len(zone), sum(map(severe.get, zone))) for zone in groups(
+            close_pairs(troubled)
+        ) for stop_id in zone
     ]
     assert_same_rows(geography.hotspot_zones(spark, data_dir), expected)
 

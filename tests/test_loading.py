@@ -88,7 +88,9 @@ def test_columns_are_typed_and_unknown_ones_kept(spark, tmp_path, warehouse):
         ],
     )
     assert_same_rows(spark.sql("SELECT route_short_name, route_type FROM routes"), [("010", 3), (None, None)])
-    assert_same_rows(spark.sql("SELECT monday, sunday, start_date, end_date FROM calendar"), [(1, None, date(2025, 11, 1), None)])
+    assert_same_rows(
+        spark.sql("SELECT monday, sunday, start_date, end_date FROM calendar"), [(1, None, date(2025, 11, 1), None)]
+    )
     assert_same_rows(spark.sql("SELECT exception_date, exception_type FROM calendar_dates"), [(date(2025, 11, 3), 2)])
 
 
@@ -114,7 +116,9 @@ def test_a_failed_load_leaves_the_earlier_tables(spark, tmp_path, warehouse, mon
 
     monkeypatch.setattr(Update, "replace", fail_on_trips)
     with pytest.raises(OSError, match="disk is full"):
-        loading.load_timetables(spark, deliver(tmp_path / "second", city=deliveries.zipped(stops="stop_id\nnew\n")), warehouse)
+        loading.load_timetables(
+            spark, deliver(tmp_path / "second", city=deliveries.zipped(stops="stop_id\nnew\n")), warehouse
+        )
     assert_same_rows(TableStore(spark, warehouse).read("stops").select("stop_id"), [("007",), ("NA",)])
 
 
@@ -144,7 +148,8 @@ def test_one_feed_becomes_a_network_folder(spark, tmp_path, warehouse):
     network = str(tmp_path / "city")
     loading.extract_network(spark, warehouse, "city", network)
 
-    assert Network(spark, network).loaded_tables() == ["calendar_dates", "delays", "routes", "stop_times", "stops", "trips"]
+    tables = Network(spark, network).loaded_tables()
+    assert tables == ["calendar_dates", "delays", "routes", "stop_times", "stops", "trips"]
     assert_same_rows(timetable.network_counts(spark, network), [("routes", 2), ("trips", 3), ("stops", 2)])
     with pytest.raises(OutputConflictError):
         loading.extract_network(spark, warehouse, "coast", network)

@@ -62,7 +62,9 @@ def test_daily_kpis_after_batches_out_of_order(spark, messy, tmp_path):
 def test_a_withdrawal_empties_its_day_and_leaves_the_others(spark, tmp_path):
     reported = [(day, "t", "s", "r", "08:00:00", None, 4, None) for day in (DAY_ONE, DAY_TWO)]
     events = spark.createDataFrame(reported, schemas.EVENTS)
-    withdrawal = spark.createDataFrame([(1, datetime(2025, 11, 5, tzinfo=UTC), "delete", *reported[0])], schemas.MESSAGES)
+    withdrawal = spark.createDataFrame(
+        [(1, datetime(2025, 11, 5, tzinfo=UTC), "delete", *reported[0])], schemas.MESSAGES
+    )
     store = TableStore(spark, str(tmp_path))
     maintenance.update_daily_kpis(store, events, [])
     untouched = store.read("daily_route_kpis", [DAY_TWO]).inputFiles()

@@ -19,6 +19,7 @@ from timepoint.sources.network import Network
 
 CALLS = f"({sql_definition('parts/calls')})"
 FIRST_HELD_OUT = "(SELECT max(service_date) - 6 FROM delays)"
+PAST = f"(FROM delays WHERE service_date < {FIRST_HELD_OUT} AND route_id IS NOT NULL AND delay_min IS NOT NULL)"
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,9 @@ def tampered(network, **changes):
     """The events with some columns changed in the held-out week."""
     [(first_day,)] = select(network.data_dir, FIRST_HELD_OUT)
     held_out = F.col("service_date") >= first_day
-    return network.delays.withColumns({name: F.when(held_out, new).otherwise(F.col(name)) for name, new in changes.items()})
+    return network.delays.withColumns(
+        {name: F.when(held_out, new).otherwise(F.col(name)) for name, new in changes.items()}
+    )
 
 
 def test_end_delays_cover_every_call_but_the_last(spark, messy, many_tasks):
@@ -46,7 +49,9 @@ def test_end_delays_cover_every_call_but_the_last(spark, messy, many_tasks):
 
 def test_end_delays_beat_the_current_delay(spark, large):
     calls = predictions.trip_end_delay_model(spark, large).toArrow().to_pandas()
-    model, baseline = (((calls[name] - calls.end_delay_min) ** 2).mean() ** 0.5 for name in ("predicted_end_delay_min", "delay_min"))
+    model, baseline = (
+        ((calls[name] - calls.end_delay_min) ** 2).mean() ** 0.5 for name in ("predicted_end_delay_min", "delay_min")
+    )
     assert model <= 0.9 * baseline
 
 
@@ -80,7 +85,10 @@ def test_risks_do_not_see_held_out_delays(spark, sample):
     network = Network(spark, sample)
     changed = tampered(network, delay_min=9 - F.col("delay_min"), actual_arrival=F.lit(None), reason=F.lit("other"))
     before, after = (
-        predict_severe_risk(delays, network.trips, network.stop_times).drop("is_severe") for delays in (network.delays, changed)
+        predict_severe_risk(delays, network.trips, network.stop_times).drop("is_severe") for delays in (
+            network.delays,
+            changed,
+        )
     )
     assert_same_rows(before, after)
 
@@ -96,15 +104,17 @@ def test_reasons_cover_every_event_and_do_not_see_held_out_ones(spark, messy, ma
 
 
 def test_reasons_beat_the_commonest_code(spark, large):
-    labelled = predictions.delay_reason_model(spark, large).where(F.col("reason").isin(*REASON_CODES)).toArrow().to_pandas()
-    assert (labelled.predicted_reason == labelled.reason).mean() >= labelled.reason.value_counts(normalize=True).max() + 0.12
+    events = predictions.delay_reason_model(spark, large).toArrow().to_pandas()
+    labelled = events[events.reason.isin(REASON_CODES)]
+    baseline = labelled.reason.value_counts(normalize=True).max()
+    assert (labelled.predicted_reason == labelled.reason).mean() >= baseline + 0.12
 
 
 def test_forecasts_cover_every_known_route_and_do_not_see_the_week(spark, messy, many_tasks):
     expected = f"""
-        WITH known AS (SELECT DISTINCT route_id FROM delays WHERE service_date < {FIRST_HELD_OUT} AND delay_min IS NOT NULL)
+        WITH known AS (SELECT DISTINCT route_id FROM {PAST})
         SELECT route_id, service_date, count(delay_min), avg(delay_min)
-        FROM (SELECT route_id, {FIRST_HELD_OUT} + unnest(range(7))::INT AS service_date FROM known WHERE route_id IS NOT NULL)
+        FROM (SELECT route_id, {FIRST_HELD_OUT} + unnest(range(7))::INT AS service_date FROM known)
         LEFT JOIN delays USING (route_id, service_date)
         GROUP BY ALL
     """
@@ -116,9 +126,11 @@ def test_forecasts_cover_every_known_route_and_do_not_see_the_week(spark, messy,
 
 
 def test_forecasts_beat_the_overall_mean(spark, large):
-    [(overall,)] = select(large, f"SELECT avg(delay_min) FROM delays WHERE route_id IS NOT NULL AND service_date < {FIRST_HELD_OUT}")
+    [(overall,)] = select(large, f"SELECT avg(delay_min) FROM {PAST}")
     days = predictions.route_delay_forecast(spark, large).toArrow().to_pandas()
-    model, baseline = ((abs(days.avg_delay_min - guess) * days.n_delays).sum() for guess in (days.forecast_delay_min, overall))
+    model, baseline = (
+        (abs(days.avg_delay_min - guess) * days.n_delays).sum() for guess in (days.forecast_delay_min, overall)
+    )
     assert model <= 0.7 * baseline
 
 
@@ -132,7 +144,8 @@ def test_clusters_are_tight(spark, data_dir):
     features, clusters = np.array([row[1:5] for row in rows]), np.array([row.cluster_no for row in rows])
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(clusters) <= set(range(5))
-    assert sum(scaled[clusters == n].var(axis=0).sum() * (clusters == n).sum() for n in set(clusters)) <= 0.35 * scaled.size
+    within = sum(scaled[clusters == n].var(axis=0).sum() * (clusters == n).sum() for n in set(clusters))
+    assert within <= 0.35 * (scaled**2).sum()
 
 
 @pytest.mark.parametrize("past_delays", [[], [0, 0, 0], [9, 9, 9], [0, 9], [0, 4, 9]])
@@ -145,6 +158,7 @@ def test_models_cope_with_little_or_uniform_history(spark, tmp_path, past_delays
     [call] = predictions.trip_end_delay_model(spark, network).collect()
     assert math.isfinite(call.predicted_end_delay_min)
     assert [0 <= row.risk <= 1 for row in predictions.severe_delay_risk_model(spark, network).collect()] == [True] * 2
-    assert [row.predicted_reason for row in predictions.delay_reason_model(spark, network).collect()] == ["on_time"] * 50
-    assert predictions.route_delay_forecast(spark, network).dropna(subset="forecast_delay_min").count() == 7 * bool(past_delays)
+    assert predictions.delay_reason_model(spark, network).select("predicted_reason").collect() == [("on_time",)] * 50
+    forecasts = predictions.route_delay_forecast(spark, network).dropna(subset="forecast_delay_min")
+    assert forecasts.count() == (7 if past_delays else 0)
     assert [row.cluster_no for row in predictions.route_profile_clusters(spark, network).collect()] == [0]

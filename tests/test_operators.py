@@ -27,7 +27,9 @@ def rows(spark):
 def test_pairing_equals_lag_for_any_period(rows, period):
     lag = F.lag(F.struct("id")).over(Window.partitionBy("key").orderBy("amount", "id"))
     expected = rows.withColumn("previous", lag).dropna()
-    assert_same_rows(pair_with_previous(rows, ["key"], ["amount", "id"], F.floor(rows.amount / period), ["id"]), expected)
+    assert_same_rows(
+        pair_with_previous(rows, ["key"], ["amount", "id"], F.floor(rows.amount / period), ["id"]), expected
+    )
 
 
 @pytest.mark.parametrize("within", [[], ["key"]])
@@ -46,7 +48,9 @@ def test_totals_equal_a_window(rows, within):
 
 def test_a_column_of_zeros_normalizes_to_zeros(spark):
     figures = spark.createDataFrame([(0, 2), (0, 8)], "a int, b int")
-    assert_same_rows(totals.max_normalize(figures, {"norm_a": "a", "norm_b": "b"}), [(0, 2, 0.0, 0.25), (0, 8, 0.0, 1.0)])
+    assert_same_rows(
+        totals.max_normalize(figures, {"norm_a": "a", "norm_b": "b"}), [(0, 2, 0.0, 0.25), (0, 8, 0.0, 1.0)]
+    )
 
 
 def test_quantiles_equal_numpy(rows):

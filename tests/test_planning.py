@@ -29,7 +29,9 @@ def test_fix_first_plan(spark, data_dir):
 
 def test_the_plan_ends_when_a_step_has_nothing_to_pick(spark, tmp_path):
     late = [("s", "a", 5), (None, "b", 5), (None, None, 10), ("t", "c", -4)]
-    network = networks.write_network(tmp_path, delays=[(None, None, stop, route, None, None, d) for stop, route, d in late])
+    network = networks.write_network(
+        tmp_path, delays=[(None, None, stop, route, None, None, d) for stop, route, d in late]
+    )
     assert priorities.fix_first_plan(spark, network).collect() == [(1, "route", "a", 5, 0.25)]
 
 
@@ -38,7 +40,8 @@ def test_rank_stability_is_near_an_independent_bootstrap(spark, data_dir):
     daily = select(
         data_dir,
         """
-        SELECT service_date, route_id, count(*), count(delay_min), coalesce(sum(delay_min), 0), count(*) FILTER (delay_min > 5)
+        SELECT service_date, route_id, count(*), count(delay_min), coalesce(sum(delay_min), 0),
+            count(*) FILTER (delay_min > 5)
         FROM delays WHERE service_date IS NOT NULL GROUP BY ALL
         """,
     )
@@ -67,7 +70,9 @@ def test_rank_stability_ignores_order_and_split(spark, messy):
 
 
 def test_without_dated_events_the_busiest_routes_are_certain(spark, tmp_path):
-    network = networks.write_network(tmp_path, **{**networks.SMALL, "delays": [(None, "t7", "C", "r4", None, None, 99)]})
+    network = networks.write_network(
+        tmp_path, **{**networks.SMALL, "delays": [(None, "t7", "C", "r4", None, None, 99)]}
+    )
     kpis = NetworkKpis.of(spark, network)
     expected = [("r1", 1.0), ("r2", 1.0), ("r3", 1.0), ("r4", 0.0)]
     assert_same_rows(rank_stability(kpis.route_schedule, kpis.network.delays, n=3), expected)

@@ -13,7 +13,7 @@ from timepoint.analysis import audit, synthetic
 from timepoint.errors import EmptyInputError
 from timepoint.jobs.event_files import generate_events
 from timepoint.jobs.loading import load_delay_files
-from timepoint.operators.sampling import sample_exactly
+from timepoint.operators.sampling import sample_exactly, with_row_key
 from timepoint.plans import timetable
 from timepoint.sources.network import Network
 from timepoint.sources.schemas import EVENT_COLUMNS
@@ -47,7 +47,7 @@ def test_a_small_population_is_taken_whole(spark, messy):
 
 def test_copies_of_a_row_are_drawn_one_by_one(spark):
     rows = spark.range(450_000).select(F.when(F.col("id") >= 150_000, F.col("id")).alias("value"))
-    drawn = sample_exactly(rows, 3000, seed=1).collect()
+    drawn = sample_exactly(with_row_key(rows), F.lit(450_000), 3000, seed=1).collect()
     assert len({row.row_key for row in drawn}) == 3000
     assert_shares_near(shares(row.value is None for row in drawn), {True: 1 / 3, False: 2 / 3}, 3000)
 
@@ -56,7 +56,9 @@ def test_events_depend_on_the_seed_but_not_on_order_or_split(spark, messy):
     network = Network(spark, messy)
 
     def events(stop_times, seed):
-        return Counter(synthetic.delay_events(synthetic.sample_arrivals(stop_times, network.trips, 100, seed), seed).collect())
+        return Counter(
+            synthetic.delay_events(synthetic.sample_arrivals(stop_times, network.trips, 100, seed), seed).collect()
+        )
 
     shuffled = network.stop_times.repartition(7).sortWithinPartitions(F.desc("stop_id"))
     assert events(network.stop_times, 42) == events(shuffled, 42)
@@ -67,7 +69,11 @@ def test_events_follow_the_mix_of_delay_classes(spark, sample):
     bell = [0.0, *(NormalDist().cdf(delay + 0.5) for delay in range(-2, 3)), 1.0]
     mix = {("on_time", delay): 0.6 * (bell[delay + 3] - bell[delay + 2]) for delay in range(-2, 4)}
     mix |= {(reason, delay): 0.25 / 10 for reason in ("vehicle_late", "connection_wait") for delay in range(1, 6)}
-    mix |= {(reason, delay): 0.1 / 48 for reason in ("signal_failure", "infrastructure_issue", "congestion") for delay in range(5, 21)}
+    mix |= {
+        (reason, delay): 0.1 / 48
+        for reason in ("signal_failure", "infrastructure_issue", "congestion")
+        for delay in range(5, 21)
+    }
     mix |= {("early_departure", delay): 0.05 / 5 for delay in range(-5, 0)}
 
     events = timetable.synthetic_delay_events(spark, sample)

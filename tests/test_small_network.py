@@ -5,6 +5,7 @@ import pytest
 from tests import networks
 from tests.networks import DAY_ONE, SMALL
 from tests.support import assert_same_rows
+from timepoint.analysis.headways import headway_stats
 from timepoint.analysis.scenario import Improvement
 from timepoint.errors import MissingInputError
 from timepoint.plans import operations, priorities, punctuality, timetable
@@ -19,7 +20,9 @@ def test_service_levels(spark, small):
         timetable.busiest_routes(spark, small, 3).select("rank_no", "route_id", "n_trips"),
         [(1, "r1", 3), (2, "r2", 2), (3, "r3", 1)],
     )
-    assert_same_rows(timetable.stop_activity_kpis(spark, small, 2).select("stop_id", "n_arrivals"), [("A", 5), ("B", 4)])
+    assert_same_rows(
+        timetable.stop_activity_kpis(spark, small, 2).select("stop_id", "n_arrivals"), [("A", 5), ("B", 4)]
+    )
 
 
 def test_headways_keep_zero_gaps_and_hours_past_midnight(spark, small):
@@ -27,13 +30,20 @@ def test_headways_keep_zero_gaps_and_hours_past_midnight(spark, small):
     assert_same_rows(timetable.headway_stats(spark, small), expected)
 
 
+def test_headways_can_be_taken_from_an_extract(spark, small):
+    stats = headway_stats(timetable.capped_arrivals(spark, small, 4), Network(spark, small).trips)
+    assert_same_rows(stats, [("r1", 2, 11.25, 11.25, 10.0, 12.5)])
+
+
 def test_a_null_delay_counts_in_the_shares_but_not_in_the_mean(spark, small):
     assert_same_rows(punctuality.delay_kpis(spark, small), [(8, 27 / 7, 0.25, 0.375)])
 
 
 def test_an_unknown_trip_counts_only_for_the_route_it_reports(spark, small):
     scheduled = punctuality.delay_kpis_route(spark, small).select("route_id", "n_delay_events", "avg_delay_min")
-    reported = punctuality.route_delay_kpis(spark, small).select("route_id", "n_events", "avg_delay_min", "impact_score")
+    reported = punctuality.route_delay_kpis(spark, small).select(
+        "route_id", "n_events", "avg_delay_min", "impact_score"
+    )
     assert_same_rows(scheduled, [("r1", 4, 3.0), ("r2", 2, 10.0), ("r3", 1, -3.0)])
     assert_same_rows(reported, [("r1", 4, 3.0, 12.0), ("r2", 3, 7.0, 21.0), ("r3", 1, -3.0, 0.0)])
 

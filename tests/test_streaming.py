@@ -60,14 +60,18 @@ def test_nothing_is_lost_or_repeated(spark, tmp_path, run_with_failures, job, so
     streamed = tables.pop(source)
     data_dir = networks.write_network(tmp_path / "network", **tables)
     result = run_with_failures(
-        lambda: job(spark, data_dir, str(tmp_path / "store"), FILE_BY_FILE), tmp_path / "network" / f"{source}.parquet", streamed
+        lambda: job(
+            spark, data_dir, str(tmp_path / "store"), FILE_BY_FILE
+        ), tmp_path / "network" / f"{source}.parquet", streamed
     )
     assert not result.isEmpty()
     assert_matches_sql(result, definition, data_dir)
 
 
 def test_each_delivery_is_ingested_once(spark, data_dir, tmp_path, run_with_failures):
-    files, inbox, store_dir = deliveries.delay_files_in(data_dir), tmp_path / "delay_files.parquet", str(tmp_path / "store")
+    files, inbox, store_dir = deliveries.delay_files_in(data_dir), tmp_path / "delay_files.parquet", str(
+        tmp_path / "store"
+    )
     totals = run_with_failures(lambda: ingest_delay_files(spark, str(inbox), store_dir, FILE_BY_FILE), inbox, files)
 
     distinct_files = {(file[1], file[3]): file for file in files}.values()
@@ -79,7 +83,9 @@ def test_each_delivery_is_ingested_once(spark, data_dir, tmp_path, run_with_fail
     expected = []
     for feed_day, delays in delays_of.items():
         known = [delay for delay in delays if delay is not None]
-        expected.append((*feed_day, len(delays), fmean(known) if known else None, sum(d > 5 for d in known) / len(delays)))
+        expected.append(
+            (*feed_day, len(delays), fmean(known) if known else None, sum(d > 5 for d in known) / len(delays))
+        )
     assert_same_rows(totals, expected)
     store = TableStore(spark, store_dir)
     assert_same_rows(store.read("delays").drop("file_id"), [event[1:] for event in accepted])
@@ -106,9 +112,20 @@ def test_a_late_event_joins_two_episodes_across_midnight(spark, tmp_path):
 
     tuesday = date(2025, 11, 4)
     settled = [(DAY_ONE, "a", "10:00:00"), (DAY_ONE, "b", "10:15:00"), (DAY_ONE, "c", "10:30:01")]
-    apart = [(tuesday, "a", "23:40:00"), (tuesday, "b", "23:50:00"), (tuesday, "b", "24:20:00"), (tuesday, "c", "24:25:00")]
+    apart = [
+        (tuesday, "a", "23:40:00"),
+        (tuesday, "b", "23:50:00"),
+        (tuesday, "b", "24:20:00"),
+        (tuesday, "c", "24:25:00"),
+    ]
     first = (at(1, 10, 0), at(1, 10, 15), 2, 2)
     assert_same_rows(
-        deliver("first", *settled, *apart), [first, (at(4, 23, 40), at(4, 23, 50), 2, 2), (at(5, 0, 20), at(5, 0, 25), 2, 2)]
+        deliver("first", *settled, *apart), [
+            first,
+            (at(4, 23, 40), at(4, 23, 50), 2, 2),
+            (at(5, 0, 20), at(5, 0, 25), 2, 2),
+        ]
+    )
+    assert_same_rows(
+        deliver("late", (date(2025, 11, 5), None, "00:05:00")), [first, (at(4, 23, 40), at(5, 0, 25), 5, 3)]
     )
-    assert_same_rows(deliver("late", (date(2025, 11, 5), None, "00:05:00")), [first, (at(4, 23, 40), at(5, 0, 25), 5, 3)])

@@ -66,7 +66,9 @@ def timetable_faults(
         _findings(_arrivals_running_backwards(stop_times), {"arrival_runs_backwards": F.lit(1)}),
     ]
     checks = [
-        F.struct(F.lit(check).alias("check_name"), sum_or_zero(check).alias("n_rows"), sum_or_zero(table).alias("n_checked"))
+        F.struct(
+            F.lit(check).alias("check_name"), sum_or_zero(check).alias("n_rows"), sum_or_zero(table).alias("n_checked")
+        )
         for check, table in _TIMETABLE_CHECKS.items()
     ]
     return stack(findings, fill_missing=True).agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
@@ -78,7 +80,7 @@ def _findings(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
 
 def _references(listing: DataFrame, referring: DataFrame, key: str) -> DataFrame:
     """Check a reference in both directions with one aggregation, in place of two anti joins."""
-    mentions = listing.select(key, F.lit(True).alias("lists")).unionByName(referring.select(key, F.lit(False).alias("lists")))
+    mentions = stack(table.select(key, F.lit(table is listing).alias("lists")) for table in (listing, referring))
     listed, used = F.count_if("lists"), F.count_if(~F.col("lists"))
     return mentions.groupBy(key).agg(
         listed.alias("n_listed"),
@@ -108,7 +110,8 @@ def event_faults(delays: DataFrame, trips: DataFrame, routes: DataFrame, stop_ti
     """
     copies = F.col("count")
     expected_sec = shift_seconds("planned_sec", "delay_min")
-    scheduled = with_valid_seconds(stop_times, "arrival_time", "planned_sec").select("trip_id", "stop_id", "planned_sec")
+    timed = with_valid_seconds(stop_times, "arrival_time", "planned_sec")
+    scheduled = timed.select("trip_id", "stop_id", "planned_sec").distinct()
     events = (
         delays.groupBy(*EVENT_COLUMNS)
         .count()
@@ -123,7 +126,7 @@ def event_faults(delays: DataFrame, trips: DataFrame, routes: DataFrame, stop_ti
         )
     )
     per_run = _count_faults(
-        mark_members(events, scheduled.distinct(), "is_scheduled"),
+        mark_members(events, scheduled, "is_scheduled"),
         ["service_date", "trip_id", "route_id"],
         n_unscheduled=~F.col("is_scheduled"),
     )

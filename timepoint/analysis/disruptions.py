@@ -60,7 +60,7 @@ def assign_episodes(sightings: DataFrame) -> DataFrame:
 
 
 def episodes(assigned: DataFrame, min_trips: int = 2) -> DataFrame:
-    """The episodes of :func:`assign_episodes` that hit at least ``min_trips`` trips; one late vehicle is no disruption."""
+    """The episodes of :func:`assign_episodes` that hit at least ``min_trips`` trips, and so more than one vehicle."""
     return (
         assigned.groupBy(
             "route_id",

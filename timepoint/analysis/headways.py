@@ -74,8 +74,13 @@ def daily_headways(stop_times: DataFrame, trips: DataFrame, days: DataFrame) ->
         .groupBy("route_id", "services")
         .agg(F.min("service_date").alias("service_date"), F.collect_list("service_date").alias("dates_alike"))
     )
-    trip_days = kinds_of_day.select(*day, F.explode("services").alias("service_id")).join(trips, service)
-    arrivals = _timed_arrivals(stop_times, materialize(trip_days.select("trip_id", *day, "direction_id")), once=True)
+    service_dates = (
+        kinds_of_day.select(*day, F.explode("services").alias("service_id"))
+        .groupBy(*service)
+        .agg(F.collect_list("service_date").alias("dates"))
+    )
+    dated_trips = materialize(trips.join(service_dates, service).select("trip_id", "route_id", "direction_id", "dates"))
+    arrivals = _timed_arrivals(stop_times, dated_trips, once=True).withColumn("service_date", F.explode("dates"))
     line = ["stop_id", *day, "direction_id"]
     figures = _summarize(_gaps(_count_per_second(arrivals, line), line), [*day, "direction_id"])
     return figures.join(kinds_of_day, day).select(
@@ -89,7 +94,9 @@ def daily_headways(stop_times: DataFrame, trips: DataFrame, days: DataFrame) ->
     )
 
 
-def _timed_arrivals(stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = (), once: bool = False) -> DataFrame:
+def _timed_arrivals(
+    stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = (), once: bool = False
+) -> DataFrame:
     trip = [*scope, "trip_id"]
     timed = with_valid_seconds(drop_missing(stop_times, "stop_id"), "arrival_time", "arrival_sec")
     timed = timed.select(*trip, "stop_id", "arrival_sec")

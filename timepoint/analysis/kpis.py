@@ -40,7 +40,9 @@ class NetworkKpis:
     @cached_property
     def route_delays(self) -> DataFrame:
         network = self.network
-        return materialize(punctuality.by_reported_route(network.delays, network.routes, named_only=self.named_routes_only))
+        return materialize(
+            punctuality.by_reported_route(network.delays, network.routes, named_only=self.named_routes_only)
+        )
 
     @cached_property
     def stop_delays(self) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.analysis.schedule import ROUTE_NAMES, arrivals_per_stop
+from timepoint.analysis.schedule import ROUTE_NAMES, arrivals_per_stop, route_trips
 from timepoint.functions import ColumnOrName
 from timepoint.functions.geo import has_position
 from timepoint.functions.measures import (
@@ -49,6 +49,12 @@ def enrich(delays: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def on_scheduled_routes(delays: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """The events of known trips on known routes, with the trip's route in place of the one they name."""
+    rerouted = delays.drop("route_id").join(route_trips(routes, trips), "trip_id")
+    return rerouted.select(*EVENT_COLUMNS, *ROUTE_NAMES)
+
+
 def overall(delays: DataFrame, scope: Sequence[str] = (), count_as: str = "n_events") -> DataFrame:
     """The four headline figures. No events give a count of 0 and three nulls."""
     return tally(delays, *scope).select(*scope, *measures(count_as))
@@ -190,10 +196,11 @@ def late_minutes_by_cause(delays: DataFrame) -> DataFrame:
         .when(reason != "", "other")
         .otherwise("unknown")
     )
+    route_minutes = F.sum("late_minutes").over(Window.partitionBy("route_id"))
     return (
         drop_missing(delays, "route_id")
         .where(F.col("delay_min") > 0)
         .groupBy("route_id", cause.alias("cause"))
         .agg(F.count("*").alias("n_late_events"), F.sum("delay_min").alias("late_minutes"))
-        .withColumn("share_of_route", F.col("late_minutes") / F.sum("late_minutes").over(Window.partitionBy("route_id")))
+        .withColumn("share_of_route", F.col("late_minutes") / route_minutes)
     )

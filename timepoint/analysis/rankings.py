@@ -71,9 +71,8 @@ def most_severe_stops(delays: DataFrame, n: int = 100) -> DataFrame:
 
     The counts are exact. They combine map-side into less data than a frequent-items sketch of useful size would.
     """
-    counts = (
-        drop_missing(delays.where(is_severe()), "stop_id").groupBy("stop_id").agg(F.count("*").alias("est_severe_events"))
-    )
+    severe = drop_missing(delays.where(is_severe()), "stop_id")
+    counts = severe.groupBy("stop_id").agg(F.count("*").alias("est_severe_events"))
     total = counts.agg(F.sum("est_severe_events")).scalar()
     return counts.orderBy(F.desc("est_severe_events"), "stop_id").limit(n).withColumn("n_severe_total", total)
 

@@ -36,6 +36,12 @@ def arrivals_per_stop(stop_times: DataFrame, scope: Sequence[str] = ()) -> DataF
     return stop_times.groupBy(*scope, "stop_id").agg(F.count("*").alias("n_arrivals"))
 
 
+def arrivals_per_trip(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """``n_arrivals`` per known trip that has any."""
+    counts = stop_times.groupBy("trip_id").agg(F.count("*").alias("n_arrivals"))
+    return counts.join(trips.select("trip_id"), "trip_id")
+
+
 def stop_activity(stops: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every served stop, with its name, coordinates and number of arrivals."""
     key = [*scope, "stop_id"]
@@ -53,6 +59,16 @@ def busiest_stops(activity: DataFrame, n: int) -> DataFrame:
     return top_rows(activity, n, [F.desc("n_arrivals"), "stop_id"])
 
 
+def route_trips(routes: DataFrame, trips: DataFrame) -> DataFrame:
+    """The trips of known routes, with their route's details."""
+    return trips.join(routes, "route_id").select(*trips.columns, *ROUTE_NAMES, "route_type")
+
+
+def stop_arrivals(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """The arrivals at known stops, with their stop's name and coordinates."""
+    return stop_times.join(stops, "stop_id").select(*stop_times.columns, "stop_name", "stop_lat", "stop_lon")
+
+
 def route_arrivals(stop_times: DataFrame, trips: DataFrame, strict: bool = False) -> DataFrame:
     """The arrivals of known trips, with route and seconds. An invalid time has none, or fails the job if ``strict``."""
     return stop_times.join(trips.select("trip_id", "route_id"), "trip_id").select(
@@ -67,8 +83,7 @@ def route_arrivals(stop_times: DataFrame, trips: DataFrame, strict: bool = False
 
 def first_arrivals(stop_times: DataFrame, trips: DataFrame, n: int) -> DataFrame:
     """The first ``n`` arrivals by trip, time and stop: a repeatable extract of a large timetable."""
-    per_trip = stop_times.groupBy("trip_id").agg(F.count("*").alias("n_arrivals")).join(trips, "trip_id", "semi")
-    last_trip = key_reaching(per_trip, "trip_id", "n_arrivals", n)
+    last_trip = key_reaching(arrivals_per_trip(stop_times, trips), "trip_id", "n_arrivals", n)
     near_the_front = stop_times.where(F.coalesce(F.col("trip_id") <= last_trip, F.lit(True)))
     order = [F.asc_nulls_last(name) for name in ("trip_id", "arrival_sec", "stop_id", "arrival_time")]
     return route_arrivals(near_the_front, trips).drop("stop_sequence").orderBy(*order).limit(n)

@@ -41,7 +41,9 @@ def weighted_sum(weights: Sequence[float | Column], parts: Sequence[str]) -> Col
 
 
 def score_routes(
-    schedule: DataFrame, route_delays: DataFrame, weights: PriorityWeights = PriorityWeights(), scope: Sequence[str] = ()
+    schedule: DataFrame, route_delays: DataFrame, weights: PriorityWeights = PriorityWeights(), scope: Sequence[
+        str
+    ] = ()
 ) -> DataFrame:
     """Give every scheduled route a ``priority_score``. Each part is first divided by its maximum.
 
@@ -62,7 +64,8 @@ def score_routes(
         .fillna(0, figures)
         .withColumn("impact_score", delay_impact())
     )
-    return max_normalize(routes, PRIORITY_PARTS, scope).withColumn("priority_score", weighted_sum(weights, PRIORITY_PARTS))
+    normalized = max_normalize(routes, PRIORITY_PARTS, scope)
+    return normalized.withColumn("priority_score", weighted_sum(weights, PRIORITY_PARTS))
 
 
 def score_stops(
@@ -75,7 +78,8 @@ def score_stops(
         .fillna(0, ["n_delay_events", *MEAN_AND_SHARES])
         .withColumn("impact_score", impact)
     )
-    return max_normalize(stops, HOTSPOT_PARTS, scope).withColumn("hotspot_score", weighted_sum(weights, HOTSPOT_PARTS))
+    normalized = max_normalize(stops, HOTSPOT_PARTS, scope)
+    return normalized.withColumn("hotspot_score", weighted_sum(weights, HOTSPOT_PARTS))
 
 
 def top_routes(priority: DataFrame, n: int, scope: Sequence[str] = ()) -> DataFrame:

@@ -62,7 +62,9 @@ def rank_stability(
     gets all resamples of its routes from one matrix product. A first pass finds each resample's maxima; a second
     scores the routes and passes on each block's best. The standard error is at most ``0.5 / sqrt(resamples)``.
     """
-    daily = materialize(tally(drop_missing(delays, "service_date"), "route_id", "service_date").fillna(0, ["delay_sum"]))
+    daily = materialize(
+        tally(drop_missing(delays, "service_date"), "route_id", "service_date").fillna(0, ["delay_sum"])
+    )
     dates = np.array(sorted(distinct_days(daily, "service_date")), dtype="datetime64[D]")
     times_drawn = _draw_days(len(dates), resamples, seed)
     histories = daily.groupBy("route_id").agg(F.collect_list(F.struct("service_date", *_DAILY_TALLIES)).alias("days"))
@@ -86,7 +88,11 @@ def rank_stability(
             scores = (parts * scale).sum(axis=0)
             best = np.argsort(-scores.round(SCORE_DECIMALS), axis=1, kind="stable")[:, :n]
             resample, route = np.repeat(np.arange(resamples), best.shape[1]), best.ravel()
-            columns = {"resample": resample, "route_id": route_ids.take(route), "priority_score": scores[resample, route]}
+            columns = {
+                "resample": resample,
+                "route_id": route_ids.take(route),
+                "priority_score": scores[resample, route],
+            }
             yield pa.record_batch(columns)
 
     leaders = routes.mapInArrow(block_leaders, "resample long, route_id string, priority_score double")

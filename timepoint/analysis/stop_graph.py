@@ -63,9 +63,10 @@ def hotspot_zones(stops: DataFrame, delays: DataFrame, metres: float = 500.0) ->
     A stop is troubled if its share of severe delays is above that of all events.
     """
     per_stop = materialize(tally(delays, "stop_id").select("stop_id", "n_events", "n_severe"))
+    severe, events = (F.col(name).cast("decimal(19)") for name in ("n_severe", "n_events"))
     troubled = materialize(
         with_totals(per_stop, {"all_events": (F.sum, "n_events"), "all_severe": (F.sum, "n_severe")})
-        .where(F.try_divide("n_severe", "n_events") > F.try_divide("all_severe", "all_events"))
+        .where(severe * F.col("all_events") > events * F.col("all_severe"))
         .join(stops.where(has_position()), "stop_id")
         .select("stop_id", "stop_lat", "stop_lon", "n_severe")
     )

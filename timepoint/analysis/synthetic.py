@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.analysis.schedule import arrivals_per_trip
 from timepoint.functions.draws import standard_normal, uniform, uniform_choice, uniform_integer
 from timepoint.functions.numbers import clip, whole_minutes
 from timepoint.functions.service_time import format_service_time, service_seconds, shift_seconds
@@ -44,8 +45,17 @@ def sample_arrivals(
     stop_times: DataFrame, trips: DataFrame, size: int | None = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
     """A uniform sample of the arrivals of known trips, each with a ``row_key``. No ``size`` takes them all."""
-    arrivals = stop_times.join(trips, "trip_id").select("trip_id", "stop_id", "arrival_time", "route_id")
-    return with_row_key(arrivals) if size is None else sample_exactly(arrivals, size, seed)
+    keyed = with_row_key(stop_times.select("trip_id", "stop_id", "arrival_time"))
+    arrivals = keyed.join(trips.select("trip_id", "route_id"), "trip_id")
+    if size is None:
+        return arrivals
+    population = arrivals_per_trip(stop_times, trips).agg(F.sum("n_arrivals")).scalar()
+    return sample_exactly(arrivals, population, size, seed)
+
+
+def planned_events(arrivals: DataFrame, service_date: date) -> DataFrame:
+    """Scheduled arrivals as events of one date that have yet to get their delay."""
+    return arrivals.withColumnRenamed("arrival_time", "planned_arrival").withColumn("service_date", F.lit(service_date))
 
 
 def delay_events(arrivals: DataFrame, seed: int = SEED, service_date: date = SERVICE_DATE) -> DataFrame:
@@ -56,17 +66,11 @@ def delay_events(arrivals: DataFrame, seed: int = SEED, service_date: date = SER
         *(F.when(class_draw < bound, _outcome(kind, seed)) for kind, bound in zip(DELAY_CLASSES, upper_bounds)),
         _outcome(DELAY_CLASSES[-1], seed),
     )
-    actual_sec = shift_seconds(service_seconds("arrival_time"), "outcome.delay_min")
     return (
-        arrivals.withColumn("outcome", outcome)
-        .select("*", "outcome.*", actual_sec.alias("actual_sec"))
-        .withColumns(
-            {
-                "service_date": F.lit(service_date),
-                "planned_arrival": F.col("arrival_time"),
-                "actual_arrival": format_service_time("actual_sec"),
-            }
-        )
+        planned_events(arrivals, service_date)
+        .select("*", F.inline(F.array(outcome)))
+        .withColumn("actual_sec", shift_seconds(service_seconds("planned_arrival"), "delay_min"))
+        .withColumn("actual_arrival", format_service_time("actual_sec"))
         .select(*EVENT_COLUMNS)
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -72,6 +73,8 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and show the start of its result."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("timepoint").setLevel(logging.INFO)
     job, spark = arguments["job"], spark or build_session()
     try:
         with scratch_scope(spark):
@@ -126,7 +129,9 @@ def _add_arguments(command: argparse.ArgumentParser, target: Callable, prefix: s
             command.add_argument(option, nargs="+", default=default)
         else:
             parse = date.fromisoformat if kind is date else kind
-            command.add_argument(option, type=parse, default=default, metavar=kind.__name__.upper(), help=f"default: {default}")
+            command.add_argument(
+                option, type=parse, default=default, metavar=kind.__name__.upper(), help=f"default: {default}"
+            )
 
 
 def _values(target: Callable, arguments: dict[str, Any], prefix: str = "") -> dict[str, Any]:

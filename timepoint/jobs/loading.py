@@ -5,6 +5,7 @@ Every warehouse table has a ``feed_name``, and ids hold only within it.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,13 @@ from timepoint.sources.deliveries import read_archives, read_delay_files
 from timepoint.sources.files import Location
 from timepoint.sources.frames import empty_table
 from timepoint.sources.network import NETWORK_TABLES, table_path
-from timepoint.sources.scratch import materialize
 from timepoint.sources.store import TableStore, Update
 from timepoint.workers import side_by_side
 
 PER_FEED = ("feed_name",)
 
+log = logging.getLogger(__name__)
+
 
 def load_timetables(spark: SparkSession, archives: str, warehouse: str) -> DataFrame:
     """Load each feed's newest sound archive in place of its earlier load; return the rows per feed and table.
@@ -40,7 +42,9 @@ def load_timetables(spark: SparkSession, archives: str, warehouse: str) -> DataF
 
     loaded = store.read("archive_checks").where("is_current")
     tables = loaded.select("feed_name", "archive_id", F.explode("members").alias("member"))
-    rows = stack(store.read(name).select("feed_name", F.lit(member).alias("member")) for name, member in TABLE_MEMBERS.items())
+    rows = stack(
+        store.read(name).select("feed_name", F.lit(member).alias("member")) for name, member in TABLE_MEMBERS.items()
+    )
     return tables.join(rows.groupBy("feed_name", "member").count(), ["feed_name", "member"], "left").select(
         "feed_name",
         F.substring_index("member", ".", 1).alias("table_name"),
@@ -56,6 +60,7 @@ def load_delay_files(spark: SparkSession, delay_csvs: str, warehouse: str) -> Da
     """
     files = read_delay_files(spark, delay_csvs)
     if files.isEmpty():
+        log.info("no delay files at %s; nothing is loaded", delay_csvs)
         return no_events(spark)
     with TableStore(spark, warehouse).update() as update:
         return write_events(files, update)
@@ -111,7 +116,7 @@ def extract_network(spark: SparkSession, warehouse: str, feed_name: str, data_di
 
 def write_timetables(archives: DataFrame, store: TableStore, update: Update) -> dict[str, DataFrame]:
     """Check all archives, then write the current ones' tables and the list of ``feeds``, beside the other feeds."""
-    unpacked = UnpackedArchives(archives)
+    unpacked = UnpackedArchives(archives, list(TABLE_MEMBERS.values()))
     current = update.replace("archive_checks", unpacked.validate()).where("is_current")
 
     def replace_feeds(name: str, fresh: DataFrame) -> DataFrame:
@@ -125,15 +130,17 @@ def write_timetables(archives: DataFrame, store: TableStore, update: Update) ->
         return replace_feeds(name, records.select("feed_name", *schema.names, "extra_columns"))
 
     writes = {name: partial(load, name) for name in TABLE_MEMBERS}
-    writes["feeds"] = partial(replace_feeds, "feeds", current.select("feed_name", "archive_id", "fetched_at", "members"))
+    writes["feeds"] = partial(
+        replace_feeds, "feeds", current.select("feed_name", "archive_id", "fetched_at", "members")
+    )
     return side_by_side(store.spark, writes)
 
 
 def write_events(files: DataFrame, update: Update) -> DataFrame:
-    """Parse delay files once, and write both their events and their rejected records."""
-    records = materialize(delay_files.checked_records(files))
-    update.replace("delay_rejects", delay_files.rejected(records))
-    return update.replace("delays", delay_files.accepted(records))
+    """Parse delay files, and write their events and their rejected records in the same pass."""
+    table = F.when(F.col("fault").isNull(), "delays").otherwise("delay_rejects")
+    columns = {"delays": delay_files.ACCEPTED_COLUMNS, "delay_rejects": delay_files.REJECTED_COLUMNS}
+    return update.replace_several(delay_files.checked_records(files), table, columns)["delays"]
 
 
 def no_events(spark: SparkSession) -> DataFrame:

@@ -26,7 +26,7 @@ def merge_corrections(spark: SparkSession, data_dir: str, store_dir: str) -> Dat
     network, store = Network(spark, data_dir), TableStore(spark, store_dir)
     if not store.has("events"):
         with store.update() as update:
-            update.replace("events", network.delays, "service_date")
+            update.replace("events", network.delays, "service_date", gather=False)
     apply_messages(store, network.delay_updates)
     return store.read("events")
 
@@ -42,7 +42,7 @@ def apply_messages(store: TableStore, messages: DataFrame) -> None:
 
         def correct() -> DataFrame:
             events = corrected_events(store.read("events", days), update_winners(store, update, messages, days))
-            return update.replace_days("events", events, "service_date", days)
+            return update.replace_days("events", events, "service_date", days, gather=False)
 
         side_by_side(store.spark, {"events": correct, "ignored": partial(update.append, "ignored_messages", ignored)})
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -21,6 +22,8 @@ Stage = Callable[[TableStore, Update], object]
 
 _REPORTED_METRICS = [scenario.BASELINE, scenario.SCENARIO, "reduction_pct"]
 
+log = logging.getLogger(__name__)
+
 
 def full_refresh(
     spark: SparkSession,
@@ -48,9 +51,12 @@ def full_refresh(
     store = TableStore(spark, warehouse)
     for n_done, (_, stage) in enumerate(stages, start=1):
         notes = [note for note, _ in stages[:n_done]]
-        if store.mark("refreshed", [])[:n_done] != notes:
-            with store.update(refreshed=notes) as update:
-                stage(store, update)
+        if store.mark("refreshed", [])[:n_done] == notes:
+            log.info("already done: %s", notes[-1])
+            continue
+        log.info("running: %s", notes[-1])
+        with store.update(refreshed=notes) as update:
+            stage(store, update)
     return _report(store)
 
 
@@ -75,7 +81,9 @@ def _measure(store: TableStore, update: Update) -> None:
     side_by_side(store.spark, {name: partial(update.replace, name, rows) for name, rows in tables.items()})
 
 
-def _rank(priority_weights: PriorityWeights, hotspot_weights: HotspotWeights, store: TableStore, update: Update) -> None:
+def _rank(
+    priority_weights: PriorityWeights, hotspot_weights: HotspotWeights, store: TableStore, update: Update
+) -> None:
     def routes() -> DataFrame:
         inputs = store.read("route_schedule_kpis"), store.read("route_delay_kpis")
         return update.replace("prioritized_routes", scoring.score_routes(*inputs, priority_weights, PER_FEED))
@@ -88,7 +96,9 @@ def _rank(priority_weights: PriorityWeights, hotspot_weights: HotspotWeights, st
 
 
 def _run_scenario(improvement: Improvement, store: TableStore, update: Update) -> None:
-    routes = scenario.improve_routes(store.read("route_delay_kpis"), store.read("prioritized_routes"), improvement, PER_FEED)
+    routes = scenario.improve_routes(
+        store.read("route_delay_kpis"), store.read("prioritized_routes"), improvement, PER_FEED
+    )
     totals = scenario.totals(update.replace("scenario_routes_delay", routes), PER_FEED)
     every_feed = store.read("feeds").select(*PER_FEED).join(totals, "feed_name", "left").fillna(0.0)
     update.replace("scenario_summary", metric_rows(every_feed, PER_FEED))

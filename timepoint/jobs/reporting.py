@@ -26,7 +26,9 @@ from timepoint.workers import side_by_side
 EXPORTED_STOPS = 5000
 
 
-def export_kpi_tables(spark: SparkSession, data_dir: str, output_dir: str, top_stops: int = EXPORTED_STOPS) -> DataFrame:
+def export_kpi_tables(
+    spark: SparkSession, data_dir: str, output_dir: str, top_stops: int = EXPORTED_STOPS
+) -> DataFrame:
     """Export route schedules, the busiest stops and delays per scheduled route; return what the files hold.
 
     Without any such delays the third export is left out. If an earlier one is there, it is emptied, not left stale.
@@ -59,7 +61,9 @@ def export_kpi_tables(spark: SparkSession, data_dir: str, output_dir: str, top_s
     return stack(written for written in side_by_side(spark, exports).values() if written is not None)
 
 
-def export_punctuality(spark: SparkSession, data_dir: str, output_dir: str, named_routes_only: bool = False) -> DataFrame:
+def export_punctuality(
+    spark: SparkSession, data_dir: str, output_dir: str, named_routes_only: bool = False
+) -> DataFrame:
     """Export ``route_delay_kpis`` and ``hour_delay_kpis``; return the routes with their impact scores."""
     kpis = NetworkKpis.of(spark, data_dir, named_routes_only=named_routes_only)
     exports = {
@@ -94,12 +98,16 @@ def find_stop_hotspots(
     return hotspots
 
 
-def run_scenario(spark: SparkSession, data_dir: str, output_dir: str, improvement: Improvement = Improvement()) -> DataFrame:
+def run_scenario(
+    spark: SparkSession, data_dir: str, output_dir: str, improvement: Improvement = Improvement()
+) -> DataFrame:
     """Improve the top routes, and export ``scenario_routes_delay`` and ``scenario_summary``; return the routes."""
     return _export_scenario(NetworkKpis.of(spark, data_dir).improved_routes(improvement), output_dir)
 
 
-def run_scenario_from_exports(spark: SparkSession, output_dir: str, improvement: Improvement = Improvement()) -> DataFrame:
+def run_scenario_from_exports(
+    spark: SparkSession, output_dir: str, improvement: Improvement = Improvement()
+) -> DataFrame:
     """Export the scenario from the exports ``route_delay_kpis`` and ``prioritized_routes``."""
     inputs = (read_export(spark, output_dir, name) for name in ("route_delay_kpis", "prioritized_routes"))
     return _export_scenario(scenario.improve_routes(*inputs, improvement), output_dir)
@@ -107,7 +115,9 @@ def run_scenario_from_exports(spark: SparkSession, output_dir: str, improvement:
 
 def summarize_exports(spark: SparkSession, output_dir: str, top_n: int = 15) -> DataFrame:
     """The management summary, from the exported scenario, routes and stops."""
-    inputs = (read_export(spark, output_dir, name) for name in ("scenario_summary", "prioritized_routes", "stop_hotspot_kpis"))
+    inputs = (
+        read_export(spark, output_dir, name) for name in ("scenario_summary", "prioritized_routes", "stop_hotspot_kpis")
+    )
     return reports.management_summary(*inputs, top_n)
 
 

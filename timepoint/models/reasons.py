@@ -33,10 +33,11 @@ def predict_reasons(delays: DataFrame, routes: DataFrame, stops: DataFrame) -> D
     usable = drop_missing(delays, "delay_min").withColumns(
         {"is_late": F.col("delay_min") > 0, "delay_band": clip("delay_min", -SEVERE_DELAY_MIN, SEVERE_DELAY_MIN + 1)}
     )
+    modes = routes.select("route_id", "route_type")
+    kinds_of_stop = stops.select("stop_id", F.col("parent_station").isNotNull().alias("at_station"))
 
     def situated(events: DataFrame) -> DataFrame:
-        kinds_of_stop = stops.select("stop_id", F.col("parent_station").isNotNull().alias("at_station"))
-        return events.join(routes.select("route_id", "route_type"), "route_id", "left").join(kinds_of_stop, "stop_id", "left")
+        return events.join(modes, "route_id", "left").join(kinds_of_stop, "stop_id", "left")
 
     labelled = usable.where(~held_out & F.col("reason").isin(*REASON_CODES))
     examples = situated(labelled.groupBy("route_id", "stop_id", "is_late", "delay_band", "reason").count())

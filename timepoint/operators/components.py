@@ -89,4 +89,6 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
         a, b = root[a], root[b]
 
     leader = by_priority[root]
-    return pa.record_batch({"node": nodes.take(by_priority), "leader": nodes.take(leader), "priority": priority[leader]})
+    return pa.record_batch(
+        {"node": nodes.take(by_priority), "leader": nodes.take(leader), "priority": priority[leader]}
+    )

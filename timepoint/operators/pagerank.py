@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions.numbers import ratio_or_zero
 from timepoint.operators.totals import with_totals
 from timepoint.sources.scratch import materialize
 
@@ -24,8 +25,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     final division by the total.
     """
     weighted = with_totals(materialize(links), {"outgoing": (F.sum, "weight")}, ["source"])
-    shares = materialize(weighted.select("source", "target", F.try_divide("weight", "outgoing").alias("share")).fillna(0.0))
-    ranks = shares.where(F.col("source") == F.col("target")).select(F.col("source").alias("node"), F.lit(1.0).alias("rank"))
+    shares = materialize(weighted.select("source", "target", ratio_or_zero("weight", "outgoing").alias("share")))
+    nodes = shares.where(F.col("source") == F.col("target")).select(F.col("source").alias("node"))
+    ranks = nodes.withColumn("rank", F.lit(1.0))
     while True:
         for _ in range(_STEPS_BETWEEN_SAVES):
             ranks = _step(ranks, shares, damping)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.draws import row_hash, uniform
@@ -20,21 +20,19 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     return copies.select(*rows.columns, row_hash(*rows.columns, "copy_no").alias("row_key"))
 
 
-def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows uniformly without replacement, or all if there are fewer. They keep their ``row_key``.
+def sample_exactly(keyed_rows: DataFrame, population: Column, size: int, seed: int) -> DataFrame:
+    """Draw ``size`` of the ``population`` rows of :func:`with_row_key` without replacement, or all if there are fewer.
 
     Every row draws a number and the smallest win. As in scalable simple random sampling (Meng, 2013), tasks first
-    discard the draws that are too large to win, so little more than ``size`` rows reach the final cut.
+    discard the draws that are too large to win, so little more than ``size`` rows reach any join and the final cut.
     """
     if size < 0:
         raise ValueError(f"the sample size must not be negative, but is {size}")
     shortlist = size + _CERTAINTY + math.sqrt(_CERTAINTY**2 + 2 * _CERTAINTY * size)
-    population = rows.agg(F.count("*")).scalar()
     return (
-        with_row_key(rows)
-        .withColumn("_draw", uniform(seed, "sample", "row_key"))
+        keyed_rows.withColumn("_draw", uniform(seed, "sample", "row_key"))
         .where(F.col("_draw") * population <= shortlist)
-        .orderBy("_draw", "row_key", *rows.columns)
+        .orderBy("_draw", *keyed_rows.columns)
         .limit(size)
         .drop("_draw")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.analysis.versions import version_changes
 from timepoint.jobs import loading, refresh
-from timepoint.sources.archives import REQUIRED_COLUMNS, UnpackedArchives, scan_member
+from timepoint.sources.archives import UnpackedArchives, scan_member, validate_archives
 from timepoint.sources.deliveries import read_archives
 from timepoint.sources.network import table_path
 from timepoint.sources.scratch import new_folder
@@ -15,17 +15,20 @@ from timepoint.sources.scratch import new_folder
 def gtfs_zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of ``stop_times.txt``, straight out of every readable archive."""
     records = scan_member(read_archives(spark, _archives(data_dir)), "stop_times.txt")
-    return records.select("archive_id", "record_no", "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time")
+    return records.select(
+        "archive_id", "record_no", "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"
+    )
 
 
 def feed_archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archive can be loaded, why not, and whether it is its feed's current one."""
-    return _unpacked(spark, data_dir).validate().select("archive_id", "feed_name", "status", "is_current", "detail")
+    checked = validate_archives(read_archives(spark, _archives(data_dir)))
+    return checked.select("archive_id", "feed_name", "status", "is_current", "detail")
 
 
 def feed_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops, routes and trips that each download of a timetable adds, removes or changes."""
-    return version_changes(_unpacked(spark, data_dir))
+    return version_changes(UnpackedArchives(read_archives(spark, _archives(data_dir))))
 
 
 def gtfs_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,3 @@ def _archives(data_dir: str) -> str:
 
 def _delay_files(data_dir: str) -> str:
     return table_path(data_dir, "delay_files")
-
-
-def _unpacked(spark: SparkSession, data_dir: str) -> UnpackedArchives:
-    return UnpackedArchives(read_archives(spark, _archives(data_dir)), list(REQUIRED_COLUMNS))

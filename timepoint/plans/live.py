@@ -28,7 +28,9 @@ def stream_delay_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route priorities, kept current from the stream of events."""
     priority = events.track_route_priority(spark, data_dir, new_folder(spark, "priority"))
-    return priority.select("route_id", "n_trips", "n_events", "avg_delay_min", "share_over_5min", "impact_score", "priority_score")
+    return priority.select(
+        "route_id", "n_trips", "n_events", "avg_delay_min", "share_over_5min", "impact_score", "priority_score"
+    )
 
 
 def stream_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,12 @@ def delays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.enrich(network.delays, network.routes)
 
 
+def delays_via_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event under the route that the timetable gives its trip: the rows behind ``delay_kpis_route``."""
+    network = Network(spark, data_dir)
+    return punctuality.on_scheduled_routes(network.delays, network.trips, network.routes)
+
+
 def route_delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export delays per reported route and per hour, and return the routes with their impact scores."""
     return export_punctuality(spark, data_dir, new_folder(spark, "exports"))

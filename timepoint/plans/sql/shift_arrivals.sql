@@ -1,6 +1,10 @@
 WITH times AS {parts/valid_times},
 shifted AS (
-    SELECT delays.*, actual.sec AS actual_sec, planned.sec + 60::BIGINT * delay_min AS moved, if(moved < 0, 0, moved) AS s
+    SELECT
+        delays.*,
+        actual.sec AS actual_sec,
+        planned.sec + 60::BIGINT * delay_min AS moved,
+        if(moved < 0, 0, moved) AS s
     FROM delays
     LEFT JOIN times planned ON planned.text = planned_arrival
     LEFT JOIN times actual ON actual.text = actual_arrival

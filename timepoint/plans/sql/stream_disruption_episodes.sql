@@ -4,7 +4,8 @@ WITH severe_events AS (
     WHERE severe = 1
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_a_gap) OVER (PARTITION BY route_id ORDER BY epoch_sec) AS episode FROM severe_events
+    SELECT *, count(*) FILTER (after_a_gap) OVER (PARTITION BY route_id ORDER BY epoch_sec) AS episode
+    FROM severe_events
 )
 SELECT
     route_id,

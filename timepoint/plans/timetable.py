@@ -59,6 +59,18 @@ def kpi_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, output_dir, "stop_activity_kpis")
 
 
+def route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip of a known route with that route's names and type: the rows behind the trip counts."""
+    network = Network(spark, data_dir)
+    return schedule.route_trips(network.routes, network.trips)
+
+
+def stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scheduled arrival at a known stop with that stop's name and place: the rows behind the arrival counts."""
+    network = Network(spark, data_dir)
+    return schedule.stop_arrivals(network.stop_times, network.stops)
+
+
 def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled arrival of a known trip, with its route and its time in seconds."""
     network = Network(spark, data_dir)

@@ -49,7 +49,9 @@ def typed_records(blocks: DataFrame, schema: StructType) -> DataFrame:
     """Parse blocks, and type the columns of ``schema``. Numbers and dates that cannot be read are null."""
     in_file = {field.name: _NAME_IN_FILE.get(field.name, field.name) for field in schema}
     typed = {
-        field.name: _PARSERS[field.dataType](F.col(in_file[field.name])) for field in schema if field.dataType != schemas.TEXT
+        field.name: _PARSERS[field.dataType](
+            F.col(in_file[field.name])
+        ) for field in schema if field.dataType != schemas.TEXT
     }
     return parse_blocks(blocks, list(in_file.values())).withColumns(typed)
 
@@ -57,9 +59,11 @@ def typed_records(blocks: DataFrame, schema: StructType) -> DataFrame:
 class UnpackedArchives:
     """Archives unpacked once into the shared folder, for the several passes that checking and loading make."""
 
-    def __init__(self, archives: DataFrame, members: Sequence[str] = tuple(TABLE_MEMBERS.values())):
+    def __init__(
+        self, archives: DataFrame, members: Sequence[str] = tuple(REQUIRED_COLUMNS), headers_only: Sequence[str] = ()
+    ):
         spark = archives.sparkSession
-        pieces = unpack(archives.select(*_ARCHIVE, "zip_bytes"), list(members))
+        pieces = unpack(archives.select(*_ARCHIVE, "zip_bytes"), members, headers_only)
         folder = new_folder(spark, "unpacked")
         pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("member").parquet(folder)
         self._pieces = spark.read.schema(pieces.schema).parquet(folder)
@@ -112,6 +116,11 @@ class UnpackedArchives:
         return _fault("bad_id", uses.where(F.col("id").isNull() | (F.col("count") > 1)), F.concat("member", problem))
 
 
+def validate_archives(archives: DataFrame) -> DataFrame:
+    """Check archives without loading them. Of the stop times, by far the largest member, the header is enough."""
+    return UnpackedArchives(archives, headers_only=["stop_times.txt"]).validate()
+
+
 def _by_member(values: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("member") == member, value) for member, value in values.items()))
 

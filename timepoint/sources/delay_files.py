@@ -13,6 +13,9 @@ from timepoint.sources.schemas import EVENT_COLUMNS
 _ORIGIN = ("file_id", "record_no", "feed_name")
 _REQUIRED_COLUMNS = [name for name in EVENT_COLUMNS if name != "route_id"]
 
+ACCEPTED_COLUMNS = (*_ORIGIN, *EVENT_COLUMNS)
+REJECTED_COLUMNS = (*_ORIGIN, "fault", "raw_record")
+
 
 def checked_records(files: DataFrame) -> DataFrame:
     """Every data record of every file, typed, with its first ``fault`` or null. Times and ids stay as written."""
@@ -46,9 +49,9 @@ def checked_records(files: DataFrame) -> DataFrame:
 
 def accepted(records: DataFrame) -> DataFrame:
     """The events among :func:`checked_records`."""
-    return records.where(F.col("fault").isNull()).select(*_ORIGIN, *EVENT_COLUMNS)
+    return records.where(F.col("fault").isNull()).select(*ACCEPTED_COLUMNS)
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """The others, with what their sender needs to mend them."""
-    return records.where(F.col("fault").isNotNull()).select(*_ORIGIN, "fault", "raw_record")
+    return records.where(F.col("fault").isNotNull()).select(*REJECTED_COLUMNS)

@@ -6,8 +6,9 @@ in the folder, or given on its own, is its own feed (``<feed>.zip``). Its id is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from timepoint.errors import MissingInputError
@@ -16,6 +17,8 @@ from timepoint.sources.files import Location
 from timepoint.sources.frames import empty_table
 from timepoint.sources.streams import stream_reader, stream_table
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """The timetable ZIPs at ``location``, which must exist."""
@@ -35,7 +38,7 @@ def stream_delay_files(spark: SparkSession, location: str, files_per_batch: int
     """The delay CSVs at ``location`` as a stream."""
     if _is_table(location):
         return stream_table(spark, location, schemas.DELAY_FILES, files_per_batch)
-    reader = stream_reader(spark, files_per_batch).schema("path string, modificationTime timestamp, length long, content binary")
+    reader = stream_reader(spark, files_per_batch).schema(_BINARY_FILE)
     return _as_deliveries(_list_files(reader, location, "*.csv"), location, schemas.DELAY_FILES)
 
 
@@ -58,7 +61,7 @@ def _read(spark: SparkSession, location: str, pattern: str, schema: StructType)
     return _as_deliveries(_list_files(spark.read, location, pattern), location, schema)
 
 
-def _list_files(reader, location: str, pattern: str) -> DataFrame:
+def _list_files(reader: DataFrameReader | DataStreamReader, location: str, pattern: str) -> DataFrame:
     return reader.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(str(location))
 
 

@@ -6,6 +6,7 @@ Every value survives the trip, except that the empty string comes back as null.
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from timepoint.sources.scratch import materialize
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITTEN_BY_EXPORT = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
+log = logging.getLogger(__name__)
+
 
 def write_export(table: DataFrame, output_dir: str, name: str) -> None:
     """Export a table in place of the earlier export of that name. A folder holding anything else is refused."""
@@ -28,6 +31,7 @@ def write_export(table: DataFrame, output_dir: str, name: str) -> None:
     if foreign:
         raise OutputConflictError(f"{target} is not an earlier export: it holds '{foreign[0]}'")
     table.write.options(**_DIALECT, emptyValue="", lineSep="\n").mode("overwrite").csv(str(target))
+    log.info("exported %s", target)
 
 
 def has_export(spark: SparkSession, output_dir: str, name: str) -> bool:

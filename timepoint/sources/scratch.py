@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names so that they outlive executors."""
+"""Intermediate results. They are kept under ``spark.checkpoint.dir``, so that they outlive any executor."""
 
 from __future__ import annotations
 

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +30,13 @@ from timepoint.sources.files import Location
 from timepoint.sources.frames import empty_table
 
 Days = Collection[date | None]
+Parts = dict[str, list[str]]
 
+_PART = "stored_part"
 _UNDATED = "undated"
 
+log = logging.getLogger(__name__)
+
 
 def _day_name(day: date | None) -> str:
     return day.isoformat() if day else _UNDATED
@@ -98,6 +103,7 @@ class TableStore:
         yield Update(self.spark, self.root, manifest["tables"])
         (self.root / f"manifests/{manifest['version']:012d}.json").publish_text(json.dumps(manifest))
         self._manifest = manifest
+        log.info("published version %d of %s", manifest["version"], self.root)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses, for a retention policy to remove while no job is running."""
@@ -111,48 +117,65 @@ class TableStore:
 
 
 class Update:
-    """The writes of one update. Each returns the rows it wrote, read from their files, to derive further tables."""
+    """The writes of one update. Each returns the rows it wrote, read from their files, to derive further tables.
+
+    ``day`` splits a table by date. Its rows are then shuffled so that a quiet day gets one file and a busy one many
+    tasks; ``gather=False`` saves that shuffle for tables that are large enough to fill files anyway.
+    """
 
     def __init__(self, spark: SparkSession, root: Location, tables: dict[str, dict]):
         self._spark = spark
         self._root = root
         self._tables = tables
 
-    def replace(self, name: str, rows: DataFrame, day: ColumnOrName | None = None) -> DataFrame:
-        """Replace a table whole, split by ``day`` if given."""
-        return self._write(name, rows, day, kept={})
+    def replace(self, name: str, rows: DataFrame, day: ColumnOrName | None = None, gather: bool = True) -> DataFrame:
+        """Replace a table whole."""
+        return self._write(name, rows, day, gather, kept={})
 
-    def replace_days(self, name: str, rows: DataFrame, day: ColumnOrName, days: Days) -> DataFrame:
+    def replace_days(self, name: str, rows: DataFrame, day: ColumnOrName, days: Days, gather: bool = True) -> DataFrame:
         """Replace the given days of a table. Those of them that ``rows`` lacks end up empty."""
         replaced = set(map(_day_name, days))
         kept = {key: folders for key, folders in self._parts(name).items() if key not in replaced}
-        return self._write(name, rows, day, kept)
+        return self._write(name, rows, day, gather, kept)
 
-    def append(self, name: str, rows: DataFrame, day: ColumnOrName | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, day: ColumnOrName | None = None, gather: bool = True) -> DataFrame:
         """Add rows to a table."""
-        return self._write(name, rows, day, kept=self._parts(name))
+        return self._write(name, rows, day, gather, kept=self._parts(name))
+
+    def replace_several(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, DataFrame]:
+        """Replace several tables in one pass. Each row goes to the ``table`` it names, which keeps its ``columns``."""
+        folder = f"{'-'.join(columns)}-{uuid.uuid4().hex}"
+        written = self._write_parts(rows.withColumn(_PART, table), folder)
+        return {
+            name: self._record(
+                name, rows.select(*kept).schema, {_UNDATED: written[name]} if name in written else {}, {}
+            )
+            for name, kept in columns.items()
+        }
 
-    def _parts(self, name: str) -> dict[str, list[str]]:
+    def _parts(self, name: str) -> Parts:
         return self._tables[name]["parts"] if name in self._tables else {}
 
-    def _write(self, name: str, rows: DataFrame, day: ColumnOrName | None, kept: dict[str, list[str]]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, day: ColumnOrName | None, gather: bool, kept: Parts) -> DataFrame:
         folder = f"{name}-{uuid.uuid4().hex}"
-        target = self._root / f"data/{folder}"
         if day is None:
-            rows.write.parquet(str(target))
-            written = {_UNDATED: folder}
-        else:
-            # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
-            dated = rows.withColumn("stored_day", F.coalesce(as_column(day).cast("string"), F.lit(_UNDATED)))
-            dated.hint("rebalance", "stored_day").write.partitionBy("stored_day").parquet(str(target))
-            written = {
-                child.removeprefix("stored_day="): f"{folder}/{child}"
-                for child in target.children()
-                if child.startswith("stored_day=")
-            }
-        parts = {**kept, **{key: [*kept.get(key, ()), path] for key, path in written.items()}}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
-        return _read_folders(self._spark, self._root, list(written.values()), rows.schema)
+            rows.write.parquet(f"{self._root}/data/{folder}")
+            return self._record(name, rows.schema, {_UNDATED: folder}, kept)
+        dated = rows.withColumn(_PART, F.coalesce(as_column(day).cast("string"), F.lit(_UNDATED)))
+        written = self._write_parts(dated.hint("rebalance", _PART) if gather else dated, folder)
+        return self._record(name, rows.schema, written, kept)
+
+    def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        target = self._root / f"data/{folder}"
+        rows.write.partitionBy(_PART).parquet(str(target))
+        return {child.partition("=")[2]: f"{folder}/{child}" for child in target.children() if child.startswith(_PART)}
+
+    def _record(self, name: str, schema: StructType, written: dict[str, str], kept: Parts) -> DataFrame:
+        parts = kept | {key: [*kept.get(key, ()), folder] for key, folder in written.items()}
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
+        return _read_folders(self._spark, self._root, list(written.values()), schema)
 
 
 def _read_folders(spark: SparkSession, root: Location, folders: list[str], schema: StructType) -> DataFrame:

@@ -34,18 +34,21 @@ _PIECE = pa.schema(
 )
 
 
-def unpack(archives: DataFrame, members: Sequence[str], block_chars: int = 2**18) -> DataFrame:
+def unpack(
+    archives: DataFrame, members: Sequence[str], headers_only: Sequence[str] = (), block_chars: int = 2**18
+) -> DataFrame:
     """Replace ``zip_bytes`` by the blocks of the named ``members``, which must not be inside a folder.
 
     Every archive also gets one listing row with a null ``member``. It has either the ``members`` that were found
-    or, if some part of the archive does not unpack, a ``fault``; such an archive has no blocks.
+    or, if some part of the archive does not unpack, a ``fault``; such an archive has no blocks. Members listed in
+    ``headers_only`` get a single block without text.
     """
 
     def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, pieces, n_chars = [], [], 0
             for row, content in enumerate(batch["zip_bytes"]):
-                for piece in _pieces(content.as_py(), members, block_chars):
+                for piece in _pieces(content.as_py(), members, headers_only, block_chars):
                     rows.append(row)
                     pieces.append(piece)
                     n_chars += len(piece.get("text", ""))
@@ -73,7 +76,9 @@ def _beside(archives: pa.RecordBatch, rows: list[int], pieces: list[dict]) -> pa
     return pa.record_batch(origin.columns + unpacked.columns, origin.schema.names + _PIECE.names)
 
 
-def _pieces(content: bytes | None, members: Sequence[str], block_chars: int) -> Iterator[dict]:
+def _pieces(
+    content: bytes | None, members: Sequence[str], headers_only: Sequence[str], block_chars: int
+) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         damaged = archive.testzip()
@@ -89,7 +94,11 @@ def _pieces(content: bytes | None, members: Sequence[str], block_chars: int) ->
     for member in found:
         with io.TextIOWrapper(archive.open(member), "utf-8-sig", errors="replace", newline="") as stream:
             for header, first_record_no, text in _blocks(stream, block_chars):
-                yield {"member": member, "header": header, "first_record_no": first_record_no, "text": text}
+                block = {"member": member, "header": header, "first_record_no": first_record_no}
+                if member in headers_only:
+                    yield block
+                    break
+                yield {**block, "text": text}
 
 
 def _blocks(stream: io.TextIOBase, block_chars: int) -> Iterator[tuple[str, int, str]]:

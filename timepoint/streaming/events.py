@@ -19,9 +19,13 @@ from timepoint.streaming.runner import Pace, run_stream
 
 
 def track_route_priority(
-    spark: SparkSession, data_dir: str, store_dir: str, pace: Pace = Pace(), weights: PriorityWeights = PriorityWeights()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    pace: Pace = Pace(),
+    weights: PriorityWeights = PriorityWeights(),
 ) -> DataFrame:
-    """Keep ``route_priority`` current. Spark's state holds one row of tallies per route, so it does not grow with time."""
+    """Keep ``route_priority`` current. Spark's state is one row of tallies per route, however long it runs."""
     network = Network(spark, data_dir)
     routes = network.routes
     scheduled = materialize(schedule.route_schedule(routes, network.trips))
