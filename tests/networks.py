@@ -168,18 +168,13 @@ def messy_tables(seed=7):
         (day(2), "001", "S", "extreme", clock(n), clock(n), d, "on_time") for n, d in enumerate([2**31 - 1, -(2**31)])
     ]
 
-    messages = []
-    for update_id, event in enumerate(
-        rng.choices(delays[:300] + [(day(30), "new", "S", "R", "09:00:00", None)], k=500)
-    ):
-        issued = datetime(2025, 11, 1, tzinfo=UTC) + timedelta(
-            hours=rng.randrange(6) * 37, microseconds=rng.choice([0, 1])
-        )
+    messages, start = [], datetime(2025, 11, 1, tzinfo=UTC)
+    correctable = [*delays[:300], (day(30), "new", "S", "R", "09:00:00", None)]
+    for update_id, event in enumerate(rng.choices(correctable, k=500)):
+        issued = start + timedelta(hours=rng.randrange(6) * 37, microseconds=rng.choice([0, 1]))
         change = spoiled(rng.choice(["upsert", "upsert", "delete"]), "UPSERT", "ping")
-        route_id = rng.choice([event[3], "moved"])
-        messages.append(
-            (update_id, issued, change, *event[:3], route_id, *event[4:6], spoiled(rng.randrange(-2, 12)), None)
-        )
+        route_id, delay = rng.choice([event[3], "moved"]), spoiled(rng.randrange(-2, 12))
+        messages.append((update_id, issued, change, *event[:3], route_id, *event[4:6], delay, None))
 
     return {
         "routes": routes,

@@ -107,9 +107,9 @@ def test_hotspot_zones(spark, data_dir):
     )
     severe = {stop[0]: stop[3] for stop in troubled}
     expected = [
-        (stop_id, min(zone), len(zone), sum(map(severe.get, zone))) for zone in groups(
-            close_pairs(troubled)
-        ) for stop_id in zone
+        (stop_id, min(zone), len(zone), sum(map(severe.get, zone)))
+        for zone in groups(close_pairs(troubled))
+        for stop_id in zone
     ]
     assert_same_rows(geography.hotspot_zones(spark, data_dir), expected)
 

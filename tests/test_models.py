@@ -85,10 +85,8 @@ def test_risks_do_not_see_held_out_delays(spark, sample):
     network = Network(spark, sample)
     changed = tampered(network, delay_min=9 - F.col("delay_min"), actual_arrival=F.lit(None), reason=F.lit("other"))
     before, after = (
-        predict_severe_risk(delays, network.trips, network.stop_times).drop("is_severe") for delays in (
-            network.delays,
-            changed,
-        )
+        predict_severe_risk(delays, network.trips, network.stop_times).drop("is_severe")
+        for delays in (network.delays, changed)
     )
     assert_same_rows(before, after)
 

@@ -59,19 +59,15 @@ def test_nothing_is_lost_or_repeated(spark, tmp_path, run_with_failures, job, so
     tables = networks.messy_tables()
     streamed = tables.pop(source)
     data_dir = networks.write_network(tmp_path / "network", **tables)
-    result = run_with_failures(
-        lambda: job(
-            spark, data_dir, str(tmp_path / "store"), FILE_BY_FILE
-        ), tmp_path / "network" / f"{source}.parquet", streamed
-    )
+    table_dir, store_dir = tmp_path / "network" / f"{source}.parquet", str(tmp_path / "store")
+    result = run_with_failures(lambda: job(spark, data_dir, store_dir, FILE_BY_FILE), table_dir, streamed)
     assert not result.isEmpty()
     assert_matches_sql(result, definition, data_dir)
 
 
 def test_each_delivery_is_ingested_once(spark, data_dir, tmp_path, run_with_failures):
-    files, inbox, store_dir = deliveries.delay_files_in(data_dir), tmp_path / "delay_files.parquet", str(
-        tmp_path / "store"
-    )
+    files = deliveries.delay_files_in(data_dir)
+    inbox, store_dir = tmp_path / "delay_files.parquet", str(tmp_path / "store")
     totals = run_with_failures(lambda: ingest_delay_files(spark, str(inbox), store_dir, FILE_BY_FILE), inbox, files)
 
     distinct_files = {(file[1], file[3]): file for file in files}.values()
@@ -118,14 +114,8 @@ def test_a_late_event_joins_two_episodes_across_midnight(spark, tmp_path):
         (tuesday, "b", "24:20:00"),
         (tuesday, "c", "24:25:00"),
     ]
-    first = (at(1, 10, 0), at(1, 10, 15), 2, 2)
-    assert_same_rows(
-        deliver("first", *settled, *apart), [
-            first,
-            (at(4, 23, 40), at(4, 23, 50), 2, 2),
-            (at(5, 0, 20), at(5, 0, 25), 2, 2),
-        ]
-    )
-    assert_same_rows(
-        deliver("late", (date(2025, 11, 5), None, "00:05:00")), [first, (at(4, 23, 40), at(5, 0, 25), 5, 3)]
-    )
+    morning = (at(1, 10, 0), at(1, 10, 15), 2, 2)
+    before, after = (at(4, 23, 40), at(4, 23, 50), 2, 2), (at(5, 0, 20), at(5, 0, 25), 2, 2)
+    joined = (at(4, 23, 40), at(5, 0, 25), 5, 3)
+    assert_same_rows(deliver("first", *settled, *apart), [morning, before, after])
+    assert_same_rows(deliver("late", (date(2025, 11, 5), None, "00:05:00")), [morning, joined])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.service_time import HOUR, MINUTE, with_valid_seconds
@@ -25,8 +25,8 @@ def headways(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
 def pooled_gaps(stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The gaps of :func:`headways` in compact form: ``gap_sec`` and the number ``n_gaps`` of such gaps."""
-    line = ["stop_id", "route_id", *scope]
-    return _gaps(_count_per_second(_timed_arrivals(stop_times, trips, scope), line), line)
+    arrivals = _timed(stop_times, scope).join(drop_missing(trips, "route_id"), [*scope, "trip_id"])
+    return _gaps(arrivals, ["stop_id", "route_id", *scope])
 
 
 def headway_stats(stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -62,27 +62,18 @@ def daily_headways(stop_times: DataFrame, trips: DataFrame, days: DataFrame) ->
 
     Dates on which a route runs the same services have the same headways. They are worked out for one such date and
     copied to the others, so a timetable is multiplied by its few kinds of day and not by the length of the calendar.
-    The lists of services and dates that describe a kind of day are no longer than the calendar tables make them.
     """
     service, day = ["route_id", "service_id"], ["route_id", "service_date"]
-    route_services = drop_missing(trips, "route_id").select(*service).distinct()
-    kinds_of_day = materialize(
-        spread(route_services, "route_id")
-        .join(materialize(days), "service_id")
-        .groupBy(*day)
-        .agg(F.sort_array(F.collect_list("service_id")).alias("services"))
-        .groupBy("route_id", "services")
-        .agg(F.min("service_date").alias("service_date"), F.collect_list("service_date").alias("dates_alike"))
-    )
+    kinds_of_day = materialize(_kinds_of_day(trips, days))
     service_dates = (
         kinds_of_day.select(*day, F.explode("services").alias("service_id"))
         .groupBy(*service)
         .agg(F.collect_list("service_date").alias("dates"))
     )
     dated_trips = materialize(trips.join(service_dates, service).select("trip_id", "route_id", "direction_id", "dates"))
-    arrivals = _timed_arrivals(stop_times, dated_trips, once=True).withColumn("service_date", F.explode("dates"))
+    arrivals = _timed(stop_times).distinct().join(dated_trips, "trip_id").withColumn("service_date", F.explode("dates"))
     line = ["stop_id", *day, "direction_id"]
-    figures = _summarize(_gaps(_count_per_second(arrivals, line), line), [*day, "direction_id"])
+    figures = _summarize(_gaps(arrivals, line), [*day, "direction_id"])
     return figures.join(kinds_of_day, day).select(
         "route_id",
         "direction_id",
@@ -94,28 +85,35 @@ def daily_headways(stop_times: DataFrame, trips: DataFrame, days: DataFrame) ->
     )
 
 
-def _timed_arrivals(
-    stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = (), once: bool = False
-) -> DataFrame:
-    trip = [*scope, "trip_id"]
-    timed = with_valid_seconds(drop_missing(stop_times, "stop_id"), "arrival_time", "arrival_sec")
-    timed = timed.select(*trip, "stop_id", "arrival_sec")
-    return (timed.distinct() if once else timed).join(drop_missing(trips, "route_id"), trip)
-
+def _kinds_of_day(trips: DataFrame, days: DataFrame) -> DataFrame:
+    """Each set of ``services`` that a route runs together, with its first date and all ``dates_alike``.
 
-def _count_per_second(arrivals: DataFrame, line: Sequence[str]) -> DataFrame:
-    return arrivals.groupBy(*line, "arrival_sec").agg(F.count("*").alias("n_arrivals"))
+    Both lists are bounded by the calendar tables, not by the number of trips.
+    """
+    route_services = drop_missing(trips, "route_id").select("route_id", "service_id").distinct()
+    return (
+        spread(route_services, "route_id")
+        .join(materialize(days), "service_id")
+        .groupBy("route_id", "service_date")
+        .agg(F.sort_array(F.collect_list("service_id")).alias("services"))
+        .groupBy("route_id", "services")
+        .agg(F.min("service_date").alias("service_date"), F.collect_list("service_date").alias("dates_alike"))
+    )
 
 
-def _gap_before(line: Sequence[str]) -> Column:
-    return F.col("arrival_sec") - F.lag("arrival_sec").over(Window.partitionBy(*line).orderBy("arrival_sec"))
+def _timed(stop_times: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    timed = with_valid_seconds(drop_missing(stop_times, "stop_id"), "arrival_time", "arrival_sec")
+    return timed.select(*scope, "trip_id", "stop_id", "arrival_sec")
 
 
-def _gaps(per_second: DataFrame, line: Sequence[str]) -> DataFrame:
+def _gaps(arrivals: DataFrame, line: Sequence[str]) -> DataFrame:
+    previous_second = F.lag("arrival_sec").over(Window.partitionBy(*line).orderBy("arrival_sec"))
     since_earlier_second = F.struct(F.col("gap_before").alias("gap_sec"), F.lit(1).cast("long").alias("n_gaps"))
     within_second = F.struct(F.lit(0).cast("long").alias("gap_sec"), (F.col("n_arrivals") - 1).alias("n_gaps"))
     return (
-        per_second.withColumn("gap_before", _gap_before(line))
+        arrivals.groupBy(*line, "arrival_sec")
+        .agg(F.count("*").alias("n_arrivals"))
+        .withColumn("gap_before", F.col("arrival_sec") - previous_second)
         .select(*line, "arrival_sec", F.inline(F.array(since_earlier_second, within_second)))
         .where(F.col("gap_sec").isNotNull() & (F.col("n_gaps") > 0))
     )

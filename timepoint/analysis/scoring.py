@@ -41,9 +41,10 @@ def weighted_sum(weights: Sequence[float | Column], parts: Sequence[str]) -> Col
 
 
 def score_routes(
-    schedule: DataFrame, route_delays: DataFrame, weights: PriorityWeights = PriorityWeights(), scope: Sequence[
-        str
-    ] = ()
+    schedule: DataFrame,
+    route_delays: DataFrame,
+    weights: PriorityWeights = PriorityWeights(),
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Give every scheduled route a ``priority_score``. Each part is first divided by its maximum.
 

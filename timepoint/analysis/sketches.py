@@ -20,9 +20,8 @@ def daily_summaries(delays: DataFrame) -> DataFrame:
     key = ["route_id", "service_date"]
     # A sketch would skip the empty string, which is an id like any other. The prefix keeps it, and keeps null null.
     sketches = [
-        F.theta_sketch_agg(F.concat(F.lit(":"), column), _LOG_SKETCH_SIZE).alias(
-            name
-        ) for name, column in _SKETCHED.items()
+        F.theta_sketch_agg(F.concat(F.lit(":"), column), _LOG_SKETCH_SIZE).alias(name)
+        for name, column in _SKETCHED.items()
     ]
     return drop_missing(delays, *key).groupBy(*key).agg(F.count("*").alias("n_events"), *sketches)
 

@@ -21,7 +21,7 @@ from timepoint.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _DAILY_TALLIES = ("n_events", "n_delays", "delay_sum", "n_severe")
-_ROUTES_AT_ONCE = 512
+_ROUTES_AT_ONCE = 2048
 
 
 def weight_sensitivity(priority: DataFrame, n: int = 10, steps: int = 10) -> DataFrame:

@@ -48,9 +48,8 @@ def version_changes(archives: UnpackedArchives) -> DataFrame:
         ).select("feed_name", "archive_id", F.col("previous.archive_id").alias("previous_archive_id"))
     )
     sides = comparisons.select(
-        F.col("archive_id").alias("newer_id"), F.explode(F.array("archive_id", "previous_archive_id")).alias(
-            "archive_id"
-        )
+        F.col("archive_id").alias("newer_id"),
+        F.explode(F.array("archive_id", "previous_archive_id")).alias("archive_id"),
     )
     is_newer = F.col("archive_id") == F.col("newer_id")
     in_newer, in_older, lists = F.col("in_newer"), F.col("in_older"), F.col("lists")

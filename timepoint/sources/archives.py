@@ -49,9 +49,9 @@ def typed_records(blocks: DataFrame, schema: StructType) -> DataFrame:
     """Parse blocks, and type the columns of ``schema``. Numbers and dates that cannot be read are null."""
     in_file = {field.name: _NAME_IN_FILE.get(field.name, field.name) for field in schema}
     typed = {
-        field.name: _PARSERS[field.dataType](
-            F.col(in_file[field.name])
-        ) for field in schema if field.dataType != schemas.TEXT
+        field.name: _PARSERS[field.dataType](F.col(in_file[field.name]))
+        for field in schema
+        if field.dataType != schemas.TEXT
     }
     return parse_blocks(blocks, list(in_file.values())).withColumns(typed)
 
