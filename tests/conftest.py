@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import deliveries, networks
+from tests.support import MANY_TASKS
 from timepoint.session import build_session
 
 
@@ -25,12 +26,10 @@ def spark():
 
 @pytest.fixture
 def many_tasks(spark):
-    """Plan small tables as large ones are planned: nothing is broadcast, and shuffles keep all their partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
+    for name, value in MANY_TASKS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in MANY_TASKS:
         spark.conf.unset(name)
 
 

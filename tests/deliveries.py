@@ -88,6 +88,7 @@ def odd_delay_files():
         delay_csv(7, 7, -2),
         delay_csv(7, 7, -2),
         *(delay_csv(1, day=day) for day in ("", "2025-02-30", "2025-1-01", "0000-01-01", "2024-02-29", "2025-11-01 ")),
+        *(delay_csv(1, day=day) for day in ("0001-01-01", "1582-10-10", "9999-12-31")),
         delay_csv(1, 2).replace("delay_min", "minutes"),
         delay_csv(1, 2)[:-20],
         delay_csv(4) + '\n2025-11-01,1,007,r1,,,9,"never closed\nand, so on',

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from timepoint.plans import sql_definition
 
+# Settings under which small tables are planned as large ones: nothing is broadcast and no partitions are merged.
+MANY_TASKS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def database(data_dir):
     """An in-memory DuckDB with a view for each table of a folder."""

@@ -1,27 +1,37 @@
 """Every query that SQL can state gives the rows of that SQL, on ordinary, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import MANY_TASKS, assert_matches_sql
 from timepoint.plans import catalog, sql_definition
 
 QUERIES = catalog()
 DEFINED = [name for name in QUERIES if sql_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_network(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), name, sample)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, messy, empty):
+    """The selected comparisons, started a few at a time because each one mostly waits for tiny Spark jobs."""
+    folders = {"sample": sample, "messy": messy, "empty": empty}
+    sessions = {network: spark.newSession() for network in folders}
+    for setting, value in MANY_TASKS.items():
+        sessions["messy"].conf.set(setting, value)
 
+    def compare(network, name):
+        assert_matches_sql(QUERIES[name](sessions[network], folders[network]), name, folders[network])
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_messy_network_spread_over_many_tasks(spark, messy, many_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, messy), name, messy)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["network"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_empty_network(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), name, empty)
+@pytest.mark.parametrize("network", ["sample", "messy", "empty"])
+def test_query_equals_its_sql(comparisons, network, name):
+    comparisons[network, name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED - {"synthetic_delay_events"}))

@@ -1,6 +1,8 @@
 """Streams end in the batch result, whatever the order of rows, their split into batches and restarts."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from statistics import fmean
 
@@ -97,6 +99,27 @@ def test_files_stream_from_a_folder_that_starts_empty(spark, tmp_path):
     assert_same_rows(ingest_delay_files(spark, str(feed_folder.parent), store_dir), [("city", DAY_ONE, 2, 5.0, 0.5)])
 
 
+def test_a_paced_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    store_dir = str(tmp_path / "store")
+
+    def deliver(number):
+        event = (DAY_ONE, "t", "s", "r", None, "08:01:00", 2 + 8 * number)
+        networks.write_table(tmp_path / f"{number}.parquet", "delays", [event])
+        (tmp_path / f"{number}.parquet").rename(tmp_path / "delays.parquet" / f"{number}.parquet")
+
+    (tmp_path / "delays.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(events.track_delay_windows, spark, str(tmp_path), store_dir, Pace(every="1 second"))
+        deadline = time.monotonic() + 120
+        for number in range(2):
+            deliver(number)
+            while TableStore(spark, store_dir).mark("batch_no") != number and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for stream in spark.streams.active:
+            stream.stop()
+    assert_same_rows(running.result(), [("r", datetime(2025, 11, 1, 8, tzinfo=UTC), 2, 6.0, 0.5)])
+
+
 def test_a_late_event_joins_two_episodes_across_midnight(spark, tmp_path):
     def deliver(name, *reports):
         rows = [(day, trip, "s", "r", None, arrival, 9) for day, trip, arrival in reports]

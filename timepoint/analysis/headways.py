@@ -88,17 +88,30 @@ def daily_headways(stop_times: DataFrame, trips: DataFrame, days: DataFrame) ->
 def _kinds_of_day(trips: DataFrame, days: DataFrame) -> DataFrame:
     """Each set of ``services`` that a route runs together, with its first date and all ``dates_alike``.
 
-    Both lists are bounded by the calendar tables, not by the number of trips.
+    Many routes have the same mix of services, so the calendar is gone through once per mix. All these lists are
+    bounded by the calendar tables, not by the number of trips.
     """
-    route_services = drop_missing(trips, "route_id").select("route_id", "service_id").distinct()
-    return (
-        spread(route_services, "route_id")
-        .join(materialize(days), "service_id")
-        .groupBy("route_id", "service_date")
-        .agg(F.sort_array(F.collect_list("service_id")).alias("services"))
-        .groupBy("route_id", "services")
+    days = materialize(days)
+    service_set = F.sort_array(F.collect_list("service_id"))
+    mixes = (
+        drop_missing(trips, "route_id")
+        .select("route_id", "service_id")
+        .distinct()
+        .join(days, "service_id", "semi")
+        .groupBy("route_id")
+        .agg(service_set.alias("mix"))
+        .withColumn("mix_id", F.sha2(F.to_json("mix"), 256))
+    )
+    kinds = (
+        spread(mixes.select("mix_id", "mix").distinct(), "mix_id")
+        .select("mix_id", F.explode("mix").alias("service_id"))
+        .join(days, "service_id")
+        .groupBy("mix_id", "service_date")
+        .agg(service_set.alias("services"))
+        .groupBy("mix_id", "services")
         .agg(F.min("service_date").alias("service_date"), F.collect_list("service_date").alias("dates_alike"))
     )
+    return mixes.join(kinds, "mix_id").drop("mix_id", "mix")
 
 
 def _timed(stop_times: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of a lookup table is this small, hash it and spare the events their sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # These narrow rows compress well, so a megabyte of shuffle is more work than one task should take on alone.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job runs many short plans. Keep their generated code, and do not trace where each column was built.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

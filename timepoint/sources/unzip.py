@@ -83,6 +83,8 @@ def _pieces(
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         damaged = archive.testzip()
         fault = None if damaged is None else f"{damaged!r} is damaged"
+    except MemoryError:
+        raise
     except Exception as error:
         # Arbitrary bytes can make any of the decompressors fail, each with errors of its own.
         fault = f"does not unpack: {error!r}"
