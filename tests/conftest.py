@@ -8,6 +8,7 @@ import pytest
 from tests import deliveries, networks
 from tests.support import MANY_TASKS
 from timepoint.session import build_session
+from timepoint.sources.scratch import scratch_scope
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +21,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 

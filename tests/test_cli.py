@@ -32,8 +32,9 @@ def test_from_an_archive_to_a_summary(run, tmp_path):
 
 
 def test_queries_are_shown_or_exported(run, small, tmp_path):
-    assert "Harbour Line" in run("query", "busiest_routes", small)
-    assert run("query", "busiest_routes", small, "--output-dir", tmp_path) == ""
+    shown = run("query", "busiest_routes", small, "--n=1")
+    assert "Harbour Line" in shown and "Night Ring" not in shown
+    assert run("query", "busiest_routes", small, "--export-to", tmp_path) == ""
     assert any("Harbour Line" in path.read_text() for path in (tmp_path / "busiest_routes").glob("*.csv"))
 
 
@@ -46,7 +47,7 @@ def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys
     assert "'routes' is missing" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("job", COMMANDS)
-def test_every_command_has_help(job):
+@pytest.mark.parametrize("command", ["query", *(job.__name__.replace("_", "-") for job in COMMANDS)])
+def test_every_command_has_help(command):
     with pytest.raises(SystemExit, match="0"):
-        main([job.__name__.replace("_", "-"), "--help"])
+        main([command, "--help"])

@@ -36,7 +36,7 @@ def fewest_rides(stop_times: DataFrame, origins: DataFrame) -> DataFrame:
         )
         return served.join(materialize(boarded), "trip_id").where(F.col("stop_sequence") > F.col("boarded_at"))
 
-    return _spread(origins.withColumn("cost", F.lit(0)), ride).toDF("stop_id", "n_rides")
+    return _least_costs(origins.withColumn("cost", F.lit(0)), ride).toDF("stop_id", "n_rides")
 
 
 def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origins: DataFrame, departure_sec: int) -> DataFrame:
@@ -73,10 +73,10 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, origins: DataFram
         )
 
     start = origins.withColumn("cost", F.lit(departure_sec).cast("long"))
-    return _spread(start, ride).toDF("stop_id", "arrival_sec")
+    return _least_costs(start, ride).toDF("stop_id", "arrival_sec")
 
 
-def _spread(start: DataFrame, ride: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _least_costs(start: DataFrame, ride: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The least ``cost`` per ``stop_id``, where ``ride`` gives the stops and costs that one more ride offers."""
     best = materialize(start.withColumn("improved", F.lit(True)))
     while not (frontier := best.where("improved")).isEmpty():

@@ -1,4 +1,4 @@
-"""The command line. Each job is a command, and its parameters are the command's arguments."""
+"""The command line. Each job and query is a command, and its parameters are the command's arguments."""
 
 from __future__ import annotations
 
@@ -24,15 +24,6 @@ from timepoint.sources.scratch import scratch_scope
 from timepoint.streaming import deliveries, events, messages
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame | None:
-    """Show the result of a named query, or export it as CSV."""
-    result = plans.catalog()[name](spark, data_dir)
-    if output_dir is None:
-        return result
-    write_export(result, output_dir, name)
-    return None
-
-
 def sql(spark: SparkSession, data_dir: str, statement: str, bind: Sequence[str] = ()) -> DataFrame:
     """Run SQL over a network folder, binding each name=value to the marker :name as text."""
     parameters = {name: value for name, _, value in (pair.partition("=") for pair in bind)}
@@ -40,7 +31,6 @@ def sql(spark: SparkSession, data_dir: str, statement: str, bind: Sequence[str]
 
 
 COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
-    query,
     sql,
     loading.load_feeds,
     loading.load_timetables,
@@ -79,7 +69,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope(spark):
             result = job(spark, **_values(job, arguments))
-            if result is not None:
+            if arguments["export_to"]:
+                write_export(result, arguments["export_to"], job.__name__)
+            elif result is not None:
                 result.show(arguments["show"], truncate=False)
     except TimepointError as error:
         print(f"timepoint: {error}", file=sys.stderr)
@@ -90,11 +82,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="timepoint", description="Timetable and punctuality analytics on Spark.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for job in COMMANDS:
+    query_command = commands.add_parser("query", help="Show the result of a named query, or export it as CSV.")
+    queries = query_command.add_subparsers(title="queries", metavar="QUERY", required=True)
+
+    listed = [(commands, job.__name__.replace("_", "-"), job) for job in COMMANDS]
+    listed += [(queries, name, query) for name, query in plans.catalog().items()]
+    for group, name, job in listed:
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.partition("\n")[0], description=about)
-        command.set_defaults(job=job)
+        command = group.add_parser(name, help=about.partition("\n")[0], description=about)
+        command.set_defaults(job=job, export_to=None)
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print (default: 40)")
+        if group is queries or job is sql:
+            command.add_argument("--export-to", metavar="FOLDER", help=f"write all rows as CSV to FOLDER/{name}")
         _add_arguments(command, job)
     return parser
 
@@ -117,9 +116,7 @@ def _is_group(kind: type) -> bool:
 def _add_arguments(command: argparse.ArgumentParser, target: Callable, prefix: str = "") -> None:
     for name, kind, default in _parameters(target):
         option = f"--{prefix}{name}".replace("_", "-")
-        if (target, name) == (query, "name"):
-            command.add_argument(name, choices=sorted(plans.catalog()), metavar="name", help="one of: %(choices)s")
-        elif default is inspect.Parameter.empty:
+        if default is inspect.Parameter.empty:
             command.add_argument(name)
         elif _is_group(kind):
             _add_arguments(command, kind, f"{name}_")

@@ -22,7 +22,10 @@ from timepoint.workers import side_by_side
 
 
 def merge_corrections(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """Apply a network's correction messages to a stored copy of its events; return the corrected table."""
+    """Apply a network's correction messages to a stored copy of its events; return the corrected table.
+
+    The events are copied on the first run. From then on, the stored table changes only through messages.
+    """
     network, store = Network(spark, data_dir), TableStore(spark, store_dir)
     if not store.has("events"):
         with store.update() as update:

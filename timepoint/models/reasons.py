@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.draws import row_hash
@@ -41,11 +41,25 @@ def predict_reasons(delays: DataFrame, routes: DataFrame, stops: DataFrame) -> D
 
     labelled = usable.where(~held_out & F.col("reason").isin(*REASON_CODES))
     examples = situated(labelled.groupBy("route_id", "stop_id", "is_late", "delay_band", "reason").count())
-    situations = [row_hash(F.lit(level), *columns) for level, columns in enumerate(_SITUATIONS)]
-    commonest = materialize(
+    commonest = materialize(_commonest_codes(examples))
+
+    events = situated(usable.where(held_out))
+    suggestions = [f"suggestion_{level}" for level in range(len(_SITUATIONS))]
+    for situation, name in zip(_situation_keys(), suggestions):
+        events = events.withColumn("situation", situation).join(commonest.toDF("situation", name), "situation", "left")
+    return events.select(*EVENT_COLUMNS, F.coalesce(*suggestions, F.lit(REASON_CODES[0])).alias("predicted_reason"))
+
+
+def _situation_keys() -> list[Column]:
+    return [row_hash(F.lit(level), *columns) for level, columns in enumerate(_SITUATIONS)]
+
+
+def _commonest_codes(examples: DataFrame) -> DataFrame:
+    """The commonest code of every situation that has enough examples, or that has no broader one to defer to."""
+    return (
         examples.groupBy(*_SITUATIONS[0], "reason")
         .agg(F.sum("count").alias("n"))
-        .select(F.posexplode(F.array(*situations)).alias("level", "situation"), "reason", "n")
+        .select(F.posexplode(F.array(*_situation_keys())).alias("level", "situation"), "reason", "n")
         .groupBy("level", "situation", "reason")
         .agg(F.sum("n").alias("n"))
         .groupBy("level", "situation")
@@ -53,8 +67,3 @@ def predict_reasons(delays: DataFrame, routes: DataFrame, stops: DataFrame) -> D
         .where((F.col("n") >= _LEAST_EXAMPLES) | (F.col("level") == len(_SITUATIONS) - 1))
         .select("situation", "suggestion")
     )
-    events = situated(usable.where(held_out))
-    suggestions = [f"suggestion_{level}" for level in range(len(_SITUATIONS))]
-    for situation, name in zip(situations, suggestions):
-        events = events.withColumn("situation", situation).join(commonest.toDF("situation", name), "situation", "left")
-    return events.select(*EVENT_COLUMNS, F.coalesce(*suggestions, F.lit(REASON_CODES[0])).alias("predicted_reason"))

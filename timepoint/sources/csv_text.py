@@ -30,7 +30,7 @@ _TYPICAL_RECORD_BYTES = 50
 
 
 def cut_into_blocks(files: DataFrame, text: str, records_per_block: int = 5000) -> DataFrame:
-    """Replace the column ``text`` by blocks. Null and empty files have none."""
+    """Replace the column ``text`` by blocks. A short file is a single block, and a null one has none."""
     content = F.col(text)
     block = rf"(?:{RECORD_PATTERN}(?:\r?\n)*+){{1,{records_per_block}}}+"
     is_short = F.octet_length(content) <= records_per_block * _TYPICAL_RECORD_BYTES

@@ -148,11 +148,10 @@ class Update:
         """Replace several tables in one pass. Each row goes to the ``table`` it names, which keeps its ``columns``."""
         folder = f"{'-'.join(columns)}-{uuid.uuid4().hex}"
         written = self._write_parts(rows.withColumn(_PART, table), folder)
+        parts = {name: {_UNDATED: subfolder} for name, subfolder in written.items()}
         return {
-            name: self._record(
-                name, rows.select(*kept).schema, {_UNDATED: written[name]} if name in written else {}, {}
-            )
-            for name, kept in columns.items()
+            name: self._record(name, rows.select(*names).schema, parts.get(name, {}), kept={})
+            for name, names in columns.items()
         }
 
     def _parts(self, name: str) -> Parts:
