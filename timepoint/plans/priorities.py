@@ -14,6 +14,7 @@ from timepoint.operators.reshape import metric_rows
 from timepoint.plans import timetable
 from timepoint.sources.network import Network
 from timepoint.sources.scratch import new_folder
+from timepoint.workers import side_by_side
 
 
 def route_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,9 @@ def stop_scenario_summary(spark: SparkSession, data_dir: str, improvement: Impro
 def management_summary(spark: SparkSession, data_dir: str, improvement: Improvement = Improvement()) -> DataFrame:
     """The scenario result, the top routes and the top stops in one table."""
     kpis = NetworkKpis.of(spark, data_dir)
+    scored = side_by_side(spark, {"routes": lambda: kpis.priority, "stops": lambda: kpis.hotspots})
     savings = metric_rows(scenario.totals(kpis.improved_routes(improvement)))
-    return reports.management_summary(savings, kpis.priority, kpis.hotspots)
+    return reports.management_summary(savings, scored["routes"], scored["stops"])
 
 
 def passenger_delay_impact(spark: SparkSession, data_dir: str, improvement: Improvement = Improvement()) -> DataFrame:
