@@ -2,13 +2,13 @@
 
 In each pass every node joins a leader, the node of lowest random priority that it is known to be connected with,
 and the leaders form the next, smaller graph. That takes a logarithmic number of passes however long the chains
-are. Tasks first resolve the links that they hold, as a combiner would, which usually leaves two or three passes.
+are. Tasks first resolve the links that they hold by union-find, which usually leaves two or three passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +22,23 @@ ship_with_tasks(__name__)
 
 
 def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> DataFrame:
-    """Label each ``node`` of the undirected text ``links`` (a, b) with one node of its ``component``.
+    """Label each ``node`` of the undirected ``links`` (a, b) with one node of its ``component``.
 
-    Link a node to itself to include it without neighbours. A task holds about ``links_at_once`` links in memory.
+    Link a node to itself to include it without neighbours. A task holds about ``links_at_once`` links in memory, and
+    the passes end when the contracted graph has no more than that.
     """
-    leaders_by_pass = []
-    for pass_no in count():
-        stars = materialize(_local_stars(links, pass_no, links_at_once))
-        leaders = stars.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("component"))
+    leaders_by_pass, links = [], materialize(links.select("a", "b"))
+    while (n_links := links.count()) > links_at_once:
+        ranged = links.repartitionByRange(math.ceil(n_links / links_at_once), "a", "b")
+        stars = materialize(_local_stars(ranged, len(leaders_by_pass), links_at_once))
+        leaders = materialize(
+            stars.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("component"))
+        )
         leaders_by_pass.append(leaders)
         links = materialize(_links_between_leaders(stars, leaders))
-        if links.isEmpty():
-            break
-        links = links.repartitionByRange("a", "b")
 
-    labels = leaders_by_pass.pop()
+    last_stars = _local_stars(links.coalesce(1), len(leaders_by_pass), links_at_once)
+    labels = materialize(last_stars.select("node", F.col("leader").alias("component")))
     for leaders in reversed(leaders_by_pass):
         later = labels.toDF("component", "merged_into")
         labels = leaders.join(later, "component", "left").select(
@@ -68,7 +70,8 @@ def _local_stars(links: DataFrame, pass_no: int, links_at_once: int) -> DataFram
             yield _stars(pa.Table.from_batches(held))
 
     priorities = [F.xxhash64(F.lit(pass_no), end).alias(f"priority_{end}") for end in "ab"]
-    return links.select("a", "b", *priorities).mapInArrow(resolve, "node string, leader string, priority long")
+    kind = links.schema["a"].dataType.simpleString()
+    return links.select("a", "b", *priorities).mapInArrow(resolve, f"node {kind}, leader {kind}, priority long")
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
