@@ -12,7 +12,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from importlib.resources import files
 
@@ -105,7 +105,8 @@ class Matcher:
         return chosen
 
     def _similar_passages(self, segments: Words, templates: list[_Template]) -> Iterator[tuple]:
-        bigrams, offsets = self._bigrams(segments).tolist(), segments.offsets.tolist()
+        as_one_text = replace(segments, offsets=segments.offsets[[0, -1]])
+        bigrams, offsets = self._bigrams(as_one_text).tolist(), segments.offsets.tolist()
         sizes = [template.size for template in templates]
         for first in range(len(segments)):
             start, bag = offsets[first] + 1, Counter()
