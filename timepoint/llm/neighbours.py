@@ -179,6 +179,7 @@ def _best(entries: DataFrame, probes: DataFrame, k: int, search: Search) -> Data
             side.join(layout, "cell")
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}")))
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}") - 1)))
+            .select(*side.columns, own, other)
             .groupBy("cell", "row_block", "query_block")
         )
 
