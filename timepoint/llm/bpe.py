@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from timepoint.llm.arrays import blocks, offsets_of
 from timepoint.llm.tables import settle, sha256
-from timepoint.llm.text import Words, text_or_empty
+from timepoint.llm.text import Words, text_or_empty, then_release, use_small_batches
 
 # Texts are cut only where the tokenizer is certain to cut too: at spaces and line feeds, and between a Latin-1 letter
 # and the punctuation after it. It makes all further cuts itself, inside the word.
@@ -31,7 +31,8 @@ _CUT_EXAMPLE = ("Wait, it's  5\ttimes.\nÉté!", ["Wait", ",", "it's", "5\ttimes
 
 _MAX_FREQUENT_BYTES = 64
 _WORDS_AT_ONCE = 1 << 19
-_IDS_AT_ONCE = 1 << 19
+_PACKED_BYTES_AT_ONCE = 1 << 18
+_DECODED_IDS_AT_ONCE = 1 << 19
 _ENCODED_BYTES_AT_ONCE = 1 << 13
 _RARE = 0
 
@@ -53,11 +54,12 @@ class WordBpe:
 
     def word_table(self, docs: DataFrame) -> DataFrame:
         """Every distinct ``word`` with its ``count`` and its packed ``ids``."""
+        use_small_batches(docs.sparkSession)
         definition = docs.sparkSession.sparkContext.broadcast(self.definition)
 
         def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _load(definition.value)
-            for words in batches:
+            for words in then_release(batches):
                 for block in blocks(pc.binary_length(words).to_numpy(), _ENCODED_BYTES_AT_ONCE):
                     some = words[block].to_pylist()
                     encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -98,6 +100,7 @@ class WordBpe:
         A block of rows joins each of its distinct ids with the pieces once. The join is a broadcast, so the block and
         its pieces stay together and in order, and nothing is shuffled.
         """
+        use_small_batches(encoded.sparkSession)
         vocabulary = _load(self.definition).get_vocab()
         listed = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
         pieces = F.broadcast(encoded.sparkSession.createDataFrame(listed))
@@ -144,7 +147,7 @@ def _word_blocks(split: pa.ListArray) -> Iterator[Words]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in then_release(batches):
         for words in _word_blocks(batch["words"]):
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
@@ -160,7 +163,7 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
 
 def _numbered(frequent: pa.Table, batches: Iterator[pa.ListArray]) -> Iterator[tuple[Words, np.ndarray]]:
     """Blocks of texts, and for each position the word's number from 1 in the frequent table, or ``_RARE``."""
-    for split in batches:
+    for split in then_release(batches):
         for words in _word_blocks(split):
             numbers = pc.add(pc.index_in(words.distinct, frequent["word"]), 1).fill_null(_RARE)
             yield words, numbers.to_numpy()[words.codes]
@@ -186,8 +189,8 @@ def _word_numbers(frequent: Broadcast) -> Column:
 def _tokens(frequent: Broadcast, numbers: Column, rare: Column) -> Column:
     def tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         by_number = pa.concat_arrays([pa.nulls(1, pa.binary()), *frequent.value["ids"].chunks])
-        for packed, rare_ids in batches:
-            for block in blocks(pc.binary_length(packed).to_numpy(), _IDS_AT_ONCE):
+        for packed, rare_ids in then_release(batches):
+            for block in blocks(pc.binary_length(packed).to_numpy(), _PACKED_BYTES_AT_ONCE):
                 words = _unpack(packed[block])
                 parts = by_number.take(words.values)
                 parts = pc.replace_with_mask(parts, parts.is_null(), rare_ids[block].flatten())
@@ -199,8 +202,8 @@ def _tokens(frequent: Broadcast, numbers: Column, rare: Column) -> Column:
 
 
 def _distinct_ids_then_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
+    for batch in then_release(batches):
+        for block in blocks(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), _DECODED_IDS_AT_ONCE):
             ids, stream = batch["token_ids"][block].flatten().unique(), pa.BufferOutputStream()
             with pa.ipc.new_stream(stream, batch.schema) as writer:
                 writer.write_batch(batch[block])
@@ -210,7 +213,7 @@ def _distinct_ids_then_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _spell_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     matched: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in then_release(batches):
         start = 0
         for end in pc.indices_nonzero(batch["block"].is_valid()).to_pylist():
             pieces = pa.concat_batches([*matched, batch[start:end]]).drop_columns("block").drop_null()

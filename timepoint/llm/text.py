@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from timepoint.llm.arrays import blocks, mix64, offsets_of, ranges
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 BLOCK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+T = TypeVar("T")
 # Maps a block of texts to one sequence of values for each output column.
 Annotator = Callable[[pa.Array], Mapping[str, object]]
 
@@ -29,17 +32,33 @@ def text_or_empty() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own setting, hand Python two blocks at a time.
+
+    A batch exists several times over outside the heap, so Spark's default of 64 MB costs a task hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+
+
+def then_release(batches: Iterator[T]) -> Iterator[T]:
+    """A task's batches. After the last, Arrow's spare memory is given back, since the worker lives on."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def annotate(docs: DataFrame, start_task: Callable[[], Annotator], columns: str) -> DataFrame:
     """Add ``columns`` (in DDL), computed from each whole text. Only the text is sent to Python.
 
     ``start_task`` is called once in each task, and its annotator on about ``BLOCK_BYTES`` of text at a time.
     """
+    use_small_batches(docs.sparkSession)
     schema = DataType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         annotator = start_task()
-        for texts in batches:
+        for texts in then_release(batches):
             for block in blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
                 values = annotator(texts[block])
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
