@@ -16,7 +16,7 @@ from timepoint.llm.arrays import offsets_of, owners, ranges, runs
 from timepoint.llm.text import Words, stem_hashes
 from timepoint.llm.training import Weights
 
-_STEMS = (None, 3, 4, 5, 6, 7)
+_STEMS = (None, 3, 4, 5, 6, 7, 8)
 _BUCKETS = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 15
 

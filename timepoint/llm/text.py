@@ -125,13 +125,16 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stem_hashes(strings: pa.Array, stem_lengths: tuple[int | None, ...]) -> np.ndarray:
-    """For each length, 64-bit tabulation hashes of that many leading characters of the strings; None takes all."""
+    """For each length, 64-bit tabulation hashes of that many leading characters of the strings; None takes all.
+
+    A stem that is a whole string hashes differently from the same stem of a longer one.
+    """
     characters, offsets = code_points(strings)
     starts, lengths = offsets[:-1], np.diff(offsets)
     terms = mix64(ranges(np.zeros_like(starts), lengths) << 21 | characters)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
     ends = [starts + (lengths if length is None else np.minimum(lengths, length)) for length in stem_lengths]
-    return np.stack([mix64(sums[end] - sums[starts], seed) for seed, end in enumerate(ends)])
+    return np.stack([mix64(sums[end] - sums[starts] + (end == offsets[1:]), seed) for seed, end in enumerate(ends)])
 
 
 def word_hashes(strings: pa.Array) -> np.ndarray:
