@@ -160,3 +160,18 @@ def test_models_cope_with_little_or_uniform_history(spark, tmp_path, past_delays
     forecasts = predictions.route_delay_forecast(spark, network).dropna(subset="forecast_delay_min")
     assert forecasts.count() == (7 if past_delays else 0)
     assert [row.cluster_no for row in predictions.route_profile_clusters(spark, network).collect()] == [0]
+
+
+def test_a_route_that_is_always_very_late_is_forecast_so(spark, tmp_path):
+    usual = {"late": 30, "punctual": 0}
+    events = [(date(2025, 11, day), "t1", "A", r, None, None, d) for day in range(1, 29) for r, d in usual.items()]
+    forecast = predictions.route_delay_forecast(spark, networks.write_network(tmp_path, delays=events)).collect()
+    assert [row.forecast_delay_min - usual[row.route_id] for row in forecast] == pytest.approx([0] * 14, abs=0.01)
+
+
+def test_a_steady_large_gain_is_learned(spark, tmp_path):
+    run = [("A", "08:00:00", 0), ("B", "09:00:00", 90)]
+    events = [(date(2025, 11, day), "t1", stop, "r1", time, None, d) for day in range(1, 29) for stop, time, d in run]
+    network = networks.write_network(tmp_path, **{**networks.SMALL, "delays": events})
+    predicted = [row.predicted_end_delay_min for row in predictions.trip_end_delay_model(spark, network).collect()]
+    assert predicted == pytest.approx([90] * 7, abs=0.5)

@@ -28,11 +28,11 @@ def calls(delays: DataFrame) -> DataFrame:
     return _reports(delays).groupBy(*CALL).agg(F.max("delay_min").alias("delay_min"))
 
 
-def run_ends(delays: DataFrame) -> DataFrame:
-    """The first and last call of every run. The order picks a call's greatest report, so calls need not be made."""
+def run_ends(reports: DataFrame) -> DataFrame:
+    """The first and last call of every run, from calls or from their reports: the order picks a call's greatest."""
     first = F.min(F.struct("planned_sec", "stop_id", -F.col("delay_min").cast("double"), "delay_min"))
     last = F.max(F.struct("planned_sec", "stop_id", "delay_min"))
-    return _reports(delays).groupBy(*RUN).agg(
+    return reports.groupBy(*RUN).agg(
         first["planned_sec"].alias("start_sec"),
         first["delay_min"].alias("start_delay_min"),
         last["planned_sec"].alias("end_sec"),
@@ -96,7 +96,7 @@ def knock_on_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route, how often a vehicle that ends a run severely late starts its next run, on that route, so too."""
     blocks = drop_missing(trips, "route_id", "block_id").select("trip_id", "route_id", "block_id")
     turns = pair_with_previous(
-        run_ends(delays).join(blocks, "trip_id"),
+        run_ends(_reports(delays)).join(blocks, "trip_id"),
         within=["service_date", "block_id"],
         order=["start_sec", "trip_id"],
         period=period_start("start_sec", _PERIOD),

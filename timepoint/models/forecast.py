@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.numbers import clip
 from timepoint.models.history import HELD_OUT_DAYS, first_held_out_day, is_weekend
 from timepoint.operators.reshape import drop_missing
 from timepoint.operators.totals import with_totals
 from timepoint.sources.scratch import materialize
 
-# Disruptions say little about next week, so a delay is learned from only up to this size.
-_ORDINARY_DELAY_MIN = 10
-_PRIOR_DELAYS = 30
-
 
 def forecast_route_delays(delays: DataFrame) -> DataFrame:
     """Forecast the held-out week for every route seen before it, beside what then happened.
 
     The forecast is the network's level on that kind of day, weekday or weekend, plus how far the route has been
-    above those levels. That excess is drawn towards zero for routes with few events.
+    above those levels. That excess counts in full if it is steady, however large. It is drawn towards zero as far as
+    its standard error over the route's days, such as one disruption leaves, puts it in doubt.
     """
     first_day = first_held_out_day(delays)
     daily = materialize(
@@ -29,7 +25,7 @@ def forecast_route_delays(delays: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_delays"),
             F.avg("delay_min").alias("avg_delay_min"),
-            F.sum(clip("delay_min", -_ORDINARY_DELAY_MIN, _ORDINARY_DELAY_MIN)).alias("minutes"),
+            F.sum("delay_min").alias("minutes"),
         )
     )
     kinds_of_day = {"weekday": ~is_weekend(), "weekend": is_weekend(), "any": F.lit(True)}
@@ -40,7 +36,10 @@ def forecast_route_delays(delays: DataFrame) -> DataFrame:
     }
     weekday, weekend, any_day = (F.try_divide(f"{kind}_minutes", f"{kind}_n_delays") for kind in kinds_of_day)
     level = F.coalesce(F.when(is_weekend(), weekend).otherwise(weekday), any_day)
-    excess = F.sum(F.col("minutes") - level * F.col("n_delays")) / (F.sum("n_delays") + _PRIOR_DELAYS)
+    above = F.col("avg_delay_min") - level
+    mean, mean_square = (F.sum(value * F.col("n_delays")) / F.sum("n_delays") for value in (above, above**2))
+    squared_error = F.greatest(mean_square - mean**2, F.lit(0.0)) / F.greatest(F.count("*") - 1, F.lit(1))
+    excess = F.zeroifnull(F.try_divide(mean**3, mean**2 + squared_error))
     return (
         with_totals(daily.where(F.col("service_date") < first_day), network_sums)
         .groupBy("route_id", *network_sums)

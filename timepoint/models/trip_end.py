@@ -21,9 +21,6 @@ _FEATURES = [*_GROUPINGS, "exposure", "minutes_early"]
 _PRIOR_EXPOSURE = 100.0
 _RIDGE = 1e-3
 
-# A breakdown cannot be foreseen. Gains are learned from only up to this size, so that one does not tilt the fit.
-_LEARNED_GAIN_MIN = 60.0
-
 
 def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     """Predict the final delay from every held-out call but a run's last.
@@ -32,12 +29,12 @@ def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     time left, at a rate learned from the route, from the stop onwards and from the time of week.
     """
     held_out = F.col("service_date") >= first_held_out_day(delays)
-    runs = run_ends(delays).join(trips.select("trip_id", "route_id", "direction_id"), "trip_id", "left")
+    reported = materialize(calls(delays))
+    runs = run_ends(reported).join(trips.select("trip_id", "route_id", "direction_id"), "trip_id", "left")
     is_last = (F.col("planned_sec") == F.col("end_sec")) & (F.col("stop_id") == F.col("end_stop_id"))
-    gain = clip(F.col("end_delay_min").cast("double") - F.col("delay_min"), -_LEARNED_GAIN_MIN, _LEARNED_GAIN_MIN)
+    gain = F.col("end_delay_min").cast("double") - F.col("delay_min")
     under_way = materialize(
-        calls(delays)
-        .join(materialize(runs), list(RUN))
+        reported.join(materialize(runs), list(RUN))
         .where(~is_last)
         .select(
             *CALL,
@@ -54,7 +51,7 @@ def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     [overall_rate] = under_way.where(~held_out).agg(F.try_divide(F.sum("outcome"), F.sum("exposure"))).first()
     features = with_past_rates(under_way, _GROUPINGS, overall_rate or 0.0, _PRIOR_EXPOSURE).withColumns(
         {name: F.col(name) * F.col("exposure") for name in _GROUPINGS}
-        | {"minutes_early": -clip("delay_min", -_LEARNED_GAIN_MIN, 0.0)}
+        | {"minutes_early": clip(-F.col("delay_min").cast("double"), 0.0)}
     )
     expected_gain = F.lit(0.0) if overall_rate is None else _fit(features.where(~held_out))
     return features.where(held_out).select(
