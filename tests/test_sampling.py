@@ -13,7 +13,7 @@ from timepoint.analysis import audit, synthetic
 from timepoint.errors import EmptyInputError
 from timepoint.jobs.event_files import generate_events
 from timepoint.jobs.loading import load_delay_files
-from timepoint.operators.sampling import sample_exactly, with_row_key
+from timepoint.operators.sampling import lowest_draws, shortlist
 from timepoint.plans import timetable
 from timepoint.sources.network import Network
 from timepoint.sources.schemas import EVENT_COLUMNS
@@ -47,11 +47,19 @@ def test_a_small_population_is_taken_whole(spark, messy):
 
 def test_copies_of_a_row_are_drawn_one_by_one(spark):
     rows = spark.range(450_000).select(F.when(F.col("id") >= 150_000, F.col("id")).alias("value"))
-    drawn = sample_exactly(with_row_key(rows), F.lit(450_000), 3000, seed=1).collect()
+    drawn = lowest_draws(shortlist(rows, 450_000, 150_000, 3000, seed=1), 3000).collect()
     assert len({row.row_key for row in drawn}) == 3000
     assert_shares_near(shares(row.value is None for row in drawn), {True: 1 / 3, False: 2 / 3}, 3000)
 
 
+def test_rows_are_discarded_before_the_shuffle_without_changing_the_sample(spark):
+    rows = spark.range(300_000).select((F.col("id") % 100_000).alias("value"))
+    pruned, whole = (shortlist(rows, 300_000, most_copies, 500, seed=1) for most_copies in (3, 300_000))
+    below_count = pruned._jdf.queryExecution().executedPlan().toString().partition("partial_count")[2].splitlines()
+    assert any("Filter" in line and "xxhash64" in line for line in below_count[1:3])
+    assert_same_rows(lowest_draws(pruned, 500), lowest_draws(whole, 500))
+
+
 def test_events_depend_on_the_seed_but_not_on_order_or_split(spark, messy):
     network = Network(spark, messy)
 

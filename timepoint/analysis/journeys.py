@@ -25,15 +25,20 @@ def hub(stop_times: DataFrame) -> DataFrame:
 
 
 def fewest_rides(stop_times: DataFrame, origins: DataFrame) -> DataFrame:
-    """``n_rides`` for every stop that can be reached from ``origins``, whatever the times and service days."""
-    served = trip_stops(stop_times)
+    """``n_rides`` for every stop that can be reached from ``origins``, whatever the times and service days.
+
+    A stop is settled when it is first reached. Once its trips are boarded, its rows leave the table that is searched.
+    """
+    served = materialize(trip_stops(stop_times).select("trip_id", "stop_sequence", "stop_id").distinct())
 
     def ride(frontier: DataFrame) -> DataFrame:
+        nonlocal served
         boarded = (
             served.join(frontier, "stop_id")
             .groupBy("trip_id")
             .agg(F.min("stop_sequence").alias("boarded_at"), (F.min("cost") + 1).alias("cost"))
         )
+        served = materialize(served.join(frontier, "stop_id", "anti"))
         return served.join(materialize(boarded), "trip_id").where(F.col("stop_sequence") > F.col("boarded_at"))
 
     return _least_costs(origins.withColumn("cost", F.lit(0)), ride).toDF("stop_id", "n_rides")

@@ -13,7 +13,7 @@ from timepoint.analysis.schedule import arrivals_per_trip
 from timepoint.functions.draws import standard_normal, uniform, uniform_choice, uniform_integer
 from timepoint.functions.numbers import clip, whole_minutes
 from timepoint.functions.service_time import format_service_time, service_seconds, shift_seconds
-from timepoint.operators.sampling import sample_exactly, with_row_key
+from timepoint.operators.sampling import lowest_draws, shortlist, with_row_key
 from timepoint.sources.schemas import EVENT_COLUMNS
 
 
@@ -45,12 +45,13 @@ def sample_arrivals(
     stop_times: DataFrame, trips: DataFrame, size: int | None = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
     """A uniform sample of the arrivals of known trips, each with a ``row_key``. No ``size`` takes them all."""
-    keyed = with_row_key(stop_times.select("trip_id", "stop_id", "arrival_time"))
-    arrivals = keyed.join(trips.select("trip_id", "route_id"), "trip_id")
+    arrivals, routed = stop_times.select("trip_id", "stop_id", "arrival_time"), trips.select("trip_id", "route_id")
     if size is None:
-        return arrivals
-    population = arrivals_per_trip(stop_times, trips).agg(F.sum("n_arrivals")).scalar()
-    return sample_exactly(arrivals, population, size, seed)
+        return with_row_key(arrivals).join(routed, "trip_id")
+    per_trip = arrivals_per_trip(stop_times, trips)
+    population, largest_trip = per_trip.agg(F.sum("n_arrivals"), F.max("n_arrivals")).first()
+    shortlisted = shortlist(arrivals, population or 1, largest_trip or 1, size, seed)
+    return lowest_draws(shortlisted.join(routed, "trip_id"), size)
 
 
 def planned_events(arrivals: DataFrame, service_date: date) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.draws import row_hash, uniform
@@ -20,19 +20,32 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     return copies.select(*rows.columns, row_hash(*rows.columns, "copy_no").alias("row_key"))
 
 
-def sample_exactly(keyed_rows: DataFrame, population: Column, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` of the ``population`` rows of :func:`with_row_key` without replacement, or all if there are fewer.
+def shortlist(rows: DataFrame, population: int, most_copies: int, size: int, seed: int) -> DataFrame:
+    """The rows that can be among the ``size`` lowest of ``population`` uniform draws, with ``row_key`` and ``draw``.
 
-    Every row draws a number and the smallest win. As in scalable simple random sampling (Meng, 2013), tasks first
-    discard the draws that are too large to win, so little more than ``size`` rows reach any join and the final cut.
+    As in scalable simple random sampling (Meng, 2013), little more than ``size`` rows are left. Copies of a row must
+    draw independently, yet can only be told apart by counting them. So a row's content gives a number ``u``, the
+    lowest draw of its ``c`` copies is ``1 - (1 - u) ** (1 / c)``, and the others lie uniformly above that. It is at
+    least ``u / c``, so with a bound of ``most_copies`` nearly all rows are discarded before they are shuffled to count.
     """
     if size < 0:
         raise ValueError(f"the sample size must not be negative, but is {size}")
-    shortlist = size + _CERTAINTY + math.sqrt(_CERTAINTY**2 + 2 * _CERTAINTY * size)
-    return (
-        keyed_rows.withColumn("_draw", uniform(seed, "sample", "row_key"))
-        .where(F.col("_draw") * population <= shortlist)
-        .orderBy("_draw", *keyed_rows.columns)
-        .limit(size)
-        .drop("_draw")
+    cut = (size + _CERTAINTY + math.sqrt(_CERTAINTY**2 + 2 * _CERTAINTY * size)) / population
+    content = uniform(seed, "sample", row_hash(*rows.columns))
+    lowest = F.col("_lowest")
+    counted = (
+        rows.where(content <= cut * most_copies)
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("n_copies"))
+        .withColumn("_lowest", -F.expm1(F.log1p(-content) / F.col("n_copies")))
+        .where(lowest <= cut)
     )
+    row_key = row_hash(*rows.columns, "copy_no")
+    draw = F.when(F.col("copy_no") == 1, lowest).otherwise(lowest + (1 - lowest) * uniform(seed, "copy", row_key))
+    copies = repeat_rows(counted, "n_copies").select(*rows.columns, row_key.alias("row_key"), draw.alias("draw"))
+    return copies.where(F.col("draw") <= cut)
+
+
+def lowest_draws(shortlisted: DataFrame, size: int) -> DataFrame:
+    """Cut a :func:`shortlist` to a uniform sample of exactly ``size`` rows, or all if there are fewer."""
+    return shortlisted.orderBy("draw", *shortlisted.columns).limit(size).drop("draw")
