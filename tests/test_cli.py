@@ -51,3 +51,11 @@ def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys
 def test_every_command_has_help(command):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
+
+
+def test_sql_opens_a_warehouse_and_binds_typed_parameters(run, tmp_path):
+    (tmp_path / "city.zip").write_bytes(deliveries.zipped())
+    run("load-timetables", tmp_path / "city.zip", tmp_path / "warehouse")
+    statement = "SELECT stop_id, date_add(:day, 1) FROM stops WHERE feed_name = :feed ORDER BY 1 DESC LIMIT :n"
+    shown = run("sql", tmp_path / "warehouse", statement, "--bind", "feed=city", "n:int=1", "day:date=2025-11-30")
+    assert "NA" in shown and "2025-12-01" in shown and "007" not in shown

@@ -45,7 +45,8 @@ def feeds_as_networks(data_dir, tmp_path):
             }
             delays = [event[3:] for event in events if event[2] == archive["feed_name"]]
             folder = tmp_path / str(archive["archive_id"])
-            yield archive["feed_name"], networks.write_network(folder, **tables, delays=delays, delay_updates=[])
+            tables |= {"delays": delays, "delay_updates": [], "ridership": []}
+            yield archive["feed_name"], networks.write_network(folder, **tables)
 
 
 def test_loaded_tables_hold_every_record(spark, data_dir):
@@ -107,14 +108,14 @@ def test_a_load_replaces_its_own_feeds_whole_and_keeps_the_others(spark, tmp_pat
 
 def test_a_failed_load_leaves_the_earlier_tables(spark, tmp_path, warehouse, monkeypatch):
     loading.load_timetables(spark, deliver(tmp_path / "first", city=deliveries.zipped()), warehouse)
-    replace = Update.replace
+    replace = Update.replace_parts
 
-    def fail_on_trips(update, name, rows):
+    def fail_on_trips(update, name, *written):
         if name == "trips":
             raise OSError("the disk is full")
-        return replace(update, name, rows)
+        return replace(update, name, *written)
 
-    monkeypatch.setattr(Update, "replace", fail_on_trips)
+    monkeypatch.setattr(Update, "replace_parts", fail_on_trips)
     with pytest.raises(OSError, match="disk is full"):
         loading.load_timetables(
             spark, deliver(tmp_path / "second", city=deliveries.zipped(stops="stop_id\nnew\n")), warehouse
@@ -184,3 +185,46 @@ def test_a_stopped_refresh_resumes_and_redoes_only_what_changed(spark, tmp_path,
     redone = refresh.full_refresh(spark, archives, warehouse, delay_csvs)
     assert_same_rows(redone, [("city", 3, "r1", 1.0, "007", 1.0, 20.0, 10.0, 0.5), quiet_feed])
     assert files_of("stops") == stops
+
+
+@pytest.mark.parametrize("job", [loading.load_feeds, refresh.full_refresh])
+def test_a_rerun_reports_only_what_was_delivered_this_time(spark, tmp_path, warehouse, job):
+    whole, delay_csvs = deliveries.zipped(), deliver(tmp_path / "delays", city=deliveries.delay_csv(9, 3))
+    job(spark, deliver(tmp_path / "first", city=whole, coast=whole), warehouse, delay_csvs)
+    report = job(spark, deliver(tmp_path / "second", city=whole, coast=b"?"), warehouse)
+    assert_same_rows(report.select("feed_name", "n_events"), [("city", 0)])
+    store = TableStore(spark, warehouse)
+    assert (store.read("feeds").count(), store.read("delays").count()) == (2, 2)
+
+
+def test_a_reload_rewrites_only_the_bucket_of_the_changed_feed(spark, tmp_path, warehouse):
+    def load():
+        loading.load_timetables(spark, archives, warehouse)
+        return set(TableStore(spark, warehouse).read("stop_times").inputFiles())
+
+    archives = deliver(tmp_path / "in", **{f"feed{n}": deliveries.zipped() for n in range(12)})
+    first = load()
+    (tmp_path / "in" / "feed0.zip").write_bytes(deliveries.zipped(stop_times="trip_id,stop_id,arrival_time\n1,007,\n"))
+    assert len(first) > 2 and len(first - load()) == 1
+    assert TableStore(spark, warehouse).read("stop_times").count() == 11 * 4 + 1
+
+
+def test_sql_over_all_stored_feeds(spark, sample):
+    names = {
+        (archive["feed_name"], stop["stop_id"]): stop.get("stop_name")
+        for archive in deliveries.read_archives(sample)
+        if archive["is_current"]
+        for stop in archive["tables"]["stops.txt"]
+    }
+    delays = {}
+    for _, _, feed, day, _, stop, *_, delay, _ in deliveries.read_delay_files(deliveries.delay_files_in(sample))[0]:
+        if (feed, stop) in names and day and day >= date(2025, 11, 8) and (delay or 0) > 5:
+            delays.setdefault((feed, stop), []).append(delay)
+    worst = sorted(delays, key=lambda key: (-sum(delays[key]), key))[:20]
+    expected = [(*key, names[key], len(delays[key]), sum(delays[key])) for key in worst]
+    assert [tuple(row) for row in feeds.warehouse_sql(spark, sample).collect()] == expected
+
+
+def test_sql_needs_a_load(spark, warehouse):
+    with pytest.raises(MissingInputError, match="nothing has been loaded"):
+        loading.query_warehouse(spark, warehouse, "SELECT 1")

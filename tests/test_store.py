@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from timepoint.errors import MissingInputError, OutputConflictError
@@ -28,7 +29,7 @@ def store(spark, tmp_path):
 def test_days_are_replaced_emptied_or_left_alone(spark, store):
     untouched = store.read("counts", [WEDNESDAY, None]).inputFiles()
     with store.update() as update:
-        update.replace_days("counts", frame(spark, (MONDAY, 10)), "day", [MONDAY, TUESDAY])
+        update.replace_parts("counts", frame(spark, (MONDAY, 10)), "day", [MONDAY, TUESDAY])
     assert_same_rows(store.read("counts"), [(MONDAY, 10), (WEDNESDAY, 3), (None, 4)])
     assert store.days("counts") == [MONDAY, WEDNESDAY]
     assert store.read("counts", [WEDNESDAY, None]).inputFiles() == untouched
@@ -59,3 +60,15 @@ def test_a_second_writer_is_refused(spark, store, tmp_path):
         with TableStore(spark, str(tmp_path)).update() as faster:
             faster.replace("counts", frame(spark, (MONDAY, 8)))
     assert_same_rows(TableStore(spark, str(tmp_path)).read("counts"), [(MONDAY, 8)])
+
+
+def test_accumulated_parts_are_merged_from_time_to_time(spark, store, monkeypatch):
+    def merge(rows):
+        return rows.groupBy("day").agg(F.sum("n").cast("int").alias("n"))
+
+    monkeypatch.setattr("timepoint.sources.store._MAX_APPENDS", 2)
+    for expected in ([(MONDAY, 1), (MONDAY, 5)], [(MONDAY, 11)]):
+        with store.update() as update:
+            update.accumulate("counts", frame(spark, (MONDAY, 5)), "day", merge)
+        assert_same_rows(store.read("counts"), [*expected, *ROWS[1:]])
+    assert store.mark("batch") == 1

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests import deliveries, networks
 from tests.networks import DAY_ONE
 from tests.support import assert_matches_sql, assert_same_rows
+from timepoint.jobs.maintenance import summarize_days
 from timepoint.sources.files import Location
 from timepoint.sources.store import TableStore
 from timepoint.streaming import events, messages
@@ -113,7 +114,7 @@ def test_a_paced_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
         deadline = time.monotonic() + 120
         for number in range(2):
             deliver(number)
-            while TableStore(spark, store_dir).mark("batch_no") != number and time.monotonic() < deadline:
+            while TableStore(spark, store_dir).mark("delay_windows") != number and time.monotonic() < deadline:
                 time.sleep(0.2)
         for stream in spark.streams.active:
             stream.stop()
@@ -142,3 +143,31 @@ def test_a_late_event_joins_two_episodes_across_midnight(spark, tmp_path):
     joined = (at(4, 23, 40), at(5, 0, 25), 5, 3)
     assert_same_rows(deliver("first", *settled, *apart), [morning, before, after])
     assert_same_rows(deliver("late", (date(2025, 11, 5), None, "00:05:00")), [morning, joined])
+
+
+def test_one_late_event_leaves_the_files_of_other_days_alone(spark, tmp_path):
+    def deliver(name, rows):
+        networks.write_table(tmp_path / "delays.parquet" / f"{name}.parquet", "delays", rows)
+        events.track_disruptions(spark, str(tmp_path), str(tmp_path / "store"))
+        events.track_delay_windows(spark, str(tmp_path), str(tmp_path / "store"))
+        store = TableStore(spark, str(tmp_path / "store"))
+        return [set(store.read(table).inputFiles()) for table in ("sightings", "episodes", "delay_windows")]
+
+    month = [(date(2025, 11, day), trip, "s", "r", None, "10:00:00", 9) for day in range(1, 29) for trip in "ab"]
+    before, after = deliver("month", month), deliver("late", [(DAY_ONE, "c", "s", "r", None, "10:05:00", 9)])
+    assert [(len(old), len(old - new)) for old, new in zip(before, after)] == [(28, 1), (28, 1), (28, 0)]
+
+
+def test_another_job_on_the_same_store_makes_no_batch_count_twice(spark, tmp_path, monkeypatch):
+    data_dir, store_dir = networks.write_network(tmp_path / "network", **networks.SMALL), str(tmp_path / "store")
+    publish = Location.publish_text
+
+    def stop_after(location, text):
+        publish(location, text)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Location, "publish_text", stop_after)
+        events.track_delay_windows(spark, data_dir, store_dir)
+    summarize_days(spark, data_dir, store_dir)
+    assert sum(row.n_events for row in events.track_delay_windows(spark, data_dir, store_dir).collect()) == 7

@@ -77,5 +77,11 @@ def hourly_lag(messages: DataFrame, late_after_min: int = 120) -> DataFrame:
     )
 
 
+def merge_lag(partial_lags: DataFrame) -> DataFrame:
+    """Combine the :func:`hourly_lag` of several batches of different messages."""
+    counts = (F.sum(name).alias(name) for name in ("n_messages", "n_timed", "n_late"))
+    return partial_lags.groupBy("issued_hour").agg(*counts, F.max("max_lag_min").alias("max_lag_min"))
+
+
 def _upserts(winners: DataFrame) -> DataFrame:
     return winners.where(F.col("change_type") == _UPSERT)

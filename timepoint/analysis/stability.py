@@ -15,7 +15,7 @@ from timepoint.analysis.scoring import PRIORITY_PARTS, PriorityWeights, top_rout
 from timepoint.operators.ranking import SCORE_DECIMALS
 from timepoint.operators.reshape import drop_missing, spread
 from timepoint.sources.scratch import materialize
-from timepoint.sources.store import distinct_days
+from timepoint.sources.store import distinct_parts
 from timepoint.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -65,7 +65,7 @@ def rank_stability(
     daily = materialize(
         tally(drop_missing(delays, "service_date"), "route_id", "service_date").fillna(0, ["delay_sum"])
     )
-    dates = np.array(sorted(distinct_days(daily, "service_date")), dtype="datetime64[D]")
+    dates = np.array(sorted(distinct_parts(daily, "service_date")), dtype="datetime64[D]")
     times_drawn = _draw_days(len(dates), resamples, seed)
     histories = daily.groupBy("route_id").agg(F.collect_list(F.struct("service_date", *_DAILY_TALLIES)).alias("days"))
     routes = materialize(schedule.select("route_id", "n_trips").join(histories, "route_id", "left"))

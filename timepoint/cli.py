@@ -15,19 +15,39 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import plans
-from timepoint.errors import TimepointError
+from timepoint.errors import MissingInputError, TimepointError
 from timepoint.jobs import event_files, loading, maintenance, refresh, reporting
 from timepoint.session import build_session
 from timepoint.sources.exports import write_export
 from timepoint.sources.network import Network
 from timepoint.sources.scratch import scratch_scope
+from timepoint.sources.store import TableStore
 from timepoint.streaming import deliveries, events, messages
 
+_PARAMETER_TYPES = {"text": str, "int": int, "float": float, "date": date.fromisoformat}
 
-def sql(spark: SparkSession, data_dir: str, statement: str, bind: Sequence[str] = ()) -> DataFrame:
-    """Run SQL over a network folder, binding each name=value to the marker :name as text."""
-    parameters = {name: value for name, _, value in (pair.partition("=") for pair in bind)}
-    return Network(spark, data_dir).sql(statement, parameters)
+
+def sql(spark: SparkSession, location: str, statement: str, bind: Sequence[str] = ()) -> DataFrame:
+    """Run SQL over a network folder or a warehouse.
+
+    Each name=value is bound to the marker :name as text, and each name:type=value as an int, float or date.
+    """
+    parameters = dict(map(_typed_parameter, bind))
+    if TableStore(spark, location).tables():
+        return loading.query_warehouse(spark, location, statement, parameters)
+    network = Network(spark, location)
+    if not network.loaded_tables():
+        raise MissingInputError(f"{location} is neither a warehouse nor a network folder")
+    return network.sql(statement, parameters)
+
+
+def _typed_parameter(binding: str) -> tuple[str, Any]:
+    marker, _, value = binding.partition("=")
+    name, _, kind = marker.partition(":")
+    try:
+        return name, _PARAMETER_TYPES[kind or "text"](value)
+    except (KeyError, ValueError) as error:
+        raise TimepointError(f"cannot bind '{binding}'; the types are {', '.join(_PARAMETER_TYPES)}") from error
 
 
 COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (

@@ -10,7 +10,11 @@ class MissingInputError(TimepointError, FileNotFoundError):
 
 
 class MissingColumnError(TimepointError, ValueError):
-    """An export lacks a column that its reader declares."""
+    """A table or export lacks a column that its reader needs."""
+
+    def __init__(self, source: str, columns: list[str]):
+        super().__init__(f"{source} lacks the columns {', '.join(columns)}")
+        self.columns = columns
 
 
 class EmptyInputError(TimepointError, ValueError):

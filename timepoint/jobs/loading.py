@@ -6,7 +6,9 @@ Every warehouse table has a ``feed_name``, and ids hold only within it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from timepoint.sources.deliveries import read_archives, read_delay_files
 from timepoint.sources.files import Location
 from timepoint.sources.frames import empty_table
 from timepoint.sources.network import NETWORK_TABLES, table_path
-from timepoint.sources.store import TableStore, Update
+from timepoint.sources.scratch import materialize
+from timepoint.sources.store import TableStore, Update, distinct_parts
 from timepoint.workers import side_by_side
 
 PER_FEED = ("feed_name",)
@@ -74,7 +77,10 @@ def quarantine_delay_records(spark: SparkSession, delay_csvs: str, warehouse: st
 
 
 def load_feeds(spark: SparkSession, archives: str, warehouse: str, delay_csvs: str | None = None) -> DataFrame:
-    """Load timetables and any delays, write ``headway_stats``, and return each feed's size and punctuality."""
+    """Load timetables and any delays, write ``headway_stats``, and return each feed's size and punctuality.
+
+    The report covers this delivery alone: without delay files it shows no events, though stored ones are kept.
+    """
     delivered, files = read_archives(spark, archives), read_delay_files(spark, delay_csvs)
     store = TableStore(spark, warehouse)
     with store.update() as update:
@@ -91,8 +97,7 @@ def load_feeds(spark: SparkSession, archives: str, warehouse: str, delay_csvs: s
         (F.sum(F.col("avg_headway_min") * F.col("n_headways")) / F.sum("n_headways")).alias("avg_headway_min"),
     )
     return (
-        tables["feeds"]
-        .select(*PER_FEED)
+        current_feeds(store)
         .join(schedule.network_size(tables["routes"], tables["trips"], tables["stops"], PER_FEED), "feed_name", "left")
         .join(pooled_headways, "feed_name", "left")
         .join(punctuality.overall(loaded.get("events", no_events(spark)), PER_FEED), "feed_name", "left")
@@ -114,26 +119,51 @@ def extract_network(spark: SparkSession, warehouse: str, feed_name: str, data_di
             rows.drop("feed_name").write.parquet(table_path(data_dir, name))
 
 
+def query_warehouse(
+    spark: SparkSession, warehouse: str, statement: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run Spark SQL over the tables that earlier loads stored. ``:name`` markers are bound as typed values."""
+    store = TableStore(spark, warehouse)
+    if not store.tables():
+        raise MissingInputError(f"nothing has been loaded into {warehouse}")
+    for name in TABLE_MEMBERS:
+        spark.catalog.dropTempView(name)
+    no_events(spark).createOrReplaceTempView("delays")
+    store.register_views()
+    return spark.sql(statement, args=dict(parameters or {}))
+
+
+def current_feeds(store: TableStore) -> DataFrame:
+    """The feeds that had a sound archive in the last load. Other feeds keep their tables, but are not reported."""
+    return store.read("archive_checks").where("is_current").select(*PER_FEED)
+
+
 def write_timetables(archives: DataFrame, store: TableStore, update: Update) -> dict[str, DataFrame]:
-    """Check all archives, then write the current ones' tables and the list of ``feeds``, beside the other feeds."""
+    """Check all archives, and load the current ones that are not loaded yet; return the whole tables.
+
+    Tables are split by a bucket of the feed, and only the buckets of those feeds are rewritten.
+    """
     unpacked = UnpackedArchives(archives, list(TABLE_MEMBERS.values()))
-    current = update.replace("archive_checks", unpacked.validate()).where("is_current")
+    version = ["feed_name", "archive_id", "fetched_at", "checksum"]
+    changed = update.replace("archive_checks", unpacked.validate()).where("is_current").select(*version, "members")
+    bucket, buckets, others = store.bucket("feed_name"), [], set()
+    if store.has("feeds"):
+        changed = materialize(changed.join(store.read("feeds"), version, "anti"))
+        buckets = distinct_parts(changed, bucket)
+        others = set(distinct_parts(store.read("feeds"), bucket)).difference(buckets)
 
     def replace_feeds(name: str, fresh: DataFrame) -> DataFrame:
-        if store.has(name):
-            fresh = fresh.unionByName(store.read(name).join(current, "feed_name", "anti"))
-        return update.replace(name, fresh)
+        if buckets:
+            fresh = fresh.unionByName(store.read(name, buckets).join(changed, "feed_name", "anti"))
+        return store.read_with(name, others, update.replace_parts(name, fresh, bucket, buckets))
 
     def load(name: str) -> DataFrame:
         schema = schemas.TIMETABLE[name]
-        records = typed_records(unpacked.blocks(TABLE_MEMBERS[name]).join(current, "archive_id", "semi"), schema)
+        records = typed_records(unpacked.blocks(TABLE_MEMBERS[name]).join(changed, "archive_id", "semi"), schema)
         return replace_feeds(name, records.select("feed_name", *schema.names, "extra_columns"))
 
     writes = {name: partial(load, name) for name in TABLE_MEMBERS}
-    writes["feeds"] = partial(
-        replace_feeds, "feeds", current.select("feed_name", "archive_id", "fetched_at", "members")
-    )
-    return side_by_side(store.spark, writes)
+    return side_by_side(store.spark, writes | {"feeds": partial(replace_feeds, "feeds", changed)})
 
 
 def write_events(files: DataFrame, update: Update) -> DataFrame:

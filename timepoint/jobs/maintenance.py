@@ -17,7 +17,7 @@ from timepoint.analysis import sketches
 from timepoint.analysis.corrections import corrected_events, is_actionable, winning_messages
 from timepoint.analysis.punctuality import by_route_and_day
 from timepoint.sources.network import Network
-from timepoint.sources.store import Days, TableStore, Update, distinct_days
+from timepoint.sources.store import TableStore, Update, distinct_parts
 from timepoint.workers import side_by_side
 
 
@@ -36,7 +36,7 @@ def merge_corrections(spark: SparkSession, data_dir: str, store_dir: str) -> Dat
 
 def apply_messages(store: TableStore, messages: DataFrame) -> None:
     """Merge one batch into the stored ``events``. Messages that cannot be applied go to ``ignored_messages``."""
-    days = distinct_days(messages.where(is_actionable()), "service_date")
+    days = distinct_parts(messages.where(is_actionable()), "service_date")
     ignored = messages.where(~is_actionable()).distinct()
     if store.has("ignored_messages"):
         ignored = ignored.join(store.read("ignored_messages"), "update_id", "anti")
@@ -44,8 +44,8 @@ def apply_messages(store: TableStore, messages: DataFrame) -> None:
     with store.update() as update:
 
         def correct() -> DataFrame:
-            events = corrected_events(store.read("events", days), update_winners(store, update, messages, days))
-            return update.replace_days("events", events, "service_date", days, gather=False)
+            events = corrected_events(store.read("events", days), _update_winners(store, update, messages, days))
+            return update.replace_parts("events", events, "service_date", days)
 
         side_by_side(store.spark, {"events": correct, "ignored": partial(update.append, "ignored_messages", ignored)})
 
@@ -65,20 +65,20 @@ def update_daily_kpis(store: TableStore, events: DataFrame, batches: Iterable[Da
         with store.update() as update:
             update.replace("daily_route_kpis", by_route_and_day(events), "service_date")
     for messages in batches:
-        days = distinct_days(messages.where(is_actionable()), "service_date")
+        days = distinct_parts(messages.where(is_actionable()), "service_date")
         if not days:
             continue
         with store.update() as update:
-            winners = update_winners(store, update, messages, days)
+            winners = _update_winners(store, update, messages, days)
             corrected = corrected_events(events.where(F.col("service_date").isin(days)), winners)
-            update.replace_days("daily_route_kpis", by_route_and_day(corrected), "service_date", days)
+            update.replace_parts("daily_route_kpis", by_route_and_day(corrected), "service_date", days)
     return store.read("daily_route_kpis")
 
 
-def update_winners(store: TableStore, update: Update, messages: DataFrame, days: Days) -> DataFrame:
+def _update_winners(store: TableStore, update: Update, messages: DataFrame, days: list[date]) -> DataFrame:
     """Let new messages compete with the stored winners of their ``days``; return all winners of those days."""
     winners = winning_messages(store.read_with("winning_messages", days, messages))
-    return update.replace_days("winning_messages", winners, "service_date", days)
+    return update.replace_parts("winning_messages", winners, "service_date", days)
 
 
 def summarize_days(spark: SparkSession, data_dir: str, store_dir: str, since: date | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def summarize_days(spark: SparkSession, data_dir: str, store_dir: str, since: da
     if since is not None:
         events = events.where(F.col("service_date") >= since)
     with store.update() as update:
-        update.replace_days("daily_summaries", sketches.daily_summaries(events), "service_date", stale)
+        update.replace_parts("daily_summaries", sketches.daily_summaries(events), "service_date", stale)
     return sketches.weekly_counts(store.read("daily_summaries"))
 
 

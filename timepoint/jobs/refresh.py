@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from timepoint.analysis import punctuality, scenario, schedule, scoring
 from timepoint.analysis.scenario import Improvement
 from timepoint.analysis.scoring import HotspotWeights, PriorityWeights
-from timepoint.jobs.loading import PER_FEED, no_events, write_events, write_timetables
+from timepoint.jobs.loading import PER_FEED, current_feeds, no_events, write_events, write_timetables
 from timepoint.operators.reshape import metric_rows
 from timepoint.sources.deliveries import fingerprint, read_archives, read_delay_files
 from timepoint.sources.store import TableStore, Update
@@ -38,24 +38,25 @@ def full_refresh(
 
     Each stage publishes its tables together with a note of what it was computed from. A stage whose note still
     holds is skipped, so running again resumes a stopped refresh, and a changed input or parameter redoes only the
-    stages from there on.
+    stages from there on. The notes lapse when another job updates the warehouse. As in a plain load, the report
+    covers this delivery alone: without delay files it shows no events, though stored ones are kept.
     """
     delivered, files = read_archives(spark, archives), read_delay_files(spark, delay_csvs)
     stages: list[tuple[str, Stage]] = [
         (f"timetables from {fingerprint(spark, archives)}", partial(write_timetables, delivered)),
         (f"events from {fingerprint(spark, delay_csvs)}", partial(_load_events, files)),
-        ("measures", _measure),
+        ("measures", partial(_measure, files)),
         (f"rankings by {priority_weights} and {hotspot_weights}", partial(_rank, priority_weights, hotspot_weights)),
         (f"scenario for {improvement}", partial(_run_scenario, improvement)),
     ]
     store = TableStore(spark, warehouse)
     for n_done, (_, stage) in enumerate(stages, start=1):
         notes = [note for note, _ in stages[:n_done]]
-        if store.mark("refreshed", [])[:n_done] == notes:
+        if store.mark("refreshed_at") == store.version and store.mark("refreshed")[:n_done] == notes:
             log.info("already done: %s", notes[-1])
             continue
         log.info("running: %s", notes[-1])
-        with store.update(refreshed=notes) as update:
+        with store.update(refreshed=notes, refreshed_at=store.version + 1) as update:
             stage(store, update)
     return _report(store)
 
@@ -65,9 +66,9 @@ def _load_events(files: DataFrame, store: TableStore, update: Update) -> None:
         write_events(files, update)
 
 
-def _measure(store: TableStore, update: Update) -> None:
+def _measure(files: DataFrame, store: TableStore, update: Update) -> None:
     routes = store.read("routes")
-    events = store.read("delays") if store.has("delays") else no_events(store.spark)
+    events = no_events(store.spark) if files.isEmpty() else store.read("delays")
     tables = {
         "route_schedule_kpis": schedule.route_schedule(routes, store.read("trips"), PER_FEED),
         "stop_activity_kpis": schedule.stop_activity(store.read("stops"), store.read("stop_times"), PER_FEED),
@@ -113,7 +114,7 @@ def _report(store: TableStore) -> DataFrame:
         *PER_FEED, F.col("stop_id").alias("top_stop_id"), F.col("hotspot_score").alias("top_hotspot_score")
     )
     savings = store.read("scenario_summary").groupBy(*PER_FEED).pivot("metric", _REPORTED_METRICS).max("value")
-    report = store.read("feeds").select(*PER_FEED)
+    report = current_feeds(store)
     for part in (events, top_route, top_stop, savings):
         report = report.join(part, "feed_name", "left")
     return report.fillna(0, ["n_events"])

@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.analysis.versions import version_changes
 from timepoint.jobs import loading, refresh
-from timepoint.sources.archives import UnpackedArchives, scan_member, validate_archives
+from timepoint.sources.archives import UnpackedArchives, profile_members, scan_member, validate_archives
 from timepoint.sources.deliveries import read_archives
 from timepoint.sources.network import table_path
 from timepoint.sources.scratch import new_folder
 
+_STOP_TIMES = "stop_times.txt"
+
+_WORST_STOPS_OF_ALL_FEEDS = """
+    SELECT feed_name, stop_id, stop_name, n_events, total_delay_min
+    FROM (
+        SELECT feed_name, stop_id, count(*) AS n_events, sum(delay_min) AS total_delay_min
+        FROM delays
+        WHERE service_date >= :since AND delay_min > :min_delay
+        GROUP BY feed_name, stop_id
+    )
+    JOIN stops USING (feed_name, stop_id)
+    ORDER BY total_delay_min DESC, feed_name, stop_id
+    LIMIT :n
+"""
+
 
-def gtfs_zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered records of ``stop_times.txt``, straight out of every readable archive."""
-    records = scan_member(read_archives(spark, _archives(data_dir)), "stop_times.txt")
+def gtfs_zip_scan(spark: SparkSession, data_dir: str, member: str = _STOP_TIMES) -> DataFrame:
+    """The numbered records of one member, by default the stop times, straight out of every readable archive."""
+    records = scan_member(read_archives(spark, _archives(data_dir)), member)
+    if member != _STOP_TIMES:
+        return records
     return records.select(
         "archive_id", "record_no", "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"
     )
 
 
+def feed_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each archive's members have and fill, read by their own headers."""
+    return profile_members(read_archives(spark, _archives(data_dir)))
+
+
 def feed_archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archive can be loaded, why not, and whether it is its feed's current one."""
     checked = validate_archives(read_archives(spark, _archives(data_dir)))
@@ -56,6 +80,17 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, _archives(data_dir), new_folder(spark, "warehouse"), _delay_files(data_dir))
 
 
+def warehouse_sql(
+    spark: SparkSession, data_dir: str, since: date = date(2025, 11, 8), min_delay: int = 5, n: int = 20
+) -> DataFrame:
+    """Load all feeds, then ask the stored tables in SQL for the stops with most severe delay since a date."""
+    warehouse = new_folder(spark, "warehouse")
+    loading.load_timetables(spark, _archives(data_dir), warehouse)
+    loading.load_delay_files(spark, _delay_files(data_dir), warehouse)
+    parameters = {"since": since, "min_delay": min_delay, "n": n}
+    return loading.query_warehouse(spark, warehouse, _WORST_STOPS_OF_ALL_FEEDS, parameters)
+
+
 def _archives(data_dir: str) -> str:
     return table_path(data_dir, "feed_archives")
 

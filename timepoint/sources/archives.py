@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from timepoint.errors import TimepointError
 from timepoint.functions.text import parse_compact_date, parse_count, parse_decimal
 from timepoint.operators.ranking import top_rows
 from timepoint.operators.reshape import mark_members, stack
 from timepoint.sources import schemas
-from timepoint.sources.csv_text import header_names, parse_blocks
+from timepoint.sources.csv_text import header_names, parse_blocks, record_fields
 from timepoint.sources.scratch import materialize, new_folder
 from timepoint.sources.unzip import unpack
 
@@ -29,7 +30,8 @@ TABLE_MEMBERS = {table: f"{table}.txt" for table in schemas.TIMETABLE}
 # What can be wrong with an archive, gravest first.
 FAULTS = ("unreadable", "missing_member", "missing_column", "bad_id")
 
-_ARCHIVE = ("archive_id", "feed_name", "fetched_at")
+_MAX_COLUMNS = 1000
+_ARCHIVE = ("archive_id", "feed_name", "fetched_at", "checksum")
 _NAME_IN_FILE = {"exception_date": "date"}
 _PARSERS = {schemas.INT: parse_count, schemas.DOUBLE: parse_decimal, schemas.DATE: parse_compact_date}
 
@@ -38,11 +40,57 @@ _ROW_GROUP_BYTES = 2**20
 
 
 def scan_member(archives: DataFrame, member: str, schema: StructType | None = None) -> DataFrame:
-    """One member of every readable archive as a table. ``schema`` is needed only beyond the timetable tables."""
-    schema = schema or schemas.TIMETABLE[member.removesuffix(".txt")]
-    blocks = unpack(archives.select("archive_id", "zip_bytes"), [member]).where(F.col("member").isNotNull())
-    spread = blocks.repartition("archive_id", "first_record_no")
-    return typed_records(spread, schema).select("archive_id", "record_no", *schema.names)
+    """One member of every readable archive as a table, after ``archive_id`` and ``record_no``.
+
+    Timetable members have their declared columns and types. Without a ``schema``, any other member has the columns
+    that its headers name, as text.
+    """
+    schema = schema or schemas.TIMETABLE.get(member.removesuffix(".txt"))
+    blocks = _member_blocks(archives.select("archive_id", "zip_bytes"), [member])
+    if schema:
+        return typed_records(blocks, schema).select("archive_id", "record_no", *schema.names)
+
+    blocks = materialize(blocks)
+    named = blocks.where(F.col("first_record_no") == 0).select(F.posexplode(header_names())).dropna()
+    names = [row.col for row in named.groupBy("col").min("pos").orderBy("min(pos)", "col").take(_MAX_COLUMNS + 1)]
+    if len(names) > _MAX_COLUMNS:
+        raise TimepointError(f"the headers of {member} name over {_MAX_COLUMNS} columns; choose some with a schema")
+    fields = (F.try_element_at("extra_columns", F.lit(name)).alias(name) for name in names)
+    return parse_blocks(blocks, []).select("archive_id", "record_no", *fields)
+
+
+def profile_members(archives: DataFrame) -> DataFrame:
+    """For every header field of every text member, how many records fill it and with which range of values."""
+    member = ["archive_id", "feed_name", "member"]
+    blocks = materialize(_member_blocks(archives.select("archive_id", "feed_name", "zip_bytes"), None))
+    headed = blocks.where((F.col("first_record_no") == 0) & (F.col("header") != ""))
+    headers = headed.select(*member, F.posexplode(header_names()))
+    fields = F.slice(F.concat(record_fields(), F.array_repeat(F.lit(None), F.col("width"))), 1, F.col("width"))
+    figures = (
+        parse_blocks(blocks.withColumn("width", F.size(header_names())), [])
+        .select(*member, F.posexplode(fields).alias("pos", "value"))
+        .groupBy(*member, "pos", "value")
+        .count()
+        .groupBy(*member, "pos")
+        .agg(
+            F.sum("count").alias("n_records"),
+            F.sum(F.when(F.isnotnull("value"), F.col("count"))).alias("n_filled"),
+            F.count("value").alias("n_distinct"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+    return (
+        headers.join(figures, [*member, "pos"], "left")
+        .fillna(0, ["n_records", "n_filled", "n_distinct"])
+        .withColumn("pos", F.col("pos") + 1)
+        .withColumnsRenamed({"member": "member_name", "pos": "column_no", "col": "column_name"})
+    )
+
+
+def _member_blocks(archives: DataFrame, members: Sequence[str] | None) -> DataFrame:
+    blocks = unpack(archives, members).where(F.col("member").isNotNull()).drop("fault", "members")
+    return blocks.repartition("archive_id", "first_record_no")
 
 
 def typed_records(blocks: DataFrame, schema: StructType) -> DataFrame:
@@ -63,7 +111,8 @@ class UnpackedArchives:
         self, archives: DataFrame, members: Sequence[str] = tuple(REQUIRED_COLUMNS), headers_only: Sequence[str] = ()
     ):
         spark = archives.sparkSession
-        pieces = unpack(archives.select(*_ARCHIVE, "zip_bytes"), members, headers_only)
+        summed = archives.withColumn("checksum", F.sha2("zip_bytes", 256))
+        pieces = unpack(summed.select(*_ARCHIVE, "zip_bytes"), members, headers_only)
         folder = new_folder(spark, "unpacked")
         pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("member").parquet(folder)
         self._pieces = spark.read.schema(pieces.schema).parquet(folder)

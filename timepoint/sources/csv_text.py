@@ -58,7 +58,7 @@ def parse_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     not use cost nothing.
     """
     names, fields = F.col("names"), F.col("_fields")
-    wanted = F.lit(list(columns))
+    wanted = F.lit(list(columns)).cast("array<string>")
     kept = [name for name in blocks.columns if name not in ("header", "first_record_no", "text")]
 
     def positions(of: Column) -> Column:
@@ -85,6 +85,11 @@ def parse_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def record_fields() -> Column:
+    """All fields of a record of :func:`parse_blocks`, by position."""
+    return F.transform(_split_fields(F.col("raw_record")), _unquote)
+
+
 def _split_fields(record: Column) -> Column:
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))

@@ -52,7 +52,7 @@ def read_export(spark: SparkSession, output_dir: str, name: str, schema: StructT
     fields = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(str(source))
     missing = [column for column in schema.names if column not in fields.columns]
     if missing:
-        raise MissingColumnError(f"the export {source} lacks the columns {', '.join(missing)}")
+        raise MissingColumnError(f"the export {source}", missing)
     return fields.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 

@@ -6,16 +6,26 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from timepoint.errors import MissingInputError
 from timepoint.sources import schemas
+from timepoint.sources.conform import conform, stored_schema
 from timepoint.sources.files import Location
 from timepoint.sources.frames import empty_table
 
 NETWORK_TABLES = {**schemas.TIMETABLE, "delays": schemas.EVENTS}
 
-_SCHEMAS = {**NETWORK_TABLES, "delay_updates": schemas.MESSAGES}
-_OPTIONAL = ("calendar", "calendar_dates", "delays", "delay_updates")
+_SCHEMAS = {**NETWORK_TABLES, "delay_updates": schemas.MESSAGES, **schemas.PASSENGERS}
+_OPTIONAL = ("calendar", "calendar_dates", "delays", "delay_updates", *schemas.PASSENGERS)
+
+# The columns that the timetable format lets a publisher leave out.
+_OPTIONAL_COLUMNS = {
+    "routes": ("route_short_name", "route_long_name"),
+    "trips": ("trip_headsign", "direction_id", "block_id"),
+    "stops": ("stop_desc", "location_type", "parent_station"),
+    "stop_times": ("departure_time",),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +38,7 @@ def _table_property(name: str) -> property:
 
 
 class Network:
-    """The tables of a network folder. Calendars, delays and corrections are optional and read as empty if absent."""
+    """The tables of a network folder. All but the four core timetable tables read as empty if absent."""
 
     routes = _table_property("routes")
     trips = _table_property("trips")
@@ -38,12 +48,15 @@ class Network:
     calendar_dates = _table_property("calendar_dates")
     delays = _table_property("delays")
     delay_updates = _table_property("delay_updates")
+    ridership = _table_property("ridership")
+    transfers = _table_property("transfers")
 
     def __init__(self, spark: SparkSession, data_dir: str):
         if not Location(spark, data_dir).exists():
             raise MissingInputError(f"there is no network folder at {data_dir}")
         self.spark = spark
         self.data_dir = data_dir
+        self._stored_schemas: dict[str, StructType] = {}
 
     def has(self, name: str) -> bool:
         return Location(self.spark, table_path(self.data_dir, name)).exists()
@@ -53,16 +66,20 @@ class Network:
         return sorted(filter(self.has, NETWORK_TABLES))
 
     def table(self, name: str) -> DataFrame:
-        """The declared columns of a table."""
+        """The declared columns of a table. One that lacks a required column is refused."""
         if self.has(name):
-            return self.spark.read.schema(_SCHEMAS[name]).parquet(table_path(self.data_dir, name))
+            path = table_path(self.data_dir, name)
+            if name not in self._stored_schemas:
+                self._stored_schemas[name] = stored_schema(self.spark, path) or _SCHEMAS[name]
+            stored = self.spark.read.schema(self._stored_schemas[name]).parquet(path)
+            return conform(stored, _SCHEMAS[name], path, _OPTIONAL_COLUMNS.get(name, ()))
         if name in _OPTIONAL:
             return empty_table(self.spark, _SCHEMAS[name])
         raise MissingInputError(f"the timetable table '{name}' is missing from {self.data_dir}; load a feed first")
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL over the loaded tables, extra columns included. ``:name`` markers are bound as values."""
-        for name in NETWORK_TABLES:
+        for name in _SCHEMAS:
             if self.has(name):
                 self.spark.read.parquet(table_path(self.data_dir, name)).createOrReplaceTempView(name)
             else:

@@ -61,6 +61,12 @@ EVENTS = schema(
 )
 EVENT_COLUMNS = tuple(EVENTS.names)
 
+_LEG = schema(trip_id=TEXT, board_stop_id=TEXT, board_time=TEXT, alight_stop_id=TEXT, alight_time=TEXT)
+PASSENGERS = {
+    "ridership": schema(journey_id=LONG, service_date=DATE, passengers=INT, legs=ArrayType(_LEG)),
+    "transfers": schema(from_stop_id=TEXT, to_stop_id=TEXT, min_transfer_time=INT),
+}
+
 LOADED_EVENTS = schema(schema(file_id=LONG, record_no=LONG, feed_name=TEXT), EVENTS)
 MESSAGES = schema(schema(update_id=LONG, issued_at=INSTANT, change_type=TEXT), EVENTS)
 ARCHIVES = schema(archive_id=LONG, feed_name=TEXT, fetched_at=INSTANT, zip_bytes=BYTES)

@@ -4,8 +4,9 @@ An update only ever writes new folders. It becomes visible when it publishes the
 JSON file that names the folders of every table. So a reader never meets half-written output, a stopped job leaves
 the earlier tables usable, and a job may read the table that it is replacing.
 
-Large tables are split by day, and an update can replace some days and leave the files of the others alone. A
-manifest also holds *marks*, such as the last stream batch applied, which tell a restarted job what is done.
+Large tables are split into *parts*, by day, by a bucket of some key or by both, and an update can replace some parts
+and leave the files of the others alone. A manifest also holds each job's *marks*, such as the last stream batch that it
+applied, which tell it after a restart what is done.
 One job writes to a store at a time. Nothing is deleted: see :meth:`TableStore.superseded_folders`.
 """
 
@@ -14,8 +15,9 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import math
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
@@ -29,22 +31,23 @@ from timepoint.functions import ColumnOrName, as_column
 from timepoint.sources.files import Location
 from timepoint.sources.frames import empty_table
 
-Days = Collection[date | None]
-Parts = dict[str, list[str]]
+Part = date | int | str | None
+Folders = dict[str, list[str]]
 
 _PART = "stored_part"
 _UNDATED = "undated"
+_MAX_APPENDS = 16
 
 log = logging.getLogger(__name__)
 
 
-def _day_name(day: date | None) -> str:
-    return day.isoformat() if day else _UNDATED
+def _part_name(part: Part) -> str:
+    return _UNDATED if part is None else str(part)
 
 
-def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[date | None]:
-    """The days that some rows touch. The list is bounded by the calendar, not by the number of rows."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+def distinct_parts(rows: DataFrame, part: ColumnOrName) -> list[Part]:
+    """The parts that some rows touch. The list is bounded by the calendar and the buckets, not by the rows."""
+    return [row[0] for row in rows.select(part).distinct().collect()]
 
 
 class TableStore:
@@ -57,7 +60,14 @@ class TableStore:
         if published:
             self._manifest = json.loads((self.root / f"manifests/{published[-1]}").read_text())
         else:
-            self._manifest = {"version": 0, "marks": {}, "tables": {}}
+            # More buckets spare more of a table in an update, but make more files. The cluster's size decides, once.
+            n_buckets = min(256, max(4, math.isqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))))
+            self._manifest = {"version": 0, "buckets": n_buckets, "marks": {}, "tables": {}}
+
+    @property
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._manifest["version"]
 
     def tables(self) -> list[str]:
         return sorted(self._manifest["tables"])
@@ -66,28 +76,33 @@ class TableStore:
         return name in self._manifest["tables"]
 
     def mark(self, name: str, default: Any = None) -> Any:
-        """What the last update recorded under ``name``. Any other job's update clears it, as it may no longer hold."""
+        """What was last recorded under ``name``."""
         return self._manifest["marks"].get(name, default)
 
+    def bucket(self, key: ColumnOrName, day: ColumnOrName | None = None) -> Column:
+        """The part that holds a key, or that holds it on a day."""
+        bucket = F.pmod(F.xxhash64(key), self._manifest["buckets"])
+        return bucket if day is None else F.concat_ws("_", as_column(day).cast("string"), bucket)
+
     def days(self, name: str) -> list[date]:
-        """The days for which a table has rows."""
+        """The days for which a table that is split by day alone has rows."""
         parts = self._manifest["tables"][name]["parts"] if self.has(name) else ()
         return sorted(date.fromisoformat(day) for day in parts if day != _UNDATED)
 
-    def read(self, name: str, days: Days | None = None) -> DataFrame:
-        """A table, or only some of its days."""
+    def read(self, name: str, parts: Collection[Part] | None = None) -> DataFrame:
+        """A table, or only some of its parts."""
         if not self.has(name):
             raise MissingInputError(f"there is no table '{name}' in {self.root}")
         table = self._manifest["tables"][name]
-        wanted = table["parts"] if days is None else set(map(_day_name, days))
-        folders = sorted(folder for day in wanted for folder in table["parts"].get(day, ()))
+        wanted = table["parts"] if parts is None else set(map(_part_name, parts))
+        folders = sorted(folder for part in wanted for folder in table["parts"].get(part, ()))
         return _read_folders(self.spark, self.root, folders, StructType.fromJson(table["schema"]))
 
-    def read_with(self, name: str, days: Days, new_rows: DataFrame) -> DataFrame:
-        """``new_rows`` together with the stored rows of those days, if the table exists yet."""
+    def read_with(self, name: str, parts: Collection[Part], new_rows: DataFrame) -> DataFrame:
+        """``new_rows`` together with the stored rows of those parts, if the table exists yet."""
         if not self.has(name):
             return new_rows
-        return new_rows.unionByName(self.read(name, days).select(*new_rows.columns))
+        return new_rows.unionByName(self.read(name, parts).select(*new_rows.columns))
 
     def register_views(self) -> None:
         """Make every table available to SQL under its name."""
@@ -99,8 +114,8 @@ class TableStore:
         """Collect writes, and publish them with ``marks`` if the block ends without an error."""
         manifest = copy.deepcopy(self._manifest)
         manifest["version"] += 1
-        manifest["marks"] = marks
-        yield Update(self.spark, self.root, manifest["tables"])
+        manifest["marks"] |= marks
+        yield Update(self.spark, self.root, manifest["tables"], manifest["marks"])
         (self.root / f"manifests/{manifest['version']:012d}.json").publish_text(json.dumps(manifest))
         self._manifest = manifest
         log.info("published version %d of %s", manifest["version"], self.root)
@@ -119,28 +134,39 @@ class TableStore:
 class Update:
     """The writes of one update. Each returns the rows it wrote, read from their files, to derive further tables.
 
-    ``day`` splits a table by date. Its rows are then shuffled so that a quiet day gets one file and a busy one many
-    tasks; ``gather=False`` saves that shuffle for tables that are large enough to fill files anyway.
+    ``part`` splits a table. Its rows are then shuffled so that a small part gets one file and a large one many tasks;
+    ``gather=False`` saves that shuffle for tables that are large enough to fill files anyway.
     """
 
-    def __init__(self, spark: SparkSession, root: Location, tables: dict[str, dict]):
+    def __init__(self, spark: SparkSession, root: Location, tables: dict[str, dict], marks: dict[str, Any]):
         self._spark = spark
         self._root = root
         self._tables = tables
+        self.marks = marks
 
-    def replace(self, name: str, rows: DataFrame, day: ColumnOrName | None = None, gather: bool = True) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, part: ColumnOrName | None = None, gather: bool = True) -> DataFrame:
         """Replace a table whole."""
-        return self._write(name, rows, day, gather, kept={})
+        return self._write(name, rows, part, gather, kept={})
 
-    def replace_days(self, name: str, rows: DataFrame, day: ColumnOrName, days: Days, gather: bool = True) -> DataFrame:
-        """Replace the given days of a table. Those of them that ``rows`` lacks end up empty."""
-        replaced = set(map(_day_name, days))
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: ColumnOrName, parts: Collection[Part], gather: bool = True
+    ) -> DataFrame:
+        """Replace the given parts of a table. Those of them that ``rows`` lacks end up empty."""
+        replaced = set(map(_part_name, parts))
         kept = {key: folders for key, folders in self._parts(name).items() if key not in replaced}
-        return self._write(name, rows, day, gather, kept)
+        return self._write(name, rows, part, gather, kept)
 
-    def append(self, name: str, rows: DataFrame, day: ColumnOrName | None = None, gather: bool = True) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, part: ColumnOrName | None = None, gather: bool = True) -> DataFrame:
         """Add rows to a table."""
-        return self._write(name, rows, day, gather, kept=self._parts(name))
+        return self._write(name, rows, part, gather, kept=self._parts(name))
+
+    def accumulate(self, name: str, rows: DataFrame, part: ColumnOrName, merge: Callable[..., DataFrame]) -> None:
+        """Add partial results, which readers ``merge``. A part is merged for good once it has been added to often."""
+        self.append(name, rows, part)
+        due = {key: folders for key, folders in self._parts(name).items() if len(folders) > _MAX_APPENDS}
+        if due:
+            stored = _read_folders(self._spark, self._root, sum(due.values(), []), rows.schema)
+            self.replace_parts(name, merge(stored), part, due)
 
     def replace_several(
         self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
@@ -154,16 +180,16 @@ class Update:
             for name, names in columns.items()
         }
 
-    def _parts(self, name: str) -> Parts:
+    def _parts(self, name: str) -> Folders:
         return self._tables[name]["parts"] if name in self._tables else {}
 
-    def _write(self, name: str, rows: DataFrame, day: ColumnOrName | None, gather: bool, kept: Parts) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, part: ColumnOrName | None, gather: bool, kept: Folders) -> DataFrame:
         folder = f"{name}-{uuid.uuid4().hex}"
-        if day is None:
+        if part is None:
             rows.write.parquet(f"{self._root}/data/{folder}")
             return self._record(name, rows.schema, {_UNDATED: folder}, kept)
-        dated = rows.withColumn(_PART, F.coalesce(as_column(day).cast("string"), F.lit(_UNDATED)))
-        written = self._write_parts(dated.hint("rebalance", _PART) if gather else dated, folder)
+        split = rows.withColumn(_PART, F.coalesce(as_column(part).cast("string"), F.lit(_UNDATED)))
+        written = self._write_parts(split.hint("rebalance", _PART) if gather else split, folder)
         return self._record(name, rows.schema, written, kept)
 
     def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
@@ -171,7 +197,7 @@ class Update:
         rows.write.partitionBy(_PART).parquet(str(target))
         return {child.partition("=")[2]: f"{folder}/{child}" for child in target.children() if child.startswith(_PART)}
 
-    def _record(self, name: str, schema: StructType, written: dict[str, str], kept: Parts) -> DataFrame:
+    def _record(self, name: str, schema: StructType, written: dict[str, str], kept: Folders) -> DataFrame:
         parts = kept | {key: [*kept.get(key, ()), folder] for key, folder in written.items()}
         self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
         return _read_folders(self._spark, self._root, list(written.values()), schema)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from timepoint.errors import MissingInputError
+from timepoint.sources.conform import conform, stored_schema
 from timepoint.sources.files import Location
 
 # A backlog is worked off in batches of this size, so that a failure never loses more than that much work.
@@ -21,12 +22,13 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files at ``path``, those there now and those added later."""
+    """The rows of the Parquet files at ``path``, those there now and those of the same types added later."""
     location = Location(spark, path)
     if not location.exists():
         raise MissingInputError(f"there is no table to stream at {path}")
+    stored = stored_schema(spark, path) or schema
     if location.is_file():
         # A file stream takes a folder or a pattern, so a single file is given as the pattern that matches it.
         folder, _, name = location.uri.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return stream_reader(spark, files_per_batch).schema(schema).parquet(str(path))
+    return conform(stream_reader(spark, files_per_batch).schema(stored).parquet(str(path)), schema, str(location))

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from timepoint.operators.reshape import spread
 from timepoint.sources import schemas
 from timepoint.sources.csv_text import RECORD_PATTERN
 from timepoint.workers import ship_with_tasks
@@ -22,6 +23,9 @@ ship_with_tasks(__name__)
 
 _RECORD = re.compile(RECORD_PATTERN)
 _CHARS_PER_BATCH = 8 * 2**20
+# An archive must prove sound before any of it is used. Up to this size its members are held meanwhile; larger ones are
+# inflated a second time instead.
+_HELD_BYTES = 128 * 2**20
 _PIECE = pa.schema(
     {
         "fault": pa.string(),
@@ -35,9 +39,9 @@ _PIECE = pa.schema(
 
 
 def unpack(
-    archives: DataFrame, members: Sequence[str], headers_only: Sequence[str] = (), block_chars: int = 2**18
+    archives: DataFrame, members: Sequence[str] | None, headers_only: Sequence[str] = (), block_chars: int = 2**18
 ) -> DataFrame:
-    """Replace ``zip_bytes`` by the blocks of the named ``members``, which must not be inside a folder.
+    """Replace ``zip_bytes`` by the blocks of the ``members`` with these full names, or else of all that end in .txt.
 
     Every archive also gets one listing row with a null ``member``. It has either the ``members`` that were found
     or, if some part of the archive does not unpack, a ``fault``; such an archive has no blocks. Members listed in
@@ -67,7 +71,7 @@ def unpack(
         first_record_no=schemas.LONG,
         text=schemas.TEXT,
     )
-    return archives.mapInArrow(unpack_batches, piece_schema)
+    return spread(archives, "archive_id").mapInArrow(unpack_batches, piece_schema)
 
 
 def _beside(archives: pa.RecordBatch, rows: list[int], pieces: list[dict]) -> pa.RecordBatch:
@@ -77,24 +81,28 @@ def _beside(archives: pa.RecordBatch, rows: list[int], pieces: list[dict]) -> pa
 
 
 def _pieces(
-    content: bytes | None, members: Sequence[str], headers_only: Sequence[str], block_chars: int
+    content: bytes | None, members: Sequence[str] | None, headers_only: Sequence[str], block_chars: int
 ) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        damaged = archive.testzip()
-        fault = None if damaged is None else f"{damaged!r} is damaged"
+        names = set(archive.namelist())
+        found = sorted(name for name in names if (name.endswith(".txt") if members is None else name in members))
+        fits = sum(archive.getinfo(name).file_size for name in found) <= _HELD_BYTES
+        held = {name: io.BytesIO(archive.read(name)) for name in found if fits}
+        for name in sorted(names - held.keys()):
+            with archive.open(name) as unread:
+                while unread.read(2**20):
+                    pass
     except MemoryError:
         raise
     except Exception as error:
         # Arbitrary bytes can make any of the decompressors fail, each with errors of its own.
-        fault = f"does not unpack: {error!r}"
-    if fault:
-        yield {"fault": fault}
+        yield {"fault": f"does not unpack: {error!r}"}
         return
-    found = sorted(set(members).intersection(archive.namelist()))
     yield {"members": found}
     for member in found:
-        with io.TextIOWrapper(archive.open(member), "utf-8-sig", errors="replace", newline="") as stream:
+        inflated = held.get(member) or archive.open(member)
+        with io.TextIOWrapper(inflated, "utf-8-sig", errors="replace", newline="") as stream:
             for header, first_record_no, text in _blocks(stream, block_chars):
                 block = {"member": member, "header": header, "first_record_no": first_record_no}
                 if member in headers_only:

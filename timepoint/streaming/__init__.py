@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Events can be days late and none may be dropped, so there are no watermarks. State that would grow without one is
-kept in stored tables that are split by day, of which a batch reads and rewrites only the days that it touches.
+kept in stored tables. Additive figures are appended and merged from time to time. Keyed state is split by day and by a
+bucket of its key, and a batch reads and rewrites only the parts that it touches.
 """

@@ -13,7 +13,7 @@ from timepoint.operators.ranking import top_rows
 from timepoint.sources import delay_files
 from timepoint.sources.deliveries import stream_delay_files
 from timepoint.sources.scratch import materialize
-from timepoint.sources.store import TableStore, Update, distinct_days
+from timepoint.sources.store import TableStore, Update, distinct_parts
 from timepoint.streaming.runner import Pace, run_stream
 from timepoint.workers import side_by_side
 
@@ -26,27 +26,28 @@ def ingest_delay_files(spark: SparkSession, delay_csvs: str, store_dir: str, pac
 
     A file whose feed has sent the same text before, however long ago, is skipped.
     """
-    store = run_stream(stream_delay_files(spark, delay_csvs, pace.files_per_batch), store_dir, _ingest, pace)
-    return store.read("daily_totals").select(*_FEED_DAY, *measures(on_time_share=False))
+    files = stream_delay_files(spark, delay_csvs, pace.files_per_batch)
+    store = run_stream("delay_files", files, store_dir, _ingest, pace)
+    return _merge_totals(store.read("daily_totals")).select(*_FEED_DAY, *measures(on_time_share=False))
+
+
+def _merge_totals(tallies: DataFrame) -> DataFrame:
+    return roll_up(tallies, *_FEED_DAY)
 
 
 def _ingest(files: DataFrame, store: TableStore, update: Update) -> None:
     hashed = files.select("file_id", "received_at", "feed_name", F.sha2("csv_text", 256).alias("content_hash"))
-    unseen = top_rows(hashed, 1, ["received_at", "file_id"], _DELIVERY).drop("rank_no")
+    unseen = materialize(top_rows(hashed, 1, ["received_at", "file_id"], _DELIVERY).drop("rank_no"))
+    bucket = store.bucket("content_hash")
     if store.has("deliveries"):
-        unseen = unseen.join(store.read("deliveries"), _DELIVERY, "anti").select(*hashed.columns)
-    first_deliveries = files.join(update.append("deliveries", unseen), "file_id", "semi")
+        seen = store.read("deliveries", distinct_parts(unseen, bucket))
+        unseen = unseen.join(seen, _DELIVERY, "anti").select(*hashed.columns)
+    first_deliveries = files.join(update.append("deliveries", unseen, bucket), "file_id", "semi")
     records = materialize(delay_files.checked_records(first_deliveries))
     events = delay_files.accepted(records)
-
-    def add_to_totals() -> DataFrame:
-        days = distinct_days(events, "service_date")
-        totals = roll_up(store.read_with("daily_totals", days, tally(events, *_FEED_DAY)), *_FEED_DAY)
-        return update.replace_days("daily_totals", totals, "service_date", days)
-
     writes = {
         "events": partial(update.append, "delays", events, "service_date"),
         "rejects": partial(update.append, "delay_rejects", delay_files.rejected(records)),
-        "totals": add_to_totals,
+        "totals": partial(update.accumulate, "daily_totals", tally(events, *_FEED_DAY), "service_date", _merge_totals),
     }
     side_by_side(store.spark, writes)

@@ -13,7 +13,7 @@ from timepoint.operators.reshape import drop_missing
 from timepoint.sources import schemas
 from timepoint.sources.network import Network, table_path
 from timepoint.sources.scratch import materialize
-from timepoint.sources.store import TableStore, Update, distinct_days
+from timepoint.sources.store import TableStore, Update, distinct_parts
 from timepoint.sources.streams import stream_table
 from timepoint.streaming.runner import Pace, run_stream
 
@@ -35,37 +35,48 @@ def track_route_priority(
         update.replace("route_priority", scoring.score_routes(scheduled, route_delays, weights))
 
     tallies = punctuality.tally(drop_missing(_events(spark, data_dir, pace), "route_id"), "route_id")
-    return run_stream(tallies, store_dir, rescore, pace, "complete").read("route_priority")
+    return run_stream("route_priority", tallies, store_dir, rescore, pace, "complete").read("route_priority")
 
 
 def track_delay_windows(spark: SparkSession, data_dir: str, store_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """Keep ``delay_windows``, each route's punctuality per quarter hour. Late events correct their own window."""
-    store = run_stream(_events(spark, data_dir, pace), store_dir, _add_to_windows, pace)
-    return store.read("delay_windows").select("route_id", "window_start", *measures(on_time_share=False))
+    """Keep ``delay_windows``, tallies for each route and quarter hour. Late events add to their own window."""
+    store = run_stream("delay_windows", _events(spark, data_dir, pace), store_dir, _add_to_windows, pace)
+    windows = _merge_windows(store.read("delay_windows"))
+    return windows.select("route_id", "window_start", *measures(on_time_share=False))
 
 
 def track_disruptions(spark: SparkSession, data_dir: str, store_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep ``episodes``, each route's unbroken runs of severe delays. Late events can extend and join them."""
-    return run_stream(_events(spark, data_dir, pace), store_dir, _add_to_episodes, pace).read("episodes")
+    return run_stream("disruptions", _events(spark, data_dir, pace), store_dir, _add_to_episodes, pace).read("episodes")
 
 
 def _events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, table_path(data_dir, "delays"), schemas.EVENTS, pace.files_per_batch)
 
 
+def _merge_windows(tallies: DataFrame) -> DataFrame:
+    return punctuality.roll_up(tallies, "route_id", "window_start")
+
+
 def _add_to_windows(events: DataFrame, store: TableStore, update: Update) -> None:
     day = utc_date(F.unix_seconds("window_start"))
-    fresh = materialize(disruptions.window_tallies(events))
-    days = distinct_days(fresh, day)
-    windows = punctuality.roll_up(store.read_with("delay_windows", days, fresh), "route_id", "window_start")
-    update.replace_days("delay_windows", windows, day, days)
+    update.accumulate("delay_windows", disruptions.window_tallies(events), day, _merge_windows)
 
 
 def _add_to_episodes(events: DataFrame, store: TableStore, update: Update) -> None:
-    """Episodes are stored under the day they end, so a batch reopens the days that its earliest event can reach."""
+    """An episode is stored whole, under its route's bucket and the day it ends.
+
+    One that a new event can join ends no earlier than a gap before it, and no later than a gap and the longest episode
+    so far after it. Only those parts are reopened.
+    """
+    gap, longest = disruptions.EPISODE_GAP_SEC, store.mark("longest_episode_sec", 0)
     fresh = materialize(disruptions.severe_sightings(events))
-    [first_day] = fresh.agg(utc_date(F.min("first_sec") - disruptions.EPISODE_GAP_SEC)).first()
-    days = [day for day in store.days("sightings") if first_day and day >= first_day]
-    assigned = disruptions.assign_episodes(store.read_with("sightings", days, fresh))
-    sightings = update.replace_days("sightings", assigned, utc_date("ended_sec"), days)
-    update.replace_days("episodes", disruptions.episodes(sightings), utc_date(F.unix_seconds("ended_at")), days)
+    in_reach = F.sequence(utc_date(F.col("first_sec") - gap), utc_date(F.col("last_sec") + gap + longest))
+    parts = distinct_parts(fresh.withColumn("day", F.explode(in_reach)), store.bucket("route_id", "day"))
+
+    assigned = disruptions.assign_episodes(store.read_with("sightings", parts, fresh))
+    sightings = update.replace_parts("sightings", assigned, store.bucket("route_id", utc_date("ended_sec")), parts)
+    part = store.bucket("route_id", utc_date(F.unix_seconds("ended_at")))
+    update.replace_parts("episodes", disruptions.episodes(sightings), part, parts)
+    [lasted] = sightings.agg(F.max(F.col("ended_sec") - F.col("started_sec"))).first()
+    update.marks["longest_episode_sec"] = max(longest, lasted or 0)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from timepoint.analysis import corrections
 from timepoint.functions.service_time import utc_date
-from timepoint.jobs.maintenance import update_winners
 from timepoint.sources import schemas
 from timepoint.sources.network import table_path
-from timepoint.sources.store import TableStore, Update, distinct_days
+from timepoint.sources.store import TableStore, Update, distinct_parts
 from timepoint.sources.streams import stream_table
 from timepoint.streaming.runner import Pace, run_stream
 
@@ -18,12 +17,13 @@ from timepoint.streaming.runner import Pace, run_stream
 def track_trip_status(spark: SparkSession, data_dir: str, store_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep ``trip_status``, the furthest report of every run. Withdrawing it brings back the one before."""
     actionable = _messages(spark, data_dir, pace).where(corrections.is_actionable())
-    return run_stream(actionable, store_dir, _update_status, pace).read("trip_status")
+    return run_stream("trip_status", actionable, store_dir, _update_status, pace).read("trip_status")
 
 
 def track_update_lag(spark: SparkSession, data_dir: str, store_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """Store each message once in ``messages``, and keep ``update_lag``: per hour, how late they were sent."""
-    return run_stream(_messages(spark, data_dir, pace), store_dir, _log_messages, pace).read("update_lag")
+    """Store each message once in ``messages``, and tally in ``update_lag`` how late they were sent, per hour."""
+    store = run_stream("update_lag", _messages(spark, data_dir, pace), store_dir, _log_messages, pace)
+    return corrections.merge_lag(store.read("update_lag"))
 
 
 def _messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -31,17 +31,17 @@ def _messages(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def _update_status(messages: DataFrame, store: TableStore, update: Update) -> None:
-    days = distinct_days(messages, "service_date")
-    status = corrections.run_status(update_winners(store, update, messages, days))
-    update.replace_days("trip_status", status, "service_date", days)
+    part = store.bucket("trip_id", "service_date")
+    parts = distinct_parts(messages, part)
+    competing = corrections.winning_messages(store.read_with("status_messages", parts, messages))
+    winners = update.replace_parts("status_messages", competing, part, parts)
+    update.replace_parts("trip_status", corrections.run_status(winners), part, parts)
 
 
 def _log_messages(messages: DataFrame, store: TableStore, update: Update) -> None:
-    """A redelivered message is an exact copy, so however late it comes, the original is under its day of issue."""
-    day = utc_date(F.unix_seconds("issued_at"))
-    days = distinct_days(messages, day)
-    unseen = messages.distinct()
+    """A redelivered message is an exact copy, so however late it comes, the original is in the same part."""
+    part, unseen = store.bucket("update_id", utc_date(F.unix_seconds("issued_at"))), messages.distinct()
     if store.has("messages"):
-        unseen = unseen.join(store.read("messages", days), "update_id", "anti")
-    lag = corrections.hourly_lag(store.read_with("messages", days, update.append("messages", unseen, day)))
-    update.replace_days("update_lag", lag, utc_date(F.unix_seconds("issued_hour")), days)
+        unseen = unseen.join(store.read("messages", distinct_parts(messages, part)), "update_id", "anti")
+    lag = corrections.hourly_lag(update.append("messages", unseen, part))
+    update.accumulate("update_lag", lag, utc_date(F.unix_seconds("issued_hour")), corrections.merge_lag)

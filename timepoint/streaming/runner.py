@@ -23,33 +23,33 @@ class Pace:
 
 
 def run_stream(
-    stream: DataFrame, store_dir: str, apply_batch: ApplyBatch, pace: Pace = Pace(), output_mode: str = "append"
+    job: str, stream: DataFrame, store_dir: str, apply_batch: ApplyBatch, pace: Pace, output_mode: str = "append"
 ) -> TableStore:
-    """Run a stream into the store at ``store_dir``, continuing where an earlier run stopped.
+    """Run a stream into the store at ``store_dir``, continuing where an earlier run of that ``job`` stopped.
 
     Spark replays the last batch after a failure. A batch's tables are published together with its number, so a
-    replay is either skipped or finds no trace of the first attempt.
+    replay is either skipped or finds no trace of the first attempt. Jobs can take turns on one store.
     """
     spark = stream.sparkSession
     store = TableStore(spark, store_dir)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= store.mark("batch_no", -1):
+        if batch_no <= store.mark(job, -1):
             # A stateful stream still has to compute the batch in order to move its own state on.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(spark), store.update(batch_no=batch_no) as update:
+        with scratch_scope(spark), store.update(**{job: batch_no}) as update:
             apply_batch(batch, store, update)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/progress")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/progress/{job}")
     query = writer.foreachBatch(apply_once).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
-    if not store.tables():
+    if store.mark(job) is None:
         with store.update() as update:
             apply_batch(empty_table(spark, stream.schema), store, update)
     return store
