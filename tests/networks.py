@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import combinations
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from timepoint.sources.network import NETWORK_TABLES
 
 SCHEMAS = {
     **NETWORK_TABLES,
+    **schemas.PASSENGERS,
     "delay_updates": schemas.MESSAGES,
     "feed_archives": schemas.ARCHIVES,
     "delay_files": schemas.DELAY_FILES,
@@ -126,7 +128,7 @@ def messy_tables(seed=7):
         for _ in range(40)
     ]
 
-    trips, stop_times, delays = [], [], []
+    trips, stop_times, delays, rides = [], [], [], []
     paths = {route_id: rng.choices(stop_ids[: rng.choice([6, 25])], k=6) for route_id in route_ids[:-1]}
     for number in range(150):
         trip_id, route_id = f"{number:03}", rng.choice([*paths, *["1"] * 8])
@@ -147,6 +149,7 @@ def messy_tables(seed=7):
             times = (spoiled(clock(second + dwell), *ODD_TIMES) for dwell in (0, rng.choice([0, 60])))
             sequence = spoiled(position * 3000, 3000, -1)
             stop_times.append((spoiled(trip_id, "lost"), *times, spoiled(stop_id, "lost"), sequence))
+        rides += [(trip_id, a, clock(at_a), b, clock(at_b)) for (a, at_a), (b, at_b) in combinations(visits, 2)]
         for offset in rng.sample(range(16), 6):
             for stop_id, second in visits:
                 for _ in range(rng.choice([0, 1, 1, 1, 2])):
@@ -176,6 +179,10 @@ def messy_tables(seed=7):
         route_id, delay = rng.choice([event[3], "moved"]), spoiled(rng.randrange(-2, 12))
         messages.append((update_id, issued, change, *event[:3], route_id, *event[4:6], delay, None))
 
+    def legs():
+        chosen = sorted(rng.choices(rides, k=rng.choice([1, 2, 2, 3, 4])), key=lambda ride: ride[2])
+        return [spoiled(tuple(spoiled(field, "lost", rate=0.005) for field in ride), rate=0.01) for ride in chosen]
+
     return {
         "routes": routes,
         "trips": trips,
@@ -185,4 +192,11 @@ def messy_tables(seed=7):
         "calendar_dates": with_repeats(calendar_dates),
         "delays": with_repeats(delays),
         "delay_updates": with_repeats(messages),
+        "ridership": [
+            (number, spoiled(day(rng.randrange(16))), spoiled(rng.randint(1, 5), 0, -1), spoiled(legs(), []))
+            for number in range(2500)
+        ],
+        "transfers": with_repeats(
+            [(*map(spoiled, rng.choices(stop_ids, k=2)), rng.choice([None, -60, 0, 60, 300])) for _ in range(500)]
+        ),
     }

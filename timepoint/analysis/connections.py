@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,22 +26,16 @@ class ChangeWindow:
         return planned_wait + (onward_delay.cast("double") - delay) * MINUTE < self.least_min * MINUTE
 
 
-def with_connections(
-    routed_calls: DataFrame,
-    place: str = "stop_id",
-    carry: Sequence[str] = (),
-    can_board: Column | bool = True,
-    change: ChangeWindow = ChangeWindow(),
-) -> DataFrame:
-    """Give each call its connection as ``onward``, or null: the first boardable call of another route in the window.
+def with_connections(routed_calls: DataFrame, change: ChangeWindow = ChangeWindow()) -> DataFrame:
+    """Give each call its connection as ``onward``, or null: the first call of another route in the window.
 
-    Joining the calls of a place to each other would be quadratic. Instead they are swept once, from late to early.
+    Joining the calls of a stop to each other would be quadratic. Instead they are swept once, from late to early.
     Each call takes part as an offer at its planned time, and as a request at the first second it could change. The
     last offer that the sweep passed is the earliest that a request can reach; if that is of its own route, it gets
-    the offer at which the route last changed. A place is swept an hour at a time, so a hub does not fill one task.
+    the offer at which the route last changed. A stop is swept an hour at a time, so a hub does not fill one task.
     """
     planned, least, most = F.col("planned_sec"), change.least_min * MINUTE, change.most_min * MINUTE
-    hourly, same_hour = overlapping_periods(routed_calls, ["service_date", place], "planned_sec", HOUR, most)
+    hourly, same_hour = overlapping_periods(routed_calls, ["service_date", "stop_id"], "planned_sec", HOUR, most)
     late_to_early = same_hour.orderBy(*map(F.desc, ("second", "is_offer", "trip_id", "stop_id")))
 
     def last_passed(column: str) -> Column:
@@ -52,9 +45,9 @@ def with_connections(
     next_if_other_route = F.when(F.col("next_offer.route_id") != F.col("route_id"), F.col("next_offer"))
     return (
         hourly.withColumn("is_offer", F.explode(F.lit([True, False])))
-        .where(F.when(is_offer, can_board).otherwise(~F.col("is_repeat")))
+        .where(is_offer | ~F.col("is_repeat"))
         .withColumn("second", F.when(is_offer, planned).otherwise(planned + least))
-        .withColumn("offer", F.when(is_offer, F.struct("route_id", "planned_sec", "delay_min", *carry)))
+        .withColumn("offer", F.when(is_offer, F.struct("route_id", "planned_sec", "delay_min")))
         .withColumn("next_offer", last_passed("offer"))
         .withColumn("route_change", F.when(is_offer, next_if_other_route))
         .withColumn("onward", F.coalesce(next_if_other_route, last_passed("route_change")))

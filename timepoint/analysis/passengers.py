@@ -1,119 +1,218 @@
-"""Delay as passengers feel it: minutes lost by the end of the journey, broken connections included.
+"""Delay as passengers feel it: their planned journeys, replayed through the day's real arrivals.
 
-A timetable does not count passengers, so demand is assumed; see :class:`Demand`. At every reported call but the
-first of a run, some passengers get off. Where another route leaves the same station within the change window, a
-share of them changes to it, and the rest have arrived.
-
-- Who has arrived loses the call's delay. Arriving early gains nothing.
-- Who makes the change loses the delay of the onward run, midway between boarding and its end.
-- Who misses it waits for that route's next vehicle: its median headway that day, and no less than the above.
-
-The same journeys are then replayed with the improved routes' delays cut. A connection can be lost that way too, if
-it only held because the onward vehicle was late, so a route's saving can be negative.
+A party boards its first vehicle whenever that comes. After each ride it needs the change time to be ready for the
+next. If the planned vehicle has left by then, it takes whichever single vehicle gets it to the end of that leg first,
+however long the wait; if there is none that day, it is stranded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.analysis.connections import ChangeWindow, with_connections
-from timepoint.analysis.propagation import RUN, calls, run_ends
-from timepoint.analysis.punctuality import stations_of
-from timepoint.functions.numbers import clip
+from timepoint.analysis.propagation import RUN
+from timepoint.analysis.realized import real_second
+from timepoint.functions.numbers import sum_or_zero
+from timepoint.functions.service_time import DAY, MINUTE, service_seconds
 from timepoint.functions.text import route_label
-from timepoint.operators.reshape import drop_missing, mark_members
+from timepoint.operators.reshape import mark_members, stack
 from timepoint.sources.scratch import materialize
-
-# Assumed passengers getting off per call, by route type: rail, then metro, tram and ferry.
-_ALIGHTING_BY_MODE = {2: 20.0, 100: 20.0, 106: 20.0, 109: 20.0, 1: 15.0, 400: 15.0, 0: 6.0, 900: 6.0, 4: 5.0, 1000: 5.0}
-
-
-@dataclass(frozen=True)
-class Demand:
-    """Assumptions about passengers, to be replaced with counted figures where there are any."""
-
-    alighting_by_mode: Mapping[int, float] = field(default_factory=_ALIGHTING_BY_MODE.copy)
-    alighting_otherwise: float = 3.0
-    changing_share: float = 0.25
-    longest_wait_min: float = 60.0
-
-    def alighting(self) -> Column:
-        by_mode = (F.when(F.col("route_type") == mode, count) for mode, count in self.alighting_by_mode.items())
-        return F.coalesce(*by_mode, F.lit(self.alighting_otherwise))
-
-
-def journey_legs(
-    delays: DataFrame, trips: DataFrame, stops: DataFrame, daily_headways: DataFrame, improved_routes: DataFrame
-) -> DataFrame:
-    """The calls of known trips, with their station, their run's ends, the route's headway and ``is_improved``."""
-    # Wrapping the direction lets an unknown one match itself in the join.
-    direction = F.struct("direction_id").alias("direction")
-    headways = daily_headways.select("route_id", direction, "service_date", "median_headway_min")
-    runs = (
-        run_ends(delays)
-        .join(drop_missing(trips, "route_id").select("trip_id", "route_id", direction), "trip_id")
-        .join(headways, ["route_id", "direction", "service_date"], "left")
-        .drop("direction", "start_delay_min", "end_stop_id")
+from timepoint.workers import side_by_side
+
+PLANNED, MISSED, STRANDED = "planned", "missed", "stranded"
+DEFAULT_CHANGE_SEC = 120
+
+_ENDS = ("board", "alight")
+_RELATION = ["service_date", "board_stop_id", "alight_stop_id"]
+
+
+def replay(ridership: DataFrame, transfers: DataFrame, realized: DataFrame) -> DataFrame:
+    """One row for each leg that is reached: its ``outcome``, ``ready_sec``, and the trip and times of the ride.
+
+    ``realized`` is read several times. Journeys without passengers, or with a leg that does not name two of its calls
+    in travel order, are left out. Each pass follows all journeys through one more leg.
+    """
+    legs = _planned_legs(ridership, transfers, realized)
+    rides = _rides(legs.where(F.col("leg_no") > 1).select(*_RELATION).distinct(), realized)
+    firsts = {"ready_sec": F.col("board_planned_sec"), "outcome": F.lit(PLANNED)}
+    travelled = [legs.where(F.col("leg_no") == 1).withColumns(firsts)]
+    for leg_no in range(2, (legs.agg(F.max("leg_no")).first()[0] or 0) + 1):
+        arrived = travelled[-1].select("journey_id", "ride.arrival_sec").dropna()
+        waiting = legs.where(F.col("leg_no") == leg_no).join(arrived, "journey_id")
+        ready = waiting.withColumn("ready_sec", F.col("arrival_sec") + F.col("change_sec")).drop("arrival_sec")
+        travelled.append(materialize(_board(ready, rides)))
+    return stack(travelled).select("*", "ride.*").drop("ride", "change_sec")
+
+
+def stop_crowding(travelled: DataFrame) -> DataFrame:
+    """Per stop and date: who boards, how long they wait, and the most that wait at once. From :func:`replay`."""
+    place, passengers = ["stop_id", "service_date"], F.col("passengers").cast("long")
+    waited = F.greatest(F.col("board_sec") - F.col("ready_sec"), F.lit(0))
+    comes = F.col("boards") == 0
+    by_second = (
+        travelled.where(F.col("outcome") != STRANDED)
+        .select("*", F.posexplode(F.array("ready_sec", F.col("ready_sec") + waited)).alias("boards", "second"))
+        .groupBy(F.col("board_stop_id").alias("stop_id"), "service_date", "second")
+        .agg(
+            F.sum(F.when(comes, passengers)).alias("n_boarding"),
+            F.sum(F.when(comes & (F.col("leg_no") > 1), passengers)).alias("n_changing"),
+            F.sum(F.when(comes, passengers * (waited / MINUTE))).alias("wait_min"),
+            F.sum(F.when(comes, passengers).otherwise(-passengers)).alias("growth"),
+        )
     )
+    peak = F.max(F.struct("waiting", (-F.col("second")).alias("earliness")))
     return (
-        calls(delays)
-        .join(materialize(mark_members(runs, improved_routes.select("route_id"), "is_improved")), list(RUN))
-        .join(materialize(stations_of(stops).select("stop_id", "station_id")), "stop_id", "left")
-        .withColumn("station_id", F.coalesce("station_id", "stop_id"))
+        by_second.withColumn("waiting", F.sum("growth").over(Window.partitionBy(*place).orderBy("second")))
+        .groupBy(*place)
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in ("n_boarding", "n_changing", "wait_min")),
+            peak["waiting"].alias("peak_waiting"),
+            F.when(peak["waiting"] > 0, -peak["earliness"]).alias("peak_sec"),
+        )
     )
 
 
 def passenger_impact(
-    legs: DataFrame,
+    ridership: DataFrame,
+    transfers: DataFrame,
+    realized: DataFrame,
     routes: DataFrame,
+    improved_routes: DataFrame,
     factor: float = 0.5,
-    demand: Demand = Demand(),
-    change: ChangeWindow = ChangeWindow(),
 ) -> DataFrame:
-    """Journeys and passenger minutes lost, now and with delays cut by ``factor``, by the route that they start on."""
-    connected = with_connections(
-        legs,
-        place="station_id",
-        carry=["end_delay_min", "median_headway_min", "is_improved"],
-        can_board=F.col("planned_sec") < F.col("end_sec"),
-        change=change,
+    """Passenger minutes lost at the destination, now and with the improved routes' delays cut by ``factor``.
+
+    Journeys count under the route that they start on. Arriving early gains nothing. A stranded party finishes with the
+    next day's vehicles and so loses a day; those minutes are also shown apart. A saving can be negative, where a change
+    only held because the onward vehicle was late.
+    """
+    improved_routes, delay = materialize(improved_routes.select("route_id")), F.col("delay_min")
+    improved = mark_members(realized, improved_routes, "is_improved").withColumn(
+        "real_sec", real_second(delay * F.when(F.col("is_improved") & (delay > 0), 1.0 - factor).otherwise(1.0))
     )
-    changing = F.when(F.col("onward").isNotNull(), demand.changing_share).otherwise(0.0)
-
-    def as_reported(delay: str, _: str) -> Column:
-        return F.col(delay).cast("double")
-
-    def as_improved(delay: str, is_improved: str) -> Column:
-        return F.col(delay) * F.when(F.col(is_improved) & (F.col(delay) > 0), 1.0 - factor).otherwise(1.0)
-
-    def outcome(delay_of: Callable[[str, str], Column]) -> tuple[Column, Column]:
-        arriving = delay_of("delay_min", "is_improved")
-        boarding, ending = (delay_of(f"onward.{name}", "onward.is_improved") for name in ("delay_min", "end_delay_min"))
-        missed = change.is_missed(arriving, boarding)
-        if_made = (clip(boarding, 0.0) + clip(ending, 0.0)) / 2
-        if_missed = F.greatest(F.least("onward.median_headway_min", F.lit(demand.longest_wait_min)), if_made)
-        after_change = F.coalesce(F.when(missed, if_missed).otherwise(if_made), F.lit(0.0))
-        return missed, (1 - changing) * clip(arriving, 0.0) + changing * after_change
-
-    missed, lost = outcome(as_reported)
-    per_passenger = {
-        "n_journeys": F.lit(1.0),
-        "n_changing": changing,
-        "n_missing_change": F.when(missed, changing).otherwise(0.0),
-        "lost_passenger_min": lost,
-        "scenario_lost_passenger_min": outcome(as_improved)[1],
+    now, scenario = (partial(replay, ridership, transfers, calls) for calls in (realized, improved))
+    replayed = side_by_side(realized.sparkSession, {"now": now, "scenario": scenario})
+    journeys = stack(_losses(legs).withColumn("case", F.lit(name)) for name, legs in replayed.items())
+
+    def total(case: str, per_passenger: Column) -> Column:
+        return sum_or_zero(F.when(F.col("case") == case, F.col("passengers") * per_passenger))
+
+    lost, stranded = F.col("lost_min"), F.col("is_stranded").cast("int")
+    totals = {
+        "n_passengers": total("now", F.lit(1)),
+        "n_changing": total("now", (F.col("n_legs") > 1).cast("int")),
+        "n_missing_change": total("now", F.col("misses_change").cast("int")),
+        "n_stranded": total("now", stranded),
+        "lost_passenger_min": total("now", lost),
+        "stranded_passenger_min": total("now", lost * stranded),
+        "scenario_lost_passenger_min": total("scenario", lost),
+        "scenario_stranded_passenger_min": total("scenario", lost * stranded),
+        "saved_passenger_min": total("now", lost) - total("scenario", lost),
     }
-    return (
-        connected.where(F.col("planned_sec") > F.col("start_sec"))
-        .groupBy("route_id", "is_improved")
-        .agg(*(F.sum(value).alias(name) for name, value in per_passenger.items()))
-        .join(routes, "route_id", "left")
-        .withColumn("alighting", demand.alighting())
-        .withColumns({name: F.col(name) * F.col("alighting") for name in per_passenger})
-        .select("route_id", route_label(), "is_improved", *per_passenger)
-        .withColumn("saved_passenger_min", F.col("lost_passenger_min") - F.col("scenario_lost_passenger_min"))
+    by_route = journeys.groupBy("route_id").agg(*(value.alias(name) for name, value in totals.items()))
+    described = mark_members(by_route, improved_routes, "is_improved").join(routes, "route_id", "left")
+    return described.select("route_id", route_label(), "is_improved", *totals)
+
+
+def _losses(travelled: DataFrame) -> DataFrame:
+    is_stranded = F.col("outcome") == STRANDED
+    late_sec = F.when(is_stranded, F.greatest(F.lit(DAY), F.col("ready_sec") - F.col("board_planned_sec"))).when(
+        F.col("leg_no") == F.col("n_legs"), F.greatest(F.lit(0), F.col("arrival_sec") - F.col("alight_planned_sec"))
+    )
+    return travelled.groupBy("journey_id", "passengers", "n_legs").agg(
+        F.max(F.when(F.col("leg_no") == 1, F.col("route_id"))).alias("route_id"),
+        (F.max(late_sec) / MINUTE).alias("lost_min"),
+        F.bool_or(F.col("outcome") != PLANNED).alias("misses_change"),
+        F.bool_or(is_stranded).alias("is_stranded"),
+    )
+
+
+def _calls_as(realized: DataFrame, end: str, *more: str) -> DataFrame:
+    names = ("stop_id", "planned_sec", "stop_sequence", "real_sec")
+    return realized.select(*RUN, *more, *(F.col(name).alias(f"{end}_{name}") for name in names))
+
+
+def _ride() -> Column:
+    """A ride between two calls. The better of two rides is the smaller."""
+    arrives, leaves = F.col("alight_real_sec"), F.col("board_real_sec")
+    return F.struct(arrives.alias("arrival_sec"), leaves.alias("board_sec"), "trip_id")
+
+
+def _goes_forward() -> Column:
+    return F.col("board_stop_sequence") < F.col("alight_stop_sequence")
+
+
+def _planned_legs(ridership: DataFrame, transfers: DataFrame, realized: DataFrame) -> DataFrame:
+    """The legs of sound journeys, each with its planned ``ride`` as that really ran, and the time to change to it."""
+    legs = (
+        ridership.where(F.col("passengers") > 0)
+        .select("*", F.posexplode("legs").alias("place", "leg"))
+        .select(
+            *("journey_id", "service_date", "passengers", "leg.trip_id", "leg.board_stop_id", "leg.alight_stop_id"),
+            *(service_seconds(F.col(f"leg.{end}_time")).alias(f"{end}_planned_sec") for end in _ENDS),
+            (F.col("place") + 1).alias("leg_no"),
+            F.size("legs").alias("n_legs"),
+            F.get("legs", F.col("place") - 1)["alight_stop_id"].alias("from_stop_id"),
+        )
+    )
+    matched = materialize(
+        legs.join(_calls_as(realized, "board", "route_id"), [*RUN, "board_stop_id", "board_planned_sec"])
+        .join(_calls_as(realized, "alight"), [*RUN, "alight_stop_id", "alight_planned_sec"])
+        .where(_goes_forward())
+        .withColumn("n_matched", F.count("*").over(Window.partitionBy("journey_id")))
+        .where(F.col("n_matched") == F.col("n_legs"))
+        .withColumn("ride", _ride())
+        .drop("n_matched", "trip_id", *(f"{end}_{name}" for end in _ENDS for name in ("stop_sequence", "real_sec")))
+    )
+    change_times = materialize(
+        transfers.where(F.col("min_transfer_time") >= 0)
+        .groupBy("from_stop_id", F.col("to_stop_id").alias("board_stop_id"))
+        .agg(F.max("min_transfer_time").alias("change_sec"))
+    )
+    changes = matched.where(F.col("leg_no") > 1).join(change_times, ["from_stop_id", "board_stop_id"], "left")
+    timed = materialize(changes.fillna(DEFAULT_CHANGE_SEC, "change_sec"))
+    return stack([matched.where(F.col("leg_no") == 1), timed], fill_missing=True).drop("from_stop_id")
+
+
+def _rides(relations: DataFrame, realized: DataFrame) -> DataFrame:
+    """For the wanted pairs of stops only, the ``best`` ride that leaves at each ``second``.
+
+    A pair's trips are found from the quieter of its stops, so a hub's calls are not repeated for every destination.
+    """
+    traffic = materialize(realized.groupBy("stop_id").count())
+    for end in _ENDS:
+        relations = relations.join(traffic.toDF(f"{end}_stop_id", f"{end}_traffic"), f"{end}_stop_id")
+    relations = materialize(relations)
+    quiet_at_boarding = F.col("board_traffic") <= F.col("alight_traffic")
+
+    def with_calls(pairs: DataFrame, *ends: str) -> DataFrame:
+        at_quiet_end = pairs.join(_calls_as(realized, ends[0]), ["service_date", f"{ends[0]}_stop_id"])
+        return at_quiet_end.join(_calls_as(realized, ends[1]), [*RUN, f"{ends[1]}_stop_id"])
+
+    return materialize(
+        with_calls(relations.where(quiet_at_boarding), "board", "alight")
+        .unionByName(with_calls(relations.where(~quiet_at_boarding), "alight", "board"))
+        .where(_goes_forward() & (F.col("board_real_sec") <= F.col("alight_real_sec")))
+        .groupBy(*_RELATION, F.col("board_real_sec").alias("second"))
+        .agg(F.min(_ride()).alias("best"))
+    )
+
+
+def _board(ready: DataFrame, rides: DataFrame) -> DataFrame:
+    """Keep each leg's planned ride if it is still reached, and else give it the best that leaves late enough.
+
+    The seconds of a pair of stops are swept from late to early, with one row for all parties ready at the same one.
+    """
+    reaches = F.col("ride.board_sec") >= F.col("ready_sec")
+    asked = ready.where(~reaches).select(*_RELATION, "ready_sec", F.col("ready_sec").alias("second")).distinct()
+    late_to_early = Window.partitionBy(*_RELATION).orderBy(F.desc("second"))
+    answers = (
+        stack([asked, rides.join(asked, _RELATION, "semi")], fill_missing=True)
+        .select(*_RELATION, "ready_sec", F.min("best").over(late_to_early).alias("best"))
+        .dropna()
     )
+    outcome = F.when(reaches, PLANNED).when(F.isnotnull("best"), MISSED).otherwise(STRANDED)
+    ridden = {"outcome": outcome, "ride": F.when(reaches, F.col("ride")).otherwise(F.col("best"))}
+    return ready.join(materialize(answers), [*_RELATION, "ready_sec"], "left").withColumns(ridden).drop("best")

@@ -34,6 +34,22 @@ def pair_with_previous(
     return inside.unionByName(across)
 
 
+def carry_forward(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], period: str, value: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the last non-null ``value`` up to each row of its non-null group. ``rows`` is read twice.
+
+    The column ``period`` must rise with ``order``. Only each period's last value is handed on to the later periods.
+    """
+    key = [*within, period]
+    closing = F.max_by(value, F.when(F.isnotnull(value), F.struct(*order))).alias(value)
+    earlier = Window.partitionBy(*within).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    inherited = rows.groupBy(*key).agg(closing).select(*key, F.last(value, True).over(earlier).alias("_inherited"))
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.coalesce(F.last(value, True).over(so_far), "_inherited").alias(name)
+    return rows.join(inherited.dropna(), key, "left").select(*rows.columns, latest)
+
+
 def overlapping_periods(
     rows: DataFrame, within: Sequence[str], time: str, length: int, look_ahead: int
 ) -> tuple[DataFrame, WindowSpec]:

@@ -12,11 +12,21 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.plans import feeds, geography, live, operations, predictions, priorities, punctuality, timetable
+from timepoint.plans import (
+    feeds,
+    geography,
+    journeys,
+    live,
+    operations,
+    predictions,
+    priorities,
+    punctuality,
+    timetable,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (feeds, timetable, punctuality, priorities, operations, geography, live, predictions)
+_TOPICS = (feeds, timetable, punctuality, priorities, operations, journeys, geography, live, predictions)
 
 
 def catalog() -> dict[str, Query]:

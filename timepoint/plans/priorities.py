@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.analysis import passengers, rankings, reports, scenario, scoring, stability
-from timepoint.analysis.calendar import reported_days
-from timepoint.analysis.headways import daily_headways
+from timepoint.analysis import rankings, reports, scenario, scoring, stability
 from timepoint.analysis.kpis import NetworkKpis
 from timepoint.analysis.scenario import Improvement
 from timepoint.jobs import reporting
 from timepoint.operators.reshape import metric_rows
-from timepoint.plans import timetable
 from timepoint.sources.network import Network
 from timepoint.sources.scratch import new_folder
 from timepoint.workers import side_by_side
@@ -84,16 +81,6 @@ def management_summary(spark: SparkSession, data_dir: str, improvement: Improvem
     return reports.management_summary(savings, scored["routes"], scored["stops"])
 
 
-def passenger_delay_impact(spark: SparkSession, data_dir: str, improvement: Improvement = Improvement()) -> DataFrame:
-    """Estimated passenger minutes lost over whole journeys, and how many the route improvements would save."""
-    network = Network(spark, data_dir)
-    improved = scoring.top_routes(NetworkKpis(network).priority, improvement.top_n)
-    days = reported_days(timetable.service_days(spark, data_dir), network.delays)
-    headways = daily_headways(network.stop_times, network.trips, days)
-    legs = passengers.journey_legs(network.delays, network.trips, network.stops, headways, improved)
-    return passengers.passenger_impact(legs, network.routes, improvement.factor)
-
-
 def fix_first_plan(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """Routes and stops to fix, in turn, without counting the same delay minutes twice."""
     return scenario.fix_first_plan(Network(spark, data_dir).delays, steps)

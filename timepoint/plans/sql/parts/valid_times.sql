@@ -6,6 +6,7 @@ FROM (
         SELECT unnest([arrival_time, departure_time]) AS text FROM stop_times
         UNION SELECT unnest([planned_arrival, actual_arrival]) FROM delays
         UNION SELECT unnest([planned_arrival, actual_arrival]) FROM delay_updates
+        UNION SELECT unnest([leg.board_time, leg.alight_time]) FROM (SELECT unnest(legs) AS leg FROM ridership)
     )
     WHERE regexp_full_match(text, ' *[0-9]{1,3}:[0-9]{1,3}:[0-9]{1,3} *')
 )
