@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests import networks
 from timepoint.plans import catalog
+from timepoint.sources.scratch import materialize
 
 QUERIES = catalog()
 
@@ -76,3 +78,36 @@ def test_filters_reach_the_scan(plans_of):
 def test_top_lists_are_cut_before_the_shuffle(plans_of):
     assert "TakeOrderedAndProject" in plans_of("busiest_stops")
     assert re.search(r"WindowGroupLimit .* Partial", plans_of("worst_stops_per_route"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "n_scans"),
+    [
+        ("fewest_rides_from_hub", "stop_times", 2),
+        ("trip_end_delay_model", "delays", 1),
+        ("journey_replay", "stop_times", 1),
+        ("journey_replay", "ridership", 1),
+    ],
+)
+def test_passes_do_not_go_back_to_the_raw_table(plans_of, name, table, n_scans):
+    assert len(scans(plans_of(name), table)) == n_scans
+
+
+def test_the_trips_of_a_dominant_route_are_split_between_tasks(spark, tmp_path, monkeypatch):
+    session, final_plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+
+    def record(rows):
+        rows.collect()
+        final_plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    for part in range(4):
+        trips = [(f"{part}-{n}", "dominant" if n % 50 else f"r{n}", "daily") for n in range(3000)]
+        networks.write_table(tmp_path / "trips.parquet" / f"{part}.parquet", "trips", trips)
+    monkeypatch.setattr("timepoint.analysis.headways.materialize", record)
+    data_dir = networks.write_network(tmp_path, stop_times=[], calendar_dates=[("daily", networks.DAY_ONE, 1)])
+    QUERIES["daily_headways"](session, data_dir)
+    assert re.search(r"Join\(skew=true\) \[route_id#\d+, service_id#", "\n".join(final_plans))

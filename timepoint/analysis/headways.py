@@ -65,7 +65,8 @@ def daily_headways(stop_times: DataFrame, trips: DataFrame, days: DataFrame) ->
     """
     service, day = ["route_id", "service_id"], ["route_id", "service_date"]
     kinds_of_day = materialize(_kinds_of_day(trips, days))
-    service_dates = (
+    # Spark splits a hot key only if both sides of the join come straight from a shuffle, not from an aggregate.
+    service_dates = materialize(
         kinds_of_day.select(*day, F.explode("services").alias("service_id"))
         .groupBy(*service)
         .agg(F.collect_list("service_date").alias("dates"))
