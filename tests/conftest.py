@@ -37,7 +37,9 @@ def many_tasks(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

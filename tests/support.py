@@ -12,6 +12,16 @@ from timepoint.plans import sql_definition
 # Settings under which small tables are planned as large ones: nothing is broadcast and no partitions are merged.
 MANY_TASKS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# The names that Spark and DuckDB give to each kind of value.
+_KINDS = {
+    **dict.fromkeys(("int", "integer", "bigint", "hugeint"), "whole"),
+    **dict.fromkeys(("double", "decimal"), "fractional"),
+    **dict.fromkeys(("string", "varchar"), "text"),
+    **dict.fromkeys(("timestamp", "timestamp with time zone"), "instant"),
+    "date": "date",
+    "boolean": "flag",
+}
+
 
 def database(data_dir):
     """An in-memory DuckDB with a view for each table of a folder."""
@@ -46,10 +56,12 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, name, data_dir):
-    """Check the columns and rows of a result against the SQL definition of that name."""
+    """Check the columns, kinds of type and rows of a result against the SQL definition of that name."""
     with database(data_dir) as connection:
         expected = connection.sql(sql_definition(name))
         assert result.columns == expected.columns, f"got {result.columns}, expected {expected.columns}"
+        for (column, kind), wanted in zip(result.dtypes, expected.types):
+            assert _KINDS.get(kind) == _KINDS[wanted.id], f"{column} is {kind}, expected {wanted}"
         assert_same_rows(result, expected.fetchall())
 
 
