@@ -49,7 +49,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Ties go to the smaller id. With
     fewer than ``k`` candidates all are returned. Rows take no part if their id is null, or their vector is null, zero
     or has a null or non-finite component. Shorter vectors are padded with zeros. An id that is repeated counts once,
-    with its best score. If either table is empty, so is the result.
+    with its best score. If either table is empty, so is the result. Other columns are ignored.
     """
     rows, queries = _prepare(vectors, queries, k)
     n_rows = rows.count()
@@ -60,7 +60,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     family = CrossPolytopeHash(dimensions, bits, search.tables, search.seed)
 
     probes = _probes(queries, family, _tune(rows, queries, k, family, search))
-    found = settle(_best(_index(rows, family), probes, k, search))
+    found = settle(_search_cells(_index(rows, family), probes, k, search))
     complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = settle(queries.join(complete, "vec_id", "left_anti"))
     if short.isEmpty():
@@ -159,27 +159,35 @@ def _tune(rows: DataFrame, queries: DataFrame, k: int, family: CrossPolytopeHash
 
 
 def _brute_force(rows: DataFrame, queries: DataFrame, k: int, search: Search) -> DataFrame:
+    """All rows lie in a single bucket, which every query probes."""
     only = F.lit(0).cast("long")
-    entries = rows.withColumns({"cell": only, "key": only})
-    return _best(entries, queries.withColumns({"cell": only, "keys": F.array(only)}), k, search)
+    layout = {
+        "cell": only,
+        "n_row_block": F.lit(rows.count() // search.tile_rows + 1),
+        "n_query_block": F.lit(queries.count() // search.tile_queries + 1),
+    }
+    entries, probes = rows.withColumns(layout | {"key": only}), queries.withColumns(layout | {"keys": F.array(only)})
+    return _best(entries, probes, k, search)
 
 
-def _best(entries: DataFrame, probes: DataFrame, k: int, search: Search) -> DataFrame:
-    """Each query's ``k`` best among the entries whose keys it probes."""
-
+def _search_cells(entries: DataFrame, probes: DataFrame, k: int, search: Search) -> DataFrame:
     def n_blocks(side: DataFrame, size: int, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
     counts = n_blocks(entries, search.tile_rows, "n_row_block")
     layout = broadcast_if_small(settle(counts.join(n_blocks(probes, search.tile_queries, "n_query_block"), "cell")))
+    return _best(entries.join(layout, "cell"), probes.join(layout, "cell"), k, search)
+
+
+def _best(entries: DataFrame, probes: DataFrame, k: int, search: Search) -> DataFrame:
+    """Each query's ``k`` best among the entries whose keys it probes. Both sides carry their cell's block counts."""
 
     def in_tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         """A row lies in one block of its own side, and is copied for every block of the other."""
         return (
-            side.join(layout, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}")))
+            side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}")))
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}") - 1)))
-            .select(*side.columns, own, other)
+            .drop(f"n_{own}", f"n_{other}")
             .groupBy("cell", "row_block", "query_block")
         )
 
