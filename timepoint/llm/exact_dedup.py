@@ -33,7 +33,7 @@ def find_copies(docs: DataFrame, history_up_to: int | None = None, digest: Diges
 
     Documents up to the id ``history_up_to`` are the history, by default those up to the mean id; the result is the
     same wherever it ends. Null and empty texts are equal. A repeated row is returned and counted each time. Rows
-    without an id are left out, and an empty table gives no rows.
+    without an id are left out, an empty table gives no rows, and other columns are ignored.
     """
     fingerprints = _fingerprints(docs, digest)
     last = fingerprints.agg(F.avg("doc_id")).first()[0] if history_up_to is None else history_up_to

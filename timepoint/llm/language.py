@@ -48,13 +48,14 @@ def identify_language(docs: DataFrame, model: Weights) -> DataFrame:
 
     All three depend on the whole text and on nothing else. Ties go to the language that sorts first. A text that is
     null or has no letter is ``und``, scores 0 and is rejected; so is every text if the model has learned no language.
+    Repeated rows are treated alike, an empty table gives no rows, and input columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(model))
     return annotate(docs, lambda: partial(_identify, shared.value), "lang_pred string, score double, rejected boolean")
 
 
 def drop_rejected(docs: DataFrame, model: Weights) -> DataFrame:
-    """The rows, unchanged, whose language the model is sure enough of."""
+    """The rows, unchanged, whose language the model is sure enough of. Repeated rows all stay or all go."""
     packed = docs.select("text", F.struct("*").alias("row"))
     return identify_language(packed, model).where(~F.col("rejected")).select("row.*")
 

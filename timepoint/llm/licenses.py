@@ -32,7 +32,10 @@ _COLUMNS = "license string, dice double, licenses array<struct<license: string,
 
 
 def standard_templates() -> dict[str, list[str]]:
-    """The usual notices of common licences, and the whole of the short ones, by SPDX identifier."""
+    """The usual notices of common licences, and the whole of the short ones, by SPDX identifier.
+
+    Each licence has a file, in which lines of three hyphens part its wordings.
+    """
     folder = files(__package__) / "license_templates"
     return {
         source.name.removesuffix(".txt"): source.read_text(encoding="utf-8").split("\n---\n")
@@ -43,11 +46,12 @@ def standard_templates() -> dict[str, list[str]]:
 def find_licenses(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, min_dice: float = 0.8
 ) -> DataFrame:
-    """Add the ``licenses`` found, in order and without overlaps, and the ``license`` and ``dice`` of the best.
+    """Add the ``licenses`` of each whole text, in order and without overlaps, and the ``license`` and ``dice`` of the best.
 
     Case, punctuation and line breaks do not count. ``start`` and the exclusive ``end`` count code points from 0. Of
     overlapping matches the one with more shared bigrams above its differences stays; ties go to the earlier passage,
     then to the name that sorts first. A null or empty text, like any without a match, has no licence and a dice of 0.
+    Repeated rows are treated alike, an empty table gives no rows, and input columns with these names are replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -78,7 +78,11 @@ class Mix:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
-    """Plan the same mix on every run. Equal finish times go to the source that sorts first; no rows give no mix."""
+    """Plan a mix from ``doc_id``, ``source`` and the words of the whole ``text``; other columns are ignored.
+
+    Every run gives the same plan, and equal finish times go to the source that sorts first. An empty table gives an
+    empty mix. See :class:`Mix` for nulls and repeated rows.
+    """
     documents = settle(docs.select(_document()).groupBy("document").agg(F.count("*").alias("n_rows")))
     documents = documents.withColumns(
         {

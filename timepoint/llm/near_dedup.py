@@ -57,7 +57,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """For every row: ``doc_id``, ``n_shingles``, its group's smallest id ``component_id``, ``kept`` and ``digest``.
 
     A text that is null or has no words is linked with nothing. A repeated row is returned each time, and rows that
-    share an id share a group. Rows without an id are left out, and an empty table gives no rows.
+    share an id share a group. Rows without an id are left out, and an empty table gives no rows. Texts of any length
+    are compared whole, and other columns are ignored.
     """
     texts = identified_texts(docs)
     sketched = annotate(texts, lambda: partial(_sketch, similarity), "n_shingles long, buckets array<long>")
@@ -157,7 +158,7 @@ def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the members of buckets that hold several groups into blocks, and drop buckets that repeat another.
 
     In a large bucket the main group gets blocks of its own, which need not meet each other. The stray members fill
-    the first blocks.
+    the first blocks. Buckets with the same members are recognised by their ``roster``, a sum of hashes.
     """
     members = settle(members.select("bucket", "doc_id", "n_shingles", "group"))
     by_group = members.groupBy("bucket", "group").agg(

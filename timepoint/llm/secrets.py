@@ -51,7 +51,8 @@ def find_secrets(
     Places count code points from 0, and ``end`` is exclusive. The known shapes are matched leftmost first, each kind
     on its own, so finds of different kinds can overlap. ``random`` is any other run of ``min_length`` key characters
     that the tiktoken vocabulary in ``ranks_file`` encodes badly, unless it is a known digest or a name, path or number.
-    A null or empty text has no finds.
+    Texts of any length are scanned whole, and a null or empty one has no finds. Repeated rows are treated alike, an
+    empty table gives no rows, and an input column named ``secrets`` is replaced.
     """
     lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = docs.sparkSession.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in lines})

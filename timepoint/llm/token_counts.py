@@ -57,8 +57,9 @@ class UnigramModel:
 def count_tokens(docs: DataFrame, model: UnigramModel, max_nodes: int = 600_000) -> DataFrame:
     """Add ``n_pre_tokens``, the runs between ASCII white space, and ``n_tokens`` of their likeliest segmentations.
 
-    Each pre-token starts with the word mark. Of equally likely segmentations the shortest counts. A null, empty or
-    blank text has 0 of both. A trie that outgrows ``max_nodes`` starts afresh, which changes no count.
+    Texts of any length count whole, and a null, empty or blank one has 0 of both. Pre-tokens start with the word mark,
+    and of equally likely segmentations the shortest counts. A trie that outgrows ``max_nodes`` simply starts afresh.
+    Repeated rows are treated alike, an empty table gives no rows, and input columns with these names are replaced.
     """
     costs, byte_fallback = docs.sparkSession.sparkContext.broadcast(dict(model.costs)), model.byte_fallback
     return annotate(
