@@ -7,6 +7,8 @@ table passes through as an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from timepoint.llm.mixing import plan_mix
 from timepoint.llm.near_dedup import drop_near_copies
 from timepoint.llm.queries import TRAINING_RECIPE, WORD_BPE_FILE, vocabulary_file
 from timepoint.llm.tables import settle
+from timepoint.session import build_session
+from timepoint.sources.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    arguments, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
