@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,26 @@ from pyspark.sql.types import DataType, FractionalType, StructField, StructType
 
 from timepoint.errors import MissingColumnError
 from timepoint.sources import schemas
+from timepoint.sources.files import Location
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The schema of the Parquet files at ``path``; none if there are no files yet."""
+    """The schema of the Parquet files at ``path``; none if there are no files yet.
+
+    Finding it takes a Spark job, so that of a single file is remembered for as long as the file stays the same.
+    """
+    location = Location(spark, path)
+    return _file_schema(spark, str(path), location.stamp()) if location.is_file() else _infer(spark, str(path))
+
+
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType | None:
+    return _infer(spark, path)
+
+
+def _infer(spark: SparkSession, path: str) -> StructType | None:
     try:
-        return spark.read.parquet(str(path)).schema
+        return spark.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -35,6 +35,11 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def stamp(self) -> tuple[int, int]:
+        """The time and size of this file, which change when it is rewritten."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.exists():

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from timepoint.errors import MissingInputError
 from timepoint.sources import schemas
@@ -56,7 +55,6 @@ class Network:
             raise MissingInputError(f"there is no network folder at {data_dir}")
         self.spark = spark
         self.data_dir = data_dir
-        self._stored_schemas: dict[str, StructType] = {}
 
     def has(self, name: str) -> bool:
         return Location(self.spark, table_path(self.data_dir, name)).exists()
@@ -69,9 +67,7 @@ class Network:
         """The declared columns of a table. One that lacks a required column is refused."""
         if self.has(name):
             path = table_path(self.data_dir, name)
-            if name not in self._stored_schemas:
-                self._stored_schemas[name] = stored_schema(self.spark, path) or _SCHEMAS[name]
-            stored = self.spark.read.schema(self._stored_schemas[name]).parquet(path)
+            stored = self.spark.read.schema(stored_schema(self.spark, path) or _SCHEMAS[name]).parquet(path)
             return conform(stored, _SCHEMAS[name], path, _OPTIONAL_COLUMNS.get(name, ()))
         if name in _OPTIONAL:
             return empty_table(self.spark, _SCHEMAS[name])
