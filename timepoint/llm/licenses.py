@@ -46,7 +46,7 @@ def standard_templates() -> dict[str, list[str]]:
 def find_licenses(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, min_dice: float = 0.8
 ) -> DataFrame:
-    """Add the ``licenses`` of each whole text, in order and without overlaps, and the ``license`` and ``dice`` of the best.
+    """Add each whole text's ``licenses``, in order and without overlaps, and the best's ``license`` and ``dice``.
 
     Case, punctuation and line breaks do not count. ``start`` and the exclusive ``end`` count code points from 0. Of
     overlapping matches the one with more shared bigrams above its differences stays; ties go to the earlier passage,
