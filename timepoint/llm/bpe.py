@@ -41,28 +41,28 @@ _RARE = 0
 class WordBpe:
     """A tokenizer of the ``tokenizers`` library that drops white space and decodes to its pieces, spaced."""
 
-    definition: str
+    tokenizer: Tokenizer
 
     @classmethod
     def from_file(cls, path: str | Path) -> WordBpe:
-        bpe = cls(Path(path).read_text(encoding="utf-8"))
-        tokenizer, (text, words) = _load(bpe.definition), _CUT_EXAMPLE
+        tokenizer, (text, words) = Tokenizer.from_file(str(path)), _CUT_EXAMPLE
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         whole, *parts = (tokenizer.encode(part, add_special_tokens=False).ids for part in (text, *words))
         if tokenizer.decoder is not None or whole != sum(parts, []):
             raise ValueError(f"{path} does not encode and decode word by word")
-        return bpe
+        return cls(tokenizer)
 
     def word_table(self, docs: DataFrame) -> DataFrame:
         """Every distinct ``word`` with its ``count`` and its packed ``ids``."""
         use_small_batches(docs.sparkSession)
-        definition = docs.sparkSession.sparkContext.broadcast(self.definition)
+        tokenizer = docs.sparkSession.sparkContext.broadcast(self.tokenizer)
 
         def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = _load(definition.value)
             for words in then_release(batches):
                 for block in blocks(pc.binary_length(words).to_numpy(), _ENCODED_BYTES_AT_ONCE):
                     some = words[block].to_pylist()
-                    encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                    encoding = tokenizer.value.encode(some, is_pretokenized=True, add_special_tokens=False)
                     yield _pack(np.array(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)))
 
         counts = docs.select(_split().alias("words")).mapInArrow(_count_words, "word string, count long")
@@ -101,7 +101,7 @@ class WordBpe:
         its pieces stay together and in order, and nothing is shuffled.
         """
         use_small_batches(encoded.sparkSession)
-        vocabulary = _load(self.definition).get_vocab()
+        vocabulary = self.tokenizer.get_vocab()
         listed = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
         pieces = F.broadcast(encoded.sparkSession.createDataFrame(listed))
 
@@ -115,13 +115,6 @@ class WordBpe:
         return decoded.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each row of numbers as bytes. UTF-8 serves as the variable-length code: small numbers take one or two."""
     characters = numbers.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")

@@ -42,9 +42,10 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def then_release(batches: Iterator[T]) -> Iterator[T]:
-    """A task's batches. After the last, Arrow's spare memory is given back, since the worker lives on."""
+    """A task's batches. After the last, freed memory is given back to the system, since the worker lives on."""
     yield from batches
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def annotate(docs: DataFrame, start_task: Callable[[], Annotator], columns: str) -> DataFrame:
