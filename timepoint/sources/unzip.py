@@ -71,7 +71,7 @@ def unpack(
         first_record_no=schemas.LONG,
         text=schemas.TEXT,
     )
-    return spread(archives, "archive_id").mapInArrow(unpack_batches, piece_schema)
+    return spread(archives, *archives.drop("zip_bytes").columns).mapInArrow(unpack_batches, piece_schema)
 
 
 def _beside(archives: pa.RecordBatch, rows: list[int], pieces: list[dict]) -> pa.RecordBatch:
