@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> Da
     Link a node to itself to include it without neighbours. A task holds about ``links_at_once`` links in memory, and
     the passes end when the contracted graph has no more than that.
     """
-    leaders_by_pass, links = [], materialize(links.select("a", "b"))
+    leaders_by_pass = []
+    links = materialize(_local_stars(links, -1, links_at_once).select("node", "leader").toDF("a", "b"))
     while (n_links := links.count()) > links_at_once:
         ranged = links.repartitionByRange(math.ceil(n_links / links_at_once), "a", "b")
         stars = materialize(_local_stars(ranged, len(leaders_by_pass), links_at_once))
