@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.analysis.propagation import calls
-from timepoint.functions.service_time import HOUR, MINUTE
+from timepoint.functions.service_time import MINUTE
+from timepoint.operators.ranking import top_rows
 from timepoint.operators.reshape import drop_missing
-from timepoint.operators.sequences import overlapping_periods
+from timepoint.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -29,32 +30,37 @@ class ChangeWindow:
 def with_connections(routed_calls: DataFrame, change: ChangeWindow = ChangeWindow()) -> DataFrame:
     """Give each call its connection as ``onward``, or null: the first call of another route in the window.
 
-    Joining the calls of a stop to each other would be quadratic. Instead they are swept once, from late to early.
-    Each call takes part as an offer at its planned time, and as a request at the first second it could change. The
-    last offer that the sweep passed is the earliest that a request can reach; if that is of its own route, it gets
-    the offer at which the route last changed. A stop is swept an hour at a time, so a hub does not fill one task.
+    Joining the calls of a stop to each other would be quadratic. Instead its seconds are swept once, from late to
+    early. Only the first calls of two routes in a second can be anyone's connection, so a window holds three rows a
+    second however busy the stop: those two offers, and one request for all who arrive then. The last offer that the
+    sweep passed is the earliest that they can reach; a call of that same route gets the offer at which the route last
+    changed.
     """
-    planned, least, most = F.col("planned_sec"), change.least_min * MINUTE, change.most_min * MINUTE
-    hourly, same_hour = overlapping_periods(routed_calls, ["service_date", "stop_id"], "planned_sec", HOUR, most)
-    late_to_early = same_hour.orderBy(*map(F.desc, ("second", "is_offer", "trip_id", "stop_id")))
+    routed_calls, place = materialize(routed_calls), ["service_date", "stop_id"]
+    moment, planned = [*place, "planned_sec"], F.col("planned_sec")
+    first_of_route = top_rows(routed_calls, 1, ["trip_id"], [*moment, "route_id"]).drop("rank_no")
+    late_to_early = Window.partitionBy(*place).orderBy(*map(F.desc, ("second", "is_offer", "trip_id")))
 
     def last_passed(column: str) -> Column:
         return F.expr(f"lag({column}) IGNORE NULLS").over(late_to_early)
 
     is_offer = F.col("is_offer")
     next_if_other_route = F.when(F.col("next_offer.route_id") != F.col("route_id"), F.col("next_offer"))
-    return (
-        hourly.withColumn("is_offer", F.explode(F.lit([True, False])))
-        .where(is_offer | ~F.col("is_repeat"))
-        .withColumn("second", F.when(is_offer, planned).otherwise(planned + least))
+    answers = (
+        top_rows(first_of_route, 2, ["trip_id"], moment)
+        .withColumn("is_offer", F.explode(F.lit([True, False])))
+        .where(is_offer | (F.col("rank_no") == 1))
+        .withColumn("second", F.when(is_offer, planned).otherwise(planned + change.least_min * MINUTE))
         .withColumn("offer", F.when(is_offer, F.struct("route_id", "planned_sec", "delay_min")))
         .withColumn("next_offer", last_passed("offer"))
         .withColumn("route_change", F.when(is_offer, next_if_other_route))
-        .withColumn("onward", F.coalesce(next_if_other_route, last_passed("route_change")))
+        .withColumn("other_offer", last_passed("route_change"))
         .where(~is_offer)
-        .withColumn("onward", F.when(F.col("onward.planned_sec") <= planned + most, F.col("onward")))
-        .select(*routed_calls.columns, "onward")
+        .select(*moment, "next_offer", "other_offer")
     )
+    onward = F.coalesce(next_if_other_route, "other_offer")
+    in_time = F.when(onward["planned_sec"] <= planned + change.most_min * MINUTE, onward)
+    return routed_calls.join(answers, moment).select(*routed_calls.columns, in_time.alias("onward"))
 
 
 def missed_connections(delays: DataFrame, trips: DataFrame, change: ChangeWindow = ChangeWindow()) -> DataFrame:
