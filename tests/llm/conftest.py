@@ -3,6 +3,12 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents
 
 
+@pytest.fixture
+def many_tasks(many_tasks, monkeypatch):
+    """Also take the way that the operators take when a table is too large to broadcast."""
+    monkeypatch.setattr("timepoint.llm.tables.MAX_BROADCAST_ROWS", -1)
+
+
 @pytest.fixture(scope="session")
 def sample_docs(spark, sample):
     return spark.read.parquet(f"{sample}/documents.parquet")

@@ -88,7 +88,8 @@ def test_senseless_recipes_are_refused(settings):
         Recipe(**settings)
 
 
-def test_the_query_on_the_sample(spark, sample, sample_texts):
+def test_the_query_on_the_sample_runs_no_python(spark, sample, sample_texts, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-python-here")
     rows = queries.source_mix(spark, sample).orderBy("doc_id").collect()
     assert [row.size for row in rows] == [len(text.encode().split()) for text in sample_texts]
     assert_near_targets(rows)
