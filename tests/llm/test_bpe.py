@@ -39,7 +39,8 @@ def test_results_equal_the_tokenizers_whatever_is_broadcast(spark, many_tasks, b
     rows = [*enumerate(texts), (20, texts[20]), (20, texts[21]), (None, texts[22]), (None, texts[23])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = [(doc_id, *round_trip(tokenizer, text)) for doc_id, text in rows]
-    assert_same_rows(bpe.decode(bpe.encode(docs, frequent_words)), expected)
+    assert_same_rows(bpe.decode(bpe.encode(docs, frequent_words)).drop("n_tokens"), expected)
+    assert_same_rows(bpe.round_trip(docs, frequent_words).drop("n_tokens"), expected)
 
 
 def test_each_distinct_word_is_in_the_table_once(spark, bpe):

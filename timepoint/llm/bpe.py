@@ -8,8 +8,10 @@ shuffled, and their ids meet the document again, which travels as the numbers of
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,12 +31,15 @@ from timepoint.llm.text import Words, text_or_empty, then_release, use_small_bat
 _LETTER_THEN_PUNCTUATION = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?$%&*#)])"
 _CUT_EXAMPLE = ("Wait, it's  5\ttimes.\nÉté!", ["Wait", ",", "it's", "5\ttimes", ".", "Été", "!"])
 
+FREQUENT_WORDS = 500_000
+
 _MAX_FREQUENT_BYTES = 64
 _WORDS_AT_ONCE = 1 << 19
 _PACKED_BYTES_AT_ONCE = 1 << 18
 _DECODED_IDS_AT_ONCE = 1 << 19
 _ENCODED_BYTES_AT_ONCE = 1 << 13
 _RARE = 0
+_IDS_AND_BLOCKS = "id int, block binary"
 
 
 @dataclass(frozen=True)
@@ -69,15 +74,36 @@ class WordBpe:
         totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
         return totals.withColumn("ids", F.arrow_udf(encode_words, "binary")("word"))
 
-    def encode(self, docs: DataFrame, frequent_words: int = 500_000) -> DataFrame:
-        """For every row: ``doc_id``, the ``token_ids`` of its whole text, and those as 32-bit ``token_bytes``.
+    def encode(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+        """For every row: ``doc_id``, and its whole text's ``n_tokens``, 32-bit ``token_bytes`` and ``token_ids``.
 
         No special tokens are added, and nothing is truncated or padded. A null, empty or blank text has no ids.
         Repeated rows and rows without an id are encoded like any other; an empty table gives no rows. At most
         ``frequent_words`` are broadcast, each of at most 64 bytes with its ids.
         """
+        numbered, frequent = self._numbered_texts(docs, frequent_words)
+        rows = numbered.mapInArrow(partial(_join_ids, frequent), _encoded_rows(docs).schema)
+        return rows.select("row.*", "token_ids")
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Replace ``token_ids`` by the ``decoded`` text: their pieces, special ones included, joined by spaces.
+
+        Null and unknown ids are skipped, and no ids give the empty text. A column named ``decoded`` is replaced.
+        """
+        others = F.struct("*").withField("decoded", F.lit("")).dropFields("token_ids")
+        rows = encoded.select(others.alias("row"), F.col("token_ids").cast("array<int>"))
+        return self._join_pieces(rows.mapInArrow(_distinct_ids_then_block, _IDS_AND_BLOCKS), rows)
+
+    def round_trip(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+        """The result of ``decode(encode(docs))``, with one Python worker fewer in every task."""
+        numbered, frequent = self._numbered_texts(docs, frequent_words)
+        ids = numbered.mapInArrow(lambda rows: _distinct_ids_then_block(_join_ids(frequent, rows)), _IDS_AND_BLOCKS)
+        return self._join_pieces(ids, _encoded_rows(docs))
+
+    def _numbered_texts(self, docs: DataFrame, frequent_words: int) -> tuple[DataFrame, Broadcast]:
+        """Each text as the ``numbers`` of frequent words and the ids of ``rare`` ones; and the frequent words."""
         table = settle(self.word_table(docs))
-        frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(table, frequent_words))
+        frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(table, min(frequent_words, sys.maxunicode)))
         key = F.substring(sha256(F.concat_ws(":", "doc_id", F.sha2(text_or_empty(), 256))), 1, 16).alias("key")
         rare = settle(
             docs.select(key, _rare_words(frequent).alias("words"))
@@ -89,29 +115,18 @@ class WordBpe:
             .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare"))
         )
         numbered = docs.select("doc_id", key, _word_numbers(frequent).alias("numbers"))
-        tokens = _tokens(frequent, F.col("numbers"), F.col("rare"))
-        return numbered.join(rare, "key", "left").select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+        return numbered.join(rare, "key", "left").drop("key"), frequent
 
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``token_ids`` by the ``decoded`` text: their pieces, special ones included, joined by spaces.
+    def _join_pieces(self, ids_and_blocks: DataFrame, rows: DataFrame) -> DataFrame:
+        """A block of ``rows`` joins each of its distinct ids with the pieces once.
 
-        Null and unknown ids are skipped, and no ids give the empty text. A column named ``decoded`` is replaced.
-
-        A block of rows joins each of its distinct ids with the pieces once. The join is a broadcast, so the block and
-        its pieces stay together and in order, and nothing is shuffled.
+        The pieces are as many as the vocabulary and are broadcast, so a block and its ids stay together and in order.
         """
-        use_small_batches(encoded.sparkSession)
-        vocabulary = self.tokenizer.get_vocab()
-        listed = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-        pieces = F.broadcast(encoded.sparkSession.createDataFrame(listed))
-
-        others = F.struct("*").withField("decoded", F.lit("")).dropFields("token_ids")
-        rows = encoded.select(others.alias("row"), F.col("token_ids").cast("array<int>"))
-        decoded = (
-            rows.mapInArrow(_distinct_ids_then_block, "id int, block binary")
-            .join(pieces, "id", "left")
-            .mapInArrow(_spell_blocks, rows.select("row", F.lit("").alias("decoded")).schema)
-        )
+        spark, vocabulary = rows.sparkSession, self.tokenizer.get_vocab()
+        use_small_batches(spark)
+        pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+        joined = ids_and_blocks.join(F.broadcast(spark.createDataFrame(pieces)), "id", "left")
+        decoded = joined.mapInArrow(_spell_blocks, rows.select("row", F.lit("").alias("decoded")).schema)
         return decoded.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
 
 
@@ -158,8 +173,10 @@ def _numbered(frequent: pa.Table, batches: Iterator[pa.ListArray]) -> Iterator[t
     """Blocks of texts, and for each position the word's number from 1 in the frequent table, or ``_RARE``."""
     for split in then_release(batches):
         for words in _word_blocks(split):
-            numbers = pc.add(pc.index_in(words.distinct, frequent["word"]), 1).fill_null(_RARE)
-            yield words, numbers.to_numpy()[words.codes]
+            # The block has fewer words than the table, so it is the side that is hashed.
+            places, numbers = pc.index_in(frequent["word"], words.distinct), np.full(len(words.distinct), _RARE, "<i4")
+            numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy()) + 1
+            yield words, numbers[words.codes]
 
 
 def _rare_words(frequent: Broadcast) -> Column:
@@ -179,19 +196,27 @@ def _word_numbers(frequent: Broadcast) -> Column:
     return F.arrow_udf(word_numbers, "binary")(_split())
 
 
-def _tokens(frequent: Broadcast, numbers: Column, rare: Column) -> Column:
-    def tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        by_number = pa.concat_arrays([pa.nulls(1, pa.binary()), *frequent.value["ids"].chunks])
-        for packed, rare_ids in then_release(batches):
-            for block in blocks(pc.binary_length(packed).to_numpy(), _PACKED_BYTES_AT_ONCE):
-                words = _unpack(packed[block])
-                parts = by_number.take(words.values)
-                parts = pc.replace_with_mask(parts, parts.is_null(), rare_ids[block].flatten())
-                ids = _unpack(pc.binary_join(pa.ListArray.from_arrays(words.offsets, parts), b""))
-                as_bytes = pa.array([own.values.to_numpy().tobytes() for own in ids], pa.binary())
-                yield pa.StructArray.from_arrays([ids, as_bytes], ["token_ids", "token_bytes"])
+def _encoded_rows(docs: DataFrame) -> DataFrame:
+    """The shape of what :func:`_join_ids` gives."""
+    n_tokens, token_bytes, token_ids = (F.lit(None).cast(kind) for kind in ("long", "binary", "array<int>"))
+    row = F.struct("doc_id", n_tokens.alias("n_tokens"), token_bytes.alias("token_bytes"))
+    return docs.select(row.alias("row"), token_ids.alias("token_ids"))
 
-    return F.arrow_udf(tokens, "token_ids array<int>, token_bytes binary")(numbers, rare)
+
+def _join_ids(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_number = pa.concat_arrays([pa.nulls(1, pa.binary()), *frequent.value["ids"].chunks])
+    for batch in then_release(batches):
+        for block in blocks(pc.binary_length(batch["numbers"]).to_numpy(), _PACKED_BYTES_AT_ONCE):
+            words = _unpack(batch["numbers"][block])
+            parts = by_number.take(words.values)
+            parts = pc.replace_with_mask(parts, parts.is_null(), batch["rare"][block].flatten())
+            ids = _unpack(pc.binary_join(pa.ListArray.from_arrays(words.offsets, parts), b""))
+            row = {
+                "doc_id": batch["doc_id"][block],
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "token_bytes": pa.array([own.values.to_numpy().tobytes() for own in ids], pa.binary()),
+            }
+            yield pa.record_batch({"row": pa.record_batch(row).to_struct_array(), "token_ids": ids})
 
 
 def _distinct_ids_then_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from timepoint.llm import superminhash
 from timepoint.llm.arrays import offsets_of, row_sums
 from timepoint.llm.tables import identified_texts, one_row_each, settle, sha256, with_ids
-from timepoint.llm.text import annotate, text_or_empty
+from timepoint.llm.text import annotate, text_or_empty, then_release
 from timepoint.operators.components import connected_components
 
 # What a document costs a tile besides its shingles, and the blocks of stray members from which a bucket is crowded.
@@ -73,7 +73,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     members = _shared_buckets(originals)
     candidates = settle(with_ids(texts, members).withColumn("text", F.col("text").cast("binary")).distinct())
     links = settle(_links_with_first_members(members, candidates, similarity))
-    links = links.unionByName(_links_within_tiles(members, _groups(links), candidates, similarity))
+    links = links.unionByName(settle(_links_within_tiles(members, _groups(links), candidates, similarity)))
     copies = rows.where(F.col("doc_id") != F.col("original")).select("original", "doc_id").toDF("a", "b")
 
     component = F.coalesce("group", "doc_id")
@@ -110,7 +110,7 @@ def _groups(links: DataFrame) -> DataFrame:
 def _links_with_first_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_text, set_a = None, set()
-        for batch in batches:
+        for batch in then_release(batches):
             similar = []
             for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
                 if text_a != last_text:

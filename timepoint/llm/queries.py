@@ -90,13 +90,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give digests of both results."""
     bpe = WordBpe.from_file(vocabulary_file(WORD_BPE_FILE, tokenizer_dir))
-    encoded = bpe.encode(_table(spark, data_dir, "documents")).select(
+    return bpe.round_trip(_table(spark, data_dir, "documents")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2("token_bytes", 256).alias("ids_sha256"),
-        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
