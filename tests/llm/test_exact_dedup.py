@@ -68,6 +68,20 @@ def test_repeated_rows_are_counted_and_dropped(spark):
     assert_same_rows(drop_copies(docs), [rows[0], rows[2]])
 
 
+def test_rows_that_share_an_id_are_decided_by_their_own_texts(spark, many_tasks):
+    staying = [(1, "a", "en", "s"), (2, "b", "en", "s"), (2, "c", None, None), (4, "d", "en", "s")]
+    going = [(2, "a", "en", "s"), (3, "b", "en", "s"), (3, "c", "en", "s"), *[staying[3]] * 50]
+    assert_same_rows(drop_copies(spark.createDataFrame([*going, *staying], SCHEMA)), staying)
+
+
+def test_texts_with_ids_of_their_own_are_kept_without_a_shuffle_or_a_second_digest(spark):
+    rows = [(1, "a", "en", "s"), (2, "a", "en", "s"), (3, "b", None, None)]
+    kept = drop_copies(spark.createDataFrame(rows, SCHEMA))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "sha2" not in plan
+    assert_same_rows(kept, [rows[0], rows[2]])
+
+
 def test_a_stored_index_checks_later_deliveries(spark, tmp_path):
     history = spark.createDataFrame([(10, "seen"), (11, "seen"), (12, "other")], "doc_id long, text string")
     arrivals = spark.createDataFrame([(1, "seen"), (2, "new  one"), (3, "new one")], history.schema)

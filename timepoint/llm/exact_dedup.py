@@ -54,7 +54,7 @@ def find_copies(docs: DataFrame, history_up_to: int | None = None, digest: Diges
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row, unchanged, for each different text: that with the smallest id. Rows without an id go."""
-    return one_row_each(docs, sha256(normalised_text()), find_copies(docs).where("kept"))
+    return one_row_each(docs, sha256(normalised_text()), find_copies(docs))
 
 
 def index_history(history: DataFrame) -> DigestIndex:

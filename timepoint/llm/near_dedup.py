@@ -84,7 +84,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, for each group of near copies: that with the smallest id. Rows without an id go."""
-    return one_row_each(docs, sha256(text_or_empty()), find_near_copies(docs, similarity).where("kept"))
+    return one_row_each(docs, sha256(text_or_empty()), find_near_copies(docs, similarity))
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> dict[str, object]:

@@ -45,9 +45,21 @@ def sha256(value: Column) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def one_row_each(docs: DataFrame, digest: Column, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, the same on every run, for each ``doc_id`` and ``digest`` of ``kept``."""
+def one_row_each(docs: DataFrame, digest: Column, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs``, the same on every run, for each ``doc_id`` and ``digest`` that ``decisions`` has ``kept``.
+
+    There is a decision for every row with an id. A row that has its id to itself stays or goes by an anti-join on the
+    id alone. Only the rows that share an id are digested again and grouped.
+    """
+    decisions = settle(decisions.select("doc_id", "digest", "kept"))
+    by_id = decisions.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
+    dropped_or_shared = settle(by_id.where(~F.col("kept") | (F.col("n_rows") > 1)))
+    shared = dropped_or_shared.where("kept")
+
     packed = docs.select(F.col("doc_id").cast("long"), digest.alias("digest"), F.struct("*").alias("row"))
-    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
-    single = packed.groupBy("doc_id", "digest").agg(chosen.alias("row"))
-    return single.join(kept.hint("merge"), ["doc_id", "digest"], "left_semi").select("row.*")
+    rows = packed.where(F.col("doc_id").isNotNull()).join(broadcast_if_small(dropped_or_shared), "doc_id", "left_anti")
+    if not shared.isEmpty():
+        chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        single = with_ids(packed, shared).groupBy("doc_id", "digest").agg(chosen.alias("row"))
+        rows = rows.unionByName(single.join(decisions.where("kept"), ["doc_id", "digest"], "left_semi"))
+    return rows.select("row.*")
