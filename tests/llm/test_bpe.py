@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 import struct
 
 import pytest
@@ -40,7 +41,14 @@ def test_results_equal_the_tokenizers_whatever_is_broadcast(spark, many_tasks, b
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = [(doc_id, *round_trip(tokenizer, text)) for doc_id, text in rows]
     assert_same_rows(bpe.decode(bpe.encode(docs, frequent_words)).drop("n_tokens"), expected)
-    assert_same_rows(bpe.round_trip(docs, frequent_words).drop("n_tokens"), expected)
+    for write_ids in (False, True):
+        assert_same_rows(bpe.round_trip(docs, frequent_words, write_ids).drop("n_tokens"), expected)
+
+
+def test_written_ids_are_decoded_by_a_join_and_one_python_step(spark, bpe, capsys):
+    bpe.round_trip(documents(spark, ["to be, or not"]), write_ids=True).explain()
+    plan = capsys.readouterr().out
+    assert re.findall("MapInArrow|ArrowEvalPython|BroadcastHashJoin", plan) == ["MapInArrow", "BroadcastHashJoin"]
 
 
 def test_each_distinct_word_is_in_the_table_once(spark, bpe):

@@ -9,7 +9,7 @@ shuffled, and their ids meet the document again, which travels as the numbers of
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -39,7 +39,10 @@ _PACKED_BYTES_AT_ONCE = 1 << 18
 _DECODED_IDS_AT_ONCE = 1 << 19
 _ENCODED_BYTES_AT_ONCE = 1 << 13
 _RARE = 0
-_IDS_AND_BLOCKS = "id int, block binary"
+_BLOCKS = "distinct_ids array<int>, block binary"
+
+# Maps a block of rows and the pieces of its ids to the decoded rows.
+_Speller = Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,8 @@ class WordBpe:
         ``frequent_words`` are broadcast, each of at most 64 bytes with its ids.
         """
         numbered, frequent = self._numbered_texts(docs, frequent_words)
-        rows = numbered.mapInArrow(partial(_join_ids, frequent), _encoded_rows(docs).schema)
+        schema = _encoded_rows(docs).schema
+        rows = numbered.mapInArrow(lambda texts: map(_as_encoded, _join_ids(frequent, texts)), schema)
         return rows.select("row.*", "token_ids")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -92,13 +96,17 @@ class WordBpe:
         """
         others = F.struct("*").withField("decoded", F.lit("")).dropFields("token_ids")
         rows = encoded.select(others.alias("row"), F.col("token_ids").cast("array<int>"))
-        return self._join_pieces(rows.mapInArrow(_distinct_ids_then_block, _IDS_AND_BLOCKS), rows)
+        return self._join_pieces(rows.mapInArrow(_id_blocks, _BLOCKS), rows, _spell)
+
+    def round_trip(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS, write_ids: bool = False) -> DataFrame:
+        """The result of ``decode(encode(docs))``, with two Python workers in a task instead of three.
 
-    def round_trip(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-        """The result of ``decode(encode(docs))``, with one Python worker fewer in every task."""
+        With ``write_ids`` the ids go to the shared folder before they are decoded. That costs their size on disk, and
+        leaves one worker in a task. Workers outlive their tasks, so it saves memory in all later steps of a session.
+        """
         numbered, frequent = self._numbered_texts(docs, frequent_words)
-        ids = numbered.mapInArrow(lambda rows: _distinct_ids_then_block(_join_ids(frequent, rows)), _IDS_AND_BLOCKS)
-        return self._join_pieces(ids, _encoded_rows(docs))
+        ids = numbered.mapInArrow(lambda texts: _id_blocks(_join_ids(frequent, texts)), _BLOCKS)
+        return self._join_pieces(settle(ids) if write_ids else ids, _encoded_rows(docs), _spell_encoded)
 
     def _numbered_texts(self, docs: DataFrame, frequent_words: int) -> tuple[DataFrame, Broadcast]:
         """Each text as the ``numbers`` of frequent words and the ids of ``rare`` ones; and the frequent words."""
@@ -115,9 +123,10 @@ class WordBpe:
             .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare"))
         )
         numbered = docs.select("doc_id", key, _word_numbers(frequent).alias("numbers"))
-        return numbered.join(rare, "key", "left").drop("key"), frequent
+        # The shuffle keeps the Python steps before and after this join in different tasks.
+        return numbered.join(rare.hint("merge"), "key", "left").drop("key"), frequent
 
-    def _join_pieces(self, ids_and_blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    def _join_pieces(self, id_blocks: DataFrame, rows: DataFrame, spell: _Speller) -> DataFrame:
         """A block of ``rows`` joins each of its distinct ids with the pieces once.
 
         The pieces are as many as the vocabulary and are broadcast, so a block and its ids stay together and in order.
@@ -125,8 +134,12 @@ class WordBpe:
         spark, vocabulary = rows.sparkSession, self.tokenizer.get_vocab()
         use_small_batches(spark)
         pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-        joined = ids_and_blocks.join(F.broadcast(spark.createDataFrame(pieces)), "id", "left")
-        decoded = joined.mapInArrow(_spell_blocks, rows.select("row", F.lit("").alias("decoded")).schema)
+        # A block follows its ids, in a row of its own.
+        ids = F.transform("distinct_ids", lambda id_: F.struct(id_.alias("id"), F.lit(None).alias("block")))
+        probes = id_blocks.select(F.inline(F.concat(ids, F.array(F.struct(F.lit(None).alias("id"), "block")))))
+        joined = probes.join(F.broadcast(spark.createDataFrame(pieces)), "id", "left")
+        schema = rows.select("row", F.lit("").alias("decoded")).schema
+        decoded = joined.mapInArrow(partial(_spell_blocks, spell), schema)
         return decoded.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
 
 
@@ -197,7 +210,7 @@ def _word_numbers(frequent: Broadcast) -> Column:
 
 
 def _encoded_rows(docs: DataFrame) -> DataFrame:
-    """The shape of what :func:`_join_ids` gives."""
+    """The shape of what :func:`_as_encoded` gives."""
     n_tokens, token_bytes, token_ids = (F.lit(None).cast(kind) for kind in ("long", "binary", "array<int>"))
     row = F.struct("doc_id", n_tokens.alias("n_tokens"), token_bytes.alias("token_bytes"))
     return docs.select(row.alias("row"), token_ids.alias("token_ids"))
@@ -211,35 +224,47 @@ def _join_ids(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
             parts = by_number.take(words.values)
             parts = pc.replace_with_mask(parts, parts.is_null(), batch["rare"][block].flatten())
             ids = _unpack(pc.binary_join(pa.ListArray.from_arrays(words.offsets, parts), b""))
-            row = {
-                "doc_id": batch["doc_id"][block],
-                "n_tokens": ids.value_lengths().cast(pa.int64()),
-                "token_bytes": pa.array([own.values.to_numpy().tobytes() for own in ids], pa.binary()),
-            }
-            yield pa.record_batch({"row": pa.record_batch(row).to_struct_array(), "token_ids": ids})
+            yield pa.record_batch({"doc_id": batch["doc_id"][block], "token_ids": ids})
+
 
+def _as_encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids = batch["token_ids"]
+    row = {
+        "doc_id": batch["doc_id"],
+        "n_tokens": ids.value_lengths().cast(pa.int64()),
+        "token_bytes": pa.array([own.values.to_numpy().tobytes() for own in ids], pa.binary()),
+    }
+    return pa.record_batch({"row": pa.record_batch(row).to_struct_array(), "token_ids": ids})
 
-def _distinct_ids_then_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _id_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with ``token_ids`` as compressed blocks of bounded size, each with its distinct ids."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in then_release(batches):
         for block in blocks(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), _DECODED_IDS_AT_ONCE):
             ids, stream = batch["token_ids"][block].flatten().unique(), pa.BufferOutputStream()
-            with pa.ipc.new_stream(stream, batch.schema) as writer:
+            with pa.ipc.new_stream(stream, batch.schema, options=options) as writer:
                 writer.write_batch(batch[block])
-            yield pa.record_batch({"id": ids, "block": pa.nulls(len(ids), pa.binary())})
-            yield pa.record_batch({"id": pa.nulls(1, pa.int32()), "block": [stream.getvalue().to_pybytes()]})
+            distinct_ids = pa.ListArray.from_arrays([0, len(ids)], ids)
+            yield pa.record_batch({"distinct_ids": distinct_ids, "block": [stream.getvalue().to_pybytes()]})
 
 
-def _spell_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spell_blocks(spell: _Speller, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
     matched: list[pa.RecordBatch] = []
     for batch in then_release(batches):
         start = 0
         for end in pc.indices_nonzero(batch["block"].is_valid()).to_pylist():
             pieces = pa.concat_batches([*matched, batch[start:end]]).drop_columns("block").drop_null()
-            yield _spell(pa.ipc.open_stream(batch["block"][end].as_py()).read_next_batch(), pieces)
+            yield spell(pa.ipc.open_stream(batch["block"][end].as_py(), options=options).read_next_batch(), pieces)
             matched, start = [], end + 1
         matched.append(batch[start:])
 
 
+def _spell_encoded(ids: pa.RecordBatch, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    return _spell(_as_encoded(ids), pieces)
+
+
 def _spell(rows: pa.RecordBatch, pieces: pa.RecordBatch) -> pa.RecordBatch:
     places = pc.index_in(rows["token_ids"].flatten(), pieces["id"])
     id_offsets = offsets_of(rows["token_ids"].value_lengths().fill_null(0).to_numpy())
