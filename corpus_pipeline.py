@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: its ids as 32-bit ``token_bytes``, and a digest of their decoding."""
     bpe = WordBpe.from_file(vocabulary_file(WORD_BPE_FILE))
-    return bpe.round_trip(docs).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return bpe.round_trip(docs, write_ids=True).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
