@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,40 +11,75 @@ from timepoint.analysis.calendar import reported_days
 from timepoint.analysis.propagation import CALL, RUN, calls
 from timepoint.analysis.stop_graph import trip_stops
 from timepoint.functions.service_time import HOUR, MINUTE, with_valid_seconds
+from timepoint.operators.groups import large_groups, treat_apart
 from timepoint.operators.quantiles import observed_quantile, quantile, value_counts
 from timepoint.operators.reshape import drop_missing
 from timepoint.operators.sequences import carry_forward, pair_with_previous
 from timepoint.sources.scratch import materialize
 
 REPORTED, CARRIED, ASSUMED = "reported", "carried", "assumed"
+STRETCH_CALLS = 4096
 
 _ALONG_RUN = ["stop_sequence", "planned_sec", "stop_id"]
 
 
+@dataclass(frozen=True)
+class RealizedTimetable:
+    """Every scheduled call of every date that has events, without repeating the timetable for each date.
+
+    ``months`` has one row per trip, ``stretch`` of its calls and ``month``. It holds the calls as arrays, the ``dates``
+    on which they run, and the delays of the ``observed`` dates. Only ``long_trips`` have more than one stretch.
+    """
+
+    months: DataFrame
+    long_trips: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        stop_times: DataFrame,
+        trips: DataFrame,
+        days: DataFrame,
+        delays: DataFrame,
+        stretch_calls: int = STRETCH_CALLS,
+    ) -> RealizedTimetable:
+        """Match events with the timetable. Cutting trips into stretches keeps a catch-all trip id out of one task."""
+        timed = with_valid_seconds(trip_stops(stop_times), "arrival_time", "planned_sec")
+        timed = materialize(timed.select("trip_id", *_ALONG_RUN))
+        long_trips = large_groups(timed, "trip_id", stretch_calls)
+        stretches = materialize(_stretches(timed, trips, long_trips, stretch_calls))
+        dates = F.sort_array(F.collect_list("service_date")).alias("dates")
+        running = materialize(reported_days(days, delays).groupBy("service_id", _month()).agg(dates))
+        observed = _observed(stretches, delays, long_trips)
+        months = stretches.join(running, "service_id").join(observed, ["trip_id", "stretch", "month"], "left")
+        return cls(materialize(months.drop("service_id")), long_trips)
+
+    def calls(self) -> DataFrame:
+        """One row per date and call, as in :func:`realized_calls`. Unpacking them takes no shuffle."""
+        runs = self.months.withColumn("service_date", F.explode("dates")).withColumn("run", _observed_run())
+        latest = F.get("run.delays", F.col("call_no"))
+        is_reported = F.array_contains("run.reported", F.col("call_no"))
+        return _each_call(runs).select(
+            *CALL,
+            "route_id",
+            "stop_sequence",
+            F.zeroifnull(latest).alias("delay_min"),
+            F.when(is_reported, REPORTED).when(latest.isNotNull(), CARRIED).otherwise(ASSUMED).alias("source"),
+            real_second(F.zeroifnull(latest)).alias("real_sec"),
+            "direction_id",
+            "stretch",
+        )
+
+
 def realized_calls(
-    stop_times: DataFrame, trips: DataFrame, days: DataFrame, delays: DataFrame, stretch_calls: int = 4096
+    stop_times: DataFrame, trips: DataFrame, days: DataFrame, delays: DataFrame, stretch_calls: int = STRETCH_CALLS
 ) -> DataFrame:
     """Every scheduled call of every date that has events, with its delay, the ``source`` of that, and ``real_sec``.
 
     A call without a report carries the delay of its run's last reported call, and before the first is assumed to be
     on time. A run is ordered one ``stretch`` of calls at a time, so a catch-all trip id cannot fill one task.
     """
-    runs = trips.join(materialize(reported_days(days, delays)), "service_id").select(*RUN, "route_id", "direction_id")
-    reports = calls(delays).withColumnRenamed("delay_min", "reported")
-    dated = _scheduled_calls(stop_times, stretch_calls).join(runs, "trip_id").join(reports, list(CALL), "left")
-
-    delay = F.zeroifnull("latest")
-    source = F.when(F.isnotnull("reported"), REPORTED).when(F.isnotnull("latest"), CARRIED).otherwise(ASSUMED)
-    return carry_forward(materialize(dated), RUN, _ALONG_RUN, "stretch", "reported", "latest").select(
-        *CALL,
-        "route_id",
-        "stop_sequence",
-        delay.alias("delay_min"),
-        source.alias("source"),
-        real_second(delay).alias("real_sec"),
-        "direction_id",
-        "stretch",
-    )
+    return RealizedTimetable.of(stop_times, trips, days, delays, stretch_calls).calls()
 
 
 def real_second(delay_min: Column) -> Column:
@@ -127,14 +164,77 @@ def running_time_advice(realized: DataFrame, covered_share: float = 0.85, min_pa
     )
 
 
-def _scheduled_calls(stop_times: DataFrame, stretch_calls: int) -> DataFrame:
-    scheduled = materialize(
-        with_valid_seconds(trip_stops(stop_times), "arrival_time", "planned_sec")
-        .groupBy("trip_id", "stop_id", "planned_sec")
-        .agg(F.min("stop_sequence").alias("stop_sequence"))
-        .withColumn("hour", F.floor(F.col("planned_sec") / HOUR))
-    )
-    place = ["trip_id", "stop_sequence", "hour"]
-    so_far = F.sum("count").over(Window.partitionBy("trip_id").orderBy("stop_sequence", "hour"))
-    later = scheduled.groupBy(*place).count().select(*place, F.floor(so_far / stretch_calls).alias("stretch"))
-    return scheduled.join(materialize(later.where("stretch > 0")), place, "left").fillna(0, "stretch").drop("hour")
+def _month() -> Column:
+    return F.trunc("service_date", "month").alias("month")
+
+
+def _observed_run() -> Column:
+    return F.try_element_at("observed", F.col("service_date"))
+
+
+def _each_call(stretches: DataFrame) -> DataFrame:
+    """One row for each call of a stretch, numbered from 0 in ``call_no``."""
+    numbered = stretches.select("*", F.posexplode("planned_secs").alias("call_no", "planned_sec"))
+    return numbered.withColumns({name: F.get(f"{name}s", F.col("call_no")) for name in ("stop_id", "stop_sequence")})
+
+
+def _stretches(timed: DataFrame, trips: DataFrame, long_trips: DataFrame, stretch_calls: int) -> DataFrame:
+    """One row per known trip and ``stretch``, with an array in running order for each property of its calls."""
+
+    def scheduled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("trip_id", "stop_id", "planned_sec").agg(F.min("stop_sequence").alias("stop_sequence"))
+
+    def packed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("trip_id", "stretch")
+            .agg(F.sort_array(F.collect_list(F.struct(*_ALONG_RUN))).alias("calls"))
+            .select("trip_id", "stretch", *(F.col(f"calls.{name}").alias(f"{name}s") for name in _ALONG_RUN))
+            .join(trips.select("trip_id", "route_id", "direction_id", "service_id"), "trip_id")
+        )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return packed(scheduled(rows.repartition("trip_id")).withColumn("stretch", F.lit(0).cast("long")))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        rows = materialize(scheduled(rows).withColumn("hour", F.floor(F.col("planned_sec") / HOUR)))
+        place = ["trip_id", "stop_sequence", "hour"]
+        so_far = F.sum("count").over(Window.partitionBy("trip_id").orderBy("stop_sequence", "hour"))
+        numbers = rows.groupBy(*place).count().select(*place, F.floor(so_far / stretch_calls).alias("stretch"))
+        return packed(rows.join(materialize(numbers), place))
+
+    return treat_apart(timed, long_trips, whole, cut)
+
+
+def _observed(stretches: DataFrame, delays: DataFrame, long_trips: DataFrame) -> DataFrame:
+    """Per trip, stretch and month, a map from date to the calls' ``delays`` and the numbers of those ``reported``."""
+    crowded = large_groups(delays, "trip_id").unionByName(long_trips)
+    stretches = stretches.withColumn("n_calls", F.size("stop_ids"))
+    part, reports = [*RUN, "stretch", "n_calls"], F.col("reports")
+    in_order = F.sort_array(F.collect_set(F.struct("call_no", "delay_min"))).alias("reports")
+
+    def by_trip(events: DataFrame) -> DataFrame:
+        reported = calls(events.repartition("trip_id")).withColumnsRenamed({"stop_id": "at", "planned_sec": "due"})
+        matched = _each_call(reported.join(stretches, "trip_id")).where("planned_sec = due AND stop_id = at")
+        return by_month(matched.groupBy(*part).agg(in_order), F.lit(None))
+
+    def by_call(events: DataFrame) -> DataFrame:
+        own = stretches.join(crowded, "trip_id", "semi")
+        matched = calls(events).join(_each_call(own), ["trip_id", "stop_id", "planned_sec"])
+        reporting = materialize(matched.groupBy(*part).agg(in_order))
+        runs = reporting.select(*RUN).distinct().join(own.select("trip_id", "stretch", "n_calls").distinct(), "trip_id")
+        closing = F.try_element_at(reports, F.lit(-1))["delay_min"]
+        handed_on = F.lag(closing).over(Window.partitionBy(*RUN).orderBy("stretch"))
+        parts = materialize(runs.join(reporting, part, "left").withColumn("handed_on", handed_on))
+        return by_month(carry_forward(parts, RUN, ["stretch"], "stretch", "handed_on", "opening"), F.col("opening"))
+
+    def start_of(report_no: Column | int) -> Column:
+        return F.coalesce(F.get(reports, report_no)["call_no"], "n_calls")
+
+    def by_month(parts: DataFrame, opening: Column) -> DataFrame:
+        carried = F.transform(reports, lambda last, n: F.array_repeat(last.delay_min, start_of(n + 1) - last.call_no))
+        of_each_call = F.concat(F.array_repeat(opening, start_of(0)), F.coalesce(F.flatten(carried), F.array()))
+        run = F.struct(of_each_call.alias("delays"), reports["call_no"].alias("reported"))
+        by_date = F.map_from_entries(F.collect_list(F.struct("service_date", run)))
+        return parts.groupBy("trip_id", "stretch", _month()).agg(by_date.alias("observed"))
+
+    return treat_apart(delays, crowded, by_trip, by_call)
