@@ -88,3 +88,11 @@ def test_dated_calls_are_unpacked_after_the_last_shuffle(moved_by, seldom_observ
 
 def test_trips_with_many_events_are_realized_alike(spark, messy, tiny_groups):
     assert_matches_sql(QUERIES["realized_timetable"](spark, messy), "realized_timetable", messy)
+
+
+def test_waits_move_no_calls_of_days_without_a_report(moved_by, seldom_observed):
+    assert moved_by("excess_wait_time", seldom_observed).total() < N_DATED_CALLS / 2
+
+
+def test_waits_of_large_routes_are_the_same(spark, sample, tiny_groups):
+    assert_matches_sql(QUERIES["excess_wait_time"](spark, sample), "excess_wait_time", sample)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from timepoint.analysis.calendar import reported_days
 from timepoint.analysis.propagation import CALL, RUN, calls
 from timepoint.analysis.stop_graph import trip_stops
 from timepoint.functions.service_time import HOUR, MINUTE, with_valid_seconds
-from timepoint.operators.groups import large_groups, treat_apart
+from timepoint.operators.groups import large_groups, per_group, treat_apart
 from timepoint.operators.quantiles import observed_quantile, quantile, value_counts
 from timepoint.operators.reshape import drop_missing
 from timepoint.operators.sequences import carry_forward, pair_with_previous
@@ -70,6 +70,14 @@ class RealizedTimetable:
             "stretch",
         )
 
+    def of_reporting_routes(self) -> RealizedTimetable:
+        """All runs of each route on the dates on which it has a report."""
+        key = ["route_id", "month"]
+        reporting = self.months.select(*key, F.explode(F.map_keys("observed")).alias("date"))
+        dates = materialize(reporting.groupBy(*key).agg(F.collect_set("date").alias("reporting")))
+        months = self.months.join(dates, key).withColumn("dates", F.array_intersect("dates", "reporting"))
+        return replace(self, months=months.drop("reporting"))
+
 
 def realized_calls(
     stop_times: DataFrame, trips: DataFrame, days: DataFrame, delays: DataFrame, stretch_calls: int = STRETCH_CALLS
@@ -92,6 +100,7 @@ def excess_waits(realized: DataFrame, longest_gap_min: int = 15, least_span_min:
 
     They only come at random while service is frequent: in spells at a stop that have no long planned gap, last long
     enough and have a report. Calls are counted per second first, which bounds the windows and changes no sum of gaps.
+    ``realized`` is read several times. It need not hold a route on the dates on which that has no report.
     """
     line = ["service_date", "route_id", "direction_id", "stop_id"]
     as_planned = Window.partitionBy(*line).orderBy("planned_sec")
@@ -103,20 +112,25 @@ def excess_waits(realized: DataFrame, longest_gap_min: int = 15, least_span_min:
         return F.try_divide(F.sum(f"{kind}_squares"), 2 * F.sum(f"{kind}_span"))
 
     kinds = ("planned", "real")
-    spells = (
-        drop_missing(realized, "route_id")
-        .groupBy(*line, "planned_sec", "real_sec")
-        .agg(F.count("*").alias("n_calls"), F.count_if(F.col("source") == REPORTED).alias("n_reported"))
-        .withColumn("opens", F.col("planned_sec") - F.lag("planned_sec").over(as_planned) > longest_gap_min * MINUTE)
-        .withColumn("spell", F.count_if("opens").over(as_planned))
-        .withColumns({f"{kind}_gap": gap(f"{kind}_sec") for kind in kinds})
-        .groupBy(*line, "spell")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_calls", "n_reported")),
-            *(F.sum(F.col(f"{kind}_gap") ** 2).alias(f"{kind}_squares") for kind in kinds),
-            *(((F.max(f"{kind}_sec") - F.min(f"{kind}_sec")) / MINUTE).alias(f"{kind}_span") for kind in kinds),
+    opens = F.col("planned_sec") - F.lag("planned_sec").over(as_planned) > longest_gap_min * MINUTE
+
+    def spells_of(routed: DataFrame) -> DataFrame:
+        return (
+            routed.groupBy(*line, "planned_sec", "real_sec")
+            .agg(F.count("*").alias("n_calls"), F.count_if("is_reported").alias("n_reported"))
+            .withColumn("opens", opens)
+            .withColumn("spell", F.count_if("opens").over(as_planned))
+            .withColumns({f"{kind}_gap": gap(f"{kind}_sec") for kind in kinds})
+            .groupBy(*line, "spell")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("n_calls", "n_reported")),
+                *(F.sum(F.col(f"{kind}_gap") ** 2).alias(f"{kind}_squares") for kind in kinds),
+                *(((F.max(f"{kind}_sec") - F.min(f"{kind}_sec")) / MINUTE).alias(f"{kind}_span") for kind in kinds),
+            )
         )
-    )
+
+    times = realized.select(*line, "planned_sec", "real_sec", (F.col("source") == REPORTED).alias("is_reported"))
+    spells = per_group(times, "route_id", spells_of)
     return (
         spells.where((F.col("planned_span") >= least_span_min) & (F.col("n_reported") > 0))
         .groupBy("route_id")

@@ -19,7 +19,7 @@ def realized_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait that passengers of frequent routes really have, beside the scheduled one."""
-    return realized.excess_waits(_realized_calls(Network(spark, data_dir)))
+    return realized.excess_waits(_timetable(Network(spark, data_dir)).of_reporting_routes().calls())
 
 
 def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,10 @@ def _realized_calls(network: Network) -> DataFrame:
     return realized.realized_calls(network.stop_times, network.trips, days, network.delays)
 
 
+def _timetable(network: Network) -> realized.RealizedTimetable:
+    days = service_days(network.calendar, network.calendar_dates)
+    return realized.RealizedTimetable.of(network.stop_times, network.trips, days, network.delays)
+
+
 def _replay(network: Network) -> DataFrame:
     return passengers.replay(network.ridership, network.transfers, materialize(_realized_calls(network)))
