@@ -96,3 +96,7 @@ def test_waits_move_no_calls_of_days_without_a_report(moved_by, seldom_observed)
 
 def test_waits_of_large_routes_are_the_same(spark, sample, tiny_groups):
     assert_matches_sql(QUERIES["excess_wait_time"](spark, sample), "excess_wait_time", sample)
+
+
+def test_advice_moves_no_calls_of_runs_without_a_report(moved_by, seldom_observed):
+    assert moved_by("running_time_advice", seldom_observed).total() < N_DATED_CALLS / 2

@@ -70,6 +70,11 @@ class RealizedTimetable:
             "stretch",
         )
 
+    def of_reporting_runs(self) -> RealizedTimetable:
+        """The runs that have a report, each from the stretch of its first report onwards."""
+        months = drop_missing(self.months, "observed")
+        return replace(self, months=months.withColumn("dates", F.array_intersect("dates", F.map_keys("observed"))))
+
     def of_reporting_routes(self) -> RealizedTimetable:
         """All runs of each route on the dates on which it has a report."""
         key = ["route_id", "month"]
@@ -148,9 +153,14 @@ def running_time_advice(realized: DataFrame, covered_share: float = 0.85, min_pa
     """Per route, pair of successive stops and hour, the running time that ``covered_share`` of the passes keep.
 
     A pass needs reports at both ends. One that is planned backwards is dropped, and one observed backwards counts as 0.
+    ``realized`` is read several times. It need not hold the runs without a report.
     """
+    return per_group(realized, "route_id", lambda routed: _advice(routed, covered_share, min_passes))
+
+
+def _advice(routed: DataFrame, covered_share: float, min_passes: int) -> DataFrame:
     carry = ["stop_id", "planned_sec", "real_sec", "source"]
-    pairs = pair_with_previous(drop_missing(realized, "route_id"), RUN, _ALONG_RUN, F.col("stretch"), carry)
+    pairs = pair_with_previous(routed, [*RUN, "route_id"], _ALONG_RUN, F.col("stretch"), carry)
     planned, observed = (F.col(second) - F.col(f"previous.{second}") for second in ("planned_sec", "real_sec"))
     key = ["route_id", "from_stop_id", "to_stop_id", "hour"]
     times = pairs.where((F.col("source") == REPORTED) & (F.col("previous.source") == REPORTED) & (planned >= 0)).select(

@@ -24,7 +24,7 @@ def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running time to schedule for each route, pair of successive stops and hour, from the observed ones."""
-    return realized.running_time_advice(materialize(_realized_calls(Network(spark, data_dir))))
+    return realized.running_time_advice(_timetable(Network(spark, data_dir)).of_reporting_runs().calls())
 
 
 def journey_replay(spark: SparkSession, data_dir: str) -> DataFrame:
