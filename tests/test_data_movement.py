@@ -8,8 +8,11 @@ import pytest
 
 from tests import networks
 from tests.networks import DAY_ONE, clock
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
+from tests.test_journeys import follow_each_party
+from timepoint.analysis import passengers, realized
 from timepoint.plans import catalog
+from timepoint.sources.network import Network
 
 QUERIES = catalog()
 DAYS = [DAY_ONE + timedelta(days=n) for n in range(40)]
@@ -100,3 +103,17 @@ def test_waits_of_large_routes_are_the_same(spark, sample, tiny_groups):
 
 def test_advice_moves_no_calls_of_runs_without_a_report(moved_by, seldom_observed):
     assert moved_by("running_time_advice", seldom_observed).total() < N_DATED_CALLS / 2
+
+
+def test_the_replay_moves_only_calls_that_passengers_may_use(moved_by, seldom_observed):
+    assert moved_by("journey_replay", seldom_observed).total() < N_DATED_CALLS / 2
+
+
+def test_rides_may_span_the_stretches_of_a_long_trip(spark, messy):
+    network, days = Network(spark, messy), QUERIES["service_days"](spark, messy)
+    timetable = realized.RealizedTimetable.of(network.stop_times, network.trips, days, network.delays, stretch_calls=3)
+    legs = passengers.replay(network.ridership, network.transfers, timetable)
+    assert_same_rows(
+        legs.select("journey_id", "leg_no", "outcome", "ready_sec", "trip_id", "board_sec", "arrival_sec"),
+        [row[:7] for row in follow_each_party(messy)],
+    )

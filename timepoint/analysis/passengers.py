@@ -7,13 +7,13 @@ however long the wait; if there is none that day, it is stranded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.analysis.propagation import RUN
-from timepoint.analysis.realized import real_second
+from timepoint.analysis.realized import RealizedTimetable, real_second
 from timepoint.functions.numbers import sum_or_zero
 from timepoint.functions.service_time import DAY, MINUTE, service_seconds
 from timepoint.functions.text import route_label
@@ -24,26 +24,25 @@ from timepoint.workers import side_by_side
 PLANNED, MISSED, STRANDED = "planned", "missed", "stranded"
 DEFAULT_CHANGE_SEC = 120
 
+# Takes rides with their ``route_id``, and may change their ``board_delay_min`` and ``alight_delay_min``.
+Timing = Callable[[DataFrame], DataFrame]
+
 _ENDS = ("board", "alight")
 _RELATION = ["service_date", "board_stop_id", "alight_stop_id"]
 
 
-def replay(ridership: DataFrame, transfers: DataFrame, realized: DataFrame) -> DataFrame:
+def replay(
+    ridership: DataFrame, transfers: DataFrame, realized: RealizedTimetable, timing: Timing | None = None
+) -> DataFrame:
     """One row for each leg that is reached: its ``outcome``, ``ready_sec``, and the trip and times of the ride.
 
-    ``realized`` is read several times. Journeys without passengers, or with a leg that does not name two of its calls
-    in travel order, are left out. Each pass follows all journeys through one more leg.
+    Journeys without passengers, or with a leg that does not name two calls of ``realized`` in travel order, are left
+    out. ``timing`` may change the delays of every ride.
     """
-    legs = _planned_legs(ridership, transfers, realized)
-    rides = _rides(legs.where(F.col("leg_no") > 1).select(*_RELATION).distinct(), realized)
-    firsts = {"ready_sec": F.col("board_planned_sec"), "outcome": F.lit(PLANNED)}
-    travelled = [legs.where(F.col("leg_no") == 1).withColumns(firsts)]
-    for leg_no in range(2, (legs.agg(F.max("leg_no")).first()[0] or 0) + 1):
-        arrived = travelled[-1].select("journey_id", "ride.arrival_sec").dropna()
-        waiting = legs.where(F.col("leg_no") == leg_no).join(arrived, "journey_id")
-        ready = waiting.withColumn("ready_sec", F.col("arrival_sec") + F.col("change_sec")).drop("arrival_sec")
-        travelled.append(materialize(_board(ready, rides)))
-    return stack(travelled).select("*", "ride.*").drop("ride", "change_sec")
+    timing = timing or _as_reported
+    legs = _until_first_miss(_with_ride(timing(_planned_legs(ridership, transfers, realized))))
+    rides = _rides(legs.where(F.col("off_plan") > 0).select(*_RELATION).distinct(), realized)
+    return _follow(legs, _with_ride(timing(rides)))
 
 
 def stop_crowding(travelled: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def stop_crowding(travelled: DataFrame) -> DataFrame:
 def passenger_impact(
     ridership: DataFrame,
     transfers: DataFrame,
-    realized: DataFrame,
+    realized: RealizedTimetable,
     routes: DataFrame,
     improved_routes: DataFrame,
     factor: float = 0.5,
@@ -88,12 +87,17 @@ def passenger_impact(
     next day's vehicles and so loses a day; those minutes are also shown apart. A saving can be negative, where a change
     only held because the onward vehicle was late.
     """
-    improved_routes, delay = materialize(improved_routes.select("route_id")), F.col("delay_min")
-    improved = mark_members(realized, improved_routes, "is_improved").withColumn(
-        "real_sec", real_second(delay * F.when(F.col("is_improved") & (delay > 0), 1.0 - factor).otherwise(1.0))
-    )
-    now, scenario = (partial(replay, ridership, transfers, calls) for calls in (realized, improved))
-    replayed = side_by_side(realized.sparkSession, {"now": now, "scenario": scenario})
+    improved_routes = materialize(improved_routes.select("route_id"))
+
+    def cut(delay: Column) -> Column:
+        return delay * F.when(F.col("is_improved") & (delay > 0), 1.0 - factor).otherwise(1.0)
+
+    def improved(rides: DataFrame) -> DataFrame:
+        delays = {f"{end}_delay_min": cut(F.col(f"{end}_delay_min")) for end in _ENDS}
+        return mark_members(rides, improved_routes, "is_improved").withColumns(delays).drop("is_improved")
+
+    now, scenario = (partial(replay, ridership, transfers, realized, timing) for timing in (_as_reported, improved))
+    replayed = side_by_side(ridership.sparkSession, {"now": now, "scenario": scenario})
     journeys = stack(_losses(legs).withColumn("case", F.lit(name)) for name, legs in replayed.items())
 
     def total(case: str, per_passenger: Column) -> Column:
@@ -129,23 +133,23 @@ def _losses(travelled: DataFrame) -> DataFrame:
     )
 
 
-def _calls_as(realized: DataFrame, end: str, *more: str) -> DataFrame:
-    names = ("stop_id", "planned_sec", "stop_sequence", "real_sec")
-    return realized.select(*RUN, *more, *(F.col(name).alias(f"{end}_{name}") for name in names))
+def _as_reported(rides: DataFrame) -> DataFrame:
+    return rides
 
 
-def _ride() -> Column:
-    """A ride between two calls. The better of two rides is the smaller."""
-    arrives, leaves = F.col("alight_real_sec"), F.col("board_real_sec")
-    return F.struct(arrives.alias("arrival_sec"), leaves.alias("board_sec"), "trip_id")
+def _with_ride(rows: DataFrame) -> DataFrame:
+    """Turn a trip and the delays of two of its calls into a ``ride``. The better of two rides is the smaller."""
+    leaves, arrives = (real_second(F.col(f"{end}_delay_min"), f"{end}_planned_sec") for end in _ENDS)
+    ride = F.struct(arrives.alias("arrival_sec"), leaves.alias("board_sec"), "trip_id")
+    return rows.withColumn("ride", ride).drop("trip_id", *(f"{end}_delay_min" for end in _ENDS))
 
 
 def _goes_forward() -> Column:
     return F.col("board_stop_sequence") < F.col("alight_stop_sequence")
 
 
-def _planned_legs(ridership: DataFrame, transfers: DataFrame, realized: DataFrame) -> DataFrame:
-    """The legs of sound journeys, each with its planned ``ride`` as that really ran, and the time to change to it."""
+def _planned_legs(ridership: DataFrame, transfers: DataFrame, realized: RealizedTimetable) -> DataFrame:
+    """The legs of sound journeys, each with the delays at both its ends and the time to change to it."""
     legs = (
         ridership.where(F.col("passengers") > 0)
         .select("*", F.posexplode("legs").alias("place", "leg"))
@@ -158,13 +162,11 @@ def _planned_legs(ridership: DataFrame, transfers: DataFrame, realized: DataFram
         )
     )
     matched = materialize(
-        legs.join(_calls_as(realized, "board", "route_id"), [*RUN, "board_stop_id", "board_planned_sec"])
-        .join(_calls_as(realized, "alight"), [*RUN, "alight_stop_id", "alight_planned_sec"])
+        realized.with_calls(legs, _ENDS)
         .where(_goes_forward())
         .withColumn("n_matched", F.count("*").over(Window.partitionBy("journey_id")))
         .where(F.col("n_matched") == F.col("n_legs"))
-        .withColumn("ride", _ride())
-        .drop("n_matched", "trip_id", *(f"{end}_{name}" for end in _ENDS for name in ("stop_sequence", "real_sec")))
+        .drop("n_matched", *(f"{end}_stop_sequence" for end in _ENDS))
     )
     change_times = materialize(
         transfers.where(F.col("min_transfer_time") >= 0)
@@ -176,28 +178,54 @@ def _planned_legs(ridership: DataFrame, transfers: DataFrame, realized: DataFram
     return stack([matched.where(F.col("leg_no") == 1), timed], fill_missing=True).drop("from_stop_id")
 
 
-def _rides(relations: DataFrame, realized: DataFrame) -> DataFrame:
-    """For the wanted pairs of stops only, the ``best`` ride that leaves at each ``second``.
+def _until_first_miss(legs: DataFrame) -> DataFrame:
+    """Give legs the ``ready_sec`` that holds while all goes to plan, and number those from the first missed change on.
+
+    That number is ``off_plan``. It is 0 for the legs that are sure to be ridden as planned.
+    """
+    along, is_change = Window.partitionBy("journey_id").orderBy("leg_no"), F.col("leg_no") > 1
+    after_change = F.lag("ride.arrival_sec").over(along) + F.col("change_sec")
+    changing = materialize(
+        legs.where(F.col("n_legs") > 1)
+        .withColumn("ready_sec", F.when(is_change, after_change).otherwise(F.col("board_planned_sec")))
+        .withColumn("has_missed", F.bool_or(is_change & (F.col("ride.board_sec") < F.col("ready_sec"))).over(along))
+        .withColumn("off_plan", F.count_if("has_missed").over(along))
+        .drop("has_missed")
+    )
+    direct = {"ready_sec": F.col("board_planned_sec"), "off_plan": F.lit(0)}
+    return legs.where(F.col("n_legs") == 1).withColumns(direct).unionByName(changing)
+
+
+def _rides(relations: DataFrame, realized: RealizedTimetable) -> DataFrame:
+    """For the wanted dates and pairs of stops only, every trip from the one to the other, with its times and delays.
 
     A pair's trips are found from the quieter of its stops, so a hub's calls are not repeated for every destination.
     """
-    traffic = materialize(realized.groupBy("stop_id").count())
+    traffic = materialize(realized.served_stops().groupBy("stop_id").count())
     for end in _ENDS:
         relations = relations.join(traffic.toDF(f"{end}_stop_id", f"{end}_traffic"), f"{end}_stop_id")
-    relations = materialize(relations)
     quiet_at_boarding = F.col("board_traffic") <= F.col("alight_traffic")
-
-    def with_calls(pairs: DataFrame, *ends: str) -> DataFrame:
-        at_quiet_end = pairs.join(_calls_as(realized, ends[0]), ["service_date", f"{ends[0]}_stop_id"])
-        return at_quiet_end.join(_calls_as(realized, ends[1]), [*RUN, f"{ends[1]}_stop_id"])
-
-    return materialize(
-        with_calls(relations.where(quiet_at_boarding), "board", "alight")
-        .unionByName(with_calls(relations.where(~quiet_at_boarding), "alight", "board"))
-        .where(_goes_forward() & (F.col("board_real_sec") <= F.col("alight_real_sec")))
-        .groupBy(*_RELATION, F.col("board_real_sec").alias("second"))
-        .agg(F.min(_ride()).alias("best"))
+    quieter = F.when(quiet_at_boarding, F.col("board_stop_id")).otherwise(F.col("alight_stop_id"))
+    trips = realized.with_trips_at(materialize(relations), quieter).select(*_RELATION, "trip_id")
+    rides = realized.with_calls(trips, _ENDS).where(_goes_forward())
+    return materialize(rides.drop(*(f"{end}_stop_sequence" for end in _ENDS)))
+
+
+def _follow(legs: DataFrame, rides: DataFrame) -> DataFrame:
+    """Finish the journeys of :func:`_until_first_miss`. Each pass takes those that are off plan through one leg."""
+    best = materialize(
+        rides.where(F.col("ride.board_sec") <= F.col("ride.arrival_sec"))
+        .groupBy(*_RELATION, F.col("ride.board_sec").alias("second"))
+        .agg(F.min("ride").alias("best"))
     )
+    travelled = [legs.where(F.col("off_plan") == 0).withColumn("outcome", F.lit(PLANNED))]
+    for step in range(1, (legs.agg(F.max("off_plan")).first()[0] or 0) + 1):
+        ready = legs.where(F.col("off_plan") == step)
+        if step > 1:
+            waiting = ready.join(travelled[-1].select("journey_id", "ride.arrival_sec").dropna(), "journey_id")
+            ready = waiting.withColumn("ready_sec", F.col("arrival_sec") + F.col("change_sec")).drop("arrival_sec")
+        travelled.append(materialize(_board(materialize(ready), best)))
+    return stack(travelled).select("*", "ride.*").drop("ride", "change_sec", "off_plan")
 
 
 def _board(ready: DataFrame, rides: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +73,47 @@ class RealizedTimetable:
             "stretch",
         )
 
+    def served_stops(self) -> DataFrame:
+        """One row for each ``stop_id`` of each ``trip_id`` that runs in a ``month``."""
+        served = self.months.select("month", "trip_id", F.explode(F.array_distinct("stop_ids")).alias("stop_id"))
+        return treat_apart(served, self.long_trips, lambda whole: whole, lambda stretches: stretches.distinct())
+
+    def with_trips_at(self, rows: DataFrame, stop: Column) -> DataFrame:
+        """Repeat dated rows for each ``trip_id`` that calls at their ``stop``, on their date or in its month."""
+        key = ["month", "stop_id"]
+        return rows.select("*", _month(), stop.alias("stop_id")).join(self.served_stops(), key).drop(*key)
+
+    def with_calls(self, rows: DataFrame, ends: Sequence[str]) -> DataFrame:
+        """Join rows that name a run with its ``route_id``, and for each of the ``ends`` with its calls there.
+
+        An end is named by ``<end>_stop_id``, and by ``<end>_planned_sec`` if the rows have that. The result has both,
+        and ``<end>_stop_sequence`` and ``<end>_delay_min``. Only the calls of long trips are shuffled one by one.
+        """
+        details = ("stop_id", "planned_sec", "stop_sequence", "delay_min")
+        given = {end: [name for name in details if f"{end}_{name}" in rows.columns] for end in ends}
+        found = {end: {f"{end}_{name}": F.col(name) for name in details if name not in given[end]} for end in ends}
+        columns = [*rows.columns, "route_id", *(name for end in ends for name in found[end])]
+
+        def names_call(end: str) -> Column:
+            return reduce(and_, (F.col(f"{end}_{name}") == F.col(name) for name in given[end]))
+
+        def in_arrays(wanted: DataFrame) -> DataFrame:
+            runs = wanted.select("*", _month()).join(self.months, ["trip_id", "month"])
+            runs = runs.where(F.array_contains("dates", F.col("service_date"))).withColumn("run", _observed_run())
+            for end in ends:
+                each = _each_call(runs).withColumn("delay_min", F.zeroifnull(F.get("run.delays", F.col("call_no"))))
+                runs = each.where(names_call(end)).withColumns(found[end]).drop("call_no", *details)
+            return runs.select(*columns)
+
+        def one_by_one(wanted: DataFrame) -> DataFrame:
+            each = replace(self, months=self.months.join(self.long_trips, "trip_id", "semi")).calls()
+            for end in ends:
+                at_end = each.select(*RUN, "route_id", *(F.col(name).alias(f"{end}_{name}") for name in details))
+                wanted = wanted.drop("route_id").join(at_end, [*RUN, *(f"{end}_{name}" for name in given[end])])
+            return wanted.select(*columns)
+
+        return treat_apart(rows, self.long_trips, in_arrays, one_by_one)
+
     def of_reporting_runs(self) -> RealizedTimetable:
         """The runs that have a report, each from the stretch of its first report onwards."""
         months = drop_missing(self.months, "observed")
@@ -95,9 +139,9 @@ def realized_calls(
     return RealizedTimetable.of(stop_times, trips, days, delays, stretch_calls).calls()
 
 
-def real_second(delay_min: Column) -> Column:
+def real_second(delay_min: Column, planned: str = "planned_sec") -> Column:
     """When a call with that delay takes place, never bounded or wrapped."""
-    return F.col("planned_sec") + F.round(delay_min.cast("double") * MINUTE).cast("long")
+    return F.col(planned) + F.round(delay_min.cast("double") * MINUTE).cast("long")
 
 
 def excess_waits(realized: DataFrame, longest_gap_min: int = 15, least_span_min: int = 60) -> DataFrame:

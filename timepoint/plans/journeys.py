@@ -9,7 +9,6 @@ from timepoint.analysis.calendar import service_days
 from timepoint.analysis.kpis import NetworkKpis
 from timepoint.analysis.scenario import Improvement
 from timepoint.sources.network import Network
-from timepoint.sources.scratch import materialize
 
 
 def realized_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +41,8 @@ def passenger_delay_impact(spark: SparkSession, data_dir: str, improvement: Impr
     """Passenger minutes lost by the end of whole journeys, and how many the route improvements would save."""
     network = Network(spark, data_dir)
     improved = scoring.top_routes(NetworkKpis(network).priority, improvement.top_n)
-    calls = materialize(_realized_calls(network))
     return passengers.passenger_impact(
-        network.ridership, network.transfers, calls, network.routes, improved, improvement.factor
+        network.ridership, network.transfers, _timetable(network), network.routes, improved, improvement.factor
     )
 
 
@@ -59,4 +57,4 @@ def _timetable(network: Network) -> realized.RealizedTimetable:
 
 
 def _replay(network: Network) -> DataFrame:
-    return passengers.replay(network.ridership, network.transfers, materialize(_realized_calls(network)))
+    return passengers.replay(network.ridership, network.transfers, _timetable(network))
