@@ -117,3 +117,7 @@ def test_rides_may_span_the_stretches_of_a_long_trip(spark, messy):
         legs.select("journey_id", "leg_no", "outcome", "ready_sec", "trip_id", "board_sec", "arrival_sec"),
         [row[:7] for row in follow_each_party(messy)],
     )
+
+
+def test_a_scenario_does_not_move_the_timetable_again(moved_by, seldom_observed):
+    assert moved_by("passenger_delay_impact", seldom_observed).total() < N_DATED_CALLS

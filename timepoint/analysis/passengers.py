@@ -7,7 +7,7 @@ however long the wait; if there is none that day, it is stranded.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,18 +31,27 @@ _ENDS = ("board", "alight")
 _RELATION = ["service_date", "board_stop_id", "alight_stop_id"]
 
 
-def replay(
-    ridership: DataFrame, transfers: DataFrame, realized: RealizedTimetable, timing: Timing | None = None
-) -> DataFrame:
+def replay(ridership: DataFrame, transfers: DataFrame, realized: RealizedTimetable) -> DataFrame:
     """One row for each leg that is reached: its ``outcome``, ``ready_sec``, and the trip and times of the ride.
 
     Journeys without passengers, or with a leg that does not name two calls of ``realized`` in travel order, are left
-    out. ``timing`` may change the delays of every ride.
+    out.
     """
-    timing = timing or _as_reported
-    legs = _until_first_miss(_with_ride(timing(_planned_legs(ridership, transfers, realized))))
-    rides = _rides(legs.where(F.col("off_plan") > 0).select(*_RELATION).distinct(), realized)
-    return _follow(legs, _with_ride(timing(rides)))
+    return replay_cases(ridership, transfers, realized, {"now": _as_reported})["now"]
+
+
+def replay_cases(
+    ridership: DataFrame, transfers: DataFrame, realized: RealizedTimetable, cases: Mapping[str, Timing]
+) -> dict[str, DataFrame]:
+    """A :func:`replay` under the delays of each case. Legs and other rides are found in the timetable once for all."""
+    spark, planned = ridership.sparkSession, _planned_legs(ridership, transfers, realized)
+    legs = side_by_side(
+        spark, {case: partial(_until_first_miss, _with_ride(timing(planned))) for case, timing in cases.items()}
+    )
+    rides = _rides(stack(legs.values()).where(F.col("off_plan") > 0).select(*_RELATION).distinct(), realized)
+    return side_by_side(
+        spark, {case: partial(_follow, legs[case], _with_ride(timing(rides))) for case, timing in cases.items()}
+    )
 
 
 def stop_crowding(travelled: DataFrame) -> DataFrame:
@@ -96,8 +105,7 @@ def passenger_impact(
         delays = {f"{end}_delay_min": cut(F.col(f"{end}_delay_min")) for end in _ENDS}
         return mark_members(rides, improved_routes, "is_improved").withColumns(delays).drop("is_improved")
 
-    now, scenario = (partial(replay, ridership, transfers, realized, timing) for timing in (_as_reported, improved))
-    replayed = side_by_side(ridership.sparkSession, {"now": now, "scenario": scenario})
+    replayed = replay_cases(ridership, transfers, realized, {"now": _as_reported, "scenario": improved})
     journeys = stack(_losses(legs).withColumn("case", F.lit(name)) for name, legs in replayed.items())
 
     def total(case: str, per_passenger: Column) -> Column:
