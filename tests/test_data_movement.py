@@ -121,3 +121,7 @@ def test_rides_may_span_the_stretches_of_a_long_trip(spark, messy):
 
 def test_a_scenario_does_not_move_the_timetable_again(moved_by, seldom_observed):
     assert moved_by("passenger_delay_impact", seldom_observed).total() < N_DATED_CALLS
+
+
+def test_crowding_moves_only_calls_that_passengers_may_use(moved_by, seldom_observed):
+    assert moved_by("stop_crowding", seldom_observed).total() < N_DATED_CALLS / 2

@@ -17,6 +17,7 @@ from timepoint.analysis.realized import RealizedTimetable, real_second
 from timepoint.functions.numbers import sum_or_zero
 from timepoint.functions.service_time import DAY, MINUTE, service_seconds
 from timepoint.functions.text import route_label
+from timepoint.operators.groups import per_group
 from timepoint.operators.reshape import mark_members, stack
 from timepoint.sources.scratch import materialize
 from timepoint.workers import side_by_side
@@ -56,13 +57,17 @@ def replay_cases(
 
 def stop_crowding(travelled: DataFrame) -> DataFrame:
     """Per stop and date: who boards, how long they wait, and the most that wait at once. From :func:`replay`."""
+    boardings = travelled.where(F.col("outcome") != STRANDED).withColumnRenamed("board_stop_id", "stop_id")
+    return per_group(boardings, "stop_id", _crowding)
+
+
+def _crowding(boardings: DataFrame) -> DataFrame:
     place, passengers = ["stop_id", "service_date"], F.col("passengers").cast("long")
     waited = F.greatest(F.col("board_sec") - F.col("ready_sec"), F.lit(0))
     comes = F.col("boards") == 0
     by_second = (
-        travelled.where(F.col("outcome") != STRANDED)
-        .select("*", F.posexplode(F.array("ready_sec", F.col("ready_sec") + waited)).alias("boards", "second"))
-        .groupBy(F.col("board_stop_id").alias("stop_id"), "service_date", "second")
+        boardings.select("*", F.posexplode(F.array("ready_sec", F.col("ready_sec") + waited)).alias("boards", "second"))
+        .groupBy(*place, "second")
         .agg(
             F.sum(F.when(comes, passengers)).alias("n_boarding"),
             F.sum(F.when(comes & (F.col("leg_no") > 1), passengers)).alias("n_changing"),
