@@ -1,7 +1,7 @@
 """How many rows the jobs shuffle and write. All networks here are made up."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 import pytest
@@ -18,6 +18,7 @@ QUERIES = catalog()
 DAYS = [DAY_ONE + timedelta(days=n) for n in range(40)]
 N_ROUTES, N_TRIPS, N_STOPS = 20, 200, 20
 N_DATED_CALLS = len(DAYS) * N_TRIPS * N_STOPS
+N_EVENTS = 10 * N_TRIPS * N_STOPS
 
 
 def route(trip):
@@ -56,6 +57,18 @@ def seldom_observed(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def fully_observed(tmp_path_factory):
+    """Every call of ten days reports, and about one in a hundred is corrected."""
+    calls = [(day, trip, stop) for day in DAYS[:10] for trip in range(N_TRIPS) for stop in range(N_STOPS)]
+    issued = datetime(2025, 12, 1, tzinfo=UTC)
+    return write_line(
+        tmp_path_factory.mktemp("fully_observed"),
+        delays=[event(*call, n % 7) for n, call in enumerate(calls)],
+        delay_updates=[(n, issued + timedelta(hours=n), "upsert", *event(*at, 9)) for n, at in enumerate(calls[::97])],
+    )
+
+
 @pytest.fixture
 def moved_by(spark, many_tasks):
     """Run a query without automatic broadcasts, and add up the figures of its stages."""
@@ -125,3 +138,13 @@ def test_a_scenario_does_not_move_the_timetable_again(moved_by, seldom_observed)
 
 def test_crowding_moves_only_calls_that_passengers_may_use(moved_by, seldom_observed):
     assert moved_by("stop_crowding", seldom_observed).total() < N_DATED_CALLS / 2
+
+
+def test_a_merge_does_not_shuffle_the_events_that_it_leaves_alone(spark, moved_by, fully_observed):
+    assert moved_by("delay_update_merge", fully_observed)["shuffled"] < N_EVENTS / 4
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_an_overfull_sieve_changes_no_rows(spark, messy, monkeypatch):
+    monkeypatch.setattr("timepoint.operators.sieve._MOST_WORDS", 2)
+    assert_matches_sql(QUERIES["delay_update_merge"](spark, messy), "delay_update_merge", messy)

@@ -19,7 +19,9 @@ from timepoint.functions.service_time import (
     with_valid_seconds,
 )
 from timepoint.operators.ranking import top_rows
-from timepoint.sources.schemas import EVENT_COLUMNS
+from timepoint.operators.reshape import stack
+from timepoint.operators.sieve import sift
+from timepoint.sources.schemas import EVENT_COLUMNS, EVENTS
 
 EVENT_KEY = (*RUN, "stop_id", "planned_arrival")
 
@@ -42,9 +44,14 @@ def winning_messages(messages: DataFrame) -> DataFrame:
 
 
 def corrected_events(events: DataFrame, winners: DataFrame) -> DataFrame:
-    """``events`` without the rows that a winning message names, and with one row for each winning upsert."""
-    untouched = events.join(winners, list(EVENT_KEY), "anti").select(*EVENT_COLUMNS)
-    return untouched.unionByName(_upserts(winners).select(*EVENT_COLUMNS))
+    """``events`` without the rows that a winning message names, and with one row for each winning upsert.
+
+    Both tables are read more than once, so that only the events that a message may name are shuffled.
+    """
+    key_hash = F.xxhash64(*(F.col(name).cast(EVENTS[name].dataType) for name in EVENT_KEY))
+    suspects, unnamed = sift(events, key_hash, winners.select(key_hash))
+    parts = (unnamed, suspects.join(winners, list(EVENT_KEY), "anti"), _upserts(winners))
+    return stack(part.select(*EVENT_COLUMNS) for part in parts)
 
 
 def run_status(winners: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def apply_messages(store: TableStore, messages: DataFrame) -> None:
 
         def correct() -> DataFrame:
             events = corrected_events(store.read("events", days), _update_winners(store, update, messages, days))
-            return update.replace_parts("events", events, "service_date", days)
+            return update.replace_parts("events", events, "service_date", days, gather=False)
 
         side_by_side(store.spark, {"events": correct, "ignored": partial(update.append, "ignored_messages", ignored)})
 

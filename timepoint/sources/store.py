@@ -37,6 +37,7 @@ Folders = dict[str, list[str]]
 _PART = "stored_part"
 _UNDATED = "undated"
 _MAX_APPENDS = 16
+_MAX_OPEN_FILES = 64
 
 log = logging.getLogger(__name__)
 
@@ -189,7 +190,11 @@ class Update:
             rows.write.parquet(f"{self._root}/data/{folder}")
             return self._record(name, rows.schema, {_UNDATED: folder}, kept)
         split = rows.withColumn(_PART, F.coalesce(as_column(part).cast("string"), F.lit(_UNDATED)))
-        written = self._write_parts(split.hint("rebalance", _PART) if gather else split, folder)
+        if gather:
+            written = self._write_parts(split.hint("rebalance", _PART), folder)
+        else:
+            with _open_file_per_part(rows.sparkSession):
+                written = self._write_parts(split, folder)
         return self._record(name, rows.schema, written, kept)
 
     def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
@@ -203,6 +208,20 @@ class Update:
         return _read_folders(self._spark, self._root, list(written.values()), schema)
 
 
+@contextmanager
+def _open_file_per_part(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several parts at once. By default they sort their rows by part first, and spill them."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _read_folders(spark: SparkSession, root: Location, folders: list[str], schema: StructType) -> DataFrame:
     if not folders:
         return empty_table(spark, schema)
