@@ -148,3 +148,12 @@ def test_a_merge_does_not_shuffle_the_events_that_it_leaves_alone(spark, moved_b
 def test_an_overfull_sieve_changes_no_rows(spark, messy, monkeypatch):
     monkeypatch.setattr("timepoint.operators.sieve._MOST_WORDS", 2)
     assert_matches_sql(QUERIES["delay_update_merge"](spark, messy), "delay_update_merge", messy)
+
+
+def test_connections_at_ordinary_stops_take_one_shuffle(moved_by, fully_observed):
+    # Merging the reports of a call and finding its route take the other two.
+    assert moved_by("missed_connections", fully_observed)["shuffled"] < 3.5 * N_EVENTS
+
+
+def test_connections_at_hubs_are_the_same(spark, messy, tiny_groups):
+    assert_matches_sql(QUERIES["missed_connections"](spark, messy), "missed_connections", messy)

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.analysis.propagation import calls
 from timepoint.functions.service_time import MINUTE
+from timepoint.operators.groups import per_group
 from timepoint.operators.ranking import top_rows
 from timepoint.operators.reshape import drop_missing
 from timepoint.sources.scratch import materialize
 
+_PLACE = ("stop_id", "service_date")
+_OFFERS = ("next_offer", "other_offer")
+
 
 @dataclass(frozen=True)
 class ChangeWindow:
@@ -31,36 +36,54 @@ def with_connections(routed_calls: DataFrame, change: ChangeWindow = ChangeWindo
     """Give each call its connection as ``onward``, or null: the first call of another route in the window.
 
     Joining the calls of a stop to each other would be quadratic. Instead its seconds are swept once, from late to
-    early. Only the first calls of two routes in a second can be anyone's connection, so a window holds three rows a
-    second however busy the stop: those two offers, and one request for all who arrive then. The last offer that the
-    sweep passed is the earliest that they can reach; a call of that same route gets the offer at which the route last
-    changed.
+    early. The calls of most stops are swept as they are, after one shuffle; those of a hub are thinned out first.
+    """
+
+    def every_call(rows: DataFrame) -> DataFrame:
+        return _sweep(rows, F.lit(True), change).select(*rows.columns, *_OFFERS)
+
+    answered = per_group(materialize(routed_calls), "stop_id", every_call, partial(_sweep_by_second, change=change))
+    onward = F.coalesce(_next_if_other_route(), "other_offer")
+    in_time = F.when(onward["planned_sec"] <= F.col("planned_sec") + change.most_min * MINUTE, onward)
+    return answered.select(*routed_calls.columns, in_time.alias("onward"))
+
+
+def _sweep_by_second(routed_calls: DataFrame, change: ChangeWindow) -> DataFrame:
+    """Give each call its offers, with three rows a second in a window however busy the stop.
+
+    Only the first calls of two routes in a second can be anyone's connection, and one request serves all who arrive.
     """
-    routed_calls, place = materialize(routed_calls), ["service_date", "stop_id"]
-    moment, planned = [*place, "planned_sec"], F.col("planned_sec")
+    moment = [*_PLACE, "planned_sec"]
     first_of_route = top_rows(routed_calls, 1, ["trip_id"], [*moment, "route_id"]).drop("rank_no")
-    late_to_early = Window.partitionBy(*place).orderBy(*map(F.desc, ("second", "is_offer", "trip_id")))
+    answers = _sweep(top_rows(first_of_route, 2, ["trip_id"], moment), F.col("rank_no") == 1, change)
+    return routed_calls.join(answers.select(*moment, *_OFFERS), moment)
+
+
+def _sweep(routed_calls: DataFrame, asks: Column, change: ChangeWindow) -> DataFrame:
+    """Every call is an offer. Give each one that ``asks`` the earliest that it can reach, as ``next_offer``.
+
+    That is the last offer that the sweep passed. ``other_offer`` is the one at which the route last changed.
+    """
+    planned, is_offer = F.col("planned_sec"), F.col("is_offer")
+    late_to_early = Window.partitionBy(*_PLACE).orderBy(*map(F.desc, ("second", "is_offer", "trip_id")))
 
     def last_passed(column: str) -> Column:
         return F.expr(f"lag({column}) IGNORE NULLS").over(late_to_early)
 
-    is_offer = F.col("is_offer")
-    next_if_other_route = F.when(F.col("next_offer.route_id") != F.col("route_id"), F.col("next_offer"))
-    answers = (
-        top_rows(first_of_route, 2, ["trip_id"], moment)
-        .withColumn("is_offer", F.explode(F.lit([True, False])))
-        .where(is_offer | (F.col("rank_no") == 1))
+    return (
+        routed_calls.withColumn("is_offer", F.explode(F.lit([True, False])))
+        .where(is_offer | asks)
         .withColumn("second", F.when(is_offer, planned).otherwise(planned + change.least_min * MINUTE))
         .withColumn("offer", F.when(is_offer, F.struct("route_id", "planned_sec", "delay_min")))
         .withColumn("next_offer", last_passed("offer"))
-        .withColumn("route_change", F.when(is_offer, next_if_other_route))
+        .withColumn("route_change", F.when(is_offer, _next_if_other_route()))
         .withColumn("other_offer", last_passed("route_change"))
         .where(~is_offer)
-        .select(*moment, "next_offer", "other_offer")
     )
-    onward = F.coalesce(next_if_other_route, "other_offer")
-    in_time = F.when(onward["planned_sec"] <= planned + change.most_min * MINUTE, onward)
-    return routed_calls.join(answers, moment).select(*routed_calls.columns, in_time.alias("onward"))
+
+
+def _next_if_other_route() -> Column:
+    return F.when(F.col("next_offer.route_id") != F.col("route_id"), F.col("next_offer"))
 
 
 def missed_connections(delays: DataFrame, trips: DataFrame, change: ChangeWindow = ChangeWindow()) -> DataFrame:
