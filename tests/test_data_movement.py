@@ -157,3 +157,14 @@ def test_connections_at_ordinary_stops_take_one_shuffle(moved_by, fully_observed
 
 def test_connections_at_hubs_are_the_same(spark, messy, tiny_groups):
     assert_matches_sql(QUERIES["missed_connections"](spark, messy), "missed_connections", messy)
+
+
+def test_the_ends_of_ordinary_runs_take_one_shuffle(moved_by, fully_observed):
+    # Without broadcasts, each of the three past rates takes another.
+    assert moved_by("trip_end_delay_model", fully_observed)["shuffled"] < 4.25 * N_EVENTS
+
+
+def test_end_delays_of_trips_with_many_events_are_the_same(spark, messy, request):
+    expected = QUERIES["trip_end_delay_model"](spark, messy).collect()
+    request.getfixturevalue("tiny_groups")
+    assert_same_rows(QUERIES["trip_end_delay_model"](spark, messy), expected)

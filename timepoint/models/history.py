@@ -53,9 +53,12 @@ def with_past_rates(
         rows.sparkSession,
         {name: partial(materialize, learned.groupBy(group).agg(*fold_sums)) for name, group in groups.items()},
     )
-    for name, past in pasts.items():
-        rows = rows.select("*", groups[name]).join(past, "_group", "left").select(*rows.columns, rate.alias(name))
-    return rows
+    # The finest grouping is the likeliest to need a shuffle, so it is joined while the rows are still narrow.
+    rated = rows
+    for name in sorted(pasts, key=lambda name: -len(groupings[name])):
+        grouped = rated.select("*", groups[name])
+        rated = grouped.join(pasts[name], "_group", "left").select(*rated.columns, rate.alias(name))
+    return rated.select(*rows.columns, *groupings)
 
 
 def linear_score(intercept: float, coefficients: Sequence[float], features: Sequence[str]) -> Column:

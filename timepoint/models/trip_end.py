@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.analysis.propagation import CALL, RUN, calls, run_ends
 from timepoint.functions.numbers import clip
 from timepoint.functions.service_time import HOUR, MINUTE
 from timepoint.models.history import first_held_out_day, is_weekend, linear_score, with_past_rates
+from timepoint.operators.groups import per_group
 from timepoint.sources.scratch import materialize
 
 _GROUPINGS = {
@@ -29,12 +30,10 @@ def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     time left, at a rate learned from the route, from the stop onwards and from the time of week.
     """
     held_out = F.col("service_date") >= first_held_out_day(delays)
-    reported = materialize(calls(delays))
-    runs = run_ends(reported).join(trips.select("trip_id", "route_id", "direction_id"), "trip_id", "left")
     is_last = (F.col("planned_sec") == F.col("end_sec")) & (F.col("stop_id") == F.col("end_stop_id"))
     gain = F.col("end_delay_min").cast("double") - F.col("delay_min")
     under_way = materialize(
-        reported.join(materialize(runs), list(RUN))
+        _calls_with_run_ends(delays, trips)
         .where(~is_last)
         .select(
             *CALL,
@@ -59,6 +58,25 @@ def predict_end_delays(delays: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _calls_with_run_ends(delays: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every call with its trip's route and direction, and the time, stop and delay of its run's last call."""
+    lines = trips.select("trip_id", "route_id", "direction_id")
+    ends = {"end_sec": "planned_sec", "end_stop_id": "stop_id", "end_delay_min": "delay_min"}
+    from_the_end = Window.partitionBy(*RUN).orderBy(F.desc("planned_sec"), F.desc("stop_id"))
+
+    def by_window(events: DataFrame) -> DataFrame:
+        last = {end: F.first(name).over(from_the_end) for end, name in ends.items()}
+        return calls(events).withColumns(last).join(lines, "trip_id", "left")
+
+    def by_join(events: DataFrame) -> DataFrame:
+        reported = materialize(calls(events))
+        runs = run_ends(reported).select(*RUN, *ends).join(lines, "trip_id", "left")
+        return reported.join(materialize(runs), list(RUN))
+
+    events = materialize(delays.select(*RUN, "stop_id", "planned_arrival", "delay_min"))
+    return per_group(events, "trip_id", by_window, by_join)
+
+
 def _fit(training: DataFrame) -> Column:
     """Ridge regression by the normal equations, whose few mean products take a single aggregation."""
     terms = [F.lit(1.0), *map(F.col, _FEATURES)]
