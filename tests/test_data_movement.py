@@ -1,7 +1,8 @@
-"""How many rows the jobs shuffle and write. All networks here are made up."""
+"""How much the jobs shuffle and write. All networks here are made up."""
 
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from hashlib import sha512
 from uuid import uuid4
 
 import pytest
@@ -74,7 +75,7 @@ def moved_by(spark, many_tasks):
     """Run a query without automatic broadcasts, and add up the figures of its stages."""
     context = spark.sparkContext
 
-    def moved_by(name, data_dir):
+    def moved_by(name, data_dir, unit="Records"):
         group, tracker, totals = uuid4().hex, context.statusTracker(), Counter()
         context.setLocalProperty("spark.jobGroup.id", group)
         try:
@@ -85,7 +86,8 @@ def moved_by(spark, many_tasks):
         for number in {n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds}:
             if tracker.getStageInfo(number):
                 stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-                totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+                totals["shuffled"] += getattr(stage, f"shuffleWrite{unit}")()
+                totals["written"] += getattr(stage, f"output{unit}")()
         assert totals["shuffled"] > 0
         return totals
 
@@ -168,3 +170,11 @@ def test_end_delays_of_trips_with_many_events_are_the_same(spark, messy, request
     expected = QUERIES["trip_end_delay_model"](spark, messy).collect()
     request.getfixturevalue("tiny_groups")
     assert_same_rows(QUERIES["trip_end_delay_model"](spark, messy), expected)
+
+
+def test_the_audit_does_not_shuffle_the_text_of_events_without_copies(moved_by, tmp_path):
+    # Made-up remarks that do not compress.
+    remarks = ["".join(sha512(f"{n}/{part}".encode()).hexdigest() for part in range(8)) for n in range(4000)]
+    events = [(*event(DAY_ONE, *divmod(n, N_STOPS), 1), remark) for n, remark in enumerate(remarks)]
+    data_dir = write_line(tmp_path, delays=events + events[:20])
+    assert moved_by("delay_event_audit", data_dir, "Bytes")["shuffled"] < sum(map(len, remarks)) / 4

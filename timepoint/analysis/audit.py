@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.functions import computed_once
+from timepoint.functions.draws import row_hash
 from timepoint.functions.numbers import sum_or_zero
 from timepoint.functions.service_time import (
     format_service_time,
@@ -16,6 +18,7 @@ from timepoint.functions.service_time import (
     with_valid_seconds,
 )
 from timepoint.operators.reshape import drop_missing, mark_members, stack
+from timepoint.operators.sieve import sift
 from timepoint.sources.schemas import EVENT_COLUMNS
 from timepoint.sources.scratch import materialize
 
@@ -106,29 +109,19 @@ def _arrivals_running_backwards(stop_times: DataFrame) -> DataFrame:
 def event_faults(delays: DataFrame, trips: DataFrame, routes: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Per date, how many events repeat, lack a delay, contradict themselves or do not fit the timetable.
 
-    Each lookup is followed by an aggregation, so trips are joined once per run and routes once per day.
+    Each lookup is followed by an aggregation, so trips are joined once per run and routes once per day. The events
+    are read once for each kind of check, which shuffles only the columns that it needs.
     """
-    copies = F.col("count")
     expected_sec = shift_seconds("planned_sec", "delay_min")
-    timed = with_valid_seconds(stop_times, "arrival_time", "planned_sec")
-    scheduled = timed.select("trip_id", "stop_id", "planned_sec").distinct()
-    events = (
-        delays.groupBy(*EVENT_COLUMNS)
-        .count()
-        .withColumn("planned_sec", service_seconds("planned_arrival"))
-        .withColumns(
-            {
-                "n_events": copies,
-                "n_repeats": copies - 1,
-                "n_no_delay": F.when(F.col("delay_min").isNull(), copies),
-                "n_time_mismatch": F.when(service_seconds("actual_arrival") != expected_sec, copies),
-            }
-        )
-    )
+    events = delays.withColumn("planned_sec", computed_once(service_seconds("planned_arrival")))
+    scheduled = with_valid_seconds(stop_times, "arrival_time", "planned_sec")
+    call = ["trip_id", "stop_id", "planned_sec"]
+    unscheduled = events.join(scheduled.select(*call).distinct(), call, "anti")
     per_run = _count_faults(
-        mark_members(events, scheduled, "is_scheduled"),
+        events.withColumn("n_events", F.lit(1)).select(*EVENT_COLUMNS, "planned_sec", "n_events"),
         ["service_date", "trip_id", "route_id"],
-        n_unscheduled=~F.col("is_scheduled"),
+        n_no_delay=F.col("delay_min").isNull(),
+        n_time_mismatch=service_seconds("actual_arrival") != expected_sec,
     )
     known_trips = trips.select("trip_id", F.struct("route_id").alias("trip"))
     per_route = _count_faults(
@@ -142,7 +135,8 @@ def event_faults(delays: DataFrame, trips: DataFrame, routes: DataFrame, stop_ti
         ["service_date"],
         n_unknown_route=~F.col("is_known"),
     )
-    return per_date.select(
+    counts = [per_date, _repeats(delays), unscheduled.select("service_date", F.lit(1).alias("n_unscheduled"))]
+    return _count_faults(stack(counts, fill_missing=True), ["service_date"]).select(
         "service_date",
         "n_events",
         "n_repeats",
@@ -155,6 +149,15 @@ def event_faults(delays: DataFrame, trips: DataFrame, routes: DataFrame, stop_ti
     )
 
 
+def _repeats(delays: DataFrame) -> DataFrame:
+    """The date and ``n_repeats`` of events that may have copies. Hashes find them; whole rows are then compared."""
+    hashed = row_hash(*EVENT_COLUMNS)
+    shared = materialize(delays.groupBy(hashed.alias("hash")).count().where(F.col("count") > 1).select("hash"))
+    suspects, _ = sift(delays, hashed, shared)
+    copies = suspects.groupBy(*EVENT_COLUMNS).count()
+    return copies.select("service_date", (F.col("count") - 1).alias("n_repeats"))
+
+
 def _count_faults(rows: DataFrame, key: list[str], **faults: Column) -> DataFrame:
     """Add up the counts taken so far, and count the events of rows that have one of the new ``faults``."""
     counts = {name: F.col(name) for name in rows.columns if name.startswith("n_")}
