@@ -6,6 +6,7 @@ from hashlib import sha512
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import networks
 from tests.networks import DAY_ONE, clock
@@ -178,3 +179,15 @@ def test_the_audit_does_not_shuffle_the_text_of_events_without_copies(moved_by,
     events = [(*event(DAY_ONE, *divmod(n, N_STOPS), 1), remark) for n, remark in enumerate(remarks)]
     data_dir = write_line(tmp_path, delays=events + events[:20])
     assert moved_by("delay_event_audit", data_dir, "Bytes")["shuffled"] < sum(map(len, remarks)) / 4
+
+
+def test_a_merge_never_changes_the_session_that_other_threads_write_in(spark, messy, monkeypatch):
+    seen, write = set(), DataFrameWriter.parquet
+
+    def record(writer, path):
+        seen.add(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    QUERIES["delay_update_merge"](spark, messy)
+    assert seen == {None}

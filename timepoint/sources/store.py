@@ -193,8 +193,8 @@ class Update:
         if gather:
             written = self._write_parts(split.hint("rebalance", _PART), folder)
         else:
-            with _open_file_per_part(rows.sparkSession):
-                written = self._write_parts(split, folder)
+            with _open_file_per_part(split) as unsorted:
+                written = self._write_parts(unsorted, folder)
         return self._record(name, rows.schema, written, kept)
 
     def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
@@ -209,17 +209,21 @@ class Update:
 
 
 @contextmanager
-def _open_file_per_part(spark: SparkSession) -> Iterator[None]:
-    """Let tasks write to several parts at once. By default they sort their rows by part first, and spill them."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, _MAX_OPEN_FILES)
+def _open_file_per_part(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows in a session whose tasks write to several parts at once, and so need not sort and spill them.
+
+    Changing the caller's session would break the writes that other threads have planned in it.
+    """
+    spark, view = rows.sparkSession, f"unsorted_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {"spark.sql.maxConcurrentOutputFileWriters": _MAX_OPEN_FILES, **spark.conf.getAll}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.unset(setting)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _read_folders(spark: SparkSession, root: Location, folders: list[str], schema: StructType) -> DataFrame:
