@@ -181,6 +181,10 @@ def test_the_audit_does_not_shuffle_the_text_of_events_without_copies(moved_by,
     assert moved_by("delay_event_audit", data_dir, "Bytes")["shuffled"] < sum(map(len, remarks)) / 4
 
 
+def test_refreshing_kpis_does_not_shuffle_the_events_that_it_leaves_alone(moved_by, fully_observed):
+    assert moved_by("daily_kpi_refresh", fully_observed)["shuffled"] < N_EVENTS / 4
+
+
 def test_a_merge_never_changes_the_session_that_other_threads_write_in(spark, messy, monkeypatch):
     seen, write = set(), DataFrameWriter.parquet
 

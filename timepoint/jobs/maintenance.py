@@ -59,7 +59,8 @@ def refresh_daily_kpis(spark: SparkSession, data_dir: str, store_dir: str, n_bat
 def update_daily_kpis(store: TableStore, events: DataFrame, batches: Iterable[DataFrame]) -> DataFrame:
     """Build ``daily_route_kpis`` unless it is stored, then recompute the days that each batch of messages touches.
 
-    ``events`` are the events as reported. They are corrected on the way through and never copied.
+    ``events`` are the events as reported. They are corrected on the way through and never copied, and those that no
+    message names are counted where they are read.
     """
     if not store.has("daily_route_kpis"):
         with store.update() as update:
