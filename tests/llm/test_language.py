@@ -1,10 +1,14 @@
+import string
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import SCHEMA, by_id, documents, prose
 from tests.support import assert_same_rows
-from timepoint.llm import queries
+from timepoint.llm import language, queries
 from timepoint.llm.language import LanguageTraining, drop_rejected, identify_language, train_language_model
 
 # Three languages made up for the test.
@@ -24,6 +28,24 @@ def model(labelled):
     return train_language_model(labelled, QUICK)
 
 
+def varied_sample(n_texts):
+    """Texts of 3.5 kB in two languages made up for the test. Half of their words hardly ever repeat."""
+    labels = ["aa", "bb"] * (n_texts // 2)
+    letters = {"aa": string.ascii_lowercase[:20], "bb": string.ascii_lowercase[6:]}
+    texts = [prose(n, 1000, letters[label]) for n, label in enumerate(labels)]
+    return pa.table({"text": texts, "label": labels, "calibrates": np.arange(n_texts) % 5 == 0})
+
+
+def peak_bytes(work, *arguments):
+    """The most that Python and NumPy hold at once during a call."""
+    tracemalloc.start()
+    try:
+        work(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_only_rows_with_an_id_a_language_and_letters_are_learned(model):
     assert list(model["languages"]) == ["aa", "bb", "cc"]
 
@@ -33,6 +55,21 @@ def test_training_does_not_depend_on_partitioning(labelled, model):
     assert all(np.array_equal(again[name], model[name]) for name in model)
 
 
+def test_the_working_memory_of_training_grows_less_than_its_sample():
+    small, large = varied_sample(400), varied_sample(1600)
+    growth = peak_bytes(language._fit, large, QUICK) - peak_bytes(language._fit, small, QUICK)
+    assert growth < large.nbytes - small.nbytes
+
+
+def test_training_in_blocks_gives_the_weights_of_training_at_once(monkeypatch):
+    sample, models = varied_sample(40), []
+    for block_bytes in (1000, 1 << 30):
+        monkeypatch.setattr(language, "_BYTES_AT_ONCE", block_bytes)
+        models.append(language._fit(sample, QUICK))
+    in_blocks, at_once = models
+    assert at_once and all(np.array_equal(in_blocks[name], at_once[name]) for name in at_once)
+
+
 def test_the_whole_text_decides(spark, model):
     text = f"{prose(1, 2_000, SYLLABLES['aa'])} {prose(2, 40_000, SYLLABLES['cc'])}"
     assert identify_language(documents(spark, [text]), model).first().lang_pred == "cc"
